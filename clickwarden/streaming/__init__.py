@@ -1,0 +1 @@
+"""Structured Streaming services, and jobs that replay stored captures through them."""

@@ -1,0 +1,123 @@
+"""Limits that follow the traffic: a running detector relearns what people are capable of."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from clickwarden.functions.times import DAY_S, HOUR_S
+from clickwarden.operators.events import having, latest_verdicts
+from clickwarden.sources.captures import read_table
+from clickwarden.sources.tables import AppendLog, Load
+from clickwarden.streaming.detector import Detector
+from clickwarden.streaming.window_state import closed_ticks
+
+RELEARN_EVERY_S = HOUR_S
+MEMORY_S = 7 * DAY_S
+
+# A limit is set this many times above what all but the busiest hundredth of people reach.
+HEADROOM = 3
+PEOPLE_QUANTILE = 0.99
+MIN_PEOPLE = 25
+
+# A limit moves by at most the first factor at a time and stays within the second of the
+# profile's, so neither a flood of fake visitors nor the detector's own bans can run away with it.
+MAX_STEP = 2
+MAX_DRIFT = 10
+
+_LIMITS = ("min_count", "window_threshold")
+_PEAK_SCHEMA = "ip string, seen_s long, cnt long, pace long, listings long"
+_LIMIT_SCHEMA = (
+    "learned_s long, min_count long, window_threshold long, people long, verdicts long,"
+    " listings long"
+)
+
+
+def next_limit(current: int, configured: int, reached_by_people: int) -> int:
+    """Move a limit toward its target, within :data:`MAX_STEP` and :data:`MAX_DRIFT`."""
+    lowest = max(1, current // MAX_STEP, configured // MAX_DRIFT)
+    highest = min(current * MAX_STEP, configured * MAX_DRIFT)
+    return max(lowest, min(HEADROOM * reached_by_people, highest))
+
+
+class LimitTuner:
+    """An observer for :meth:`Detector.start`; give the detector ``limits.follow()`` as well.
+
+    People are the addresses that a verdict has cleared, and those that have no verdict and were
+    never listed. Each row of ``limits`` also tells how many people and verdicts it rests on, and
+    how many listings were made since the row before.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, detector: Detector, data_dir: str) -> None:
+        self.limits = AppendLog(spark, f"{folder}/limits", _LIMIT_SCHEMA)
+        self._peaks = AppendLog(spark, f"{folder}/peaks", _PEAK_SCHEMA)
+        self._spark = spark
+        self._data_dir = data_dir
+        self._profile = detector.profile
+        self._latest = self.limits.read().orderBy(F.desc("learned_s")).first()
+
+    def __call__(self, spans: DataFrame, load: Load) -> None:
+        closed = closed_ticks(spans)
+        if closed is None:
+            return
+        self._peaks.append(self._fullest_windows(spans), load)
+        now_s = closed[1]
+        if self._latest is None or now_s >= self._latest.learned_s + RELEARN_EVERY_S:
+            self.limits.append(self._relearn(now_s), load)
+            self._latest = self.limits.read(load).first()
+
+    def _fullest_windows(self, spans: DataFrame) -> DataFrame:
+        """Each address's highest count, and its ``pace`` then in events per window."""
+        seconds = F.greatest(F.col("last_s") - F.col("first_s"), F.lit(self._profile.slide_s))
+        pace = F.ceil(F.col("cnt") * self._profile.window_s / seconds).alias("pace")
+        return (
+            having(spans, "ip")
+            .groupBy("ip")
+            .agg(
+                F.max("to_s").alias("seen_s"),
+                F.max(F.struct("cnt", pace)).alias("fullest"),
+                F.count_if("lists").alias("listings"),
+            )
+            .select("*", "fullest.*")
+        )
+
+    def _evidence(self, now_s: int) -> Row:
+        labels = read_table(self._spark, self._data_dir, "ip_labels")
+        verdicts = latest_verdicts(labels.where(F.unix_seconds("labeled_at") <= now_s))
+        seen_s, listings = F.col("seen_s"), F.col("listings")
+        is_new = seen_s > self._latest.learned_s if self._latest else F.lit(True)
+        person = ~F.coalesce("is_bot", "listed")
+
+        def reached(name: str) -> Column:
+            return F.percentile_approx(F.when(person, F.col("fullest")[name]), PEOPLE_QUANTILE)
+
+        return (
+            self._peaks.read()
+            .where(seen_s > now_s - MEMORY_S)
+            .groupBy("ip")
+            .agg(
+                F.max(F.struct("cnt", "pace")).alias("fullest"),
+                F.bool_or(listings > 0).alias("listed"),
+                F.sum(F.when(is_new, listings)).alias("listings"),
+            )
+            .join(verdicts, "ip", "left")
+            .agg(
+                reached("cnt").alias("min_count"),
+                reached("pace").alias("window_threshold"),
+                F.count_if(person).alias("people"),
+                F.count("is_bot").alias("verdicts"),
+                F.zeroifnull(F.sum(listings)).alias("listings"),
+            )
+            .first()
+        )
+
+    def _relearn(self, now_s: int) -> DataFrame:
+        evidence = self._evidence(now_s)
+        learned = evidence.asDict() | {"learned_s": now_s}
+        for name in _LIMITS:
+            configured = getattr(self._profile, name)
+            learned[name] = self._latest[name] if self._latest else configured
+            if evidence.people >= MIN_PEOPLE:
+                learned[name] = next_limit(learned[name], configured, evidence[name])
+        values = (F.lit(value).cast("long").alias(name) for name, value in learned.items())
+        return self._spark.range(1, numPartitions=1).select(*values)

@@ -1,0 +1,93 @@
+"""The services run one behind the other: sites' writer, ingest, detector.
+
+Each hands over to the next through storage and resumes from a checkpoint of its own.
+"""
+
+from __future__ import annotations
+
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickwarden.catalog import job
+from clickwarden.config import PRODUCTION, Profile
+from clickwarden.errors import ReconciliationError
+from clickwarden.operators.decode import decode
+from clickwarden.session import job_folder
+from clickwarden.sources.captures import read_table, read_tables
+from clickwarden.sources.spool import watch_spool
+from clickwarden.sources.tables import write_report
+from clickwarden.sources.topics import FolderTopic, Topic
+from clickwarden.streaming.detector import Detector
+from clickwarden.streaming.ingest import start_ingest
+from clickwarden.streaming.replay import Replay
+from clickwarden.streaming.runtime import Starter
+from clickwarden.streaming.site_writer import SiteWriter, route_to_sites
+
+
+def ingest_and_detect(
+    files: DataFrame,
+    clock: DataFrame,
+    topic: Topic,
+    detector: Detector,
+    folder: str,
+    trust_stamps: bool = False,
+) -> list[Starter]:
+    """The two streams that lead from spool files through the topic to the registry."""
+    return [
+        partial(start_ingest, files, topic, folder, trust_stamps=trust_stamps),
+        partial(detector.start, topic.subscribe(detector.checkpoint), clock),
+    ]
+
+
+def reconcile(stages: dict[str, DataFrame]) -> dict[str, int]:
+    """Count the rows of all stages in one job, and fail unless the counts agree."""
+    tallies = (rows.select(F.lit(name), F.count("*")) for name, rows in stages.items())
+    counts = dict(reduce(DataFrame.union, tallies).collect())
+    if len(set(counts.values())) > 1:
+        raise ReconciliationError(f"events were lost or repeated between stages: {counts}")
+    return counts
+
+
+@job
+def spool_to_registry(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, profile: Profile = PRODUCTION
+) -> DataFrame:
+    """Run the chain from spool files to deny list. Writes ``topic`` and ``registry``."""
+    folder = job_folder(spark, out)
+    detector, topic = Detector(spark, folder, profile), FolderTopic(spark, f"{folder}/topic")
+    files = read_table(spark, data_dir, "spool_files")
+    replay = Replay(files, f"{folder}/replay", settle_s=detector.profile.horizon_s)
+    replay.run(*ingest_and_detect(replay.rows, replay.clock, topic, detector, folder))
+    return detector.registry.listings()
+
+
+@job
+def site_events_to_registry(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, profile: Profile = PRODUCTION
+) -> DataFrame:
+    """Run the whole system: events become site files, keyed messages and registry entries.
+
+    Writes ``spool``, ``topic`` and ``registry``, and the number of events that each stage passed
+    on to ``reports/stage_counts``.
+    """
+    folder = job_folder(spark, out)
+    events, site_list = read_tables(spark, data_dir, "site_events", "site_list")
+    spool = f"{folder}/spool"
+    writer = SiteWriter(site_list, spool, folder, stamp_arrival=True)
+    detector, topic = Detector(spark, folder, profile), FolderTopic(spark, f"{folder}/topic")
+    replay = Replay(events, f"{folder}/replay", settle_s=detector.profile.horizon_s)
+    files = watch_spool(spark, spool)
+    replay.run(
+        partial(writer.start, replay.rows),
+        *ingest_and_detect(files, replay.clock, topic, detector, folder, trust_stamps=True),
+    )
+    stages = {
+        "accepted": route_to_sites(events, site_list).where(F.col("reason").isNull()),
+        "spooled": writer.lines(),
+        "published": topic.read(),
+        "decoded": decode(topic.read()),
+    }
+    write_report(spark, folder, "stage_counts", reconcile(stages))
+    return detector.registry.listings()

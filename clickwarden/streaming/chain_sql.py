@@ -1,0 +1,20 @@
+"""What the jobs in :mod:`clickwarden.streaming.chain` return."""
+
+from clickwarden.plans.common_sql import (
+    PRODUCTION_PROFILE,
+    SELECT_LISTINGS,
+    SPOOL_LINES,
+    decoded,
+    listings,
+)
+from clickwarden.streaming.site_writer_sql import ACCEPTED
+
+SPOOL_LISTINGS = f"""
+WITH RECURSIVE {PRODUCTION_PROFILE}, {SPOOL_LINES}, {decoded("spool_lines")}, {listings("decoded")}
+{SELECT_LISTINGS}
+"""
+
+SITE_EVENT_LISTINGS = f"""
+WITH RECURSIVE {PRODUCTION_PROFILE}, {ACCEPTED}, {listings("accepted")}
+{SELECT_LISTINGS}
+"""

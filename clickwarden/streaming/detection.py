@@ -1,0 +1,233 @@
+"""The detector run over a stored log of the topic, in each of the ways that it is deployed."""
+
+from __future__ import annotations
+
+import math
+import time
+import uuid
+from collections.abc import Sequence
+from datetime import UTC, datetime
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from clickwarden.catalog import job
+from clickwarden.config import PRODUCTION, TEST, Profile
+from clickwarden.functions.limits import over_limit
+from clickwarden.functions.times import DAY_S
+from clickwarden.operators.decode import decode
+from clickwarden.operators.events import having
+from clickwarden.operators.windows import each_tick
+from clickwarden.session import job_folder
+from clickwarden.sources.captures import read_table, read_tables
+from clickwarden.sources.offsets import ConsumerGroup, within_ranges
+from clickwarden.sources.registry import Registry
+from clickwarden.sources.tables import AppendLog, Load
+from clickwarden.sources.topics import DEFAULT_GROUP, FolderTopic
+from clickwarden.streaming.adaptive import LimitTuner
+from clickwarden.streaming.detector import Detector
+from clickwarden.streaming.replay import Replay
+from clickwarden.streaming.reports import TickReports
+from clickwarden.streaming.runtime import CATCH_UP, every, start_stateful, start_stream, wall_clock
+from clickwarden.streaming.window_state import WindowState
+
+DEFAULT_STOPS = (
+    datetime(2024, 3, 5, 11, 58, 30, tzinfo=UTC),
+    datetime(2024, 3, 5, 12, 0, 0, tzinfo=UTC),
+)
+
+# Analysts take a few days to reach their verdicts, so a replay that learns waits for them.
+VERDICT_DELAY_S = 4 * DAY_S
+
+WINDOW_SCHEMA = "ip string, tick_s long, cnt long, first_s long, last_s long, over_limit boolean"
+
+
+def _replay_topic(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    settle_s: int,
+    cuts: Sequence[datetime] | None = None,
+) -> Replay:
+    messages = read_table(spark, data_dir, "topic_messages")
+    return Replay(messages, f"{folder}/replay", cuts=cuts, settle_s=settle_s)
+
+
+def _await_batch(query: StreamingQuery, not_before_s: float) -> None:
+    """Wait until a batch that began at or after an epoch second is done."""
+    while not query.awaitTermination(0.1):
+        progress = query.lastProgress
+        if progress and datetime.fromisoformat(progress.timestamp).timestamp() >= not_before_s:
+            return
+
+
+@job
+def detect_bots_stream(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, profile: Profile = PRODUCTION
+) -> DataFrame:
+    """Stream the topic through the detector and return its listings. Writes ``registry``."""
+    folder = job_folder(spark, out)
+    detector = Detector(spark, folder, profile)
+    replay = _replay_topic(spark, data_dir, folder, detector.profile.horizon_s)
+    replay.run(partial(detector.start, replay.rows, replay.clock))
+    return detector.registry.listings()
+
+
+@job
+def detect_bots_restart(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    profile: Profile = PRODUCTION,
+    stops: Sequence[datetime] = DEFAULT_STOPS,
+) -> DataFrame:
+    """Rehearse recovery: stop the detector abruptly at given arrival times and start it anew.
+
+    Windows and bans are open at each stop, and only the checkpoint carries them to the next
+    detector. Writes ``registry``.
+    """
+    folder = job_folder(spark, out)
+    detector = Detector(spark, folder, profile)
+    replay = _replay_topic(spark, data_dir, folder, detector.profile.horizon_s, stops)
+    for _ in replay.slices():
+        query = Detector(spark, folder, profile).start(replay.rows, replay.clock, every(0))
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    return detector.registry.listings()
+
+
+@job
+def detect_bots_debug_reports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    profile: Profile = TEST,
+    reports: bool = True,
+) -> DataFrame:
+    """Run the detector and report the five most active addresses and the deny list at each tick.
+
+    Writes ``registry`` and ``tick_reports``.
+    """
+    folder = job_folder(spark, out)
+    detector = Detector(spark, folder, profile)
+    reporter = TickReports(spark, folder, detector)
+    replay = _replay_topic(spark, data_dir, folder, detector.profile.horizon_s)
+    observers = [reporter] if reports else []
+    replay.run(partial(detector.start, replay.rows, replay.clock, observers=observers))
+    return reporter.table.read()
+
+
+@job
+def detect_bots_shared_registry(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, profile: Profile = PRODUCTION
+) -> DataFrame:
+    """Run the detector on a registry that other detectors fill too, and return its own listings.
+
+    The others' entries reach ``registry`` as the replay gets to their time.
+    """
+    folder = job_folder(spark, out)
+    detector = Detector(spark, folder, profile, follow_registry=True)
+    others = Registry(spark, f"{folder}/registry", detector.profile.expiry_s)
+    entries = read_table(spark, data_dir, "registry_entries")
+    replay = _replay_topic(spark, data_dir, folder, detector.profile.horizon_s)
+    for number in replay.slices():
+        due = entries.where(replay.slice_of("registered_at") == number)
+        others.import_entries(due, Load("others", number))
+        detector.start(replay.rows, replay.clock, CATCH_UP).awaitTermination()
+    return detector.registry.listings()
+
+
+@job
+def detect_bots_from_commits(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    profile: Profile = PRODUCTION,
+    group: str = DEFAULT_GROUP,
+) -> DataFrame:
+    """Start the detector without a checkpoint at its group's commits, and work off the backlog.
+
+    Writes ``registry`` and only then ``offset_commits``, so the next start reads nothing again.
+    """
+    folder = job_folder(spark, out)
+    messages, commits = read_tables(spark, data_dir, "topic_messages", "offset_commits")
+    consumers = ConsumerGroup(group, commits, f"{folder}/offset_commits")
+    ranges = consumers.unread_ranges(messages)
+
+    this_start = f"{folder}/starts/{uuid.uuid4().hex}"
+    detector = Detector(spark, this_start, profile, registry_path=f"{folder}/registry")
+    backlog = within_ranges(messages, ranges)
+    replay = Replay(backlog, f"{this_start}/replay", settle_s=detector.profile.horizon_s)
+    replay.run(partial(detector.start, replay.rows, replay.clock))
+    consumers.commit(ranges)
+    return detector.registry.listings()
+
+
+@job
+def detect_bots_live(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, profile: Profile = PRODUCTION
+) -> DataFrame:
+    """Load-test the live service: publish the whole stored log to it while it is running.
+
+    The detector starts at the topic's end, ticks by the wall clock, and is shut down after the
+    tick that follows the last message. Listings therefore bear today's date, and only senders
+    whose whole history is one fast burst earn one. Writes ``topic`` and ``registry``.
+    """
+    folder = job_folder(spark, out)
+    detector, topic = Detector(spark, folder, profile), FolderTopic(spark, f"{folder}/topic")
+    slide_s = detector.profile.slide_s
+    messages = topic.subscribe(detector.checkpoint, latest=True)
+    service = detector.start(messages, wall_clock(spark), every(slide_s))
+    try:
+        replay = _replay_topic(spark, data_dir, folder, slide_s, cuts=())
+        _await_batch(service, 0)
+        publisher = topic.publisher(replay.rows)
+        replay.run(partial(start_stream, spark, publisher, f"{folder}/checkpoints/publisher"))
+        _await_batch(service, math.ceil(time.time() / slide_s) * slide_s)
+    finally:
+        service.stop()
+    return detector.registry.listings()
+
+
+@job
+def adaptive_thresholds(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, profile: Profile = PRODUCTION
+) -> DataFrame:
+    """Let the running detector relearn its limits from recent traffic and new verdicts.
+
+    Returns one row for each time it did. Writes ``registry``, ``peaks`` and ``limits``.
+    """
+    folder = job_folder(spark, out)
+    detector = Detector(spark, folder, profile)
+    tuner = LimitTuner(spark, folder, detector, data_dir)
+    replay = _replay_topic(spark, data_dir, folder, detector.profile.horizon_s + VERDICT_DELAY_S)
+    limits = tuner.limits.follow()
+    replay.run(partial(detector.start, replay.rows, replay.clock, observers=[tuner], limits=limits))
+    return tuner.limits.read()
+
+
+@job
+def stream_ip_window_stats(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, profile: Profile = PRODUCTION
+) -> DataFrame:
+    """Emit each address's sliding statistics and the rate test's outcome as the ticks pass.
+
+    Nobody is listed or suppressed. Writes ``windows``.
+    """
+    folder = job_folder(spark, out)
+    checkpoint = f"{folder}/checkpoints/windows"
+    state = WindowState(spark, checkpoint, profile)
+    replay = _replay_topic(spark, data_dir, folder, state.profile.horizon_s)
+    spans = state.spans(decode(replay.rows), replay.clock, listing=False, all_windows=True)
+    tested = having(spans, "ip").withColumn("over_limit", over_limit(state.profile))
+    table = AppendLog(spark, f"{folder}/windows", WINDOW_SCHEMA)
+    windows = each_tick(tested, state.profile.slide_s)
+    replay.run(partial(start_stateful, windows, table.append, checkpoint))
+    return table.read()

@@ -1,0 +1,71 @@
+"""The detector: lists addresses that click too fast, and ignores them until the listing expires."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from clickwarden.config import PRODUCTION, Profile, load_profile
+from clickwarden.operators.decode import decode
+from clickwarden.operators.listing import as_listings
+from clickwarden.sources.registry import Registry
+from clickwarden.sources.tables import Load
+from clickwarden.streaming.runtime import BatchHandler, Trigger, start_stateful
+from clickwarden.streaming.window_state import WindowState
+
+
+class Detector:
+    """A detector with its checkpoint, and by default its registry, in ``folder``.
+
+    With ``follow_registry``, what other detectors add to the registry is suppressed here too.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        profile: str | Profile = PRODUCTION,
+        registry_path: str | None = None,
+        follow_registry: bool = False,
+    ) -> None:
+        self.checkpoint = f"{folder}/checkpoints/detector"
+        self._state = WindowState(spark, self.checkpoint, load_profile(profile))
+        self._follow_registry = follow_registry
+        self.profile = self._state.profile
+        self.registry = Registry(
+            spark, registry_path or f"{folder}/registry", self.profile.expiry_s
+        )
+
+    def start(
+        self,
+        messages: DataFrame,
+        clock: DataFrame,
+        trigger: Trigger,
+        *,
+        observers: Sequence[BatchHandler] = (),
+        limits: DataFrame | None = None,
+    ) -> StreamingQuery:
+        """Start afresh, or resume read positions, windows and bans from the checkpoint.
+
+        ``observers`` get the spans of all unlisted addresses once a batch's listings are written.
+        ``limits`` is a stream of new values for the rate test.
+        """
+        spans = self._state.spans(
+            decode(messages),
+            clock,
+            listing=True,
+            all_windows=bool(observers),
+            entries=self.registry.table.follow() if self._follow_registry else None,
+            limits=limits,
+        )
+
+        def register(batch: DataFrame, load: Load) -> None:
+            listings = as_listings(batch, self.profile.expiry_s)
+            if not listings.isEmpty():
+                self.registry.insert_listings(listings, load)
+            for observe in observers:
+                observe(batch, load)
+
+        return start_stateful(spans, register, self.checkpoint, trigger)

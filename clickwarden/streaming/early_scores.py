@@ -1,0 +1,107 @@
+"""Scoring new addresses on their first few events, long before they could reach the limit."""
+
+from __future__ import annotations
+
+from datetime import datetime
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from clickwarden.catalog import job
+from clickwarden.operators.features import ACTIVITY_SCHEMA, address_features, as_activity
+from clickwarden.plans.classifier import (
+    DEFAULT_HOLDOUT_FROM,
+    BotModel,
+    folded_verdicts,
+    with_verdicts,
+)
+from clickwarden.session import cached, job_folder, materialize
+from clickwarden.sources.captures import read_tables
+from clickwarden.sources.tables import AppendLog, Export, Load, VersionedTable
+from clickwarden.streaming.replay import Replay
+from clickwarden.streaming.runtime import (
+    KEPT_VERSIONS,
+    Trigger,
+    split_clock,
+    start_batches,
+    with_clock,
+)
+
+EARLY_EVENTS = 10
+
+
+def early_activity(activity: DataFrame) -> DataFrame:
+    """What each address sent up to and including the instant of its tenth event.
+
+    The rank only serves to let Spark discard a hot address's later rows before the shuffle.
+    """
+    ordered = Window.partitionBy("ip").orderBy(F.unix_micros("arrived_at"))
+    earlier = F.zeroifnull(F.sum("events").over(ordered.rangeBetween(Window.unboundedPreceding, -1)))
+    return (
+        activity.groupBy("ip", "arrived_at", "url")
+        .agg(F.sum("events").alias("events"), F.sum("clicks").alias("clicks"))
+        .withColumn("rank", F.rank().over(ordered))
+        .where(F.col("rank") <= EARLY_EVENTS)
+        .withColumn("earlier", earlier)
+        .where(F.col("earlier") < EARLY_EVENTS)
+        .drop("rank", "earlier")
+    )
+
+
+def early_features(early: DataFrame) -> DataFrame:
+    """The features of the addresses that have reached their tenth event, at ``scored_at``."""
+    features = address_features(early).withColumnRenamed("last_at", "scored_at")
+    return features.where(F.col("events") >= EARLY_EVENTS)
+
+
+class EarlyScorer:
+    """Appends each address to ``scores`` once. Until then its few events wait in a table."""
+
+    def __init__(self, folder: str, model: BotModel, verdicts: DataFrame) -> None:
+        spark = verdicts.sparkSession
+        self.scores = AppendLog(
+            spark, f"{folder}/scores", "ip string, scored_at timestamp, fold string, score double"
+        )
+        self._checkpoint = f"{folder}/checkpoints/early_scorer"
+        self._waiting = VersionedTable(
+            spark, f"{self._checkpoint}/waiting", ACTIVITY_SCHEMA, keep_versions=KEPT_VERSIONS
+        )
+        self._model = model
+        self._verdicts = verdicts
+
+    def start(self, events: DataFrame, clock: DataFrame, trigger: Trigger) -> StreamingQuery:
+        """Start or resume on a stream of site events."""
+        stream = with_clock(as_activity(events), clock)
+        return start_batches(stream, self._write, self._checkpoint, trigger)
+
+    def _write(self, batch: DataFrame, load: Load) -> None:
+        activity, now_us = split_clock(batch)
+        early = early_activity(activity.unionByName(self._waiting.read()))
+        with cached(early.join(self.scores.read(), "ip", "left_anti")) as unscored:
+            ready = early_features(unscored).where(F.unix_micros("scored_at") < now_us)
+            self.scores.append(self._model.score(with_verdicts(ready, self._verdicts)), load)
+            self._waiting.replace(unscored.join(self.scores.read(load), "ip", "left_anti"), load)
+
+
+@job
+def stream_early_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    holdout_from: datetime = DEFAULT_HOLDOUT_FROM,
+) -> DataFrame:
+    """Score each new address in the stream at its tenth event.
+
+    First trains ``model`` on the early events of addresses with a verdict, then writes ``scores``.
+    """
+    folder = job_folder(spark, out)
+    events, labels = read_tables(spark, data_dir, "site_events", "ip_labels")
+    verdicts = materialize(folded_verdicts(labels, holdout_from))
+    examples = materialize(early_features(early_activity(as_activity(events))).join(verdicts, "ip"))
+    scorer = EarlyScorer(folder, BotModel.train(examples, Export(spark, f"{folder}/model")), verdicts)
+    replay = Replay(events.drop("event_time"), f"{folder}/replay")
+    replay.run(partial(scorer.start, replay.rows, replay.clock))
+    return scorer.scores.read()

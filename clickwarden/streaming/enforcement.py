@@ -1,0 +1,134 @@
+"""Streams on either side of the registry: requests that fill it, traffic that it filters."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from clickwarden.catalog import job
+from clickwarden.config import PRODUCTION, Profile
+from clickwarden.functions.times import MICROS
+from clickwarden.operators.bans import Bans
+from clickwarden.operators.decode import decode
+from clickwarden.operators.spacing import admit_spaced
+from clickwarden.session import cached, job_folder
+from clickwarden.sources.captures import read_table, read_tables
+from clickwarden.sources.registry import Registry, with_expiry
+from clickwarden.sources.tables import AppendLog, Load, VersionedTable
+from clickwarden.streaming.replay import Replay
+from clickwarden.streaming.runtime import CATCH_UP, KEPT_VERSIONS, Trigger, start_batches
+
+
+class TrafficFilter:
+    """Passes the events of addresses that were not listed when they arrived on to ``clean``."""
+
+    SCHEMA = (
+        "partition_no long, msg_offset long, event_type string, ip string, unix_time_s long,"
+        " url string"
+    )
+
+    def __init__(self, spark: SparkSession, folder: str, registry: Registry) -> None:
+        self.clean = AppendLog(spark, f"{folder}/clean_events", self.SCHEMA)
+        self._registry = registry
+        self._checkpoint = f"{folder}/checkpoints/traffic_filter"
+
+    def start(self, messages: DataFrame, trigger: Trigger) -> StreamingQuery:
+        """Start or resume. Each batch is checked against the registry's newest version."""
+        return start_batches(decode(messages), self._write, self._checkpoint, trigger)
+
+    def _write(self, events: DataFrame, load: Load) -> None:
+        bans = Bans(self._registry.table.read(), self._registry.expiry_s)
+        self.clean.append(bans.suppress(events, F.unix_micros("arrived_at")), load)
+
+
+class CurrentEntries:
+    """A ``table`` with each address's latest entry, fed by listing requests in order of time."""
+
+    SCHEMA = (
+        "ip string, registered_at timestamp, last_seen timestamp, expires_at timestamp,"
+        " accepted long, ignored long, bucket int"
+    )
+    BUCKETS = 16
+
+    def __init__(self, spark: SparkSession, folder: str, expiry_s: int) -> None:
+        self.table = VersionedTable(
+            spark, f"{folder}/current_entries", self.SCHEMA, "bucket", KEPT_VERSIONS
+        )
+        self._expiry_s = expiry_s
+        self._checkpoint = f"{folder}/checkpoints/current_entries"
+
+    def start(self, writes: DataFrame, trigger: Trigger) -> StreamingQuery:
+        """Start or resume on a stream of ``ip``, ``last_seen`` and ``written_at``."""
+        return start_batches(writes, self.apply, self._checkpoint, trigger)
+
+    def apply(self, writes: DataFrame, load: Load) -> None:
+        """Accept the requests that find no live entry, and count the others as ignored."""
+        at, is_accepted = F.col("at"), F.col("is_accepted")
+        stored = self.table.read().select("ip", F.struct("*").alias("stored"))
+        instants = (
+            writes.groupBy("ip", F.unix_micros("written_at").alias("at"))
+            .agg(F.min("last_seen").alias("last_seen"), F.count("*").alias("writes"))
+            .join(stored, "ip", "left")
+        )
+        with cached(instants):
+            stored_at = F.unix_micros("stored.registered_at")
+            unopposed = stored_at.isNull() | (at >= F.unix_micros("stored.expires_at"))
+            admitted = admit_spaced(instants.where(unopposed), ["ip"], "at", self._expiry_s * MICROS)
+            # A request that ties with the stored entry may still be the one that should have won.
+            tied_last_seen = F.least("stored.last_seen", F.when(at == stored_at, F.col("last_seen")))
+            entry = F.when(is_accepted, F.struct((-at).alias("recency"), "last_seen")).when(
+                stored_at.isNotNull(),
+                F.struct((-stored_at).alias("recency"), tied_last_seen.alias("last_seen")),
+            )
+            newly = F.count_if(is_accepted)
+            entries = (
+                instants.join(admitted.withColumn("is_accepted", F.lit(True)), ["ip", "at"], "left")
+                .groupBy("ip")
+                .agg(
+                    F.timestamp_micros(-F.min(entry)["recency"]).alias("registered_at"),
+                    F.min(entry)["last_seen"].alias("last_seen"),
+                    (F.zeroifnull(F.max("stored.accepted")) + newly).alias("accepted"),
+                    (F.zeroifnull(F.max("stored.ignored")) + F.sum("writes") - newly).alias("ignored"),
+                )
+                .withColumn("bucket", F.pmod(F.xxhash64("ip"), F.lit(self.BUCKETS)).cast("int"))
+            )
+            self.table.upsert(with_expiry(entries, self._expiry_s), ["ip"], load)
+
+
+@job
+def stream_suppress_listed(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, profile: Profile = PRODUCTION
+) -> DataFrame:
+    """Filter the topic against a changing deny list and pass the clean events on.
+
+    Entries reach ``registry`` as the replay gets to their time. Writes ``clean_events``.
+    """
+    folder = job_folder(spark, out)
+    messages, entries = read_tables(spark, data_dir, "topic_messages", "registry_entries")
+    registry = Registry(spark, f"{folder}/registry", profile.expiry_s)
+    traffic_filter = TrafficFilter(spark, folder, registry)
+    replay = Replay(messages, f"{folder}/replay")
+    for number in replay.slices():
+        due = entries.where(replay.slice_of("registered_at") == number)
+        registry.import_entries(due, Load("others", number))
+        traffic_filter.start(replay.rows, CATCH_UP).awaitTermination()
+    return traffic_filter.clean.read()
+
+
+@job
+def stream_registry_writes(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, profile: Profile = PRODUCTION
+) -> DataFrame:
+    """Keep one row per address from a stream of listing requests, by insert-if-absent and expiry.
+
+    Writes ``current_entries``.
+    """
+    folder = job_folder(spark, out)
+    entries = CurrentEntries(spark, folder, profile.expiry_s)
+    writes = read_table(spark, data_dir, "registry_writes")
+    replay = Replay(writes, f"{folder}/replay", order_by="written_at")
+    replay.run(partial(entries.start, replay.rows))
+    return entries.table.read().drop("bucket")

@@ -1,0 +1,104 @@
+"""Taking in spool files: on to the topic as keyed messages, or into a table as typed events."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from clickwarden.catalog import job
+from clickwarden.functions.wire import arrival_stamp, routing_key
+from clickwarden.operators.decode import classify, split_lines
+from clickwarden.session import cached, job_folder
+from clickwarden.sources.captures import read_table
+from clickwarden.sources.tables import AppendLog, Load
+from clickwarden.sources.topics import FolderTopic, Topic
+from clickwarden.streaming.replay import Replay
+from clickwarden.streaming.runtime import Trigger, start_batches, start_stream
+
+TOPIC_PARTITIONS = 3
+
+
+def keyed_messages(files: DataFrame, trust_stamps: bool = False) -> DataFrame:
+    """One message per line, unchecked and unchanged, in the partition of its routing key.
+
+    Lines without a key are spread evenly. A message arrives when its file did, or, with
+    ``trust_stamps``, when the sites' writer says that its event did.
+    """
+    line, key = F.col("msg_value"), F.col("msg_key")
+    spread = F.when(key.isNull(), F.xxhash64("file_name", "line_no")).otherwise(F.xxhash64(key))
+    arrived_at = F.coalesce(arrival_stamp(line), "arrived_at") if trust_stamps else F.col("arrived_at")
+    return (
+        split_lines(files)
+        .withColumn("msg_key", routing_key(line))
+        .select(
+            F.pmod(spread, F.lit(TOPIC_PARTITIONS)).cast("int").alias("partition_no"),
+            "msg_key",
+            "msg_value",
+            arrived_at.alias("arrived_at"),
+        )
+    )
+
+
+def start_ingest(
+    files: DataFrame, topic: Topic, folder: str, trigger: Trigger, trust_stamps: bool = False
+) -> StreamingQuery:
+    """Publish a stream of spool files. The checkpoint in ``folder`` remembers finished files."""
+    publisher = topic.publisher(keyed_messages(files, trust_stamps))
+    return start_stream(files.sparkSession, publisher, f"{folder}/checkpoints/ingest", trigger)
+
+
+class SpoolDecoder:
+    """Sorts the lines of spool files into the tables ``events`` and ``quarantine``."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        origin = "file_name string, line_no long"
+        self.events = AppendLog(
+            spark,
+            f"{folder}/events",
+            f"{origin}, event_type string, ip string, unix_time_s long, url string",
+        )
+        self.quarantine = AppendLog(
+            spark, f"{folder}/quarantine", f"{origin}, reason string, msg_value string"
+        )
+        self._checkpoint = f"{folder}/checkpoints/spool_decoder"
+
+    def start(self, files: DataFrame, trigger: Trigger) -> StreamingQuery:
+        """Start or resume on a stream of spool files."""
+        return start_batches(classify(split_lines(files)), self._write, self._checkpoint, trigger)
+
+    def _write(self, lines: DataFrame, load: Load) -> None:
+        invalid = F.col("reason").isNotNull()
+        with cached(lines.withColumn("msg_value", F.when(invalid, F.col("msg_value")))) as lines:
+            self.events.append(lines.where(~invalid), load)
+            self.quarantine.append(lines.where(invalid), load)
+
+
+@job
+def ingest_spool_to_topic(
+    spark: SparkSession, data_dir: str, *, out: str | None = None
+) -> DataFrame:
+    """Publish each line of the arriving spool files as a message keyed by its address.
+
+    Writes ``topic``, and returns the messages found in it.
+    """
+    folder = job_folder(spark, out)
+    topic = FolderTopic(spark, f"{folder}/topic")
+    replay = Replay(read_table(spark, data_dir, "spool_files"), f"{folder}/replay")
+    replay.run(partial(start_ingest, replay.rows, topic, folder))
+    return topic.read().select("msg_key", "msg_value", "partition_no")
+
+
+@job
+def stream_decode_spool(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+    """Turn arriving spool files into a typed event table, setting bad lines aside.
+
+    Writes ``events`` and ``quarantine``.
+    """
+    folder = job_folder(spark, out)
+    decoder = SpoolDecoder(spark, folder)
+    replay = Replay(read_table(spark, data_dir, "spool_files"), f"{folder}/replay")
+    replay.run(partial(decoder.start, replay.rows))
+    return decoder.events.read()

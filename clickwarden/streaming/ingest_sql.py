@@ -1,0 +1,8 @@
+"""What the exact job in :mod:`clickwarden.streaming.ingest` returns."""
+
+from clickwarden.plans.common_sql import SPOOL_LINES, decoded
+
+DECODED_LINES = f"""
+WITH {SPOOL_LINES}, {decoded("spool_lines")}
+SELECT file_name, line_no, event_type, ip, unix_time_s, url FROM decoded
+"""

@@ -1,0 +1,140 @@
+"""Streams that decide about each event from the ten minutes before it.
+
+Spark's own operators for this fall short: ``dropDuplicatesWithinWatermark`` forgets at batch
+boundaries rather than on time, and a stream-stream join pairs each click with every impression.
+These streams carry the few rows that still matter in a table instead, and put them through the
+batch operators together with each micro-batch, which also keeps hot keys spread out.
+"""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from clickwarden.catalog import job
+from clickwarden.functions.times import MICROS
+from clickwarden.functions.wire import EVENT_TYPES, is_click, is_impression
+from clickwarden.operators.events import having
+from clickwarden.operators.impressions import clicks_with_impression
+from clickwarden.operators.spacing import admit_spaced
+from clickwarden.session import job_folder
+from clickwarden.sources.captures import SCHEMAS, read_table
+from clickwarden.sources.tables import AppendLog, Load, VersionedTable
+from clickwarden.streaming.replay import Replay
+from clickwarden.streaming.runtime import (
+    KEPT_VERSIONS,
+    Trigger,
+    split_clock,
+    start_batches,
+    with_clock,
+)
+
+LOOKBACK_S = 600
+EVENT_IDENTITY = ["ip", "event_type", "event_time", "url"]
+
+
+class ResendFilter:
+    """Appends events to ``kept`` unless a copy was kept less than :data:`LOOKBACK_S` before."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        schema = SCHEMAS["site_events"]
+        self.kept = AppendLog(spark, f"{folder}/kept_events", schema)
+        self._checkpoint = f"{folder}/checkpoints/resend_filter"
+        self.remembered = VersionedTable(
+            spark, f"{self._checkpoint}/remembered", schema, keep_versions=KEPT_VERSIONS
+        )
+
+    def start(self, events: DataFrame, clock: DataFrame, trigger: Trigger) -> StreamingQuery:
+        """Start or resume on a stream of site events."""
+        return start_batches(with_clock(events, clock), self._write, self._checkpoint, trigger)
+
+    def _write(self, batch: DataFrame, load: Load) -> None:
+        events, now_us = split_clock(batch)
+        lookback, at = LOOKBACK_S * MICROS, F.unix_micros("arrived_at")
+        identity = F.struct(*EVENT_IDENTITY).alias("identity")
+        remembered = self.remembered.read()
+        shields = remembered.select(identity, (at + lookback).alias("shielded_until"))
+        unopposed = events.withColumn("at", at).join(
+            shields,
+            (identity == F.col("identity")) & (F.col("at") < F.col("shielded_until")),
+            "left_anti",
+        )
+        kept = admit_spaced(unopposed, EVENT_IDENTITY, "at", lookback)
+        self.kept.append(kept.withColumn("arrived_at", F.timestamp_micros("at")), load)
+        known = remembered.unionByName(self.kept.read(load))
+        self.remembered.replace(known.where(at + lookback > now_us), load)
+
+
+class ClickMatcher:
+    """Appends each click to ``matches`` with its latest impression, as soon as time has moved on.
+
+    Only clicks of the current instant wait, as an impression of that instant may still come.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.matches = AppendLog(
+            spark,
+            f"{folder}/click_matches",
+            "ip string, url string, clicked_at timestamp, shown_at timestamp",
+        )
+        self._checkpoint = f"{folder}/checkpoints/click_matcher"
+        self.remembered = VersionedTable(
+            spark,
+            f"{self._checkpoint}/remembered",
+            "ip string, url string, event_type string, arrived_at timestamp",
+            keep_versions=KEPT_VERSIONS,
+        )
+
+    def start(self, events: DataFrame, clock: DataFrame, trigger: Trigger) -> StreamingQuery:
+        """Start or resume on a stream of site events."""
+        typed = having(events, "ip", "url").where(F.col("event_type").isin(*EVENT_TYPES))
+        stream = with_clock(typed.drop("event_time"), clock)
+        return start_batches(stream, self._write, self._checkpoint, trigger)
+
+    def _write(self, batch: DataFrame, load: Load) -> None:
+        events, now_us = split_clock(batch)
+        events, at = events.unionByName(self.remembered.read()), F.unix_micros("arrived_at")
+        settled = events.where(at < now_us)
+        shown = clicks_with_impression(settled, "arrived_at", LOOKBACK_S)
+        matches = (
+            settled.where(is_click())
+            .withColumns({"clicked_at": F.col("arrived_at"), "clicked_us": at})
+            .join(shown, ["ip", "url", "clicked_us"])
+            .withColumn("shown_at", F.timestamp_micros("shown_us"))
+        )
+        self.matches.append(matches, load)
+        usable = (
+            settled.where(is_impression() & (at + LOOKBACK_S * MICROS >= now_us))
+            .groupBy("ip", "url", "event_type")
+            .agg(F.max("arrived_at").alias("arrived_at"))
+        )
+        self.remembered.replace(usable.unionByName(events.where(at >= now_us)), load)
+
+
+@job
+def stream_drop_resends(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+    """Remove events that were sent again, remembering each for ten minutes only.
+
+    Writes ``kept_events``.
+    """
+    folder = job_folder(spark, out)
+    resend_filter = ResendFilter(spark, folder)
+    replay = Replay(read_table(spark, data_dir, "site_events"), f"{folder}/replay")
+    replay.run(partial(resend_filter.start, replay.rows, replay.clock))
+    return resend_filter.kept.read()
+
+
+@job
+def stream_click_matches(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+    """Match each arriving click to the impression before it, and mark those that have none.
+
+    Writes ``click_matches``.
+    """
+    folder = job_folder(spark, out)
+    matcher = ClickMatcher(spark, folder)
+    replay = Replay(read_table(spark, data_dir, "site_events"), f"{folder}/replay")
+    replay.run(partial(matcher.start, replay.rows, replay.clock))
+    return matcher.matches.read()

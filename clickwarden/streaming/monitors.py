@@ -1,0 +1,166 @@
+"""Running summaries of the traffic, as windowed aggregates whose state a watermark bounds."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickwarden.catalog import job
+from clickwarden.functions.times import MICROS, MINUTE_S, period_start, utc_day
+from clickwarden.functions.wire import is_click, is_impression
+from clickwarden.operators.decode import classify
+from clickwarden.operators.events import having, on_served_sites
+from clickwarden.session import job_folder
+from clickwarden.sources.captures import SCHEMAS, read_table, read_tables
+from clickwarden.sources.tables import AppendLog, Load, VersionedTable
+from clickwarden.streaming.replay import Replay
+from clickwarden.streaming.runtime import (
+    DEFAULT_DISORDER_S,
+    KEPT_VERSIONS,
+    start_batches,
+    start_stateful,
+    with_arrival_watermark,
+)
+
+SPELL_GAP_S = 600
+
+# An event time further than this from the arrival, either way, is not to be trusted.
+TIMELY_S = 600
+
+# A period raises an alert with at least so many rejects that are more than one message in so many.
+ALERT_PERIOD_S = 600
+ALERT_MIN_REJECTS = 5
+ALERT_ONE_IN = 20
+
+SPELL_SCHEMA = (
+    "ip string, started_at timestamp, ended_at timestamp, events long, clicks long, span_s long"
+)
+MINUTE_SCHEMA = (
+    "site string, minute_start timestamp, events long, clicks long, impressions long,"
+    " stragglers long, day date"
+)
+PERIOD_SCHEMA = "period_start timestamp, messages long, rejected long, alert boolean"
+
+
+def activity_spells(
+    events: DataFrame, clock: DataFrame, disorder_s: int = DEFAULT_DISORDER_S
+) -> DataFrame:
+    """Each address's spells of activity, as they close.
+
+    Streams are started with local merging of sessions on, so a hot address is reduced to a few
+    partial spells in each task before it is shuffled.
+    """
+    second = F.unix_seconds("event_time")
+    return (
+        with_arrival_watermark(having(events, "ip"), clock, disorder_s)
+        .groupBy("ip", F.session_window("arrived_at", f"{SPELL_GAP_S} seconds"))
+        .agg(
+            F.min("arrived_at").alias("started_at"),
+            F.max("arrived_at").alias("ended_at"),
+            F.count("*").alias("events"),
+            F.count_if(is_click()).alias("clicks"),
+            (F.max(second) - F.min(second)).alias("span_s"),
+        )
+    )
+
+
+def is_timely() -> Column:
+    """Whether an event's own time is close enough to its arrival to be used; never null."""
+    offset = F.abs(F.unix_micros("event_time") - F.unix_micros("arrived_at"))
+    return F.coalesce(offset <= TIMELY_S * MICROS, F.lit(False))
+
+
+def site_minutes(traffic: DataFrame, disorder_s: int = DEFAULT_DISORDER_S) -> DataFrame:
+    """Running counts of timely events per site and minute of event time.
+
+    Only timely events move the watermark, and it trails by the most that two of them can differ.
+    """
+    straggles = period_start("arrived_at", MINUTE_S) > period_start("event_time", MINUTE_S)
+    return (
+        traffic.where(is_timely())
+        .withWatermark("event_time", f"{2 * TIMELY_S + disorder_s} seconds")
+        .groupBy("site", F.window("event_time", f"{MINUTE_S} seconds"))
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(is_click()).alias("clicks"),
+            F.count_if(is_impression()).alias("impressions"),
+            F.count_if(straggles).alias("stragglers"),
+        )
+        .withColumns({"minute_start": F.col("window.start"), "day": utc_day("window.start")})
+    )
+
+
+def reject_rates(
+    messages: DataFrame, clock: DataFrame, disorder_s: int = DEFAULT_DISORDER_S
+) -> DataFrame:
+    """The numbers of messages and of rejects in each period, as the periods close."""
+    rejected = F.col("rejected")
+    alert = (rejected >= ALERT_MIN_REJECTS) & (rejected * ALERT_ONE_IN > F.col("messages"))
+    return (
+        with_arrival_watermark(classify(messages).select("arrived_at", "reason"), clock, disorder_s)
+        .groupBy(F.window("arrived_at", f"{ALERT_PERIOD_S} seconds"))
+        .agg(F.count("*").alias("messages"), F.count("reason").alias("rejected"))
+        .withColumns({"period_start": F.col("window.start"), "alert": alert})
+    )
+
+
+@job
+def stream_ip_sessions(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+    """Emit each address's spell of activity once it has been silent for ten minutes.
+
+    Writes ``spells``.
+    """
+    folder = job_folder(spark, out)
+    table = AppendLog(spark, f"{folder}/spells", SPELL_SCHEMA)
+    replay = Replay(read_table(spark, data_dir, "site_events").drop("url"), f"{folder}/replay")
+    spells = activity_spells(replay.rows, replay.clock)
+    replay.run(partial(start_stateful, spells, table.append, f"{folder}/checkpoints/spells"))
+    return table.read()
+
+
+@job
+def stream_site_minutes(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+    """Keep per-minute site counters up to date as late events come in.
+
+    Writes ``site_minutes``, and the events with unusable times to ``untimely_events``.
+    """
+    folder = job_folder(spark, out)
+    events, site_list = read_tables(spark, data_dir, "site_events", "site_list")
+    minutes = VersionedTable(spark, f"{folder}/site_minutes", MINUTE_SCHEMA, "day", KEPT_VERSIONS)
+    untimely = AppendLog(spark, f"{folder}/untimely_events", SCHEMAS["site_events"])
+    replay = Replay(events, f"{folder}/replay")
+    traffic = on_served_sites(replay.rows, site_list)
+    set_aside = traffic.where(~is_timely()).withColumnRenamed("site", "url")
+
+    def upsert(changed: DataFrame, load: Load) -> None:
+        minutes.upsert(changed, ["site", "minute_start"], load)
+
+    checkpoints = f"{folder}/checkpoints"
+    replay.run(
+        partial(start_stateful, site_minutes(traffic), upsert, f"{checkpoints}/minutes", mode="update"),
+        partial(start_batches, set_aside, untimely.append, f"{checkpoints}/untimely"),
+    )
+    return minutes.read().drop("day")
+
+
+@job
+def stream_reject_alerts(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+    """Watch the share of messages that fail decoding, and raise an alert when it climbs.
+
+    Writes every period to ``reject_rates``, and each alert once to ``alerts``.
+    """
+    folder = job_folder(spark, out)
+    rates = AppendLog(spark, f"{folder}/reject_rates", PERIOD_SCHEMA)
+    alerts = AppendLog(spark, f"{folder}/alerts", PERIOD_SCHEMA)
+    messages = read_table(spark, data_dir, "topic_messages").select("msg_value", "arrived_at")
+    replay = Replay(messages, f"{folder}/replay")
+
+    def record(periods: DataFrame, load: Load) -> None:
+        rates.append(periods, load)
+        alerts.append(periods.where("alert"), load)
+
+    periods = reject_rates(replay.rows, replay.clock)
+    replay.run(partial(start_stateful, periods, record, f"{folder}/checkpoints/reject_rates"))
+    return rates.read()

@@ -1,0 +1,103 @@
+"""Playing a stored table into the streaming services, for backfills and rehearsals."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from clickwarden.functions.times import DAY_S, MICROS, epoch_micros
+from clickwarden.session import session_settings
+from clickwarden.sources.files import Folder
+from clickwarden.streaming.runtime import CATCH_UP, Starter
+
+MIN_SLICES = 3
+ROWS_PER_CORE = 2_000_000
+_MIN_ROWS_PER_FILE = 10_000
+
+
+class Replay:
+    """A table as the stream ``rows`` with its ``clock``, delivered in slices of time.
+
+    Slices are sized so that a micro-batch fits the cluster, unless ``cuts`` says where they end.
+    After the last one the clock runs on for ``settle_s``, which closes whatever is still open.
+    The plan and the progress are kept in ``path``, so an interrupted replay can be run again.
+    """
+
+    def __init__(
+        self,
+        table: DataFrame,
+        path: str,
+        order_by: str = "arrived_at",
+        cuts: Sequence[datetime] | None = None,
+        settle_s: int = DAY_S,
+    ) -> None:
+        spark = self._spark = table.sparkSession
+        self._folder = Folder(spark, path)
+        plan = self._folder.pinned("plan.json", lambda: _plan(table, order_by, cuts, settle_s))
+        self._ends_us = plan["ends_us"]
+
+        sliced = table.withColumn("slice", self.slice_of(order_by)).hint("rebalance", "slice")
+        writer = sliced.write.partitionBy("slice").option("maxRecordsPerFile", plan["file_rows"])
+        self._folder.publish("staged", writer.parquet)
+
+        delivered, strikes = (Folder(spark, f"{path}/{name}").create() for name in ("rows", "clock"))
+        self.rows = spark.readStream.schema(table.schema).parquet(
+            delivered, recursiveFileLookup=True
+        )
+        self.clock = spark.readStream.json(strikes, "clock_us long").select(
+            F.timestamp_micros("clock_us").alias("clock_at")
+        )
+
+    def slice_of(self, instant: str) -> Column:
+        """The number of the slice that a timestamp falls into, by binary search."""
+
+        def among(low: int, high: int) -> Column:
+            if low >= high:
+                return F.lit(low)
+            middle = (low + high) // 2
+            earlier = F.unix_micros(instant) < self._ends_us[middle]
+            return F.when(earlier, among(low, middle)).otherwise(among(middle + 1, high))
+
+        return among(0, len(self._ends_us) - 1)
+
+    def slices(self) -> Iterator[int]:
+        """Deliver one slice after another, yielding its number."""
+        for number, end_us in enumerate(self._ends_us):
+            if self._folder.has(staged := f"staged/slice={number}"):
+                self._folder.move(staged, f"rows/slice-{number}")
+            self._folder.publish_json(f"clock/{number}.json", {"clock_us": end_us})
+            yield number
+
+    def run(self, *starters: Starter) -> None:
+        """After each slice, let the streams catch up from their checkpoints in the order given."""
+        for number in self.slices():
+            # A watermark takes effect one batch later. Only the last slice has none following it.
+            is_last = number == len(self._ends_us) - 1
+            flush = {"spark.sql.streaming.noDataMicroBatches.enabled": str(is_last)}
+            for start in starters:
+                with session_settings(self._spark, flush):
+                    query = start(CATCH_UP)
+                try:
+                    query.awaitTermination()
+                finally:
+                    query.stop()
+
+
+def _plan(table: DataFrame, order_by: str, cuts: Sequence[datetime] | None, settle_s: int) -> dict:
+    """Decide where the slices end, and on a file size that gives each core a part of a slice."""
+    total, cores = table.count(), table.sparkSession.sparkContext.defaultParallelism
+    slices = max(MIN_SLICES if cuts is None else 1, math.ceil(total / (ROWS_PER_CORE * cores)))
+    at = F.unix_micros(order_by)
+    shares = [number / slices for number in range(1, slices + 1)]
+    quantiles, last_us = table.agg(F.percentile_approx(at, shares), F.max(at)).first()
+    ends_us = []
+    if total:
+        final_us = last_us + settle_s * MICROS
+        inner_us = {*quantiles[:-1], *map(epoch_micros, cuts or ())}
+        ends_us = [*sorted(end for end in inner_us if end < final_us), final_us]
+    file_rows = max(_MIN_ROWS_PER_FILE, math.ceil(total / (max(len(ends_us), 1) * cores)))
+    return {"ends_us": ends_us, "file_rows": file_rows}

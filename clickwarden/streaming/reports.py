@@ -1,0 +1,62 @@
+"""Debug reports of a running detector: who is most active, and who is listed, at every tick."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickwarden.functions.times import NEVER, tick_from
+from clickwarden.operators.events import having
+from clickwarden.operators.windows import TOP_PLACES, busiest_per_tick, each_tick
+from clickwarden.sources.tables import AppendLog, Load
+from clickwarden.streaming.detector import Detector
+from clickwarden.streaming.window_state import closed_ticks
+
+log = logging.getLogger(__name__)
+
+SCHEMA = "tick_s long, report string, ip string, place int, cnt long, first_s long, last_s long"
+_WHEN_EMPTY = {"top": "no unlisted address is active", "listed": "the registry holds no bots"}
+
+
+class TickReports:
+    """An observer for :meth:`Detector.start` that appends both reports to ``table``."""
+
+    def __init__(self, spark: SparkSession, folder: str, detector: Detector) -> None:
+        self.table = AppendLog(spark, f"{folder}/tick_reports", SCHEMA)
+        self._registry = detector.registry
+        self._slide_s = detector.profile.slide_s
+
+    def __call__(self, spans: DataFrame, load: Load) -> None:
+        closed = closed_ticks(spans)
+        if closed is None:
+            return
+        windows = having(spans, "ip").where(~F.col("lists"))
+        top = busiest_per_tick(windows, self._slide_s, TOP_PLACES).withColumn("report", F.lit("top"))
+        listed = self._listed(*closed).withColumn("report", F.lit("listed"))
+        self.table.append(top.unionByName(listed, allowMissingColumns=True), load)
+        self._mention_empty(load, *closed)
+
+    def _listed(self, from_s: int, to_s: int) -> DataFrame:
+        starts, ends = (
+            tick_from(F.unix_micros(name), self._slide_s) for name in ("registered_at", "expires_at")
+        )
+        live = self._registry.table.read().select(
+            "ip",
+            F.greatest(starts, F.lit(from_s)).alias("from_s"),
+            F.least(ends - self._slide_s, F.lit(to_s)).alias("to_s"),
+        )
+        return each_tick(live.where(F.col("from_s") <= F.col("to_s")), self._slide_s).distinct()
+
+    def _mention_empty(self, load: Load, from_s: int, to_s: int) -> None:
+        """Say at how many of the closed ticks each report has no rows."""
+        tick_s = F.col("tick_s")
+        filled = (F.count_distinct(F.when(F.col("report") == name, tick_s)) for name in _WHEN_EMPTY)
+        earliest_s, *counts = self.table.read(load).agg(F.min(tick_s), *filled).first()
+        if from_s == NEVER + self._slide_s:
+            from_s = to_s if earliest_s is None else earliest_s
+        ticks = (to_s - from_s) // self._slide_s + 1
+        for remark, count in zip(_WHEN_EMPTY.values(), counts):
+            if count < ticks:
+                log.info("%s at %d of the ticks %d to %d", remark, ticks - count, from_s, to_s)

@@ -1,0 +1,109 @@
+"""The sites' writer: typed events become JSON-lines files in the spool folder."""
+
+from __future__ import annotations
+
+import uuid
+from collections import Counter
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from clickwarden.catalog import job
+from clickwarden.functions.spool_files import site_label, site_of
+from clickwarden.functions.wire import EVENT_TYPES, encode_event
+from clickwarden.operators.decode import split_lines
+from clickwarden.session import job_folder
+from clickwarden.sources.captures import SCHEMAS, read_tables
+from clickwarden.sources.files import Folder
+from clickwarden.sources.spool import MAX_LINES_PER_FILE, read_spool
+from clickwarden.sources.tables import AppendLog, Load
+from clickwarden.streaming.replay import Replay
+from clickwarden.streaming.runtime import Trigger, start_batches
+
+
+def route_to_sites(events: DataFrame, site_list: DataFrame) -> DataFrame:
+    """Add the ``site`` that an event belongs to, and the ``reason`` if no site accepts it."""
+    reason = (
+        F.when(F.col("site").isNull(), "unknown_site")
+        .when(F.col("ip").isNull(), "no_ip")
+        .when(F.col("event_time").isNull(), "no_time")
+        .when(F.col("event_type").isin(*EVENT_TYPES), None)
+        .otherwise("bad_type")
+    )
+    routed = events.join(site_list, F.col("url") == F.col("site"), "left")
+    return routed.withColumn("reason", reason)
+
+
+class SiteWriter:
+    """Writes each site's events to files named ``SITE_RUN_N``; RUN is new for each writer.
+
+    The checkpoint and the table of ``rejected`` events are kept in ``folder``. With
+    ``stamp_arrival`` each line carries the arrival time of its event.
+    """
+
+    def __init__(
+        self, site_list: DataFrame, spool_path: str, folder: str, stamp_arrival: bool = False
+    ) -> None:
+        spark = site_list.sparkSession
+        self.rejected = AppendLog(
+            spark, f"{folder}/rejected_events", f"{SCHEMAS['site_events']}, reason string"
+        )
+        self._site_list = site_list
+        self._spool = Folder(spark, spool_path)
+        self._checkpoint = Folder(spark, f"{folder}/checkpoints/site_writer")
+        self._stamp_arrival = stamp_arrival
+        self._run = uuid.uuid4()
+        self._files_written: Counter[str] = Counter()
+
+    def start(self, events: DataFrame, trigger: Trigger) -> StreamingQuery:
+        """Start or resume. Nothing is buffered between batches, so a stop holds nothing back."""
+        return start_batches(events, self._write, self._checkpoint.path, trigger)
+
+    def lines(self) -> DataFrame:
+        """Every ``line`` in the spool folder, with the ``site`` whose file holds it."""
+        files = read_spool(self._site_list.sparkSession, self._spool.create())
+        owned = files.join(self._site_list, site_of(F.col("file_name")) == site_label(F.col("site")))
+        return split_lines(owned).select("site", F.col("msg_value").alias("line"))
+
+    def _write(self, events: DataFrame, load: Load) -> None:
+        """Write a batch's files to a hidden folder, then rename them into view one by one.
+
+        After a crash the same hidden folder is found again, and only what is left in it is moved.
+        """
+        receipt, staged = f"handed_over/{load}.json", f"_batch-{load}"
+        if self._checkpoint.has(receipt):
+            return
+        routed = route_to_sites(events, self._site_list)
+        self.rejected.append(routed.where(F.col("reason").isNotNull()), load)
+        writer = (
+            routed.where(F.col("reason").isNull())
+            .select(site_label(F.col("site")).alias("site"), encode_event(self._stamp_arrival))
+            .hint("rebalance", "site")
+            .write.partitionBy("site")
+            .option("maxRecordsPerFile", MAX_LINES_PER_FILE)
+        )
+        self._spool.publish(staged, writer.text)
+        for partition in self._spool.names(staged):
+            site = partition.removeprefix("site=")
+            for part in self._spool.names(f"{staged}/{partition}"):
+                self._files_written[site] += 1
+                name = f"{site}_{self._run}_{self._files_written[site]}"
+                self._spool.move(f"{staged}/{partition}/{part}", name)
+        self._checkpoint.publish_json(receipt, str(self._run))
+        self._spool.discard(staged)
+
+
+@job
+def write_site_spool(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+    """Route each event to its site and hand it over as a JSON line in a complete spool file.
+
+    Writes ``spool`` and ``rejected_events``, and returns the lines found in the spool.
+    """
+    folder = job_folder(spark, out)
+    events, site_list = read_tables(spark, data_dir, "site_events", "site_list")
+    writer = SiteWriter(site_list, f"{folder}/spool", folder)
+    replay = Replay(events, f"{folder}/replay")
+    replay.run(partial(writer.start, replay.rows))
+    return writer.lines()

@@ -1,0 +1,14 @@
+"""What the job in :mod:`clickwarden.streaming.site_writer` returns."""
+
+ACCEPTED = """accepted AS (
+    SELECT *, epoch_us(event_time) // 1000000 AS event_s
+    FROM site_events JOIN site_list ON url = site
+    WHERE ip IS NOT NULL AND event_time IS NOT NULL AND event_type IN ('click', 'impression'))"""
+
+SITE_LINES = f"""
+WITH {ACCEPTED}
+SELECT site,
+       json_object('type', event_type, 'ip', ip, 'unix_time', event_s::VARCHAR, 'url', url)::VARCHAR
+           AS line
+FROM accepted
+"""
