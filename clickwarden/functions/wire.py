@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column
@@ -93,12 +93,14 @@ def _parse_members(message: Column, members: Column) -> Column:
     return let(reason, lambda found: _outcome(found, _event(event_type, ip, unix_time, url)))
 
 
-def parse_message(message: Column) -> Column:
+@cache
+def parse_message(column: str) -> Column:
     """A struct with either the ``event`` of a valid message or the ``reason`` it is invalid.
 
     Nearly all messages look exactly as :func:`encode_event` writes them. One pattern proves those
     valid and they are cut at their quotes; only the rest pay for a JSON parser.
     """
+    message = F.col(column)
     closing_quotes = range(4, 4 * len(FIELDS) + 1, 4)
     cut = (F.substring_index(F.substring_index(message, '"', n), '"', -1) for n in closing_quotes)
     parsed = let(strict_json.object_members(message), lambda found: _parse_members(message, found))

@@ -24,7 +24,7 @@ def classify(messages: DataFrame) -> DataFrame:
     The outcome comes out of a generator because filters cannot be pushed through one. Behind a
     plain projection, each filter on the outcome would parse ``msg_value`` again.
     """
-    outcome = F.inline(F.array(parse_message(F.col("msg_value"))))
+    outcome = F.inline(F.array(parse_message("msg_value")))
     return messages.select("*", outcome).select("*", "event.*").drop("event")
 
 

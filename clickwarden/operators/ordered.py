@@ -6,15 +6,13 @@ cut the axis, usually time, into blocks and pass between blocks only what must c
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwarden.functions.times import floor_to, int_div
 
-Aggregate = Callable[[Column | str], Column]
-
 
 def with_overlap(rows: DataFrame, axis: str, width: int, reach: int) -> DataFrame:
     """Assign rows to a ``block``, copying those within ``reach`` of its end into the next one.

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwarden.operators.ordered import Aggregate
+from clickwarden.session import shuffle_partitions
 
 
 def with_group_value(
     rows: DataFrame,
     keys: Sequence[str],
     name: str,
-    aggregate: Aggregate,
+    aggregate: Callable[[Column | str], Column],
     value: Column | str,
     *,
     salt_by: Column | str,
@@ -25,7 +25,7 @@ def with_group_value(
     slices' partial results meet in one task, and the total is joined back slice by slice.
     Keys must not be null.
     """
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(salt_by), F.lit(slices)))
     totals = (
         salted.groupBy(*keys, "salt")

@@ -60,8 +60,9 @@ def sweep_registry(
     history.append(
         entries.where(status == "expired").join(history.read(), ENTRY_COLUMNS, "left_anti")
     )
-    registry.table.replace(entries.where(status != "expired"), base=base)
-    return entries
+    remaining = entries.where(status != "expired")
+    registry.table.replace(remaining, base=base)
+    return remaining.unionByName(history.read().withColumn("status", F.lit("expired")))
 
 
 @job

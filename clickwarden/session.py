@@ -11,17 +11,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_BASE_OPTIONS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind each expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Keeps the state of long-running streams off the executors' heap.
+SERVICE_OPTIONS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session for the command line. The jobs themselves run in any session."""
-    builder = SparkSession.builder.appName("clickwarden").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(options or {})}
-    )
+    builder = SparkSession.builder.appName("clickwarden").config(map=_BASE_OPTIONS)
+    builder = builder.config(map=dict(options or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partitions if they have been set, else one for each core."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(configured or spark.sparkContext.defaultParallelism)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The durable folder that every executor can reach.
 

@@ -35,3 +35,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several input tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def watch_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet files that appear in a folder, as a stream with the schema of an input table."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(path)

@@ -27,6 +27,10 @@ class Folder:
     def _entry(self, name: str) -> JavaObject:
         return self._new_path(f"{self.path}/{name}")
 
+    def is_mounted(self) -> bool:
+        """Whether the folder is reached through the operating system's own file system."""
+        return self._fs.getUri().getScheme() == "file"
+
     def create(self) -> str:
         """Make the folder if it is missing, and return its path."""
         self._fs.mkdirs(self._entry(""))

@@ -34,6 +34,28 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
+class SinkTable:
+    """A Parquet table that is the only output of one stream, through Spark's own file sink."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._spark = spark
+        self._path = Folder(spark, path).create()
+        self._schema = StructType.fromDDL(schema)
+
+    def writer(self, rows: DataFrame) -> DataStreamWriter:
+        """A sink that makes each micro-batch visible at once, exactly one time."""
+        sink = rows.select(self._schema.names).writeStream.format("parquet")
+        return sink.option("path", self._path)
+
+    def read(self) -> DataFrame:
+        """All rows written so far."""
+        return self._spark.read.schema(self._schema).parquet(self._path)
+
+    def follow(self) -> DataFrame:
+        """All rows as a stream."""
+        return self._spark.readStream.schema(self._schema).parquet(self._path)
+
+
 class AppendLog:
     """A plain Parquet table that grows by one ``load=...`` folder per load."""
 

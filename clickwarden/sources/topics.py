@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from clickwarden.sources.files import Folder
+from clickwarden.sources.tables import SinkTable
 
 KAFKA_SCHEME = "kafka://"
 DEFAULT_GROUP = "app_group"
@@ -26,27 +27,25 @@ class FolderTopic:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._path = Folder(spark, path).create()
+        self._log = SinkTable(spark, path, self._SCHEMA)
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
-        """A sink that makes each batch of messages visible at once, exactly one time."""
-        published = F.unix_micros(F.current_timestamp()).alias("published_us")
-        rows = messages.select("msg_key", "msg_value", "arrived_at", published, "partition_no")
-        return rows.writeStream.format("parquet").partitionBy("partition_no").option("path", self._path)
+        """A sink that delivers each message exactly once."""
+        stamped = messages.withColumn("published_us", F.unix_micros(F.current_timestamp()))
+        return self._log.writer(stamped).partitionBy("partition_no")
 
     def read(self) -> DataFrame:
         """All messages published so far."""
-        return self._spark.read.schema(self._SCHEMA).parquet(self._path)
+        return self._log.read()
 
     def subscribe(self, checkpoint: str, latest: bool = False) -> DataFrame:
         """The messages as a stream; with ``latest``, those after the checkpoint's first start."""
-        stream = self._spark.readStream.schema(self._SCHEMA).parquet(self._path)
 
         def newest_us() -> int:
             return self.read().agg(F.zeroifnull(F.max("published_us"))).first()[0] if latest else 0
 
         start_us = Folder(self._spark, checkpoint).pinned("topic_start.json", newest_us)
-        return stream.where(F.col("published_us") > start_us)
+        return self._log.follow().where(F.col("published_us") > start_us)
 
 
 class KafkaTopic:
@@ -89,7 +88,8 @@ class KafkaTopic:
 
     def read(self) -> DataFrame:
         """All messages that the brokers still hold."""
-        return self.from_records(self._spark.read.load(format="kafka", **self.source_options(False)))
+        options = self.source_options(latest=False)
+        return self.from_records(self._spark.read.load(format="kafka", **options))
 
     def subscribe(self, checkpoint: str, latest: bool = False) -> DataFrame:
         """The messages as a stream; with ``latest``, those after the checkpoint's first start."""

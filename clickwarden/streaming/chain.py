@@ -5,7 +5,7 @@ Each hands over to the next through storage and resumes from a checkpoint of its
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +20,9 @@ from clickwarden.sources.spool import watch_spool
 from clickwarden.sources.tables import write_report
 from clickwarden.sources.topics import FolderTopic, Topic
 from clickwarden.streaming.detector import Detector
-from clickwarden.streaming.ingest import start_ingest
+from clickwarden.streaming.ingest import ingest_stream
 from clickwarden.streaming.replay import Replay
-from clickwarden.streaming.runtime import Starter
+from clickwarden.streaming.runtime import Stream
 from clickwarden.streaming.site_writer import SiteWriter, route_to_sites
 
 
@@ -33,11 +33,11 @@ def ingest_and_detect(
     detector: Detector,
     folder: str,
     trust_stamps: bool = False,
-) -> list[Starter]:
+) -> list[Stream]:
     """The two streams that lead from spool files through the topic to the registry."""
     return [
-        partial(start_ingest, files, topic, folder, trust_stamps=trust_stamps),
-        partial(detector.start, topic.subscribe(detector.checkpoint), clock),
+        ingest_stream(files, topic, folder, trust_stamps),
+        detector.stream(topic.subscribe(detector.checkpoint), clock),
     ]
 
 
@@ -80,7 +80,7 @@ def site_events_to_registry(
     replay = Replay(events, f"{folder}/replay", settle_s=detector.profile.horizon_s)
     files = watch_spool(spark, spool)
     replay.run(
-        partial(writer.start, replay.rows),
+        writer.stream(replay.rows),
         *ingest_and_detect(files, replay.clock, topic, detector, folder, trust_stamps=True),
     )
     stages = {

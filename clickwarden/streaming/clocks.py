@@ -1,0 +1,50 @@
+"""The time that streams go by.
+
+Windows have to close and bans have to end when no message comes, too. Streams that depend on the
+passing of time therefore take a *clock*: a second stream whose rows ``clock_at`` each say that
+everything before that instant has arrived. Services use :func:`wall_clock`; a replay of stored
+data brings its own.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickwarden.functions.times import NEVER
+
+# How far arrival times may step back in a stream that keeps its state by watermark.
+DEFAULT_DISORDER_S = 60
+
+
+def wall_clock(spark: SparkSession) -> DataFrame:
+    """A clock that strikes at every trigger. A repeated batch sees the same time again."""
+    beats = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return beats.select(F.current_timestamp().alias("clock_at"))
+
+
+def with_clock(rows: DataFrame, clock: DataFrame) -> DataFrame:
+    """One stream of both; ``clock_at`` is null in the rows, and all else in the clock's."""
+    return rows.unionByName(clock, allowMissingColumns=True)
+
+
+def split_clock(batch: DataFrame) -> tuple[DataFrame, int]:
+    """Take a batch of :func:`with_clock` apart into its rows and the time in epoch microseconds."""
+    clock_at = F.col("clock_at")
+    strikes = batch.where(clock_at.isNotNull()).select(F.unix_micros(clock_at)).collect()
+    now_us = max((strike[0] for strike in strikes), default=NEVER)
+    return batch.where(clock_at.isNull()).drop("clock_at"), now_us
+
+
+def with_arrival_watermark(rows: DataFrame, clock: DataFrame, disorder_s: int) -> DataFrame:
+    """Put a watermark on ``arrived_at`` that the clock moves on while no rows come.
+
+    The filter that removes the clock's rows names the watermark's column, which keeps the
+    optimizer from applying it before the watermark has seen them.
+    """
+    return (
+        with_clock(rows, clock.withColumn("arrived_at", F.col("clock_at")))
+        .withWatermark("arrived_at", f"{disorder_s} seconds")
+        .where(~F.col("clock_at").eqNullSafe(F.col("arrived_at")))
+        .drop("clock_at")
+    )

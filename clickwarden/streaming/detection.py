@@ -7,7 +7,6 @@ import time
 import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +23,15 @@ from clickwarden.session import job_folder
 from clickwarden.sources.captures import read_table, read_tables
 from clickwarden.sources.offsets import ConsumerGroup, within_ranges
 from clickwarden.sources.registry import Registry
-from clickwarden.sources.tables import AppendLog, Load
+from clickwarden.sources.tables import SinkTable
 from clickwarden.sources.topics import DEFAULT_GROUP, FolderTopic
 from clickwarden.streaming.adaptive import LimitTuner
+from clickwarden.streaming.clocks import wall_clock
 from clickwarden.streaming.detector import Detector
+from clickwarden.streaming.enforcement import replay_with_entries
 from clickwarden.streaming.replay import Replay
 from clickwarden.streaming.reports import TickReports
-from clickwarden.streaming.runtime import CATCH_UP, every, start_stateful, start_stream, wall_clock
+from clickwarden.streaming.runtime import Stream
 from clickwarden.streaming.window_state import WindowState
 
 DEFAULT_STOPS = (
@@ -71,7 +72,7 @@ def detect_bots_stream(
     folder = job_folder(spark, out)
     detector = Detector(spark, folder, profile)
     replay = _replay_topic(spark, data_dir, folder, detector.profile.horizon_s)
-    replay.run(partial(detector.start, replay.rows, replay.clock))
+    replay.run(detector.stream(replay.rows, replay.clock))
     return detector.registry.listings()
 
 
@@ -93,7 +94,7 @@ def detect_bots_restart(
     detector = Detector(spark, folder, profile)
     replay = _replay_topic(spark, data_dir, folder, detector.profile.horizon_s, stops)
     for _ in replay.slices():
-        query = Detector(spark, folder, profile).start(replay.rows, replay.clock, every(0))
+        query = Detector(spark, folder, profile).stream(replay.rows, replay.clock).start(every_s=0)
         try:
             query.processAllAvailable()
         finally:
@@ -119,7 +120,7 @@ def detect_bots_debug_reports(
     reporter = TickReports(spark, folder, detector)
     replay = _replay_topic(spark, data_dir, folder, detector.profile.horizon_s)
     observers = [reporter] if reports else []
-    replay.run(partial(detector.start, replay.rows, replay.clock, observers=observers))
+    replay.run(detector.stream(replay.rows, replay.clock, observers=observers))
     return reporter.table.read()
 
 
@@ -136,10 +137,7 @@ def detect_bots_shared_registry(
     others = Registry(spark, f"{folder}/registry", detector.profile.expiry_s)
     entries = read_table(spark, data_dir, "registry_entries")
     replay = _replay_topic(spark, data_dir, folder, detector.profile.horizon_s)
-    for number in replay.slices():
-        due = entries.where(replay.slice_of("registered_at") == number)
-        others.import_entries(due, Load("others", number))
-        detector.start(replay.rows, replay.clock, CATCH_UP).awaitTermination()
+    replay_with_entries(replay, detector.stream(replay.rows, replay.clock), entries, others)
     return detector.registry.listings()
 
 
@@ -165,7 +163,7 @@ def detect_bots_from_commits(
     detector = Detector(spark, this_start, profile, registry_path=f"{folder}/registry")
     backlog = within_ranges(messages, ranges)
     replay = Replay(backlog, f"{this_start}/replay", settle_s=detector.profile.horizon_s)
-    replay.run(partial(detector.start, replay.rows, replay.clock))
+    replay.run(detector.stream(replay.rows, replay.clock))
     consumers.commit(ranges)
     return detector.registry.listings()
 
@@ -184,12 +182,12 @@ def detect_bots_live(
     detector, topic = Detector(spark, folder, profile), FolderTopic(spark, f"{folder}/topic")
     slide_s = detector.profile.slide_s
     messages = topic.subscribe(detector.checkpoint, latest=True)
-    service = detector.start(messages, wall_clock(spark), every(slide_s))
+    service = detector.stream(messages, wall_clock(spark)).start(every_s=slide_s)
     try:
         replay = _replay_topic(spark, data_dir, folder, slide_s, cuts=())
         _await_batch(service, 0)
         publisher = topic.publisher(replay.rows)
-        replay.run(partial(start_stream, spark, publisher, f"{folder}/checkpoints/publisher"))
+        replay.run(Stream(spark, publisher, f"{folder}/checkpoints/publisher"))
         _await_batch(service, math.ceil(time.time() / slide_s) * slide_s)
     finally:
         service.stop()
@@ -209,7 +207,7 @@ def adaptive_thresholds(
     tuner = LimitTuner(spark, folder, detector, data_dir)
     replay = _replay_topic(spark, data_dir, folder, detector.profile.horizon_s + VERDICT_DELAY_S)
     limits = tuner.limits.follow()
-    replay.run(partial(detector.start, replay.rows, replay.clock, observers=[tuner], limits=limits))
+    replay.run(detector.stream(replay.rows, replay.clock, observers=[tuner], limits=limits))
     return tuner.limits.read()
 
 
@@ -227,7 +225,7 @@ def stream_ip_window_stats(
     replay = _replay_topic(spark, data_dir, folder, state.profile.horizon_s)
     spans = state.spans(decode(replay.rows), replay.clock, listing=False, all_windows=True)
     tested = having(spans, "ip").withColumn("over_limit", over_limit(state.profile))
-    table = AppendLog(spark, f"{folder}/windows", WINDOW_SCHEMA)
+    table = SinkTable(spark, f"{folder}/windows", WINDOW_SCHEMA)
     windows = each_tick(tested, state.profile.slide_s)
-    replay.run(partial(start_stateful, windows, table.append, checkpoint))
+    replay.run(Stream(spark, table.writer(windows), checkpoint))
     return table.read()

@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from clickwarden.config import PRODUCTION, Profile, load_profile
 from clickwarden.operators.decode import decode
 from clickwarden.operators.listing import as_listings
 from clickwarden.sources.registry import Registry
 from clickwarden.sources.tables import Load
-from clickwarden.streaming.runtime import BatchHandler, Trigger, start_stateful
+from clickwarden.streaming.runtime import BatchHandler, Stream, stateful_stream
 from clickwarden.streaming.window_state import WindowState
 
 
@@ -38,16 +37,15 @@ class Detector:
             spark, registry_path or f"{folder}/registry", self.profile.expiry_s
         )
 
-    def start(
+    def stream(
         self,
         messages: DataFrame,
         clock: DataFrame,
-        trigger: Trigger,
         *,
         observers: Sequence[BatchHandler] = (),
         limits: DataFrame | None = None,
-    ) -> StreamingQuery:
-        """Start afresh, or resume read positions, windows and bans from the checkpoint.
+    ) -> Stream:
+        """The query, which resumes read positions, windows and bans from the checkpoint.
 
         ``observers`` get the spans of all unlisted addresses once a batch's listings are written.
         ``limits`` is a stream of new values for the rate test.
@@ -63,9 +61,9 @@ class Detector:
 
         def register(batch: DataFrame, load: Load) -> None:
             listings = as_listings(batch, self.profile.expiry_s)
-            if not listings.isEmpty():
+            if not observers or listings.count():
                 self.registry.insert_listings(listings, load)
             for observe in observers:
                 observe(batch, load)
 
-        return start_stateful(spans, register, self.checkpoint, trigger)
+        return stateful_stream(spans, register, self.checkpoint)

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from clickwarden.catalog import job
 from clickwarden.operators.features import ACTIVITY_SCHEMA, address_features, as_activity
@@ -20,14 +18,9 @@ from clickwarden.plans.classifier import (
 from clickwarden.session import cached, job_folder, materialize
 from clickwarden.sources.captures import read_tables
 from clickwarden.sources.tables import AppendLog, Export, Load, VersionedTable
+from clickwarden.streaming.clocks import split_clock, with_clock
 from clickwarden.streaming.replay import Replay
-from clickwarden.streaming.runtime import (
-    KEPT_VERSIONS,
-    Trigger,
-    split_clock,
-    start_batches,
-    with_clock,
-)
+from clickwarden.streaming.runtime import KEPT_VERSIONS, Stream, batch_stream
 
 EARLY_EVENTS = 10
 
@@ -71,10 +64,10 @@ class EarlyScorer:
         self._model = model
         self._verdicts = verdicts
 
-    def start(self, events: DataFrame, clock: DataFrame, trigger: Trigger) -> StreamingQuery:
-        """Start or resume on a stream of site events."""
+    def stream(self, events: DataFrame, clock: DataFrame) -> Stream:
+        """The query over a stream of site events."""
         stream = with_clock(as_activity(events), clock)
-        return start_batches(stream, self._write, self._checkpoint, trigger)
+        return batch_stream(stream, self._write, self._checkpoint)
 
     def _write(self, batch: DataFrame, load: Load) -> None:
         activity, now_us = split_clock(batch)
@@ -103,5 +96,5 @@ def stream_early_scores(
     examples = materialize(early_features(early_activity(as_activity(events))).join(verdicts, "ip"))
     scorer = EarlyScorer(folder, BotModel.train(examples, Export(spark, f"{folder}/model")), verdicts)
     replay = Replay(events.drop("event_time"), f"{folder}/replay")
-    replay.run(partial(scorer.start, replay.rows, replay.clock))
+    replay.run(scorer.stream(replay.rows, replay.clock))
     return scorer.scores.read()

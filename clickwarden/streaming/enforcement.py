@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from clickwarden.catalog import job
 from clickwarden.config import PRODUCTION, Profile
@@ -19,7 +16,7 @@ from clickwarden.sources.captures import read_table, read_tables
 from clickwarden.sources.registry import Registry, with_expiry
 from clickwarden.sources.tables import AppendLog, Load, VersionedTable
 from clickwarden.streaming.replay import Replay
-from clickwarden.streaming.runtime import CATCH_UP, KEPT_VERSIONS, Trigger, start_batches
+from clickwarden.streaming.runtime import KEPT_VERSIONS, Stream, batch_stream
 
 
 class TrafficFilter:
@@ -35,9 +32,9 @@ class TrafficFilter:
         self._registry = registry
         self._checkpoint = f"{folder}/checkpoints/traffic_filter"
 
-    def start(self, messages: DataFrame, trigger: Trigger) -> StreamingQuery:
-        """Start or resume. Each batch is checked against the registry's newest version."""
-        return start_batches(decode(messages), self._write, self._checkpoint, trigger)
+    def stream(self, messages: DataFrame) -> Stream:
+        """The query. Each batch is checked against the registry's newest version."""
+        return batch_stream(decode(messages), self._write, self._checkpoint)
 
     def _write(self, events: DataFrame, load: Load) -> None:
         bans = Bans(self._registry.table.read(), self._registry.expiry_s)
@@ -60,9 +57,9 @@ class CurrentEntries:
         self._expiry_s = expiry_s
         self._checkpoint = f"{folder}/checkpoints/current_entries"
 
-    def start(self, writes: DataFrame, trigger: Trigger) -> StreamingQuery:
-        """Start or resume on a stream of ``ip``, ``last_seen`` and ``written_at``."""
-        return start_batches(writes, self.apply, self._checkpoint, trigger)
+    def stream(self, writes: DataFrame) -> Stream:
+        """The query over a stream of ``ip``, ``last_seen`` and ``written_at``."""
+        return batch_stream(writes, self.apply, self._checkpoint)
 
     def apply(self, writes: DataFrame, load: Load) -> None:
         """Accept the requests that find no live entry, and count the others as ignored."""
@@ -98,6 +95,16 @@ class CurrentEntries:
             self.table.upsert(with_expiry(entries, self._expiry_s), ["ip"], load)
 
 
+def replay_with_entries(
+    replay: Replay, stream: Stream, entries: DataFrame, registry: Registry
+) -> None:
+    """Run a replay during which others' entries reach the registry as their time comes."""
+    for number in replay.slices():
+        due = entries.where(replay.slice_of("registered_at") == number)
+        registry.import_entries(due, Load("others", number))
+        stream.catch_up()
+
+
 @job
 def stream_suppress_listed(
     spark: SparkSession, data_dir: str, *, out: str | None = None, profile: Profile = PRODUCTION
@@ -111,10 +118,7 @@ def stream_suppress_listed(
     registry = Registry(spark, f"{folder}/registry", profile.expiry_s)
     traffic_filter = TrafficFilter(spark, folder, registry)
     replay = Replay(messages, f"{folder}/replay")
-    for number in replay.slices():
-        due = entries.where(replay.slice_of("registered_at") == number)
-        registry.import_entries(due, Load("others", number))
-        traffic_filter.start(replay.rows, CATCH_UP).awaitTermination()
+    replay_with_entries(replay, traffic_filter.stream(replay.rows), entries, registry)
     return traffic_filter.clean.read()
 
 
@@ -130,5 +134,5 @@ def stream_registry_writes(
     entries = CurrentEntries(spark, folder, profile.expiry_s)
     writes = read_table(spark, data_dir, "registry_writes")
     replay = Replay(writes, f"{folder}/replay", order_by="written_at")
-    replay.run(partial(entries.start, replay.rows))
+    replay.run(entries.stream(replay.rows))
     return entries.table.read().drop("bucket")

@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from clickwarden.catalog import job
 from clickwarden.functions.wire import arrival_stamp, routing_key
@@ -16,7 +13,7 @@ from clickwarden.sources.captures import read_table
 from clickwarden.sources.tables import AppendLog, Load
 from clickwarden.sources.topics import FolderTopic, Topic
 from clickwarden.streaming.replay import Replay
-from clickwarden.streaming.runtime import Trigger, start_batches, start_stream
+from clickwarden.streaming.runtime import Stream, batch_stream
 
 TOPIC_PARTITIONS = 3
 
@@ -42,12 +39,12 @@ def keyed_messages(files: DataFrame, trust_stamps: bool = False) -> DataFrame:
     )
 
 
-def start_ingest(
-    files: DataFrame, topic: Topic, folder: str, trigger: Trigger, trust_stamps: bool = False
-) -> StreamingQuery:
+def ingest_stream(
+    files: DataFrame, topic: Topic, folder: str, trust_stamps: bool = False
+) -> Stream:
     """Publish a stream of spool files. The checkpoint in ``folder`` remembers finished files."""
     publisher = topic.publisher(keyed_messages(files, trust_stamps))
-    return start_stream(files.sparkSession, publisher, f"{folder}/checkpoints/ingest", trigger)
+    return Stream(files.sparkSession, publisher, f"{folder}/checkpoints/ingest")
 
 
 class SpoolDecoder:
@@ -65,9 +62,9 @@ class SpoolDecoder:
         )
         self._checkpoint = f"{folder}/checkpoints/spool_decoder"
 
-    def start(self, files: DataFrame, trigger: Trigger) -> StreamingQuery:
-        """Start or resume on a stream of spool files."""
-        return start_batches(classify(split_lines(files)), self._write, self._checkpoint, trigger)
+    def stream(self, files: DataFrame) -> Stream:
+        """The query over a stream of spool files."""
+        return batch_stream(classify(split_lines(files)), self._write, self._checkpoint)
 
     def _write(self, lines: DataFrame, load: Load) -> None:
         invalid = F.col("reason").isNotNull()
@@ -87,7 +84,7 @@ def ingest_spool_to_topic(
     folder = job_folder(spark, out)
     topic = FolderTopic(spark, f"{folder}/topic")
     replay = Replay(read_table(spark, data_dir, "spool_files"), f"{folder}/replay")
-    replay.run(partial(start_ingest, replay.rows, topic, folder))
+    replay.run(ingest_stream(replay.rows, topic, folder))
     return topic.read().select("msg_key", "msg_value", "partition_no")
 
 
@@ -100,5 +97,5 @@ def stream_decode_spool(spark: SparkSession, data_dir: str, *, out: str | None =
     folder = job_folder(spark, out)
     decoder = SpoolDecoder(spark, folder)
     replay = Replay(read_table(spark, data_dir, "spool_files"), f"{folder}/replay")
-    replay.run(partial(decoder.start, replay.rows))
+    replay.run(decoder.stream(replay.rows))
     return decoder.events.read()

@@ -8,11 +8,8 @@ batch operators together with each micro-batch, which also keeps hot keys spread
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from clickwarden.catalog import job
 from clickwarden.functions.times import MICROS
@@ -23,14 +20,9 @@ from clickwarden.operators.spacing import admit_spaced
 from clickwarden.session import job_folder
 from clickwarden.sources.captures import SCHEMAS, read_table
 from clickwarden.sources.tables import AppendLog, Load, VersionedTable
+from clickwarden.streaming.clocks import split_clock, with_clock
 from clickwarden.streaming.replay import Replay
-from clickwarden.streaming.runtime import (
-    KEPT_VERSIONS,
-    Trigger,
-    split_clock,
-    start_batches,
-    with_clock,
-)
+from clickwarden.streaming.runtime import KEPT_VERSIONS, Stream, batch_stream
 
 LOOKBACK_S = 600
 EVENT_IDENTITY = ["ip", "event_type", "event_time", "url"]
@@ -47,9 +39,9 @@ class ResendFilter:
             spark, f"{self._checkpoint}/remembered", schema, keep_versions=KEPT_VERSIONS
         )
 
-    def start(self, events: DataFrame, clock: DataFrame, trigger: Trigger) -> StreamingQuery:
-        """Start or resume on a stream of site events."""
-        return start_batches(with_clock(events, clock), self._write, self._checkpoint, trigger)
+    def stream(self, events: DataFrame, clock: DataFrame) -> Stream:
+        """The query over a stream of site events."""
+        return batch_stream(with_clock(events, clock), self._write, self._checkpoint)
 
     def _write(self, batch: DataFrame, load: Load) -> None:
         events, now_us = split_clock(batch)
@@ -88,11 +80,11 @@ class ClickMatcher:
             keep_versions=KEPT_VERSIONS,
         )
 
-    def start(self, events: DataFrame, clock: DataFrame, trigger: Trigger) -> StreamingQuery:
-        """Start or resume on a stream of site events."""
+    def stream(self, events: DataFrame, clock: DataFrame) -> Stream:
+        """The query over a stream of site events."""
         typed = having(events, "ip", "url").where(F.col("event_type").isin(*EVENT_TYPES))
         stream = with_clock(typed.drop("event_time"), clock)
-        return start_batches(stream, self._write, self._checkpoint, trigger)
+        return batch_stream(stream, self._write, self._checkpoint)
 
     def _write(self, batch: DataFrame, load: Load) -> None:
         events, now_us = split_clock(batch)
@@ -123,7 +115,7 @@ def stream_drop_resends(spark: SparkSession, data_dir: str, *, out: str | None =
     folder = job_folder(spark, out)
     resend_filter = ResendFilter(spark, folder)
     replay = Replay(read_table(spark, data_dir, "site_events"), f"{folder}/replay")
-    replay.run(partial(resend_filter.start, replay.rows, replay.clock))
+    replay.run(resend_filter.stream(replay.rows, replay.clock))
     return resend_filter.kept.read()
 
 
@@ -136,5 +128,5 @@ def stream_click_matches(spark: SparkSession, data_dir: str, *, out: str | None
     folder = job_folder(spark, out)
     matcher = ClickMatcher(spark, folder)
     replay = Replay(read_table(spark, data_dir, "site_events"), f"{folder}/replay")
-    replay.run(partial(matcher.start, replay.rows, replay.clock))
+    replay.run(matcher.stream(replay.rows, replay.clock))
     return matcher.matches.read()

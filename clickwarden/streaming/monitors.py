@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,15 +12,10 @@ from clickwarden.operators.decode import classify
 from clickwarden.operators.events import having, on_served_sites
 from clickwarden.session import job_folder
 from clickwarden.sources.captures import SCHEMAS, read_table, read_tables
-from clickwarden.sources.tables import AppendLog, Load, VersionedTable
+from clickwarden.sources.tables import AppendLog, Load, SinkTable, VersionedTable
+from clickwarden.streaming.clocks import DEFAULT_DISORDER_S, with_arrival_watermark
 from clickwarden.streaming.replay import Replay
-from clickwarden.streaming.runtime import (
-    DEFAULT_DISORDER_S,
-    KEPT_VERSIONS,
-    start_batches,
-    start_stateful,
-    with_arrival_watermark,
-)
+from clickwarden.streaming.runtime import KEPT_VERSIONS, Stream, stateful_stream
 
 SPELL_GAP_S = 600
 
@@ -113,10 +106,10 @@ def stream_ip_sessions(spark: SparkSession, data_dir: str, *, out: str | None =
     Writes ``spells``.
     """
     folder = job_folder(spark, out)
-    table = AppendLog(spark, f"{folder}/spells", SPELL_SCHEMA)
+    table = SinkTable(spark, f"{folder}/spells", SPELL_SCHEMA)
     replay = Replay(read_table(spark, data_dir, "site_events").drop("url"), f"{folder}/replay")
     spells = activity_spells(replay.rows, replay.clock)
-    replay.run(partial(start_stateful, spells, table.append, f"{folder}/checkpoints/spells"))
+    replay.run(Stream(spark, table.writer(spells), f"{folder}/checkpoints/spells"))
     return table.read()
 
 
@@ -129,7 +122,7 @@ def stream_site_minutes(spark: SparkSession, data_dir: str, *, out: str | None =
     folder = job_folder(spark, out)
     events, site_list = read_tables(spark, data_dir, "site_events", "site_list")
     minutes = VersionedTable(spark, f"{folder}/site_minutes", MINUTE_SCHEMA, "day", KEPT_VERSIONS)
-    untimely = AppendLog(spark, f"{folder}/untimely_events", SCHEMAS["site_events"])
+    untimely = SinkTable(spark, f"{folder}/untimely_events", SCHEMAS["site_events"])
     replay = Replay(events, f"{folder}/replay")
     traffic = on_served_sites(replay.rows, site_list)
     set_aside = traffic.where(~is_timely()).withColumnRenamed("site", "url")
@@ -139,8 +132,8 @@ def stream_site_minutes(spark: SparkSession, data_dir: str, *, out: str | None =
 
     checkpoints = f"{folder}/checkpoints"
     replay.run(
-        partial(start_stateful, site_minutes(traffic), upsert, f"{checkpoints}/minutes", mode="update"),
-        partial(start_batches, set_aside, untimely.append, f"{checkpoints}/untimely"),
+        stateful_stream(site_minutes(traffic), upsert, f"{checkpoints}/minutes", mode="update"),
+        Stream(spark, untimely.writer(set_aside), f"{checkpoints}/untimely"),
     )
     return minutes.read().drop("day")
 
@@ -162,5 +155,5 @@ def stream_reject_alerts(spark: SparkSession, data_dir: str, *, out: str | None
         alerts.append(periods.where("alert"), load)
 
     periods = reject_rates(replay.rows, replay.clock)
-    replay.run(partial(start_stateful, periods, record, f"{folder}/checkpoints/reject_rates"))
+    replay.run(stateful_stream(periods, record, f"{folder}/checkpoints/reject_rates"))
     return rates.read()

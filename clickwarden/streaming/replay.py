@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwarden.functions.times import DAY_S, MICROS, epoch_micros
-from clickwarden.session import session_settings
 from clickwarden.sources.files import Folder
-from clickwarden.streaming.runtime import CATCH_UP, Starter
+from clickwarden.streaming.runtime import Stream
 
 MIN_SLICES = 3
 ROWS_PER_CORE = 2_000_000
@@ -44,7 +43,8 @@ class Replay:
         writer = sliced.write.partitionBy("slice").option("maxRecordsPerFile", plan["file_rows"])
         self._folder.publish("staged", writer.parquet)
 
-        delivered, strikes = (Folder(spark, f"{path}/{name}").create() for name in ("rows", "clock"))
+        delivered = Folder(spark, f"{path}/rows").create()
+        strikes = Folder(spark, f"{path}/clock").create()
         self.rows = spark.readStream.schema(table.schema).parquet(
             delivered, recursiveFileLookup=True
         )
@@ -72,19 +72,11 @@ class Replay:
             self._folder.publish_json(f"clock/{number}.json", {"clock_us": end_us})
             yield number
 
-    def run(self, *starters: Starter) -> None:
+    def run(self, *streams: Stream) -> None:
         """After each slice, let the streams catch up from their checkpoints in the order given."""
         for number in self.slices():
-            # A watermark takes effect one batch later. Only the last slice has none following it.
-            is_last = number == len(self._ends_us) - 1
-            flush = {"spark.sql.streaming.noDataMicroBatches.enabled": str(is_last)}
-            for start in starters:
-                with session_settings(self._spark, flush):
-                    query = start(CATCH_UP)
-                try:
-                    query.awaitTermination()
-                finally:
-                    query.stop()
+            for stream in streams:
+                stream.catch_up(flush=number == len(self._ends_us) - 1)
 
 
 def _plan(table: DataFrame, order_by: str, cuts: Sequence[datetime] | None, settle_s: int) -> dict:

@@ -1,90 +1,83 @@
-"""Starting and stopping streams, and the clock that they go by.
-
-Windows have to close and bans have to end when no message comes, too. Streams that depend on the
-passing of time therefore take a *clock*: a second stream whose rows ``clock_at`` each say that
-everything before that instant has arrived. Services use :func:`wall_clock`; a replay of stored
-data brings its own.
-"""
+"""Starting and stopping streams."""
 
 from __future__ import annotations
 
 import signal
 import threading
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clickwarden.functions.times import NEVER
-from clickwarden.session import cached, session_settings
+from clickwarden.session import cached, session_settings, shuffle_partitions
 from clickwarden.sources.files import Folder
 from clickwarden.sources.tables import Load
 
-Trigger = Mapping[str, object]
-Starter = Callable[[Trigger], StreamingQuery]
 BatchHandler = Callable[[DataFrame, Load], object]
 
-# Take what is there now, then stop.
-CATCH_UP: Trigger = {"availableNow": True}
-
-# How far arrival times may step back in a stream that keeps its state by watermark.
-DEFAULT_DISORDER_S = 60
-
 # How many versions of a table that a stream rewrites stay readable.
 KEPT_VERSIONS = 30
 
-_STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
-
-def every(seconds: int) -> Trigger:
-    """A batch at each multiple of so many seconds of wall-clock time."""
-    return {"processingTime": f"{seconds} seconds"}
-
-
-def state_partitions(spark: SparkSession) -> int:
-    """A new stream's number of state stores: the shuffle partitions if set, else one per core."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured or spark.sparkContext.defaultParallelism)
-
-
-def start_stream(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: Trigger
-) -> StreamingQuery:
-    """Start or resume a stream. Settings that the session leaves open get defaults that scale."""
-    defaults = _STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(state_partitions(spark))}
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    with session_settings(spark, unset):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
-def start_batches(
-    stream: DataFrame, handle: BatchHandler, checkpoint: str, trigger: Trigger, mode: str = "append"
-) -> StreamingQuery:
+_SETTING = "spark.sql.streaming."
+_PLAIN_RENAMES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
+
+class Stream:
+    """A streaming query that starts afresh the first time and resumes from then on."""
+
+    def __init__(self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+        self._spark = spark
+        self._writer = writer.option("checkpointLocation", checkpoint)
+        self._settings = {
+            "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)),
+            f"{_SETTING}sessionWindow.merge.sessions.in.local.partition": "true",
+        }
+        if Folder(spark, checkpoint).is_mounted():
+            # Just as atomic there, and spares the default manager's subprocesses for each file.
+            self._settings[f"{_SETTING}checkpointFileManagerClass"] = _PLAIN_RENAMES
+
+    def start(self, every_s: int) -> StreamingQuery:
+        """Run until stopped, with a batch at each multiple of so many wall-clock seconds."""
+        with session_settings(self._spark, self._settings):
+            return self._writer.trigger(processingTime=f"{every_s} seconds").start()
+
+    def catch_up(self, flush: bool = True) -> None:
+        """Process what is there now, then stop.
+
+        A watermark takes effect one batch later. Without ``flush``, that is left to the next run.
+        """
+        settings = self._settings | {f"{_SETTING}noDataMicroBatches.enabled": str(flush)}
+        with session_settings(self._spark, settings):
+            query = self._writer.trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+
+def batch_stream(
+    rows: DataFrame, handle: BatchHandler, checkpoint: str, mode: str = "append"
+) -> Stream:
     """Pass each micro-batch to ``handle``; read positions are saved only after it returns.
 
     A batch that is repeated after a crash comes with the same :class:`Load`.
     """
-    spark = stream.sparkSession
+    spark = rows.sparkSession
     writer_id = Folder(spark, checkpoint).pinned("writer.json", lambda: uuid.uuid4().hex)
-    writer = stream.writeStream.outputMode(mode).foreachBatch(
+    writer = rows.writeStream.outputMode(mode).foreachBatch(
         lambda batch, number: handle(batch, Load(writer_id, number))
     )
-    return start_stream(spark, writer, checkpoint, trigger)
+    return Stream(spark, writer, checkpoint)
 
 
-def start_stateful(
-    stream: DataFrame, handle: BatchHandler, checkpoint: str, trigger: Trigger, mode: str = "append"
-) -> StreamingQuery:
-    """:func:`start_batches` for a stream with state in Spark's store.
+def stateful_stream(
+    rows: DataFrame, handle: BatchHandler, checkpoint: str, mode: str = "append"
+) -> Stream:
+    """:func:`batch_stream` for rows that come out of Spark's state store; skips empty batches.
 
     State advances only if a batch is computed in full. That is done here, once, whether the
     handler then reads the batch several times or, having seen it before, not at all.
@@ -92,39 +85,10 @@ def start_stateful(
 
     def compute_and_handle(batch: DataFrame, load: Load) -> None:
         with cached(batch):
-            batch.write.format("noop").mode("append").save()
-            handle(batch, load)
-
-    return start_batches(stream, compute_and_handle, checkpoint, trigger, mode)
-
-
-def wall_clock(spark: SparkSession) -> DataFrame:
-    """A clock that strikes at every trigger. A repeated batch sees the same time again."""
-    beats = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-    return beats.select(F.current_timestamp().alias("clock_at"))
-
+            if batch.count():
+                handle(batch, load)
 
-def with_clock(rows: DataFrame, clock: DataFrame) -> DataFrame:
-    """One stream of both; ``clock_at`` is null in the rows, and all else in the clock's."""
-    return rows.unionByName(clock, allowMissingColumns=True)
-
-
-def split_clock(batch: DataFrame) -> tuple[DataFrame, int]:
-    """Take a batch of :func:`with_clock` apart into its rows and the time in epoch microseconds."""
-    clock_at = F.col("clock_at")
-    strikes = batch.where(clock_at.isNotNull()).select(F.unix_micros(clock_at)).collect()
-    now_us = max((strike[0] for strike in strikes), default=NEVER)
-    return batch.where(clock_at.isNull()).drop("clock_at"), now_us
-
-
-def with_arrival_watermark(rows: DataFrame, clock: DataFrame, disorder_s: int) -> DataFrame:
-    """Put a watermark on ``arrived_at`` that the clock moves on while no rows come."""
-    return (
-        with_clock(rows, clock.withColumn("arrived_at", F.col("clock_at")))
-        .withWatermark("arrived_at", f"{disorder_s} seconds")
-        .where(~F.col("clock_at").eqNullSafe(F.col("arrived_at")))
-        .drop("clock_at")
-    )
+    return batch_stream(rows, compute_and_handle, checkpoint, mode)
 
 
 def shutdown_signal() -> threading.Event:
@@ -135,14 +99,13 @@ def shutdown_signal() -> threading.Event:
     return requested
 
 
-def serve(starters: Sequence[Starter], trigger: Trigger, shutdown: threading.Event) -> None:
+def serve(streams: Sequence[Stream], every_s: int, shutdown: threading.Event) -> None:
     """Run streams until ``shutdown`` is set or one fails, then stop them all without draining."""
-    with ExitStack() as stack:
+    with ExitStack() as running:
         queries = []
-        for start in starters:
-            queries.append(start(trigger))
-            stack.callback(queries[-1].stop)
-        while not shutdown.wait(0.2):
-            for query in queries:
-                if not query.isActive:
-                    return query.awaitTermination()
+        for stream in streams:
+            queries.append(stream.start(every_s))
+            running.callback(queries[-1].stop)
+        while not shutdown.is_set():
+            if any(query.awaitTermination(0.2) for query in queries):
+                break

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import uuid
 from collections import Counter
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from clickwarden.catalog import job
 from clickwarden.functions.spool_files import site_label, site_of
@@ -20,7 +18,10 @@ from clickwarden.sources.files import Folder
 from clickwarden.sources.spool import MAX_LINES_PER_FILE, read_spool
 from clickwarden.sources.tables import AppendLog, Load
 from clickwarden.streaming.replay import Replay
-from clickwarden.streaming.runtime import Trigger, start_batches
+from clickwarden.streaming.runtime import Stream, batch_stream
+
+# How often the live service hands files over.
+FLUSH_EVERY_S = 30
 
 
 def route_to_sites(events: DataFrame, site_list: DataFrame) -> DataFrame:
@@ -57,9 +58,9 @@ class SiteWriter:
         self._run = uuid.uuid4()
         self._files_written: Counter[str] = Counter()
 
-    def start(self, events: DataFrame, trigger: Trigger) -> StreamingQuery:
-        """Start or resume. Nothing is buffered between batches, so a stop holds nothing back."""
-        return start_batches(events, self._write, self._checkpoint.path, trigger)
+    def stream(self, events: DataFrame) -> Stream:
+        """The query. Nothing is buffered between batches, so a stop holds nothing back."""
+        return batch_stream(events, self._write, self._checkpoint.path)
 
     def lines(self) -> DataFrame:
         """Every ``line`` in the spool folder, with the ``site`` whose file holds it."""
@@ -105,5 +106,5 @@ def write_site_spool(spark: SparkSession, data_dir: str, *, out: str | None = No
     events, site_list = read_tables(spark, data_dir, "site_events", "site_list")
     writer = SiteWriter(site_list, f"{folder}/spool", folder)
     replay = Replay(events, f"{folder}/replay")
-    replay.run(partial(writer.start, replay.rows))
+    replay.run(writer.stream(replay.rows))
     return writer.lines()

@@ -27,8 +27,8 @@ from pyspark.sql.streaming.state import GroupState
 from clickwarden.config import Profile
 from clickwarden.functions.times import NEVER, floor_to, tick_after, tick_from
 from clickwarden.operators.listing import SPAN_SCHEMA, Span, Step, follow_address, steps_by_key
+from clickwarden.session import shuffle_partitions
 from clickwarden.sources.files import Folder
-from clickwarden.streaming.runtime import state_partitions
 
 SHARDS_PER_PARTITION = 8
 
@@ -48,7 +48,7 @@ class WindowState:
 
     def __init__(self, spark: SparkSession, checkpoint: str, profile: Profile) -> None:
         wanted = {name: getattr(profile, name) for name in FIXED_SETTINGS}
-        wanted["shards"] = SHARDS_PER_PARTITION * state_partitions(spark)
+        wanted["shards"] = SHARDS_PER_PARTITION * shuffle_partitions(spark)
         fixed = Folder(spark, checkpoint).pinned("settings.json", lambda: wanted)
         self._shards = fixed.pop("shards")
         self.profile = dataclasses.replace(profile, **fixed)
@@ -66,7 +66,8 @@ class WindowState:
         """The stream of each ``ip``'s spans, as in :func:`follow_address`, as their ticks close.
 
         ``entries`` is a stream of bans made elsewhere, and ``limits`` one of new values for the
-        rate test. One further span per batch has no ip and covers all the ticks that were closed.
+        rate test. With ``all_windows``, one further span without an ip covers all the ticks that
+        the batch closed.
         """
         slide_s, shards = self.profile.slide_s, self._shards
         addressed = (
@@ -180,7 +181,7 @@ def _advance_shard(
     ]
     state.update((now_s, limits, _pack(_still_needed(steps, spans, profile, now_s))))
 
-    if key == (0,) and now_s >= open_s:
+    if all_windows and key == (0,) and now_s >= open_s:
         spans.append((None, Span(open_s, now_s, 0, 0, 0, 0, False)))
     if spans:
         yield pd.DataFrame([(ip, *span) for ip, span in spans], columns=["ip", *Span._fields])
