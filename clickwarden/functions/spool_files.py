@@ -9,27 +9,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_UUID = "[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
-_REGULAR_NAME = rf"(?s)\A(.+)_({_UUID})_([1-9][0-9]{{0,17}})\z"
+from clickwarden.functions.binding import let
 
+_RUN_AND_NUMBER = r"\A[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}_[1-9][0-9]{0,17}\z"
 
-def _name_part(file_name: Column, group: int) -> Column:
-    return F.nullif(F.regexp_extract(file_name, _REGULAR_NAME, group), F.lit(""))
 
+def name_parts(file_name: Column) -> Column:
+    """The ``site``, ``run_id`` and ``number`` of a regular name as a struct; otherwise null."""
 
-def site_of(file_name: Column) -> Column:
-    """SITE of a regular name; otherwise null."""
-    return _name_part(file_name, 1)
-
+    def with_tail(tail: Column) -> Column:
+        site_length = F.length(file_name) - F.length(tail) - 1
+        parts = F.struct(
+            F.left(file_name, site_length).alias("site"),
+            F.substring_index(tail, "_", 1).alias("run_id"),
+            F.substring_index(tail, "_", -1).cast("long").alias("number"),
+        )
+        return F.when((site_length > 0) & tail.rlike(_RUN_AND_NUMBER), parts)
 
-def run_of(file_name: Column) -> Column:
-    """RUN of a regular name; otherwise null."""
-    return _name_part(file_name, 2)
+    return let(F.substring_index(file_name, "_", -2), with_tail)
 
 
-def number_of(file_name: Column) -> Column:
-    """N of a regular name; otherwise null."""
-    return _name_part(file_name, 3).cast("long")
+def site_of(file_name: Column) -> Column:
+    """SITE of a regular name; otherwise null."""
+    return name_parts(file_name)["site"]
 
 
 def site_label(site: Column) -> Column:

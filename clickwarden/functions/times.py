@@ -23,6 +23,11 @@ def epoch_micros(instant: datetime) -> int:
     return (instant - EPOCH) // timedelta(microseconds=1)
 
 
+def instant_at(micros: int) -> Column:
+    """Epoch microseconds as a constant timestamp, for filters that should reach the scan."""
+    return F.timestamp_micros(F.lit(micros))
+
+
 def int_div(value: Column, divisor: int) -> Column:
     """Exact integer division, cut toward zero."""
     return F.call_function("div", value, F.lit(divisor))

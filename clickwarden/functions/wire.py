@@ -25,7 +25,7 @@ _AS_ENCODED = (
     rf'"unix_time":"{_SECONDS}","url":"{_UNESCAPED}"'
 )
 _ARRIVAL_FIELD = "arrived_us"
-_ARRIVAL_STAMP = rf',"{_ARRIVAL_FIELD}":"(-?[0-9]{{1,18}})"'
+_ARRIVAL_STAMP = rf'"{_ARRIVAL_FIELD}":"(-?[0-9]{{1,18}})"'
 
 
 def is_click() -> Column:
@@ -53,7 +53,7 @@ def encode_event(stamp_arrival: bool = False) -> Column:
 
 def arrival_stamp(message: Column) -> Column:
     """The arrival time that :func:`encode_event` stamped on a message, or null."""
-    micros = F.regexp_extract(message, _ARRIVAL_STAMP + r"\}\z", 1)
+    micros = F.regexp_extract(F.substring_index(message, ",", -1), rf"\A{_ARRIVAL_STAMP}\}}\z", 1)
     return F.timestamp_micros(F.nullif(micros, F.lit("")).cast("long"))
 
 
@@ -62,19 +62,6 @@ def routing_key(line: Column) -> Column:
     return F.get(F.regexp_extract_all(line, F.lit('"ip":[^"]*+"([^"]*+)"'), 1), 0)
 
 
-def _event(event_type: Column, ip: Column, unix_time: Column, url: Column) -> Column:
-    return F.struct(
-        event_type.alias("event_type"),
-        ip.alias("ip"),
-        unix_time.cast("long").alias("unix_time_s"),
-        url.alias("url"),
-    )
-
-
-def _outcome(reason: Column, event: Column) -> Column:
-    return F.struct(reason.alias("reason"), F.when(reason.isNull(), event).alias("event"))
-
-
 def _parse_members(message: Column, members: Column) -> Column:
     values = [strict_json.member(members, name) for name in FIELDS]
     event_type, ip, unix_time, url = (strict_json.string_value(value) for value in values)
@@ -90,24 +77,38 @@ def _parse_members(message: Column, members: Column) -> Column:
         .when(~event_type.isin(*EVENT_TYPES), "bad_type")
         .when(~unix_time.rlike(rf"\A{_SECONDS}\z"), "bad_time")
     )
-    return let(reason, lambda found: _outcome(found, _event(event_type, ip, unix_time, url)))
+    event = F.struct(
+        event_type.alias("event_type"),
+        ip.alias("ip"),
+        unix_time.cast("long").alias("unix_time_s"),
+        url.alias("url"),
+    )
+    return let(
+        reason,
+        lambda found: F.struct(found.alias("reason"), F.when(found.isNull(), event).alias("event")),
+    )
 
 
 @cache
-def parse_message(column: str) -> Column:
+def parse_unusual(column: str) -> Column:
     """A struct with either the ``event`` of a valid message or the ``reason`` it is invalid.
 
     Nearly all messages look exactly as :func:`encode_event` writes them. One pattern proves those
-    valid and they are cut at their quotes; only the rest pay for a JSON parser.
+    valid; they give null here and are left to :func:`cut_usual`. Only the rest pay for a parser.
     """
     message = F.col(column)
-    closing_quotes = range(4, 4 * len(FIELDS) + 1, 4)
-    cut = (F.substring_index(F.substring_index(message, '"', n), '"', -1) for n in closing_quotes)
+    is_usual = message.rlike(rf"{_AS_ENCODED}(?:\}}|,{_ARRIVAL_STAMP}\}})\z")
     parsed = let(strict_json.object_members(message), lambda found: _parse_members(message, found))
-    return F.when(
-        message.rlike(rf"{_AS_ENCODED}(?:{_ARRIVAL_STAMP})?\}}\z"),
-        _outcome(F.lit(None).cast("string"), _event(*cut)),
-    ).otherwise(parsed)
+    return F.when(is_usual, None).otherwise(parsed)
+
+
+def cut_usual(message: Column) -> list[Column]:
+    """The four values of a message as :func:`encode_event` writes it, with the time as a number."""
+    event_type, ip, unix_time, url = (
+        F.substring_index(F.substring_index(message, '"', closing_quote), '"', -1)
+        for closing_quote in range(4, 4 * len(FIELDS) + 1, 4)
+    )
+    return [event_type, ip, unix_time.cast("long"), url]
 
 
 def field_types(message: Column) -> Column:

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwarden.functions.times import DAY_S, MICROS, floor_to, int_div, tick_from
+from clickwarden.functions.times import DAY_S, MICROS, floor_to, tick_from
 from clickwarden.operators.ordered import with_island
+from clickwarden.operators.salting import for_skewed_join
 
 
 class Bans:
@@ -41,11 +42,7 @@ class Bans:
         return F.explode(starts).alias("bucket")
 
     def _joined(self, rows: DataFrame) -> DataFrame:
-        # Spark splits a skewed join only if both sides are shuffled for it. Joining on the bucket's
-        # number keeps it from reusing the partitioning of the aggregate, which is by its start.
-        number = int_div(F.col("bucket"), self._width).alias("bucket_no")
-        free = self._free.select("ip", number, "free_from", "free_until")
-        return rows.select("*", number).join(free, ["bucket_no", "ip"], "left")
+        return rows.join(for_skewed_join(self._free), ["bucket", "ip"], "left")
 
     def mark(self, rows: DataFrame, first: Column, last: Column | None = None) -> DataFrame:
         """Add ``banned``: whether the row's ip is banned at the instant ``first``.

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickwarden.functions.bits import bit_at
 from clickwarden.functions.times import floor_to, int_div
 from clickwarden.operators.salting import with_group_value
 
@@ -28,9 +29,8 @@ def _word_no(value: str) -> Column:
 
 def _bits(value: str) -> Column:
     digest = F.xxhash64(F.lit("bits"), value)
-    places = (F.shiftright(digest, 6 * i).bitwiseAND(63).cast("int") for i in range(BITS_PER_VALUE))
-    one = F.lit(1).cast("long")
-    return reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, at) for at in places))
+    places = (F.shiftright(digest, 6 * i).bitwiseAND(63) for i in range(BITS_PER_VALUE))
+    return reduce(Column.bitwiseOR, map(bit_at, places))
 
 
 def build_filters(rows: DataFrame, key: str, value: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwarden.functions.spool_files import lines_of
-from clickwarden.functions.wire import parse_message
+from clickwarden.functions.wire import cut_usual, parse_unusual
 
 EVENT_COLUMNS = ["event_type", "ip", "unix_time_s", "url"]
 
@@ -21,11 +21,19 @@ def split_lines(files: DataFrame) -> DataFrame:
 def classify(messages: DataFrame) -> DataFrame:
     """Add ``event_type``, ``ip``, ``unix_time_s`` and ``url``, or else the ``reason`` for failing.
 
-    The outcome comes out of a generator because filters cannot be pushed through one. Behind a
-    plain projection, each filter on the outcome would parse ``msg_value`` again.
+    The parser's outcome comes out of a generator because filters cannot be pushed through one.
+    Behind a plain projection, each filter on the outcome would parse ``msg_value`` again.
     """
-    outcome = F.inline(F.array(parse_message("msg_value")))
-    return messages.select("*", outcome).select("*", "event.*").drop("event")
+    parsed = F.col("parsed")
+    fields = (
+        F.when(parsed.isNull(), usual).otherwise(parsed["event"][name]).alias(name)
+        for name, usual in zip(EVENT_COLUMNS, cut_usual(F.col("msg_value")))
+    )
+    return (
+        messages.withColumn("parsed", F.explode(F.array(parse_unusual("msg_value"))))
+        .select("*", "parsed.reason", *fields)
+        .drop("parsed")
+    )
 
 
 def decode(messages: DataFrame) -> DataFrame:

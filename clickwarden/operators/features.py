@@ -29,7 +29,9 @@ def address_features(activity: DataFrame) -> DataFrame:
     events = F.sum("events")
     return (
         activity.groupBy("ip", "url", period_start("arrived_at", MINUTE_S).alias("minute"))
-        .agg(events.alias("events"), F.sum("clicks").alias("clicks"), F.max("arrived_at").alias("at"))
+        .agg(
+            events.alias("events"), F.sum("clicks").alias("clicks"), F.max("arrived_at").alias("at")
+        )
         .groupBy("ip")
         .agg(
             events.alias("events"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from clickwarden.config import Profile
 from clickwarden.functions.times import NEVER, ceil_to
 from clickwarden.operators.windows import merged_stats, near_busy_windows
+from clickwarden.session import shuffle_partitions
 
 LISTING_COLUMNS = ["ip", "registered_s", "expires_s", "cnt", "last_seen_s"]
 
@@ -37,6 +38,10 @@ class Step(NamedTuple):
     banned_until_s: int
 
 
+# Follows an address's last step, later than any tick.
+_NO_STEP = Step(1 - NEVER, 0, 0, 0, NEVER)
+
+
 class Span(NamedTuple):
     """Ticks over which a window stays the same, or the one tick at which it ``lists``."""
 
@@ -54,6 +59,32 @@ SPAN_SCHEMA = (
 )
 
 
+class _Window:
+    """The steps in a sliding window. Two queues hold those that can still become an extreme."""
+
+    def __init__(self) -> None:
+        self.cnt = 0
+        self.steps: deque[Step] = deque()
+        self.earliest: deque[Step] = deque()
+        self.latest: deque[Step] = deque()
+
+    def add(self, step: Step) -> None:
+        while self.earliest and self.earliest[-1].first_s >= step.first_s:
+            self.earliest.pop()
+        while self.latest and self.latest[-1].last_s <= step.last_s:
+            self.latest.pop()
+        for queue in (self.steps, self.earliest, self.latest):
+            queue.append(step)
+        self.cnt += step.cnt
+
+    def drop_oldest(self) -> None:
+        oldest = self.steps[0]
+        for queue in (self.steps, self.earliest, self.latest):
+            if queue[0] is oldest:
+                queue.popleft()
+        self.cnt -= oldest.cnt
+
+
 def follow_address(
     steps: Iterator[Step],
     profile: Profile,
@@ -69,47 +100,52 @@ def follow_address(
     non-empty windows. Earlier steps only restore the window. A ban outlasts a window, so the
     window can be emptied as soon as one begins.
     """
-    window: deque[Step] = deque()
-    cnt, banned_until_s = 0, NEVER
-    step = next(steps, None)
-
-    def next_change() -> float:
-        departure = window[0].tick_s + profile.window_s if window else math.inf
-        return min(departure, step.tick_s if step else math.inf)
-
-    while (tick_s := next_change()) <= to_s:
-        if window and window[0].tick_s + profile.window_s == tick_s:
-            cnt -= window.popleft().cnt
-        if step and step.tick_s == tick_s:
+    window, banned_until_s = _Window(), NEVER
+    least_cnt = 1 if all_windows else profile.min_count
+    step = next(steps, _NO_STEP)
+    next_change_s, departure_s = step.tick_s, _NO_STEP.tick_s
+
+    while (tick_s := next_change_s) <= to_s:
+        if departure_s == tick_s:
+            window.drop_oldest()
+        if step.tick_s == tick_s:
             banned_until_s = max(banned_until_s, step.banned_until_s)
-            if step.cnt:
-                window.append(step)
-                cnt += step.cnt
-            step = next(steps, None)
-
-        start_s, end_s = max(tick_s, from_s), min(next_change() - profile.slide_s, to_s)
-        matters = cnt >= (1 if all_windows else profile.min_count)
-        if matters and banned_until_s <= tick_s and start_s <= end_s:
-            first_s = min(held.first_s for held in window)
-            last_s = max(held.last_s for held in window)
-            lists = listing and profile.is_over_limit(cnt, last_s - first_s)
-            if lists:
-                end_s, banned_until_s = start_s, start_s + profile.expiry_s
-            if lists or all_windows:
-                yield Span(start_s, end_s, cnt, first_s, last_s, window[0].tick_s, lists)
-        if tick_s < banned_until_s:
-            window.clear()
-            cnt = 0
+            if step.cnt and banned_until_s <= tick_s:
+                window.add(step)
+            step = next(steps, _NO_STEP)
+        if window.cnt and tick_s < banned_until_s:
+            window = _Window()
+        departure_s = window.steps[0].tick_s + profile.window_s if window.cnt else _NO_STEP.tick_s
+        next_change_s = min(departure_s, step.tick_s)
+        if window.cnt < least_cnt:
+            continue
+
+        start_s, end_s = max(tick_s, from_s), min(next_change_s - profile.slide_s, to_s)
+        if start_s > end_s:
+            continue
+        first_s, last_s = window.earliest[0].first_s, window.latest[0].last_s
+        content = (window.cnt, first_s, last_s, window.steps[0].tick_s)
+        if listing and profile.is_over_limit(window.cnt, last_s - first_s):
+            yield Span(start_s, start_s, *content, lists=True)
+            window, banned_until_s = _Window(), start_s + profile.expiry_s
+            next_change_s, departure_s = step.tick_s, _NO_STEP.tick_s
+        elif all_windows:
+            yield Span(start_s, end_s, *content, lists=False)
 
 
 def steps_by_key(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[tuple, Iterator[Step]]]:
     """Stream batches that are sorted by ``keys`` and tick as one run of steps per key."""
-    names = [*keys, *Step._fields]
-    rows = (row for batch in batches for row in zip(*(batch[name].to_pylist() for name in names)))
-    for key, run in groupby(rows, itemgetter(slice(len(keys)))):
-        yield key, (Step(*row[len(keys) :]) for row in run)
+
+    def tuples(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple]:
+        return zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in names))
+
+    rows = chain.from_iterable(
+        zip(tuples(batch, keys), map(Step._make, tuples(batch, Step._fields))) for batch in batches
+    )
+    for key, run in groupby(rows, itemgetter(0)):
+        yield key, map(itemgetter(1), run)
 
 
 def as_listings(spans: DataFrame, expiry_s: int | Column) -> DataFrame:
@@ -146,7 +182,7 @@ def detect_listings(
     )
     steps = (
         candidates.withColumn("profile_name", F.explode(F.lit(list(by_name))))
-        .repartition(*run_keys)
+        .repartition(shuffle_partitions(stats.sparkSession), *run_keys)
         .groupBy(*run_keys, ceil_to(F.col("tick_s"), setting("slide_s")).alias("tick_s"))
         .agg(*merged_stats(), F.lit(NEVER).alias("banned_until_s"))
         .sortWithinPartitions(*run_keys, "tick_s")

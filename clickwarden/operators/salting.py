@@ -1,4 +1,4 @@
-"""Joins that spread a hot group over many tasks."""
+"""Joins and expansions that spread a hot group over many tasks."""
 
 from __future__ import annotations
 
@@ -9,6 +9,29 @@ from pyspark.sql import functions as F
 
 from clickwarden.session import shuffle_partitions
 
+COPIES_PER_LOT = 10_000
+
+
+def for_skewed_join(totals: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own keys with rows in which a key may be hot.
+
+    Spark splits the hot partitions of a join only if both sides are shuffled for it, and it would
+    rather reuse the aggregate's partitioning. This makes it forget that partitioning.
+    """
+    return totals.select(F.inline(F.array(F.struct("*"))))
+
+
+def repeated(rows: DataFrame, times: str, lot_size: int = COPIES_PER_LOT) -> DataFrame:
+    """Each row as often as its positive column ``times`` says, in lots that go to many tasks."""
+    lot_starts = F.sequence(F.lit(0), F.col(times) - 1, F.lit(lot_size))
+    lots = rows.withColumn("made", F.explode(lot_starts))
+    size = F.least(F.col(times) - F.col("made"), F.lit(lot_size))
+    return (
+        lots.repartition(shuffle_partitions(rows.sparkSession), *lots.columns)
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), size)))
+        .drop(times, "made", "copy")
+    )
+
 
 def with_group_value(
     rows: DataFrame,

@@ -1,4 +1,4 @@
-"""First come, first served with a quiet period: the rule behind insert-if-absent and de-duplication.
+"""First come, first served, with a quiet period: how requests and resends are turned away.
 
 A key's first instant is admitted, then the first one at least ``gap`` after that, and so on.
 Rejected instants extend nothing, so each decision depends on the one before.

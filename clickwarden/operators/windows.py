@@ -39,9 +39,12 @@ def event_stats(second: Column | str = "unix_time_s", prefix: str = "") -> list[
     ]
 
 
-def merged_stats() -> list[Column]:
-    """Aggregates that merge rows of :func:`event_stats`."""
-    return [merge(name).alias(name) for name, merge in MERGES.items()]
+def merged_stats(where: Column | None = None, prefix: str = "") -> list[Column]:
+    """Aggregates that merge rows of :func:`event_stats`: all, or those ``where`` holds."""
+    return [
+        merge(name if where is None else F.when(where, F.col(name))).alias(prefix + name)
+        for name, merge in MERGES.items()
+    ]
 
 
 def tick_stats(events: DataFrame, slide_s: int, clock: str = "arrived_at") -> DataFrame:

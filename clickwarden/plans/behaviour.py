@@ -43,23 +43,21 @@ def _fastest_bursts(instants: DataFrame) -> DataFrame:
     """The shortest time in which each address sent :data:`BURST_EVENTS` events.
 
     Events are numbered in time order. The best burst that ends with an instant's last event
-    starts in the latest instant that had begun by a number that much lower.
+    starts in the latest instant that had begun by a number that much lower. Of a crowded instant
+    only the last events can start one, so no search has to reach further back than a burst.
     """
     numbered = with_running(instants, ["ip"], "ms", [HOUR_S * MILLIS], sums={"upto": "count"})
-    last_no, count = F.col("upto"), F.col("count")
-    marks = F.array(
-        F.struct((last_no - count + 1).alias("event_no"), F.lit(False).alias("ends")),
-        F.struct((last_no - BURST_EVENTS + 1).alias("event_no"), F.lit(True).alias("ends")),
-    )
-    bursts = with_running(
-        numbered.select("ip", "ms", F.inline(marks)).where(F.col("event_no") > 0),
-        ["ip"],
-        "event_no",
-        [2**18],
-        maxima={"start_ms": F.when(~F.col("ends"), F.col("ms"))},
-    )
+
+    def mark(events: Column | int, ends: bool) -> Column:
+        return F.struct((F.col("upto") - events + 1).alias("event_no"), F.lit(ends).alias("ends"))
+
+    marks = F.array(mark(F.least("count", F.lit(BURST_EVENTS)), False), mark(BURST_EVENTS, True))
+    marked = numbered.select("ip", "ms", F.inline(marks)).where(F.col("event_no") > 0)
+    ordered = Window.partitionBy("ip", "block").orderBy("event_no")
+    start_ms = F.max(F.when(~F.col("ends"), F.col("ms"))).over(ordered)
+    bursts = with_overlap(marked, "event_no", 2**18, BURST_EVENTS).withColumn("start_ms", start_ms)
     duration = F.min(F.col("ms") - F.col("start_ms")).alias(f"fastest_{BURST_EVENTS}_ms")
-    return bursts.where("ends").groupBy("ip").agg(duration)
+    return without_overlap(bursts, "event_no").where("ends").groupBy("ip").agg(duration)
 
 
 def peak_rates(site_events: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwarden.catalog import job
+from clickwarden.functions.bits import bit_at
 from clickwarden.functions.times import MINUTE_S, floor_to
 from clickwarden.operators.events import having
 from clickwarden.operators.graphs import connected_components, nearest_sources
@@ -34,9 +35,7 @@ def _set_digest(*element: Column | str) -> Column:
 def shared_traces(site_events: DataFrame) -> DataFrame:
     """One row per ``ip`` and ``trace`` that another address shares, with ``minute_s``, ``hits``."""
     second = F.unix_seconds("event_time")
-    second_bit = F.call_function(
-        "shiftleft", F.lit(1).cast("long"), F.pmod(second, F.lit(MINUTE_S)).cast("int")
-    )
+    second_bit = bit_at(F.pmod(second, F.lit(MINUTE_S)))
     traces = materialize(
         having(site_events, "ip", "url", "event_time")
         .groupBy("ip", floor_to(second, MINUTE_S).alias("minute_s"), "url")

@@ -13,9 +13,8 @@ from clickwarden.operators import bloom
 from clickwarden.operators.bans import unbroken_bans
 from clickwarden.operators.events import having
 from clickwarden.operators.ordered import with_island, with_running
-from clickwarden.operators.salting import with_group_value
 from clickwarden.operators.windows import each_tick
-from clickwarden.session import job_folder, materialize
+from clickwarden.session import job_folder, lookup_table, materialize
 from clickwarden.sources.captures import read_table, read_tables
 from clickwarden.sources.tables import Export, VersionedTable
 
@@ -31,8 +30,9 @@ def listed_per_tick(entries: DataFrame, profile: Profile) -> DataFrame:
         tick_from(F.col("from_us"), slide_s).alias("from_s"),
         (tick_from(F.col("until_us"), slide_s) - slide_s).alias("to_s"),
     )
-    listed = each_tick(spans, slide_s)
-    return with_group_value(listed, ["tick_s"], "listed_ips", F.sum, F.lit(1), salt_by="ip")
+    listed = each_tick(materialize(spans), slide_s)
+    sizes = listed.groupBy("tick_s").agg(F.count("*").alias("listed_ips"))
+    return listed.join(lookup_table(sizes), "tick_s")
 
 
 def firewall_commands(entries: DataFrame, profile: Profile) -> DataFrame:

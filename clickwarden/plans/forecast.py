@@ -62,6 +62,7 @@ def forecast_visitors(site_events: DataFrame, site_list: DataFrame, day: date) -
     )
     # The median of a Poisson count, which has the least absolute error, is about its mean + 1/3.
     expected = F.floor(F.zeroifnull(F.col("share") * F.col("level")) + 1 / 3)
+    hour_start = F.timestamp_seconds((F.col("hour").cast("long") + first_hour) * HOUR_S)
     return (
         site_list.withColumn("hour", F.explode(F.lit(list(range(_DAY_HOURS)))))
         .join(loads, ["site", "hour"], "left")
@@ -69,7 +70,7 @@ def forecast_visitors(site_events: DataFrame, site_list: DataFrame, day: date) -
         .join(_daily_rhythm(history), "hour", "left")
         .select(
             "site",
-            F.timestamp_seconds((F.col("hour").cast("long") + first_hour) * HOUR_S).alias("hour_start"),
+            hour_start.alias("hour_start"),
             F.zeroifnull("ips").alias("actual_ips"),
             expected.cast("double").alias("forecast_ips"),
         )

@@ -13,7 +13,7 @@ from clickwarden.operators.decode import decode
 from clickwarden.operators.events import countable
 from clickwarden.operators.windows import event_stats, merged_stats
 from clickwarden.session import job_folder
-from clickwarden.sources.captures import read_table
+from clickwarden.sources.captures import read_messages, read_table
 from clickwarden.sources.tables import Load, VersionedTable
 
 ARCHIVE_OVERLAP_S = HOUR_S
@@ -110,7 +110,7 @@ def archive_topic_events(
 
     Writes ``archive``. Each load reads the hour before its day again, to pick up stragglers.
     """
-    messages = read_table(spark, data_dir, "topic_messages")
+    messages = read_messages(spark, data_dir)
     archive = EventArchive(spark, f"{job_folder(spark, out)}/archive")
     for day in arrival_days(messages):
         load = messages.where(arrived_on(day, ARCHIVE_OVERLAP_S))

@@ -10,7 +10,7 @@ from clickwarden.errors import ReconciliationError
 from clickwarden.functions.wire import FIELDS, field_types
 from clickwarden.operators.decode import EVENT_COLUMNS, classify, decode
 from clickwarden.session import job_folder
-from clickwarden.sources.captures import read_table
+from clickwarden.sources.captures import read_messages
 from clickwarden.sources.tables import VersionedTable
 
 POSITION = ["partition_no", "msg_offset"]
@@ -22,10 +22,10 @@ def quarantine(messages: DataFrame, table: VersionedTable) -> None:
     reason = F.col("reason")
     tally = Observation()
     outcomes = classify(messages).observe(tally, F.count_if(reason.isNull()).alias("accepted"))
-    table.replace(outcomes.where(reason.isNotNull()))
+    table.replace(outcomes.where(reason.isNotNull()).hint("rebalance", "reason"))
     accepted, rejected, total = tally.get["accepted"], table.read().count(), messages.count()
     if accepted + rejected != total:
-        raise ReconciliationError(f"{accepted} accepted and {rejected} rejected of {total} messages")
+        raise ReconciliationError(f"{accepted} accepted and {rejected} rejected, but {total} read")
 
 
 def field_census(messages: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def misrouted(messages: DataFrame) -> DataFrame:
 @job
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the topic's messages strictly into typed events, dropping whatever fails."""
-    return decode(read_table(spark, data_dir, "topic_messages")).select(*POSITION, *EVENT_COLUMNS)
+    return decode(read_messages(spark, data_dir)).select(*POSITION, *EVENT_COLUMNS)
 
 
 @job
@@ -68,17 +68,17 @@ def quarantine_messages(spark: SparkSession, data_dir: str, *, out: str | None =
     """
     path = f"{job_folder(spark, out)}/quarantine"
     table = VersionedTable(spark, path, QUARANTINE_SCHEMA, partition_by="reason")
-    quarantine(read_table(spark, data_dir, "topic_messages"), table)
+    quarantine(read_messages(spark, data_dir), table)
     return table.read()
 
 
 @job
 def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect drift in the wire format: which fields senders use, with which types, since when."""
-    return field_census(read_table(spark, data_dir, "topic_messages"))
+    return field_census(read_messages(spark, data_dir))
 
 
 @job
 def routing_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find messages whose key is not their address, which scatters a sender over partitions."""
-    return misrouted(read_table(spark, data_dir, "topic_messages"))
+    return misrouted(read_messages(spark, data_dir))

@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwarden.catalog import job
 from clickwarden.config import PRODUCTION, Profile
+from clickwarden.functions.bits import bit_at
 from clickwarden.functions.limits import over_limit, span_s
 from clickwarden.functions.times import MICROS, MINUTE_S, floor_to, int_div, utc_day
 from clickwarden.operators.bans import entry_cells
 from clickwarden.operators.events import countable, having
 from clickwarden.operators.ordered import with_island
-from clickwarden.operators.windows import event_stats
+from clickwarden.operators.salting import for_skewed_join
+from clickwarden.operators.windows import event_stats, merged_stats
 from clickwarden.session import materialize
 from clickwarden.sources.captures import read_table, read_tables
 
 # A listing that follows an expiry this closely continues a streak.
 STREAK_GRACE_S = MINUTE_S
 
+# One bit of a long for each.
+_CELLS_PER_BUCKET = 60
+
 
 def offender_records(entries: DataFrame, profile: Profile) -> DataFrame:
     """Sum up the listings of each address that has at least two."""
@@ -69,42 +76,54 @@ def _url_changes(traffic: DataFrame, length: int) -> DataFrame:
     )
 
 
+def _traffic_near(probes: DataFrame, events: DataFrame, length: int) -> DataFrame:
+    """Statistics per phase and url of the buckets with probes, and of the ``earlier`` ones.
+
+    Exact phases only matter next to a probe. Elsewhere all events of a cell, which is a fixed part
+    of a bucket, are moved to its start and merged before the shuffle.
+    """
+    phase, earlier, arrived = F.col("phase"), F.col("earlier"), F.unix_micros("arrived_at")
+    cell = math.ceil(length / _CELLS_PER_BUCKET)
+    cell_bit = bit_at(int_div(phase, cell))
+    buckets = probes.groupBy("ip", "bucket").agg(
+        F.bit_or(F.when(phase % cell != 0, cell_bit)).alias("cut_cells")
+    )
+    is_cut = F.col("cut_cells").bitwiseAND(cell_bit) != 0
+    return (
+        events.withColumn("earlier", F.explode(F.lit([False, True])))
+        .withColumn("bucket", floor_to(arrived, length) + earlier.cast("long") * length)
+        .withColumn("phase", F.pmod(arrived, F.lit(length)))
+        .join(for_skewed_join(buckets), ["ip", "bucket"])
+        .withColumn("phase", F.when(is_cut, phase).otherwise(floor_to(phase, cell)))
+        .groupBy("ip", "bucket", "phase", "earlier", "url")
+        .agg(*event_stats())
+    )
+
+
 def evidence_for(entries: DataFrame, events: DataFrame, profile: Profile) -> DataFrame:
     """The traffic of each listed address in the window before each of its registrations.
 
     A range join would pair a hot address's events with all its entries. Instead, time is cut into
     buckets of one window, and an instant's offset in its bucket is its *phase*. An entry's window
     is then the bucket before from its phase on, plus its own bucket up to its phase: two running
-    aggregates over one row per address and instant.
+    aggregates over one row per address and phase.
     """
     length = profile.window_s * MICROS
-    registered, arrived = F.unix_micros("registered_at"), F.unix_micros("arrived_at")
+    registered = F.unix_micros("registered_at")
     probes = entries.select(
         "ip",
         floor_to(registered, length).alias("bucket"),
         F.pmod(registered, F.lit(length)).alias("phase"),
         "registered_at",
     )
-    traffic = materialize(
-        events.withColumn("earlier", F.explode(F.lit([False, True])))
-        .select(
-            "ip",
-            (floor_to(arrived, length) + F.col("earlier").cast("long") * length).alias("bucket"),
-            F.pmod(arrived, F.lit(length)).alias("phase"),
-            "earlier",
-            "url",
-            "unix_time_s",
-        )
-        .join(probes.select("ip", "bucket").distinct(), ["ip", "bucket"], "left_semi")
-    )
-    second, earlier = F.col("unix_time_s"), F.col("earlier")
+    traffic, earlier = materialize(_traffic_near(probes, events, length)), F.col("earlier")
     instants = (
         traffic.unionByName(probes, allowMissingColumns=True)
         .unionByName(_url_changes(traffic, length), allowMissingColumns=True)
         .groupBy("ip", "bucket", "phase")
         .agg(
-            *event_stats(F.when(earlier, second), "earlier_"),
-            *event_stats(F.when(~earlier, second), "own_"),
+            *merged_stats(where=earlier, prefix="earlier_"),
+            *merged_stats(where=~earlier, prefix="own_"),
             F.sum("url_change").alias("url_change"),
             F.max("registered_at").alias("registered_at"),
         )
@@ -116,7 +135,8 @@ def evidence_for(entries: DataFrame, events: DataFrame, profile: Profile) -> Dat
     onward = bucket.orderBy(F.desc("phase")).rowsBetween(unbounded, 0)
     windows = instants.withColumns(
         {
-            "cnt": F.sum("earlier_cnt").over(onward) + F.zeroifnull(F.sum("own_cnt").over(before)),
+            "cnt": F.zeroifnull(F.sum("earlier_cnt").over(onward))
+            + F.zeroifnull(F.sum("own_cnt").over(before)),
             "first_s": F.least(
                 F.min("earlier_first_s").over(onward), F.min("own_first_s").over(before)
             ),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickwarden.catalog import job
 from clickwarden.config import PRODUCTION, Profile
-from clickwarden.functions.times import epoch_micros
+from clickwarden.functions.times import epoch_micros, instant_at
 from clickwarden.operators.bans import Bans
 from clickwarden.operators.salting import with_group_value
 from clickwarden.session import job_folder, materialize
@@ -29,7 +29,7 @@ def open_registry(spark: SparkSession, data_dir: str, folder: str, profile: Prof
 
 def with_status(entries: DataFrame, as_of: datetime) -> DataFrame:
     """Mark entries as pending, expired, live or, behind an older live one, shadowed."""
-    now = F.timestamp_micros(F.lit(epoch_micros(as_of)))
+    now = instant_at(epoch_micros(as_of))
     pending, expired = F.col("registered_at") > now, F.col("expires_at") <= now
     seniority = F.struct("registered_at", "last_seen")
     current = with_group_value(
@@ -45,24 +45,12 @@ def with_status(entries: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def sweep_registry(
-    registry: Registry, deny_list: VersionedTable, history: VersionedTable, as_of: datetime
-) -> DataFrame:
-    """Publish the live entries, move the expired ones to history, and give each entry's status.
-
-    History is written before the registry shrinks and takes no entry twice, so a sweep that was
-    interrupted can simply be repeated.
-    """
-    base = registry.table.current()
-    entries = materialize(with_status(registry.table.read(base), as_of))
-    status = F.col("status")
-    deny_list.replace(entries.where(status == "live"))
-    history.append(
-        entries.where(status == "expired").join(history.read(), ENTRY_COLUMNS, "left_anti")
-    )
-    remaining = entries.where(status != "expired")
-    registry.table.replace(remaining, base=base)
-    return remaining.unionByName(history.read().withColumn("status", F.lit("expired")))
+def sweep_registry(registry: Registry, deny_list: VersionedTable, as_of: datetime) -> DataFrame:
+    """Retire the expired entries, publish the live ones, and give each entry's status."""
+    registry.retire(epoch_micros(as_of))
+    remaining = with_status(registry.table.read(), as_of)
+    deny_list.replace(remaining.where(F.col("status") == "live"))
+    return remaining.unionByName(with_status(registry.history.read(), as_of))
 
 
 @job
@@ -89,13 +77,13 @@ def registry_expiry_sweep(
 ) -> DataFrame:
     """Expire the registry as of one instant.
 
-    Writes ``registry``, ``deny_list`` and ``history``.
+    Writes ``deny_list``, and moves expired entries from ``registry/entries`` to
+    ``registry/history``.
     """
     folder = job_folder(spark, out)
     registry = open_registry(spark, data_dir, folder, profile)
     deny_list = VersionedTable(spark, f"{folder}/deny_list", SCHEMA)
-    history = VersionedTable(spark, f"{folder}/history", SCHEMA)
-    return sweep_registry(registry, deny_list, history, as_of).select(*ENTRY_COLUMNS, "status")
+    return sweep_registry(registry, deny_list, as_of).select(*ENTRY_COLUMNS, "status")
 
 
 @job

@@ -103,7 +103,8 @@ def rolled_up(traffic: DataFrame) -> DataFrame:
         F.count_if(is_click()).alias("clicks"),
         F.count_if(is_impression()).alias("impressions"),
     )
-    subtotals = [["ip", *site, *period] for site in (["site"], []) for period in (["hour"], ["day"], [])]
+    periods = (["hour"], ["day"], [])
+    subtotals = [["ip", *site, *period] for site in (["site"], []) for period in periods]
     per_address = (
         hourly.withColumn("day", period_start("hour", DAY_S))
         .groupingSets(subtotals, "ip", "site", "hour", "day")

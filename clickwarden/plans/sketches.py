@@ -44,12 +44,16 @@ def _address() -> Column:
     return F.xxhash64("ip")
 
 
+def _visitor_summary() -> list[Column]:
+    return [F.count("*").alias("events"), F.hll_sketch_agg(_address(), SKETCH_BITS).alias("sketch")]
+
+
 def hourly_visitor_sketches(traffic: DataFrame) -> DataFrame:
     """A count and a HyperLogLog sketch of at most 16 KB per site and hour."""
     return (
         having(traffic, "ip")
         .groupBy("site", period_start("arrived_at", HOUR_S).alias("hour"))
-        .agg(F.count("*").alias("events"), F.hll_sketch_agg(_address(), SKETCH_BITS).alias("sketch"))
+        .agg(*_visitor_summary())
     )
 
 
@@ -75,9 +79,7 @@ def window_populations(events: DataFrame, profile: Profile) -> DataFrame:
     window_s, slide_s = profile.window_s, profile.slide_s
     tick_s, bucket = F.col("tick_s"), F.col("bucket")
     ticks = materialize(
-        events.groupBy(tick_after("arrived_at", slide_s).alias("tick_s")).agg(
-            F.count("*").alias("events"), F.hll_sketch_agg(_address(), SKETCH_BITS).alias("sketch")
-        )
+        events.groupBy(tick_after("arrived_at", slide_s).alias("tick_s")).agg(*_visitor_summary())
     )
     grid = (
         ticks.select(floor_to(tick_s, window_s).alias("bucket"))

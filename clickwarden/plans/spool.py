@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from clickwarden.catalog import job
 from clickwarden.errors import ReconciliationError
-from clickwarden.functions.spool_files import lines_of, number_of, run_of, site_label, site_of
+from clickwarden.functions.spool_files import lines_of, name_parts, site_label, site_of
 from clickwarden.functions.times import HOUR_S, floor_to
 from clickwarden.operators.decode import classify, split_lines
 from clickwarden.operators.events import having
 from clickwarden.operators.ordered import with_running
 from clickwarden.operators.salting import with_group_value
 from clickwarden.session import job_folder, materialize
-from clickwarden.sources.captures import read_table
+from clickwarden.sources.captures import read_files, read_table
 from clickwarden.sources.files import Folder
 from clickwarden.sources.spool import MAX_LINES_PER_FILE, read_spool
 from clickwarden.sources.tables import Export
@@ -25,13 +25,9 @@ _FOLDERS = ["site_label", "hour_s"]
 
 def missing_numbers(files: DataFrame) -> DataFrame:
     """The ranges of file numbers that each run of a site's writer skipped."""
-    name, number = F.col("file_name"), F.col("number")
-    numbered = files.select(
-        site_of(name).alias("site"),
-        run_of(name).alias("run_id"),
-        number_of(name).alias("number"),
-        "arrived_at",
-    )
+    number = F.col("number")
+    parts = F.inline(F.array(name_parts(F.col("file_name"))))
+    numbered = materialize(files.select(parts, "arrived_at"))
     ordered = with_running(
         having(numbered, "number"),
         ["site", "run_id"],
@@ -71,7 +67,8 @@ def audit_files(files: DataFrame) -> DataFrame:
     empty = files.where(text == "").select(
         "file_name", F.lit(0), F.lit(0), F.lit(False), F.lit(None)
     )
-    return filled.select("file_name", "line_count", "valid_lines", "bad_ending", copy_of).union(empty)
+    audited = filled.select("file_name", "line_count", "valid_lines", "bad_ending", copy_of)
+    return audited.union(empty)
 
 
 def _measure(spark: SparkSession, path: str, sources: DataFrame) -> DataFrame:
@@ -128,7 +125,7 @@ def spool_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def spool_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every spool file for bad lines, a broken ending and a second delivery."""
-    return audit_files(read_table(spark, data_dir, "spool_files"))
+    return audit_files(read_files(spark, data_dir))
 
 
 @job
@@ -138,4 +135,4 @@ def compact_spool(spark: SparkSession, data_dir: str, *, out: str | None = None)
     Writes a new edition of ``compacted``, which replaces the one before.
     """
     export = Export(spark, f"{job_folder(spark, out)}/compacted")
-    return compact(read_table(spark, data_dir, "spool_files"), export)
+    return compact(read_files(spark, data_dir), export)

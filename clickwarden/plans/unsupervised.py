@@ -53,10 +53,8 @@ def with_cluster(features: DataFrame) -> DataFrame:
     if not varying:
         return features.withColumn("cluster_no", F.lit(0))
     points = features.withColumn("point", array_to_vector(F.array(*varying)))
-    fits = [
-        KMeans(k=CLUSTERS, seed=seed, tol=0.01, featuresCol="point", predictionCol="cluster_no").fit(points)
-        for seed in _CLUSTER_SEEDS
-    ]
+    k_means = KMeans(k=CLUSTERS, tol=0.01, featuresCol="point", predictionCol="cluster_no")
+    fits = [k_means.fit(points, {k_means.seed: seed}) for seed in _CLUSTER_SEEDS]
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("point")
 
 

@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Rows of a few numbers each, so some tens of megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
+
 _BASE_OPTIONS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording the Python line behind each expression makes building a plan several times slower.
@@ -26,6 +30,9 @@ SERVICE_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Lets a task write a few partition folders side by side instead of sorting its rows by folder.
+WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
@@ -69,6 +76,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def lookup_table(rows: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Store and count rows of numbers for a join: few are broadcast, many are shuffled."""
+    rows = materialize(rows)
+    return rows.hint("broadcast" if rows.count() <= max_broadcast_rows else "merge")
+
+
+def spread(scan: DataFrame, by: str) -> DataFrame:
+    """Deal rows out to all cores by a column, if their files are too small to occupy half of them.
+
+    Text compresses so well that a file which Spark gives to one task can be slow to parse.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores, by)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors during the block. Lost parts are recomputed from their source."""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickwarden.session import spread
+
 SCHEMAS = {
     "site_events": (
         "ip string, event_type string, event_time timestamp, url string, arrived_at timestamp"
@@ -37,6 +39,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``topic_messages`` for a job that parses them."""
+    return spread(read_table(spark, data_dir, "topic_messages"), by="msg_offset")
+
+
+def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``spool_files`` for a job that goes through their lines."""
+    return spread(read_table(spark, data_dir, "spool_files"), by="file_name")
+
+
 def watch_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet files that appear in a folder, as a stream with the schema of an input table."""
     return spark.readStream.schema(SCHEMAS[name]).parquet(path)

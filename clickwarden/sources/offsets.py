@@ -41,7 +41,7 @@ class ConsumerGroup:
         return materialize(ranges.select("partition_no", start, "end_offset", "committed_at"))
 
     def commit(self, ranges: DataFrame) -> None:
-        """Move past the ranges, with commits that outrank the old ones whatever their clocks said."""
+        """Move past the ranges, with commits that outrank the old ones whatever their times."""
         after_previous = F.timestamp_micros(F.unix_micros("committed_at") + 1)
         commits = ranges.select(
             F.lit(self._name).alias("consumer_group"),

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwarden.errors import ConcurrentWriteError
-from clickwarden.functions.times import MICROS
+from clickwarden.functions.times import MICROS, instant_at
 from clickwarden.operators.bans import Bans
 from clickwarden.operators.spacing import admit_spaced
 from clickwarden.session import materialize
-from clickwarden.sources.tables import Load, VersionedTable
+from clickwarden.sources.tables import KEPT_VERSIONS, Load, VersionedTable
 
 ENTRY_COLUMNS = ["ip", "registered_at", "last_seen", "expires_at"]
 SCHEMA = (
@@ -30,6 +30,9 @@ DETECTED = "detected"
 _CALENDAR_S = (-62_135_596_800, 253_402_300_799)
 _COMMIT_ATTEMPTS = 5
 
+# Each write adds a folder. With more than this many, expired entries are due to be retired.
+MAX_FOLDERS = 60
+
 
 def with_expiry(entries: DataFrame, expiry_s: int) -> DataFrame:
     """Add ``expires_at``, the first instant at which an entry is no longer live."""
@@ -37,17 +40,33 @@ def with_expiry(entries: DataFrame, expiry_s: int) -> DataFrame:
     return entries.withColumn("expires_at", F.timestamp_micros(expires_us))
 
 
+def _same_entry(one: DataFrame, other: DataFrame) -> list[Column]:
+    return [one[name].eqNullSafe(other[name]) for name in ENTRY_COLUMNS]
+
+
 class Registry:
-    """Entries that are live for ``expiry_s`` seconds and are never overwritten or extended."""
+    """Entries that are live for ``expiry_s`` seconds and are never overwritten or extended.
+
+    Writers only look at ``table``, which stays small as expired entries move on to ``history``.
+    """
 
     def __init__(self, spark: SparkSession, path: str, expiry_s: int) -> None:
-        self.table = VersionedTable(spark, path, SCHEMA)
+        self.table = VersionedTable(spark, f"{path}/entries", SCHEMA, keep_versions=KEPT_VERSIONS)
+        self.history = VersionedTable(spark, f"{path}/history", SCHEMA)
         self.expiry_s = expiry_s
 
+    def all_entries(self) -> DataFrame:
+        """Every entry once, retired or not, even while one is on its way to history."""
+        entries = self.table.read()
+        if not self.history.current().folders:
+            return entries
+        history = self.history.read()
+        return history.unionByName(entries.join(history, _same_entry(entries, history), "anti"))
+
     def listings(self) -> DataFrame:
         """The entries made by detectors, with times in epoch seconds."""
         return (
-            self.table.read()
+            self.all_entries()
             .where(F.col("origin") == DETECTED)
             .select(
                 "ip",
@@ -88,6 +107,22 @@ class Registry:
         at = F.unix_micros("registered_at")
         self._add(lambda stored: Bans(stored, self.expiry_s).suppress(entries, at), DETECTED, load)
 
+    def is_fragmented(self) -> bool:
+        """Whether so many writes have piled up that :meth:`retire` should be called."""
+        return len(self.table.current().folders) > MAX_FOLDERS
+
+    def retire(self, as_of_us: int) -> None:
+        """Move the entries that have expired by an instant to history, and compact the others.
+
+        History is written first and takes no entry twice, so an interrupted call can be repeated.
+        """
+        base, history_base = self.table.current(), self.history.current()
+        entries, history = self.table.read(base), self.history.read(history_base)
+        is_expired = F.col("expires_at") <= instant_at(as_of_us)
+        expired = entries.where(is_expired).join(history, _same_entry(entries, history), "anti")
+        self.history.append(expired.hint("rebalance"), base=history_base)
+        self.table.replace(entries.where(~is_expired).hint("rebalance"), base=base)
+
     def _add(
         self, new_entries: Callable[[DataFrame], DataFrame], origin: str, load: Load | None
     ) -> None:

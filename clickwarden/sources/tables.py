@@ -11,12 +11,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from clickwarden.errors import ConcurrentWriteError
-from clickwarden.session import cached
+from clickwarden.session import WRITE_UNSORTED, cached, session_settings
 from clickwarden.sources.files import Folder
 
+# How many versions of a table that is rewritten again and again stay readable.
+KEPT_VERSIONS = 30
+
 
 class Load(NamedTuple):
     """Identifies a write so that its repetition is recognised. A writer's numbers ascend."""
@@ -144,8 +148,8 @@ class VersionedTable:
         return reader.parquet(*paths).select(self._schema.names)
 
     def follow(self) -> DataFrame:
-        """Every row ever written as a stream; a row that is rewritten comes again."""
-        reader = self._spark.readStream.schema(self._schema)
+        """The rows as a stream, as they are written; a row that is rewritten comes again."""
+        reader = self._spark.readStream.schema(self._schema).option("ignoreMissingFiles", True)
         return reader.parquet(self._data.create(), recursiveFileLookup=True)
 
     def append(
@@ -174,7 +178,7 @@ class VersionedTable:
             touched = [row[0] for row in rows.select(self._partition_by).distinct().collect()]
             stored = self.read(base).where(F.col(self._partition_by).isin(touched))
             merged = stored.join(rows, list(keys), "left_anti").unionByName(rows)
-            self._commit(merged, load, base, swap_partitions)
+            self._commit(merged.hint("rebalance", self._partition_by), load, base, swap_partitions)
 
     def _write(self, rows: DataFrame) -> list[str]:
         name = f"write=w{uuid.uuid4().hex}"
@@ -182,8 +186,8 @@ class VersionedTable:
         if self._partition_by is None:
             self._data.publish(name, rows.write.parquet)
             return [name]
-        writer = rows.hint("rebalance", self._partition_by).write.partitionBy(self._partition_by)
-        self._data.publish(name, writer.parquet)
+        with session_settings(rows.sparkSession, WRITE_UNSORTED):
+            self._data.publish(name, rows.write.partitionBy(self._partition_by).parquet)
         return [f"{name}/{partition}" for partition in self._data.names(name)]
 
     def _commit(

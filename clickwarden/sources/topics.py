@@ -18,7 +18,7 @@ DEFAULT_GROUP = "app_group"
 
 
 class FolderTopic:
-    """A topic kept as Parquet files with a folder per partition, filled by one publisher."""
+    """A topic kept as Parquet files in a folder, which one publisher fills."""
 
     _SCHEMA = (
         "msg_key string, msg_value string, arrived_at timestamp, published_us long,"
@@ -32,7 +32,7 @@ class FolderTopic:
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
         """A sink that delivers each message exactly once."""
         stamped = messages.withColumn("published_us", F.unix_micros(F.current_timestamp()))
-        return self._log.writer(stamped).partitionBy("partition_no")
+        return self._log.writer(stamped)
 
     def read(self) -> DataFrame:
         """All messages published so far."""

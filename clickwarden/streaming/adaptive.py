@@ -41,7 +41,7 @@ def next_limit(current: int, configured: int, reached_by_people: int) -> int:
 
 
 class LimitTuner:
-    """An observer for :meth:`Detector.start`; give the detector ``limits.follow()`` as well.
+    """An observer for :meth:`Detector.stream`; give the detector ``limits.follow()`` as well.
 
     People are the addresses that a verdict has cleared, and those that have no verdict and were
     never listed. Each row of ``limits`` also tells how many people and verdicts it rests on, and

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickwarden.config import PRODUCTION, Profile, load_profile
+from clickwarden.errors import ConcurrentWriteError
+from clickwarden.functions.times import HOUR_S, MICROS
 from clickwarden.operators.decode import decode
 from clickwarden.operators.listing import as_listings
 from clickwarden.sources.registry import Registry
@@ -14,6 +18,9 @@ from clickwarden.sources.tables import Load
 from clickwarden.streaming.runtime import BatchHandler, Stream, stateful_stream
 from clickwarden.streaming.window_state import WindowState
 
+# Expired entries stay in view this long, for detectors on the same registry that lag behind.
+RETIRE_AFTER_S = HOUR_S
+
 
 class Detector:
     """A detector with its checkpoint, and by default its registry, in ``folder``.
@@ -65,5 +72,13 @@ class Detector:
                 self.registry.insert_listings(listings, load)
             for observe in observers:
                 observe(batch, load)
+            if self.registry.is_fragmented():
+                self._retire_entries(batch)
 
         return stateful_stream(spans, register, self.checkpoint)
+
+    def _retire_entries(self, spans: DataFrame) -> None:
+        """Keep the registry small. If another detector writes meanwhile, a later batch does it."""
+        reached_s = spans.agg(F.max("to_s")).first()[0]
+        with suppress(ConcurrentWriteError):
+            self.registry.retire((reached_s - RETIRE_AFTER_S) * MICROS)

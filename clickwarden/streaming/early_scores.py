@@ -17,10 +17,10 @@ from clickwarden.plans.classifier import (
 )
 from clickwarden.session import cached, job_folder, materialize
 from clickwarden.sources.captures import read_tables
-from clickwarden.sources.tables import AppendLog, Export, Load, VersionedTable
+from clickwarden.sources.tables import KEPT_VERSIONS, AppendLog, Export, Load, VersionedTable
 from clickwarden.streaming.clocks import split_clock, with_clock
 from clickwarden.streaming.replay import Replay
-from clickwarden.streaming.runtime import KEPT_VERSIONS, Stream, batch_stream
+from clickwarden.streaming.runtime import Stream, batch_stream
 
 EARLY_EVENTS = 10
 
@@ -31,13 +31,13 @@ def early_activity(activity: DataFrame) -> DataFrame:
     The rank only serves to let Spark discard a hot address's later rows before the shuffle.
     """
     ordered = Window.partitionBy("ip").orderBy(F.unix_micros("arrived_at"))
-    earlier = F.zeroifnull(F.sum("events").over(ordered.rangeBetween(Window.unboundedPreceding, -1)))
+    before = ordered.rangeBetween(Window.unboundedPreceding, -1)
     return (
         activity.groupBy("ip", "arrived_at", "url")
         .agg(F.sum("events").alias("events"), F.sum("clicks").alias("clicks"))
         .withColumn("rank", F.rank().over(ordered))
         .where(F.col("rank") <= EARLY_EVENTS)
-        .withColumn("earlier", earlier)
+        .withColumn("earlier", F.zeroifnull(F.sum("events").over(before)))
         .where(F.col("earlier") < EARLY_EVENTS)
         .drop("rank", "earlier")
     )
@@ -94,7 +94,8 @@ def stream_early_scores(
     events, labels = read_tables(spark, data_dir, "site_events", "ip_labels")
     verdicts = materialize(folded_verdicts(labels, holdout_from))
     examples = materialize(early_features(early_activity(as_activity(events))).join(verdicts, "ip"))
-    scorer = EarlyScorer(folder, BotModel.train(examples, Export(spark, f"{folder}/model")), verdicts)
+    model = BotModel.train(examples, Export(spark, f"{folder}/model"))
+    scorer = EarlyScorer(folder, model, verdicts)
     replay = Replay(events.drop("event_time"), f"{folder}/replay")
     replay.run(scorer.stream(replay.rows, replay.clock))
     return scorer.scores.read()

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwarden.catalog import job
 from clickwarden.config import PRODUCTION, Profile
-from clickwarden.functions.times import MICROS
+from clickwarden.functions.times import MICROS, instant_at
 from clickwarden.operators.bans import Bans
 from clickwarden.operators.decode import decode
 from clickwarden.operators.spacing import admit_spaced
 from clickwarden.session import cached, job_folder
 from clickwarden.sources.captures import read_table, read_tables
 from clickwarden.sources.registry import Registry, with_expiry
-from clickwarden.sources.tables import AppendLog, Load, VersionedTable
+from clickwarden.sources.tables import KEPT_VERSIONS, AppendLog, Load, VersionedTable
 from clickwarden.streaming.replay import Replay
-from clickwarden.streaming.runtime import KEPT_VERSIONS, Stream, batch_stream
+from clickwarden.streaming.runtime import Stream, batch_stream
 
 
 class TrafficFilter:
@@ -34,11 +34,14 @@ class TrafficFilter:
 
     def stream(self, messages: DataFrame) -> Stream:
         """The query. Each batch is checked against the registry's newest version."""
-        return batch_stream(decode(messages), self._write, self._checkpoint)
+        return batch_stream(messages, self._write, self._checkpoint)
 
-    def _write(self, events: DataFrame, load: Load) -> None:
-        bans = Bans(self._registry.table.read(), self._registry.expiry_s)
-        self.clean.append(bans.suppress(events, F.unix_micros("arrived_at")), load)
+    def _write(self, messages: DataFrame, load: Load) -> None:
+        at = F.unix_micros("arrived_at")
+        oldest = instant_at(messages.agg(F.zeroifnull(F.min(at))).first()[0])
+        entries = self._registry.all_entries().where(F.col("expires_at") > oldest)
+        bans = Bans(entries, self._registry.expiry_s)
+        self.clean.append(bans.suppress(decode(messages), at), load)
 
 
 class CurrentEntries:
@@ -63,36 +66,46 @@ class CurrentEntries:
 
     def apply(self, writes: DataFrame, load: Load) -> None:
         """Accept the requests that find no live entry, and count the others as ignored."""
-        at, is_accepted = F.col("at"), F.col("is_accepted")
         stored = self.table.read().select("ip", F.struct("*").alias("stored"))
         instants = (
             writes.groupBy("ip", F.unix_micros("written_at").alias("at"))
             .agg(F.min("last_seen").alias("last_seen"), F.count("*").alias("writes"))
             .join(stored, "ip", "left")
         )
+        is_free = F.col("stored").isNull() | (F.col("at") >= F.unix_micros("stored.expires_at"))
+        bucket = F.pmod(F.xxhash64("ip"), F.lit(self.BUCKETS)).cast("int")
         with cached(instants):
-            stored_at = F.unix_micros("stored.registered_at")
-            unopposed = stored_at.isNull() | (at >= F.unix_micros("stored.expires_at"))
-            admitted = admit_spaced(instants.where(unopposed), ["ip"], "at", self._expiry_s * MICROS)
-            # A request that ties with the stored entry may still be the one that should have won.
-            tied_last_seen = F.least("stored.last_seen", F.when(at == stored_at, F.col("last_seen")))
-            entry = F.when(is_accepted, F.struct((-at).alias("recency"), "last_seen")).when(
-                stored_at.isNotNull(),
-                F.struct((-stored_at).alias("recency"), tied_last_seen.alias("last_seen")),
-            )
-            newly = F.count_if(is_accepted)
-            entries = (
-                instants.join(admitted.withColumn("is_accepted", F.lit(True)), ["ip", "at"], "left")
-                .groupBy("ip")
-                .agg(
-                    F.timestamp_micros(-F.min(entry)["recency"]).alias("registered_at"),
-                    F.min(entry)["last_seen"].alias("last_seen"),
-                    (F.zeroifnull(F.max("stored.accepted")) + newly).alias("accepted"),
-                    (F.zeroifnull(F.max("stored.ignored")) + F.sum("writes") - newly).alias("ignored"),
-                )
-                .withColumn("bucket", F.pmod(F.xxhash64("ip"), F.lit(self.BUCKETS)).cast("int"))
-            )
-            self.table.upsert(with_expiry(entries, self._expiry_s), ["ip"], load)
+            admitted = admit_spaced(instants.where(is_free), ["ip"], "at", self._expiry_s * MICROS)
+            accepted = admitted.withColumn("is_accepted", F.lit(True))
+            entries = _latest_entries(instants.join(accepted, ["ip", "at"], "left"))
+            rows = with_expiry(entries, self._expiry_s).withColumn("bucket", bucket)
+            self.table.upsert(rows, ["ip"], load)
+
+
+def _latest_entries(instants: DataFrame) -> DataFrame:
+    """Each address's newest entry and its counts, from its decided requests and ``stored`` row."""
+    at, stored_at = F.col("at"), F.unix_micros("stored.registered_at")
+
+    def entry(registered_us: Column, last_seen: Column) -> Column:
+        return F.struct((-registered_us).alias("age"), last_seen.alias("last_seen"))
+
+    def before(count: str) -> Column:
+        return F.zeroifnull(F.max(f"stored.{count}"))
+
+    # A request that ties with the stored entry may still be the one that should have won.
+    tied_last_seen = F.least("stored.last_seen", F.when(at == stored_at, F.col("last_seen")))
+    newest = F.min(
+        F.when(F.col("is_accepted"), entry(at, F.col("last_seen"))).when(
+            stored_at.isNotNull(), entry(stored_at, tied_last_seen)
+        )
+    )
+    accepted = F.count_if("is_accepted")
+    return instants.groupBy("ip").agg(
+        F.timestamp_micros(-newest["age"]).alias("registered_at"),
+        newest["last_seen"].alias("last_seen"),
+        (before("accepted") + accepted).alias("accepted"),
+        (before("ignored") + F.sum("writes") - accepted).alias("ignored"),
+    )
 
 
 def replay_with_entries(

@@ -26,7 +26,7 @@ def keyed_messages(files: DataFrame, trust_stamps: bool = False) -> DataFrame:
     """
     line, key = F.col("msg_value"), F.col("msg_key")
     spread = F.when(key.isNull(), F.xxhash64("file_name", "line_no")).otherwise(F.xxhash64(key))
-    arrived_at = F.coalesce(arrival_stamp(line), "arrived_at") if trust_stamps else F.col("arrived_at")
+    stamp = arrival_stamp(line) if trust_stamps else F.lit(None)
     return (
         split_lines(files)
         .withColumn("msg_key", routing_key(line))
@@ -34,7 +34,7 @@ def keyed_messages(files: DataFrame, trust_stamps: bool = False) -> DataFrame:
             F.pmod(spread, F.lit(TOPIC_PARTITIONS)).cast("int").alias("partition_no"),
             "msg_key",
             "msg_value",
-            arrived_at.alias("arrived_at"),
+            F.coalesce(stamp, "arrived_at").alias("arrived_at"),
         )
     )
 

@@ -12,22 +12,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwarden.catalog import job
-from clickwarden.functions.times import MICROS
-from clickwarden.functions.wire import EVENT_TYPES, is_click, is_impression
+from clickwarden.functions.times import MICROS, instant_at
+from clickwarden.functions.wire import EVENT_TYPES, is_impression
 from clickwarden.operators.events import having
 from clickwarden.operators.impressions import clicks_with_impression
+from clickwarden.operators.salting import repeated
 from clickwarden.operators.spacing import admit_spaced
-from clickwarden.session import job_folder
+from clickwarden.session import job_folder, lookup_table
 from clickwarden.sources.captures import SCHEMAS, read_table
-from clickwarden.sources.tables import AppendLog, Load, VersionedTable
+from clickwarden.sources.tables import KEPT_VERSIONS, AppendLog, Load, VersionedTable
 from clickwarden.streaming.clocks import split_clock, with_clock
 from clickwarden.streaming.replay import Replay
-from clickwarden.streaming.runtime import KEPT_VERSIONS, Stream, batch_stream
+from clickwarden.streaming.runtime import Stream, batch_stream
 
 LOOKBACK_S = 600
 EVENT_IDENTITY = ["ip", "event_type", "event_time", "url"]
 
 
+def without_resends(events: DataFrame, kept_before: DataFrame) -> DataFrame:
+    """The events that follow no kept copy of themselves by less than :data:`LOOKBACK_S`.
+
+    Nearly all events come just once. Counting their hashes proves that, and only the others are
+    compared in full.
+    """
+    lookback, at = LOOKBACK_S * MICROS, F.unix_micros("arrived_at")
+    digest, identity = F.xxhash64(*EVENT_IDENTITY), F.struct(*EVENT_IDENTITY)
+    counts = events.unionByName(kept_before).groupBy(digest.alias("digest")).count()
+    recurring = lookup_table(counts.where(F.col("count") > 1).select("digest"))
+    single, copies = (
+        events.join(recurring, digest == F.col("digest"), how) for how in ("left_anti", "left_semi")
+    )
+    shields = kept_before.select(identity.alias("identity"), (at + lookback).alias("until"))
+    shielded = (identity == F.col("identity")) & (at < F.col("until"))
+    unopposed = copies.join(shields, shielded, "left_anti").withColumn("at", at)
+    admitted = admit_spaced(unopposed, EVENT_IDENTITY, "at", lookback)
+    return single.unionByName(
+        admitted.select(*EVENT_IDENTITY, F.timestamp_micros("at").alias("arrived_at"))
+    )
+
+
 class ResendFilter:
     """Appends events to ``kept`` unless a copy was kept less than :data:`LOOKBACK_S` before."""
 
@@ -45,19 +68,11 @@ class ResendFilter:
 
     def _write(self, batch: DataFrame, load: Load) -> None:
         events, now_us = split_clock(batch)
-        lookback, at = LOOKBACK_S * MICROS, F.unix_micros("arrived_at")
-        identity = F.struct(*EVENT_IDENTITY).alias("identity")
         remembered = self.remembered.read()
-        shields = remembered.select(identity, (at + lookback).alias("shielded_until"))
-        unopposed = events.withColumn("at", at).join(
-            shields,
-            (identity == F.col("identity")) & (F.col("at") < F.col("shielded_until")),
-            "left_anti",
-        )
-        kept = admit_spaced(unopposed, EVENT_IDENTITY, "at", lookback)
-        self.kept.append(kept.withColumn("arrived_at", F.timestamp_micros("at")), load)
+        self.kept.append(without_resends(events, remembered), load)
         known = remembered.unionByName(self.kept.read(load))
-        self.remembered.replace(known.where(at + lookback > now_us), load)
+        is_recent = F.col("arrived_at") > instant_at(now_us - LOOKBACK_S * MICROS)
+        self.remembered.replace(known.where(is_recent), load)
 
 
 class ClickMatcher:
@@ -88,22 +103,18 @@ class ClickMatcher:
 
     def _write(self, batch: DataFrame, load: Load) -> None:
         events, now_us = split_clock(batch)
-        events, at = events.unionByName(self.remembered.read()), F.unix_micros("arrived_at")
-        settled = events.where(at < now_us)
+        now, oldest = (instant_at(now_us - ago_s * MICROS) for ago_s in (0, LOOKBACK_S))
+        events, at = events.unionByName(self.remembered.read()), F.col("arrived_at")
+        settled = events.where(at < now)
         shown = clicks_with_impression(settled, "arrived_at", LOOKBACK_S)
-        matches = (
-            settled.where(is_click())
-            .withColumns({"clicked_at": F.col("arrived_at"), "clicked_us": at})
-            .join(shown, ["ip", "url", "clicked_us"])
-            .withColumn("shown_at", F.timestamp_micros("shown_us"))
-        )
-        self.matches.append(matches, load)
+        instants = {f"{name}_at": F.timestamp_micros(f"{name}_us") for name in ("clicked", "shown")}
+        self.matches.append(repeated(shown, "clicks").withColumns(instants), load)
         usable = (
-            settled.where(is_impression() & (at + LOOKBACK_S * MICROS >= now_us))
+            settled.where(is_impression() & (at >= oldest))
             .groupBy("ip", "url", "event_type")
             .agg(F.max("arrived_at").alias("arrived_at"))
         )
-        self.remembered.replace(usable.unionByName(events.where(at >= now_us)), load)
+        self.remembered.replace(usable.unionByName(events.where(at >= now)), load)
 
 
 @job
@@ -120,7 +131,9 @@ def stream_drop_resends(spark: SparkSession, data_dir: str, *, out: str | None =
 
 
 @job
-def stream_click_matches(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+def stream_click_matches(
+    spark: SparkSession, data_dir: str, *, out: str | None = None
+) -> DataFrame:
     """Match each arriving click to the impression before it, and mark those that have none.
 
     Writes ``click_matches``.

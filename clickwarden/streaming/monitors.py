@@ -12,10 +12,10 @@ from clickwarden.operators.decode import classify
 from clickwarden.operators.events import having, on_served_sites
 from clickwarden.session import job_folder
 from clickwarden.sources.captures import SCHEMAS, read_table, read_tables
-from clickwarden.sources.tables import AppendLog, Load, SinkTable, VersionedTable
+from clickwarden.sources.tables import KEPT_VERSIONS, AppendLog, Load, SinkTable, VersionedTable
 from clickwarden.streaming.clocks import DEFAULT_DISORDER_S, with_arrival_watermark
 from clickwarden.streaming.replay import Replay
-from clickwarden.streaming.runtime import KEPT_VERSIONS, Stream, stateful_stream
+from clickwarden.streaming.runtime import Stream, stateful_stream
 
 SPELL_GAP_S = 600
 
@@ -139,7 +139,9 @@ def stream_site_minutes(spark: SparkSession, data_dir: str, *, out: str | None =
 
 
 @job
-def stream_reject_alerts(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+def stream_reject_alerts(
+    spark: SparkSession, data_dir: str, *, out: str | None = None
+) -> DataFrame:
     """Watch the share of messages that fail decoding, and raise an alert when it climbs.
 
     Writes every period to ``reject_rates``, and each alert once to ``alerts``.

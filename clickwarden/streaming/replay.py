@@ -10,20 +10,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwarden.functions.times import DAY_S, MICROS, epoch_micros
+from clickwarden.session import WRITE_UNSORTED, session_settings, spread
 from clickwarden.sources.files import Folder
 from clickwarden.streaming.runtime import Stream
 
 MIN_SLICES = 3
 ROWS_PER_CORE = 2_000_000
-_MIN_ROWS_PER_FILE = 10_000
+_MIN_ROWS_PER_FILE = 100_000
+_FILES_PER_CORE = 3
+_QUANTILE_ACCURACY = 100
 
 
 class Replay:
     """A table as the stream ``rows`` with its ``clock``, delivered in slices of time.
 
-    Slices are sized so that a micro-batch fits the cluster, unless ``cuts`` says where they end.
-    After the last one the clock runs on for ``settle_s``, which closes whatever is still open.
-    The plan and the progress are kept in ``path``, so an interrupted replay can be run again.
+    Slices are sized so that a micro-batch fits the cluster, and also end at any ``cuts``. After
+    the last one the clock runs on for ``settle_s``, which closes whatever is still open. Each task
+    files its own rows under their slices, so nothing is shuffled. The plan and the progress are
+    kept in ``path``, and an interrupted replay can be run again.
     """
 
     def __init__(
@@ -39,9 +43,10 @@ class Replay:
         plan = self._folder.pinned("plan.json", lambda: _plan(table, order_by, cuts, settle_s))
         self._ends_us = plan["ends_us"]
 
-        sliced = table.withColumn("slice", self.slice_of(order_by)).hint("rebalance", "slice")
+        sliced = spread(table, by=order_by).withColumn("slice", self.slice_of(order_by))
         writer = sliced.write.partitionBy("slice").option("maxRecordsPerFile", plan["file_rows"])
-        self._folder.publish("staged", writer.parquet)
+        with session_settings(spark, WRITE_UNSORTED):
+            self._folder.publish("staged", writer.parquet)
 
         delivered = Folder(spark, f"{path}/rows").create()
         strikes = Folder(spark, f"{path}/clock").create()
@@ -85,11 +90,12 @@ def _plan(table: DataFrame, order_by: str, cuts: Sequence[datetime] | None, sett
     slices = max(MIN_SLICES if cuts is None else 1, math.ceil(total / (ROWS_PER_CORE * cores)))
     at = F.unix_micros(order_by)
     shares = [number / slices for number in range(1, slices + 1)]
-    quantiles, last_us = table.agg(F.percentile_approx(at, shares), F.max(at)).first()
+    even_ends = F.percentile_approx(at, shares, _QUANTILE_ACCURACY * slices)
+    quantiles, last_us = table.agg(even_ends, F.max(at)).first()
     ends_us = []
     if total:
         final_us = last_us + settle_s * MICROS
         inner_us = {*quantiles[:-1], *map(epoch_micros, cuts or ())}
         ends_us = [*sorted(end for end in inner_us if end < final_us), final_us]
-    file_rows = max(_MIN_ROWS_PER_FILE, math.ceil(total / (max(len(ends_us), 1) * cores)))
+    file_rows = max(_MIN_ROWS_PER_FILE, total // (slices * cores * _FILES_PER_CORE))
     return {"ends_us": ends_us, "file_rows": file_rows}

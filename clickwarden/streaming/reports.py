@@ -21,7 +21,7 @@ _WHEN_EMPTY = {"top": "no unlisted address is active", "listed": "the registry h
 
 
 class TickReports:
-    """An observer for :meth:`Detector.start` that appends both reports to ``table``."""
+    """An observer for :meth:`Detector.stream` that appends both reports to ``table``."""
 
     def __init__(self, spark: SparkSession, folder: str, detector: Detector) -> None:
         self.table = AppendLog(spark, f"{folder}/tick_reports", SCHEMA)
@@ -33,15 +33,15 @@ class TickReports:
         if closed is None:
             return
         windows = having(spans, "ip").where(~F.col("lists"))
-        top = busiest_per_tick(windows, self._slide_s, TOP_PLACES).withColumn("report", F.lit("top"))
+        busiest = busiest_per_tick(windows, self._slide_s, TOP_PLACES)
+        top = busiest.withColumn("report", F.lit("top"))
         listed = self._listed(*closed).withColumn("report", F.lit("listed"))
         self.table.append(top.unionByName(listed, allowMissingColumns=True), load)
         self._mention_empty(load, *closed)
 
     def _listed(self, from_s: int, to_s: int) -> DataFrame:
-        starts, ends = (
-            tick_from(F.unix_micros(name), self._slide_s) for name in ("registered_at", "expires_at")
-        )
+        starts = tick_from(F.unix_micros("registered_at"), self._slide_s)
+        ends = tick_from(F.unix_micros("expires_at"), self._slide_s)
         live = self._registry.table.read().select(
             "ip",
             F.greatest(starts, F.lit(from_s)).alias("from_s"),

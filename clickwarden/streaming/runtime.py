@@ -17,9 +17,6 @@ from clickwarden.sources.tables import Load
 
 BatchHandler = Callable[[DataFrame, Load], object]
 
-# How many versions of a table that a stream rewrites stay readable.
-KEPT_VERSIONS = 30
-
 _SETTING = "spark.sql.streaming."
 _PLAIN_RENAMES = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"

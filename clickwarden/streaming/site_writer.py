@@ -65,7 +65,8 @@ class SiteWriter:
     def lines(self) -> DataFrame:
         """Every ``line`` in the spool folder, with the ``site`` whose file holds it."""
         files = read_spool(self._site_list.sparkSession, self._spool.create())
-        owned = files.join(self._site_list, site_of(F.col("file_name")) == site_label(F.col("site")))
+        is_owner = site_label(F.col("site")) == site_of(F.col("file_name"))
+        owned = files.join(self._site_list, is_owner)
         return split_lines(owned).select("site", F.col("msg_value").alias("line"))
 
     def _write(self, events: DataFrame, load: Load) -> None:

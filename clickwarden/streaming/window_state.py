@@ -132,7 +132,8 @@ def _merged(held: bytes, fresh: pd.DataFrame, open_s: int) -> pa.Table:
         ]
     )
     steps = both.group_by(["ip", "tick_s"], use_threads=False).aggregate(_MERGES)
-    return steps.rename_columns(_STEPS.names).sort_by([("ip", "ascending"), ("tick_s", "ascending")])
+    in_order = steps.sort_by([("ip", "ascending"), ("tick_s", "ascending")])
+    return in_order.rename_columns(_STEPS.names)
 
 
 def _of_busy_addresses(steps: pa.Table, min_count: int) -> pa.Table:
@@ -141,12 +142,14 @@ def _of_busy_addresses(steps: pa.Table, min_count: int) -> pa.Table:
     return steps.filter(pc.is_in(steps["ip"], busy))
 
 
-def _still_needed(steps: pa.Table, spans: list[tuple[str, Span]], profile: Profile, now_s: int) -> pa.Table:
+def _still_needed(
+    steps: pa.Table, spans: list[tuple[str, Span]], profile: Profile, now_s: int
+) -> pa.Table:
     """The steps and new bans that can still affect a window after the tick ``now_s``."""
+    listed = [(ip, span.from_s) for ip, span in spans if span.lists]
     bans = [
-        _NEUTRAL | {"ip": ip, "tick_s": span.from_s, "banned_until_s": span.from_s + profile.expiry_s}
-        for ip, span in spans
-        if span.lists
+        _NEUTRAL | {"ip": ip, "tick_s": tick_s, "banned_until_s": tick_s + profile.expiry_s}
+        for ip, tick_s in listed
     ]
     steps = pa.concat_tables([steps, pa.Table.from_pylist(bans, _STEPS)])
     matters_until = pc.max_element_wise(steps["tick_s"], steps["banned_until_s"])

@@ -151,7 +151,8 @@ def _topic(random: Random) -> tuple[list[tuple], list[tuple]]:
         if random.random() < 0.02 and arrived < at(-600) and partition != 3:
             for _ in range(random.choice([1, 2])):
                 group = random.choice(["app_group", "test_group"])
-                commits.append((group, partition, offsets[partition] + random.choice([1, -2**22]), arrived))
+                position = offsets[partition] + random.choice([1, -(2**22)])
+                commits.append((group, partition, position, arrived))
     return messages, [*commits, ("app_group", 9, 0, at()), ("test_group", 0, 5, at(-10**6))]
 
 
@@ -183,7 +184,10 @@ def tables(seed: int) -> dict[str, list[tuple]]:
     for first in (2**16 - 5, 0, 2**32 - 21):
         for number in range(first, first + 21):
             entries.append((".".join(map(str, number.to_bytes(4))), at(), at(40)))
-    writes = [(random.choice(OTHERS[:5] + BOTS), at(random.randrange(3)), _instant(random)) for _ in range(900)]
+    writes = [
+        (random.choice(OTHERS[:5] + BOTS), at(random.randrange(3)), _instant(random))
+        for _ in range(900)
+    ]
 
     addresses = sorted({event[0] for event in events} - {None}) + ["10.5.5.5"]
     labels = [

@@ -91,4 +91,5 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             np.testing.assert_allclose(left, right, rtol=1e-9, atol=1e-12, err_msg=name)
         elif not left.equals(right):
             row = next(i for i, (a, b) in enumerate(zip(left, right)) if a != b)
-            raise AssertionError(f"{actual[row:row + 1].to_pylist()} != {expected[row:row + 1].to_pylist()}")
+            found, wanted = (table.slice(row, 1).to_pylist() for table in (actual, expected))
+            raise AssertionError(f"{found} != {wanted}")
