@@ -8,6 +8,8 @@ second only if exactly one value preceded it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,34 +43,25 @@ def is_json(text: Column) -> Column:
     return _two_elements(text, "string", '"end"')[1].eqNullSafe("end")
 
 
-def object_members(text: Column) -> Column:
-    """The top-level members of a text that is exactly one JSON object; otherwise null.
-
-    The result is only meant for :func:`member` and :func:`member_types`. Members are held last
-    first, so that a search finds the last value of a repeated name.
-    """
-
-    def members(pair: Column) -> Column:
-        return F.when(
-            F.map_contains_key(pair[1], "end"),
-            F.struct(
-                F.reverse(F.map_keys(pair[0])).alias("names"),
-                F.reverse(F.map_values(pair[0])).alias("values"),
-            ),
-        )
+def _one_object(text: Column, object_type: str) -> Column:
+    """The text as a struct or map if it is exactly one JSON object; otherwise null."""
+    pair = _two_elements(text, object_type, '{"closing":"end"}')
+    only = let(pair, lambda both: F.when(both[1]["closing"] == "end", both[0]))
+    return F.when(text.rlike(_OPENS_OBJECT), only)
 
-    pair = _two_elements(text, "map<string,string>", '{"end":null}')
-    return F.when(text.rlike(_OPENS_OBJECT), let(pair, members))
 
+def named_members(text: Column, names: Sequence[str]) -> Column:
+    """Some top-level members of a text that is exactly one JSON object; otherwise null.
 
-def _last_value(members: Column, marked_name: Column | str) -> Column:
-    position = F.array_position(members["names"], marked_name)
-    return F.get(members["values"], (position - 1).cast("int"))
+    The result is only meant for :func:`member`. Other members are checked but not kept.
+    """
+    fields = "".join(f"{_MARKER}{name}:string," for name in names)
+    return _one_object(text, f"struct<{fields}closing:string>")
 
 
 def member(members: Column, name: str) -> Column:
-    """A member's value for :func:`is_string` and :func:`string_value`; null if absent or null."""
-    return _last_value(members, _MARKER + name)
+    """A name's last value, for :func:`is_string` and :func:`string_value`; null if it has none."""
+    return members[_MARKER + name]
 
 
 def is_string(value: Column) -> Column:
@@ -92,12 +85,17 @@ def _json_type(value: Column) -> Column:
     )
 
 
-def member_types(members: Column) -> Column:
-    """An array of ``(field_name, json_type)`` with one element for each distinct name."""
-    return F.transform(
-        F.array_distinct(members["names"]),
-        lambda name: F.struct(
-            string_value(name).alias("field_name"),
-            _json_type(_last_value(members, name)).alias("json_type"),
-        ),
-    )
+def member_types(text: Column) -> Column:
+    """For a JSON object, each distinct ``field_name`` with the ``json_type`` of its last value."""
+
+    def described(members: Column) -> Column:
+        names, values = F.reverse(F.map_keys(members)), F.reverse(F.map_values(members))
+        return F.transform(
+            F.array_distinct(names),
+            lambda name: F.struct(
+                string_value(name).alias("field_name"),
+                let(values[F.array_position(names, name) - 1], _json_type).alias("json_type"),
+            ),
+        )
+
+    return let(_one_object(text, "map<string,string>"), described)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cache, reduce
+from functools import cache, partial, reduce
 from operator import or_
 
 from pyspark.sql import Column
@@ -98,7 +98,7 @@ def parse_unusual(column: str) -> Column:
     """
     message = F.col(column)
     is_usual = message.rlike(rf"{_AS_ENCODED}(?:\}}|,{_ARRIVAL_STAMP}\}})\z")
-    parsed = let(strict_json.object_members(message), lambda found: _parse_members(message, found))
+    parsed = let(strict_json.named_members(message, FIELDS), partial(_parse_members, message))
     return F.when(is_usual, None).otherwise(parsed)
 
 
@@ -117,5 +117,5 @@ def field_types(message: Column) -> Column:
         F.struct(F.lit(name).alias("field_name"), F.lit("string").alias("json_type"))
         for name in FIELDS
     )
-    parsed = let(strict_json.object_members(message), strict_json.member_types)
-    return F.when(message.rlike(_AS_ENCODED + r"\}\z"), F.array(*usual)).otherwise(parsed)
+    is_usual = message.rlike(_AS_ENCODED + r"\}\z")
+    return F.when(is_usual, F.array(*usual)).otherwise(strict_json.member_types(message))

@@ -12,8 +12,8 @@ from clickwarden.functions.times import DAY_S, EPOCH, HOUR_S, utc_day
 from clickwarden.operators.decode import decode
 from clickwarden.operators.events import countable
 from clickwarden.operators.windows import event_stats, merged_stats
-from clickwarden.session import job_folder
-from clickwarden.sources.captures import read_messages, read_table
+from clickwarden.session import job_folder, spread
+from clickwarden.sources.captures import read_table
 from clickwarden.sources.tables import Load, VersionedTable
 
 ARCHIVE_OVERLAP_S = HOUR_S
@@ -110,9 +110,10 @@ def archive_topic_events(
 
     Writes ``archive``. Each load reads the hour before its day again, to pick up stragglers.
     """
-    messages = read_messages(spark, data_dir)
+    messages = read_table(spark, data_dir, "topic_messages")
     archive = EventArchive(spark, f"{job_folder(spark, out)}/archive")
-    for day in arrival_days(messages):
+    days = arrival_days(messages)
+    for day in days:
         load = messages.where(arrived_on(day, ARCHIVE_OVERLAP_S))
-        archive.merge(load, day - timedelta(days=1), day)
+        archive.merge(spread(load, "msg_offset", 1 / len(days)), day - timedelta(days=1), day)
     return archive.summary()

@@ -74,7 +74,8 @@ def window_populations(events: DataFrame, profile: Profile) -> DataFrame:
     """The number of events and, approximately, of addresses in the window at each tick.
 
     In buckets of one window length, a window is the tail of one bucket and the head of the next.
-    Two running unions give all of those, instead of merging each tick into every window.
+    Two running unions give all of those, instead of merging each tick into every window. A whole
+    bucket counts as a head only.
     """
     window_s, slide_s = profile.window_s, profile.slide_s
     tick_s, bucket = F.col("tick_s"), F.col("bucket")
@@ -98,7 +99,7 @@ def window_populations(events: DataFrame, profile: Profile) -> DataFrame:
     head, tail = part(tick_s.asc(), tick_s), part(tick_s.desc(), tick_s + window_s - slide_s)
     return (
         grid.join(ticks, "tick_s", "left")
-        .select(F.array(head, tail).alias("parts"))
+        .select(F.array(head, F.when(tick_s > bucket, tail)).alias("parts"))
         .select(F.inline("parts"))
         .where(F.col("events") > 0)
         .groupBy("tick_s")

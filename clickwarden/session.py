@@ -82,13 +82,14 @@ def lookup_table(rows: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS)
     return rows.hint("broadcast" if rows.count() <= max_broadcast_rows else "merge")
 
 
-def spread(scan: DataFrame, by: str) -> DataFrame:
+def spread(scan: DataFrame, by: str, share: float = 1) -> DataFrame:
     """Deal rows out to all cores by a column, if their files are too small to occupy half of them.
 
     Text compresses so well that a file which Spark gives to one task can be slow to parse.
+    ``share`` is the part of the files that the scan's filter is expected to leave.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
+    if 2 * share * scan.rdd.getNumPartitions() > cores:
         return scan
     return scan.repartition(cores, by)
 
