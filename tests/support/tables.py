@@ -51,6 +51,15 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def tables_like(data_dir: str, folder: Path, **statements: str) -> str:
+    """Copy a data folder, replacing some tables by the results of statements over it."""
+    folder.mkdir(exist_ok=True)
+    for name in SCHEMAS:
+        rows = run_sql(data_dir, statements.get(name, f"FROM {name}"))
+        pq.write_table(rows.cast(arrow_table(name, []).schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def frame(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
     """Rows of one of the input tables as a DataFrame."""
     return spark.createDataFrame(arrow_table(name, rows))
@@ -61,6 +70,14 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return [tuple(row.values()) for row in _in_order(result.toArrow()).to_pylist()]
 
 
+def keyed(table: pa.Table, width: int) -> dict[tuple, tuple]:
+    """Rows by their first ``width`` columns, which must be unique. Timestamps are plain UTC."""
+    rows = list(zip(*(_without_zone(column).to_pylist() for column in table.columns)))
+    by_key = {row[:width]: row[width:] for row in rows}
+    assert len(by_key) == len(rows), "a key comes twice"
+    return by_key
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
