@@ -2,32 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwarden.functions.times import MICROS
+from clickwarden.functions.times import MICROS, MINUTE_S
 from clickwarden.functions.wire import EVENT_TYPES, is_click, is_impression
-from clickwarden.operators.ordered import with_overlap, without_overlap
-
-_LOOKBACKS_PER_BLOCK = 6
+from clickwarden.operators.ordered import with_running
 
 
 def clicks_with_impression(events: DataFrame, clock: str, lookback_s: int) -> DataFrame:
     """One row per ``ip``, ``url`` and instant ``clicked_us`` with its number of ``clicks``.
 
     ``shown_us`` is the latest impression at that instant or up to ``lookback_s`` before it by the
-    ``clock`` column, and null if there is none.
+    ``clock`` column, and null if there is none. One task sees a minute of an address and url.
     """
-    lookback, at = lookback_s * MICROS, F.col("clicked_us")
-    instants = (
-        events.where(F.col("event_type").isin(*EVENT_TYPES))
-        .groupBy("ip", "url", F.unix_micros(clock).alias("clicked_us"))
-        .agg(F.count_if(is_click()).alias("clicks"), F.bool_or(is_impression()).alias("shown"))
+    at, shown = F.unix_micros(clock), F.col("shown_us")
+    typed = events.where(F.col("event_type").isin(*EVENT_TYPES)).withColumns(
+        {"clicked_us": at, "shown_us": F.when(is_impression(), at)}
+    )
+    instants = typed.groupBy("ip", "url", "clicked_us").agg(
+        F.count_if(is_click()).alias("clicks"), F.max(shown).alias("shown_us")
     )
-    ordered = Window.partitionBy("ip", "url", "block").orderBy(at)
-    latest = F.max(F.when(F.col("shown"), at)).over(
-        ordered.rowsBetween(Window.unboundedPreceding, 0)
+    matched = with_running(
+        instants,
+        ["ip", "url"],
+        "clicked_us",
+        [MINUTE_S * MICROS],
+        maxima={"shown_us": shown},
+        source=typed,
     )
-    blocks = with_overlap(instants, "clicked_us", _LOOKBACKS_PER_BLOCK * lookback, lookback)
-    matched = blocks.withColumn("shown_us", F.when(latest >= at - lookback, latest))
-    return without_overlap(matched, "clicked_us").where(F.col("clicks") > 0).drop("shown")
+    is_recent = shown >= F.col("clicked_us") - lookback_s * MICROS
+    return matched.where(F.col("clicks") > 0).withColumn("shown_us", F.when(is_recent, shown))

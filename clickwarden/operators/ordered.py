@@ -42,50 +42,48 @@ def with_running(
     sums: Mapping[str, Column | str] | None = None,
     maxima: Mapping[str, Column | str] | None = None,
     inclusive: bool = True,
+    then_by: Sequence[str] = (),
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add running sums and maxima over all of a key's rows up to each row's place on the axis.
 
-    Each block of ``widths[0]`` is scanned on its own and starts from the totals of the blocks
-    before it. Those totals are accumulated in the same way with the remaining, larger widths.
-    Unless ``inclusive``, rows at the same place are left out. Keys must not be null.
+    Each block of ``widths[0]`` is scanned on its own, starting with an extra row that carries the
+    totals of the blocks before it. Those are accumulated in the same way with the remaining,
+    larger widths.
+
+    Unless ``inclusive``, rows at the same place are left out; ``then_by`` gives every row a place
+    of its own. If ``rows`` are an aggregate, name its ``source``: block totals are then taken from
+    there, and the aggregate is not computed twice.
     """
     sums, maxima = sums or {}, maxima or {}
-
-    def carried(name: str) -> str:
-        return f"{name}_carried"
-
-    def running(partition: Sequence[str]) -> dict[str, Column]:
-        ordered = Window.partitionBy(*partition).orderBy(axis)
-        frame = ordered.rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-        return {name: F.zeroifnull(F.sum(value).over(frame)) for name, value in sums.items()} | {
-            name: F.max(value).over(frame) for name, value in maxima.items()
-        }
-
-    if not widths:
-        return rows.withColumns(running(keys))
-
-    block = f"{axis}_block"
-    rows = rows.withColumn(block, floor_to(F.col(axis), widths[0]))
-    totals = rows.groupBy(*keys, block).agg(
-        *(F.sum(value).alias(name) for name, value in sums.items()),
-        *(F.max(value).alias(name) for name, value in maxima.items()),
-    )
-    before = with_running(
-        totals,
-        keys,
-        block,
-        widths[1:],
-        sums={carried(name): name for name in sums},
-        maxima={carried(name): name for name in maxima},
-        inclusive=False,
-    ).drop(*sums, *maxima)
-    return (
-        rows.join(before, [*keys, block])
-        .withColumns(running([*keys, block]))
-        .withColumns({name: F.col(name) + F.col(carried(name)) for name in sums})
-        .withColumns({name: F.greatest(name, carried(name)) for name in maxima})
-        .drop(block, *map(carried, [*sums, *maxima]))
-    )
+    values = {name: F.col(v) if isinstance(v, str) else v for name, v in {**sums, **maxima}.items()}
+    partition = list(keys)
+    if widths:
+        partition.append(block := f"{axis}_block")
+        values[block] = floor_to(F.col(axis), widths[0])
+
+    scanned = rows.withColumns(values)
+    if widths:
+        merged = [F.sum(name).alias(name) for name in sums]
+        merged += [F.max(name).alias(name) for name in maxima]
+        totals = (scanned if source is None else source.withColumns(values)).groupBy(partition)
+        carried = with_running(
+            totals.agg(*merged),
+            keys,
+            block,
+            widths[1:],
+            sums={name: name for name in sums},
+            maxima={name: name for name in maxima},
+            inclusive=False,
+        )
+        scanned = scanned.unionByName(carried, allowMissingColumns=True)
+
+    ordered = Window.partitionBy(partition).orderBy(axis, *then_by)
+    between = ordered.rowsBetween if then_by else ordered.rangeBetween
+    frame = between(Window.unboundedPreceding, 0 if inclusive else -1)
+    running = {name: F.zeroifnull(F.sum(name).over(frame)) for name in sums}
+    running |= {name: F.max(name).over(frame) for name in maxima}
+    return scanned.withColumns(running).where(F.col(axis).isNotNull()).drop(f"{axis}_block")
 
 
 def with_island(

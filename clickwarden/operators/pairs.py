@@ -1,4 +1,8 @@
-"""Pairing rows, for the reports whose result rows are themselves pairs."""
+"""Pairing rows, only for the reports whose result rows are themselves pairs.
+
+A group is dealt into *lots* of a bounded size, and two lots make a *tile*. Tiles are spread over
+the cluster before they are expanded, so the pairs of one large group are shared by all tasks.
+"""
 
 from __future__ import annotations
 
@@ -7,30 +11,29 @@ from pyspark.sql import functions as F
 
 from clickwarden.functions.times import int_div
 from clickwarden.operators.salting import with_group_value
+from clickwarden.session import materialize, shuffle_partitions
 
-TILE_SIZE = 1000
-
+LOT_SIZE = 500
 
-def tiled_pairs(rows: DataFrame, group: str, member: str, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Rows of the same ``group`` side by side as structs ``a`` and ``b``, ``a.member <= b.member``.
 
-    A group is dealt into lots of about ``tile_size`` members, and each combination of two lots is
-    a join key of its own. However large the group, no key yields more than one tile of pairs.
-    """
+def deal_lots(rows: DataFrame, group: str, member: str, lot_size: int = LOT_SIZE) -> DataFrame:
+    """One row per ``group`` and ``lot``: an array of about ``lot_size`` of its distinct members."""
     sized = with_group_value(rows, [group], "size", F.sum, F.lit(1), salt_by=member)
-    last_lot = int_div(F.col("size"), tile_size)
-
-    def side(name: str, opposite: str) -> DataFrame:
-        return sized.select(
-            group,
-            F.pmod(F.xxhash64(member), last_lot + 1).alias(f"{name}_lot"),
-            F.explode(F.sequence(F.lit(0), last_lot)).alias(f"{opposite}_lot"),
-            F.struct(*rows.drop(group).columns).alias(name),
-        )
-
-    return (
-        side("a", "b")
-        .join(side("b", "a"), [group, "a_lot", "b_lot"])
-        .where(F.col(f"a.{member}") <= F.col(f"b.{member}"))
-        .select(group, "a", "b")
-    )
+    lot_no = F.pmod(F.xxhash64(member), int_div(F.col("size"), lot_size) + 1)
+    lot = F.collect_list(F.struct(member, *rows.drop(group, member).columns))
+    lots = sized.groupBy(group, lot_no).agg(F.sort_array(lot).alias("lot"))
+    return materialize(lots.select(group, "lot"))
+
+
+def expand_tiles(tiles: DataFrame) -> DataFrame:
+    """Turn the lots ``a`` and ``b`` of each row into a row for each two of their members."""
+    tasks = shuffle_partitions(tiles.sparkSession)
+    dealt = tiles.repartition(tasks, F.col("a")[0], F.col("b")[0])
+    return dealt.withColumn("a", F.explode("a")).withColumn("b", F.explode("b"))
+
+
+def tiled_pairs(rows: DataFrame, group: str, member: str, lot_size: int = LOT_SIZE) -> DataFrame:
+    """Rows of one ``group`` side by side as structs ``a`` and ``b``, ``a.member <= b.member``."""
+    lots = deal_lots(rows, group, member, lot_size)
+    tiles = lots.toDF(group, "a").join(lots.toDF(group, "b"), group)
+    return expand_tiles(tiles).where(F.col(f"a.{member}") <= F.col(f"b.{member}"))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from clickwarden.session import shuffle_partitions
 
+# Slices are hashed to partitions, so it takes several for each to fill them evenly.
+SLICES_PER_PARTITION = 16
 COPIES_PER_LOT = 10_000
 
 
@@ -44,11 +46,10 @@ def with_group_value(
 ) -> DataFrame:
     """Add the ``sum``, ``min`` or ``max`` of ``value`` over each row's group as ``name``.
 
-    Groups are cut into one slice per shuffle partition by the hash of ``salt_by``. Only the
-    slices' partial results meet in one task, and the total is joined back slice by slice.
-    Keys must not be null.
+    Groups are cut into slices by the hash of ``salt_by``. Only the slices' partial results meet in
+    one task, and the total is joined back slice by slice. Keys must not be null.
     """
-    slices = shuffle_partitions(rows.sparkSession)
+    slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(salt_by), F.lit(slices)))
     totals = (
         salted.groupBy(*keys, "salt")

@@ -1,8 +1,8 @@
 """How single addresses behave, by the senders' own clocks.
 
 These jobs look at neighbouring events of an address. Each first reduces events to one row per
-instant and then works in blocks of time that overlap by the longest distance it looks back, so a
-hot address is spread over as many tasks as it has active blocks.
+instant and then works in blocks of time, so a hot address is spread over as many tasks as it has
+active blocks.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ PEAK_LENGTHS_S = (1, 60, 600)
 BURST_EVENTS = 1000
 REACTION_TIME_S = 1
 
+_PATH_BLOCK_S = 30
+
 
 def _per_millisecond(site_events: DataFrame) -> DataFrame:
     timed = having(site_events, "ip", "event_time")
@@ -195,27 +197,30 @@ def implausible_clicks(site_events: DataFrame) -> DataFrame:
 
 def _path_steps(traffic: DataFrame) -> DataFrame:
     """How often each address steps from one state, a site and an event type, to another."""
-    gap, count = VISIT_GAP_S * MICROS, F.col("count")
-    instants = (
+    events = (
         having(traffic, "ip", "event_time")
         .where(F.col("event_type").isin(*EVENT_TYPES))
-        .groupBy("ip", F.unix_micros("event_time").alias("at"), "site", is_click().alias("click"))
-        .count()
+        .select("ip", F.unix_micros("event_time").alias("at"), "site", is_click().alias("click"))
     )
-    ordered = Window.partitionBy("ip", "block").orderBy("at", "site", "click")
-    follows = (F.col("at") - F.lag("at").over(ordered) <= gap).cast("long")
+    ordered = with_running(
+        events.groupBy(events.columns).count(),
+        ["ip"],
+        "at",
+        [_PATH_BLOCK_S * MICROS],
+        maxima={"previous": F.struct("at", "site", "click")},
+        inclusive=False,
+        then_by=["site", "click"],
+        source=events,
+    )
+    follows = (F.col("at") - F.col("previous.at") <= VISIT_GAP_S * MICROS).cast("long")
 
-    def steps_from(site: Column, click: Column, steps: Column) -> Column:
-        return F.struct(site.alias("from_site"), click.alias("from_click"), steps.alias("steps"))
+    def steps_from(prefix: str, steps: Column) -> Column:
+        state = (F.col(prefix + name).alias(f"from_{name}") for name in ("site", "click"))
+        return F.struct(*state, steps.alias("steps"))
 
-    origins = F.array(
-        steps_from(F.lag("site").over(ordered), F.lag("click").over(ordered), follows),
-        steps_from(F.col("site"), F.col("click"), count - 1),
-    )
-    blocks = with_overlap(instants, "at", HOUR_S * MICROS, gap)
+    origins = F.array(steps_from("previous.", follows), steps_from("", F.col("count") - 1))
     return (
-        without_overlap(blocks.withColumn("origins", origins), "at")
-        .select("ip", "site", "click", F.inline("origins"))
+        ordered.select("ip", "site", "click", F.inline(origins))
         .where(F.col("steps") > 0)
         .groupBy("ip", "from_site", "from_click", "site", "click")
         .agg(F.sum("steps").alias("steps"))

@@ -14,7 +14,7 @@ from clickwarden.functions.bits import bit_at
 from clickwarden.functions.times import MINUTE_S, floor_to
 from clickwarden.operators.events import having
 from clickwarden.operators.graphs import connected_components, nearest_sources
-from clickwarden.operators.pairs import tiled_pairs
+from clickwarden.operators.pairs import deal_lots, expand_tiles, tiled_pairs
 from clickwarden.operators.salting import with_group_value
 from clickwarden.session import materialize
 from clickwarden.sources.captures import read_table, read_tables
@@ -73,10 +73,12 @@ def linked_pairs(traces: DataFrame) -> DataFrame:
             F.timestamp_seconds(F.min("a.minute_s")).alias("first_minute"),
         )
     )
-    one, other = F.col("one"), F.col("other")
+    lots, tiles = deal_lots(squads, "squad", "ip"), shared
+    for side in "ab":
+        tiles = tiles.join(lots.toDF(f"squad_{side}", side), f"squad_{side}")
+    one, other = F.col("a.ip"), F.col("b.ip")
     return (
-        shared.join(squads.toDF("one", "squad_a"), "squad_a")
-        .join(squads.toDF("other", "squad_b"), "squad_b")
+        expand_tiles(tiles)
         .where((F.col("squad_a") != F.col("squad_b")) | (one < other))
         .select(
             F.least(one, other).alias("ip_a"),

@@ -161,7 +161,7 @@ def audience_overlaps(traffic: DataFrame) -> DataFrame:
     union = F.theta_sketch_estimate(F.theta_union("a.sketch", "b.sketch", SKETCH_BITS))
     shared = F.theta_sketch_estimate(F.theta_intersection("a.sketch", "b.sketch"))
     return (
-        tiled_pairs(audiences, "network", "site", tile_size=32)
+        tiled_pairs(audiences, "network", "site", lot_size=8)
         .where(F.col("a.site") != F.col("b.site"))
         .select(
             F.col("a.site").alias("site_a"),

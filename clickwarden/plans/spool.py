@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwarden.catalog import job
+from clickwarden.config import PRODUCTION, Profile
 from clickwarden.errors import ReconciliationError
 from clickwarden.functions.spool_files import lines_of, name_parts, site_label, site_of
-from clickwarden.functions.times import HOUR_S, floor_to
-from clickwarden.operators.decode import classify, split_lines
+from clickwarden.functions.times import HOUR_S, MINUTE_S, floor_to, period_start
+from clickwarden.operators.decode import classify, decode, split_lines
 from clickwarden.operators.events import having
 from clickwarden.operators.ordered import with_running
 from clickwarden.operators.salting import with_group_value
@@ -19,6 +20,9 @@ from clickwarden.sources.files import Folder
 from clickwarden.sources.spool import MAX_LINES_PER_FILE, read_spool
 from clickwarden.sources.tables import Export
 
+# Writers hand a file over about twice in this time.
+SLOW_HANDOVER_S = MINUTE_S
+
 _NUMBER_BLOCKS = (2**20, 2**40)
 _FOLDERS = ["site_label", "hour_s"]
 
@@ -71,6 +75,34 @@ def audit_files(files: DataFrame) -> DataFrame:
     return audited.union(empty)
 
 
+def handover_delays(files: DataFrame, profile: Profile) -> DataFrame:
+    """How long events waited for their file to reach the spool, per site and hour.
+
+    A writer is as slow as the newest event in a file shows, since older ones may have reached the
+    site late. Each file is reduced to one row before anything is shuffled.
+    """
+    wait_s = F.unix_seconds("arrived_at") - F.col("unix_time_s")
+    least_wait_s = F.col("least_wait_s")
+    return (
+        decode(split_lines(files))
+        .where(wait_s >= 0)
+        .groupBy("file_name", period_start("arrived_at", HOUR_S).alias("hour_start"))
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(wait_s > profile.window_s).alias("stale_events"),
+            F.min(wait_s).alias("least_wait_s"),
+        )
+        .groupBy(site_of(F.col("file_name")).alias("site"), "hour_start")
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("events").alias("events"),
+            F.sum("stale_events").alias("stale_events"),
+            F.count_if(least_wait_s > SLOW_HANDOVER_S).alias("slow_files"),
+            F.max(least_wait_s).alias("slowest_s"),
+        )
+    )
+
+
 def _measure(spark: SparkSession, path: str, sources: DataFrame) -> DataFrame:
     """Add the ``line_count`` and ``line_bytes`` found under ``path`` to each folder's sources."""
     if not Folder(spark, path).names():
@@ -128,6 +160,19 @@ def spool_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_files(read_files(spark, data_dir))
 
 
+@job
+def spool_handover_delay(
+    spark: SparkSession, data_dir: str, *, profile: Profile = PRODUCTION
+) -> DataFrame:
+    """Find sites whose writer holds events back, which delays every listing by as much.
+
+    One row per site and UTC hour, over the valid lines that are not dated after their file's
+    arrival. An event is stale if it waited longer than a window. A file is slow if even its newest
+    event waited over a minute; ``slowest_s`` is the longest wait of any file's newest event.
+    """
+    return handover_delays(read_files(spark, data_dir), profile)
+
+
 @job
 def compact_spool(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Compact the many small spool files into few large ones, without changing a line.

@@ -1,6 +1,6 @@
 """What the jobs in :mod:`clickwarden.plans.spool` return."""
 
-from clickwarden.plans.common_sql import SPOOL_LINES, decoded, utc
+from clickwarden.plans.common_sql import SPOOL_LINES, decoded, seconds, utc
 
 _UUID = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
 _NAMED = f"""named AS (
@@ -35,6 +35,22 @@ FROM spool_files LEFT JOIN checked USING (file_name)
 WINDOW alike AS (PARTITION BY file_text ORDER BY arrived_at, file_name)
 """
 
+SPOOL_HANDOVER_DELAY = f"""
+WITH {_NAMED}, {SPOOL_LINES}, {decoded("spool_lines")},
+waits AS (
+    SELECT file_name, {seconds("arrived_at")} - unix_time_s AS wait_s,
+           min(wait_s) OVER (PARTITION BY file_name) AS least_wait_s
+    FROM decoded
+    WHERE wait_s >= 0)
+SELECT site, date_trunc('hour', {utc("arrived_at")}) AS hour_start,
+       count(DISTINCT file_name) AS files, count(*) AS events,
+       count(*) FILTER (wait_s > 600) AS stale_events,
+       count(DISTINCT file_name) FILTER (least_wait_s > 60) AS slow_files,
+       max(least_wait_s) AS slowest_s
+FROM waits JOIN named USING (file_name)
+GROUP BY ALL
+"""
+
 COMPACT_SPOOL = f"""
 WITH {_NAMED}, {SPOOL_LINES}
 SELECT site, date_trunc('hour', {utc("named.arrived_at")}) AS hour_start,

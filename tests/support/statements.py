@@ -1,6 +1,8 @@
 """Each job with one right result, and the SQL statement that says what that is."""
 
 from clickwarden.plans import (
+    ban_effects,
+    ban_effects_sql,
     behaviour,
     behaviour_sql,
     botnets,
@@ -85,11 +87,14 @@ STATEMENTS = {
     deny_list.deny_list_blocks: deny_list_sql.DENY_LIST_BLOCKS,
     offenders.repeat_offenders: offenders_sql.REPEAT_OFFENDERS,
     offenders.registry_evidence: offenders_sql.REGISTRY_EVIDENCE,
+    ban_effects.ban_collateral: ban_effects_sql.BAN_COLLATERAL,
+    ban_effects.ban_relapses: ban_effects_sql.BAN_RELAPSES,
     topic.key_colocation: topic_sql.KEY_COLOCATION,
     topic.partition_health: topic_sql.PARTITION_HEALTH,
     topic.consumer_lag: topic_sql.CONSUMER_LAG,
     spool.spool_sequence_gaps: spool_sql.SPOOL_SEQUENCE_GAPS,
     spool.spool_file_audit: spool_sql.SPOOL_FILE_AUDIT,
+    spool.spool_handover_delay: spool_sql.SPOOL_HANDOVER_DELAY,
     spool.compact_spool: spool_sql.COMPACT_SPOOL,
     tuning.profile_sweep: tuning_sql.PROFILE_SWEEP,
     tuning.detector_accuracy: tuning_sql.DETECTOR_ACCURACY,

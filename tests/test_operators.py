@@ -37,6 +37,7 @@ def test_running_values_cross_blocks(table, points, inclusive):
         expected.append((key, at, value, sum(before), max(before, default=None)))
     wanted = {"sums": {"total": "value"}, "maxima": {"most": "value"}}
     running = with_running(table, ["key"], "at", [7, 49], **wanted, inclusive=inclusive)
+    assert running.columns == [*table.columns, "total", "most"]
     assert Counter(rows_of(running)) == Counter(expected)
 
 
@@ -70,7 +71,7 @@ def test_admitted_instants_keep_their_distance(table, points, max_folded_rows):
 
 def test_tiles_give_each_pair_once(spark):
     members = spark.createDataFrame([(n % 2, n) for n in range(40)], "team int, member int")
-    pairs = tiled_pairs(members, "team", "member", tile_size=3)
+    pairs = tiled_pairs(members, "team", "member", lot_size=3)
     expected = [(a, b) for a, b in combinations_with_replacement(range(40), 2) if a % 2 == b % 2]
     assert rows_of(pairs.select("a.member", "b.member").toDF("a", "b")) == expected
 
