@@ -52,12 +52,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The durable folder that every executor can reach.
 
-    A cluster must name it. Only a local session may fall back on a temporary folder.
+    A cluster must name it. Only a session on one machine may fall back on a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="clickwarden-")
     if context.getCheckpointDir() is None:

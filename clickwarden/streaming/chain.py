@@ -54,7 +54,11 @@ def reconcile(stages: dict[str, DataFrame]) -> dict[str, int]:
 def spool_to_registry(
     spark: SparkSession, data_dir: str, *, out: str | None = None, profile: Profile = PRODUCTION
 ) -> DataFrame:
-    """Run the chain from spool files to deny list. Writes ``topic`` and ``registry``."""
+    """Run the chain from spool files to deny list.
+
+    Writes ``topic`` and ``registry``. The ``chain`` command runs the same streams on a live spool
+    folder.
+    """
     folder = job_folder(spark, out)
     detector, topic = Detector(spark, folder, profile), FolderTopic(spark, f"{folder}/topic")
     files = read_table(spark, data_dir, "spool_files")

@@ -68,7 +68,10 @@ def _await_batch(query: StreamingQuery, not_before_s: float) -> None:
 def detect_bots_stream(
     spark: SparkSession, data_dir: str, *, out: str | None = None, profile: Profile = PRODUCTION
 ) -> DataFrame:
-    """Stream the topic through the detector and return its listings. Writes ``registry``."""
+    """Stream the topic through the detector, which lists addresses that click too fast.
+
+    Writes ``registry``. The ``detect`` command runs the same stream on a live topic.
+    """
     folder = job_folder(spark, out)
     detector = Detector(spark, folder, profile)
     replay = _replay_topic(spark, data_dir, folder, detector.profile.horizon_s)

@@ -111,10 +111,13 @@ def _latest_entries(instants: DataFrame) -> DataFrame:
 def replay_with_entries(
     replay: Replay, stream: Stream, entries: DataFrame, registry: Registry
 ) -> None:
-    """Run a replay during which others' entries reach the registry as their time comes."""
+    """Run a replay during which others' entries reach the registry as their time comes.
+
+    An entry made just as a slice ends goes with that slice, whose last tick it may still cover.
+    """
+    due_with = replay.slice_of(F.unix_micros("registered_at") - 1)
     for number in replay.slices():
-        due = entries.where(replay.slice_of("registered_at") == number)
-        registry.import_entries(due, Load("others", number))
+        registry.import_entries(entries.where(due_with == number), Load("others", number))
         stream.catch_up()
 
 

@@ -79,7 +79,8 @@ def ingest_spool_to_topic(
 ) -> DataFrame:
     """Publish each line of the arriving spool files as a message keyed by its address.
 
-    Writes ``topic``, and returns the messages found in it.
+    Writes ``topic``, and returns the messages found in it. The ``ingest`` command runs the same
+    stream on a live spool folder.
     """
     folder = job_folder(spark, out)
     topic = FolderTopic(spark, f"{folder}/topic")

@@ -43,7 +43,8 @@ class Replay:
         plan = self._folder.pinned("plan.json", lambda: _plan(table, order_by, cuts, settle_s))
         self._ends_us = plan["ends_us"]
 
-        sliced = spread(table, by=order_by).withColumn("slice", self.slice_of(order_by))
+        slice_no = self.slice_of(F.unix_micros(order_by))
+        sliced = spread(table, by=order_by).withColumn("slice", slice_no)
         writer = sliced.write.partitionBy("slice").option("maxRecordsPerFile", plan["file_rows"])
         with session_settings(spark, WRITE_UNSORTED):
             self._folder.publish("staged", writer.parquet)
@@ -57,14 +58,14 @@ class Replay:
             F.timestamp_micros("clock_us").alias("clock_at")
         )
 
-    def slice_of(self, instant: str) -> Column:
-        """The number of the slice that a timestamp falls into, by binary search."""
+    def slice_of(self, micros: Column) -> Column:
+        """The number of the slice that holds an instant in epoch microseconds, by binary search."""
 
         def among(low: int, high: int) -> Column:
             if low >= high:
                 return F.lit(low)
             middle = (low + high) // 2
-            earlier = F.unix_micros(instant) < self._ends_us[middle]
+            earlier = micros < self._ends_us[middle]
             return F.when(earlier, among(low, middle)).otherwise(among(middle + 1, high))
 
         return among(0, len(self._ends_us) - 1)

@@ -17,6 +17,7 @@ from clickwarden.streaming.detection import (
     detect_bots_debug_reports,
     detect_bots_from_commits,
     detect_bots_live,
+    detect_bots_shared_registry,
 )
 from clickwarden.streaming.detector import Detector
 from tests.support.tables import NOON_S, arrow_table, at, message, rows_of, write_tables
@@ -92,6 +93,17 @@ def test_empty_reports_are_mentioned_and_reports_can_be_switched_off(spark, tmp_
     assert detect_bots_debug_reports(spark, data_dir, reports=False).isEmpty()
 
 
+def test_an_entry_made_at_the_very_tick_that_ends_a_batch_suppresses_that_tick(spark, tmp_path):
+    crowd_at_the_tick = [(f"visitor {n}", 10) for n in range(30)]
+    data_dir = write_tables(
+        tmp_path,
+        topic_messages=messages(*[("known", 1), ("new", 1)] * 3, *crowd_at_the_tick),
+        registry_entries=[("known", at(), at(10))],
+    )
+    listings = detect_bots_shared_registry(spark, data_dir, profile=TOUCHY)
+    assert rows_of(listings.select("ip")) == [("new",)]
+
+
 def test_a_second_start_from_the_commits_reads_nothing_again(spark, tmp_path):
     data_dir = write_tables(
         tmp_path / "data",
