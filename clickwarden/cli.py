@@ -45,6 +45,7 @@ _OPTIONS = {
     "data": {"help": "folder with the input tables"},
     "out": {"help": "durable folder for tables and checkpoints"},
     "result": {"help": "new Parquet folder for the result; without it, the first rows are shown"},
+    "live": {"help": "follow this topic or folder until shutdown instead of replaying the table"},
     "profile": {"type": _profile, "help": "production, test, or a TOML file with the settings"},
     "as_of": {"type": _instant, "help": "instant of the sweep; UTC unless a zone is given"},
     "holdout_from": {"type": _instant, "help": "verdicts from then on only test the model"},

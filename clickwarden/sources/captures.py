@@ -28,6 +28,9 @@ SCHEMAS = {
     "site_list": "site string",
 }
 
+# The columns of ``topic_messages`` that only say where a message lies.
+ENVELOPE = ("partition_no", "msg_offset", "msg_key")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, which may be a single Parquet file or a folder of them."""

@@ -48,8 +48,8 @@ class SinkTable:
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         """A sink that makes each micro-batch visible at once, exactly one time."""
-        sink = rows.select(self._schema.names).writeStream.format("parquet")
-        return sink.option("path", self._path)
+        typed = rows.select([F.col(column.name).cast(column.dataType) for column in self._schema])
+        return typed.writeStream.format("parquet").option("path", self._path)
 
     def read(self) -> DataFrame:
         """All rows written so far."""

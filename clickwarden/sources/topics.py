@@ -1,6 +1,6 @@
 """The click topic: on Kafka, or in a folder that stands in for it.
 
-Both kinds carry ``partition_no``, ``msg_key``, ``msg_value`` and ``arrived_at``. Read positions
+Subscribers of both get rows of ``topic_messages``, though a folder has no offsets. Read positions
 live in the subscriber's checkpoint, which Spark advances only after a batch has been written.
 """
 
@@ -45,23 +45,26 @@ class FolderTopic:
             return self.read().agg(F.zeroifnull(F.max("published_us"))).first()[0] if latest else 0
 
         start_us = Folder(self._spark, checkpoint).pinned("topic_start.json", newest_us)
-        return self._log.follow().where(F.col("published_us") > start_us)
+        position = {"partition_no": F.col("partition_no"), "msg_offset": F.lit(None)}
+        messages = self._log.follow().where(F.col("published_us") > start_us)
+        return messages.withColumns({name: value.cast("long") for name, value in position.items()})
 
 
 class KafkaTopic:
     """A Kafka topic. The session needs the ``spark-sql-kafka-0-10`` package."""
 
-    def __init__(self, spark: SparkSession, servers: str, name: str, group: str) -> None:
+    def __init__(self, spark: SparkSession, servers: str, name: str, group: str | None) -> None:
         self._spark = spark
         self._name = name
-        self._group = group
+        self._membership = {"kafka.group.id": group} if group else {}
         self._connection = {"kafka.bootstrap.servers": servers}
 
     def source_options(self, latest: bool) -> dict[str, str]:
         """The options for reading. The starting point applies only without a checkpoint."""
-        return self._connection | {
+        return {
+            **self._connection,
+            **self._membership,
             "subscribe": self._name,
-            "kafka.group.id": self._group,
             "startingOffsets": "latest" if latest else "earliest",
         }
 
@@ -100,7 +103,7 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
-def open_topic(spark: SparkSession, address: str, group: str = DEFAULT_GROUP) -> Topic:
+def open_topic(spark: SparkSession, address: str, group: str | None = None) -> Topic:
     """The topic at ``kafka://HOST:PORT[,HOST:PORT]/NAME``, or else in the folder at that path."""
     if not address.startswith(KAFKA_SCHEME):
         return FolderTopic(spark, address)

@@ -8,6 +8,8 @@ data brings its own.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,10 @@ from clickwarden.functions.times import NEVER
 DEFAULT_DISORDER_S = 60
 
 
-def wall_clock(spark: SparkSession) -> DataFrame:
+def wall_clock(spark: SparkSession, behind_s: int = 0) -> DataFrame:
     """A clock that strikes at every trigger. A repeated batch sees the same time again."""
     beats = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-    return beats.select(F.current_timestamp().alias("clock_at"))
+    return beats.select((F.current_timestamp() - timedelta(seconds=behind_s)).alias("clock_at"))
 
 
 def with_clock(rows: DataFrame, clock: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from clickwarden.operators.decode import decode
 from clickwarden.operators.events import having
 from clickwarden.operators.windows import each_tick
 from clickwarden.session import job_folder
-from clickwarden.sources.captures import read_table, read_tables
+from clickwarden.sources.captures import ENVELOPE, read_table, read_tables
 from clickwarden.sources.offsets import ConsumerGroup, within_ranges
 from clickwarden.sources.registry import Registry
 from clickwarden.sources.tables import SinkTable
@@ -29,6 +29,7 @@ from clickwarden.streaming.adaptive import LimitTuner
 from clickwarden.streaming.clocks import wall_clock
 from clickwarden.streaming.detector import Detector
 from clickwarden.streaming.enforcement import replay_with_entries
+from clickwarden.streaming.feeds import open_feed
 from clickwarden.streaming.replay import Replay
 from clickwarden.streaming.reports import TickReports
 from clickwarden.streaming.runtime import Stream
@@ -52,7 +53,7 @@ def _replay_topic(
     settle_s: int,
     cuts: Sequence[datetime] | None = None,
 ) -> Replay:
-    messages = read_table(spark, data_dir, "topic_messages")
+    messages = read_table(spark, data_dir, "topic_messages").drop(*ENVELOPE)
     return Replay(messages, f"{folder}/replay", cuts=cuts, settle_s=settle_s)
 
 
@@ -164,7 +165,7 @@ def detect_bots_from_commits(
 
     this_start = f"{folder}/starts/{uuid.uuid4().hex}"
     detector = Detector(spark, this_start, profile, registry_path=f"{folder}/registry")
-    backlog = within_ranges(messages, ranges)
+    backlog = within_ranges(messages, ranges).drop(*ENVELOPE)
     replay = Replay(backlog, f"{this_start}/replay", settle_s=detector.profile.horizon_s)
     replay.run(detector.stream(replay.rows, replay.clock))
     consumers.commit(ranges)
@@ -187,7 +188,7 @@ def detect_bots_live(
     messages = topic.subscribe(detector.checkpoint, latest=True)
     service = detector.stream(messages, wall_clock(spark)).start(every_s=slide_s)
     try:
-        replay = _replay_topic(spark, data_dir, folder, slide_s, cuts=())
+        replay = Replay(read_table(spark, data_dir, "topic_messages"), f"{folder}/replay", cuts=())
         _await_batch(service, 0)
         publisher = topic.publisher(replay.rows)
         replay.run(Stream(spark, publisher, f"{folder}/checkpoints/publisher"))
@@ -216,7 +217,12 @@ def adaptive_thresholds(
 
 @job
 def stream_ip_window_stats(
-    spark: SparkSession, data_dir: str, *, out: str | None = None, profile: Profile = PRODUCTION
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    live: str | None = None,
+    profile: Profile = PRODUCTION,
 ) -> DataFrame:
     """Emit each address's sliding statistics and the rate test's outcome as the ticks pass.
 
@@ -225,10 +231,13 @@ def stream_ip_window_stats(
     folder = job_folder(spark, out)
     checkpoint = f"{folder}/checkpoints/windows"
     state = WindowState(spark, checkpoint, profile)
-    replay = _replay_topic(spark, data_dir, folder, state.profile.horizon_s)
-    spans = state.spans(decode(replay.rows), replay.clock, listing=False, all_windows=True)
+    settle_s = state.profile.horizon_s
+    feed = open_feed(
+        spark, data_dir, "topic_messages", folder, live, unused=ENVELOPE, settle_s=settle_s
+    )
+    spans = state.spans(decode(feed.rows), feed.clock, listing=False, all_windows=True)
     tested = having(spans, "ip").withColumn("over_limit", over_limit(state.profile))
     table = SinkTable(spark, f"{folder}/windows", WINDOW_SCHEMA)
     windows = each_tick(tested, state.profile.slide_s)
-    replay.run(Stream(spark, table.writer(windows), checkpoint))
+    feed.run(Stream(spark, table.writer(windows), checkpoint))
     return table.read()

@@ -19,7 +19,7 @@ from clickwarden.session import cached, job_folder, materialize
 from clickwarden.sources.captures import read_tables
 from clickwarden.sources.tables import KEPT_VERSIONS, AppendLog, Export, Load, VersionedTable
 from clickwarden.streaming.clocks import split_clock, with_clock
-from clickwarden.streaming.replay import Replay
+from clickwarden.streaming.feeds import open_feed
 from clickwarden.streaming.runtime import Stream, batch_stream
 
 EARLY_EVENTS = 10
@@ -28,19 +28,23 @@ EARLY_EVENTS = 10
 def early_activity(activity: DataFrame) -> DataFrame:
     """What each address sent up to and including the instant of its tenth event.
 
-    The rank only serves to let Spark discard a hot address's later rows before the shuffle.
+    Ranks only serve to let Spark discard later rows before it shuffles. Each task first ranks its
+    own rows, so that even a flood within an address's first instant stays spread out.
     """
-    ordered = Window.partitionBy("ip").orderBy(F.unix_micros("arrived_at"))
-    before = ordered.rangeBetween(Window.unboundedPreceding, -1)
-    return (
-        activity.groupBy("ip", "arrived_at", "url")
+
+    def among_first(rows: DataFrame, *group: str) -> DataFrame:
+        rank = F.rank().over(Window.partitionBy(*group).orderBy("arrived_at"))
+        return rows.withColumn("rank", rank).where(F.col("rank") <= EARLY_EVENTS).drop("rank")
+
+    instants = (
+        among_first(activity.withColumn("task", F.spark_partition_id()), "ip", "task")
+        .groupBy("ip", "arrived_at", "url")
         .agg(F.sum("events").alias("events"), F.sum("clicks").alias("clicks"))
-        .withColumn("rank", F.rank().over(ordered))
-        .where(F.col("rank") <= EARLY_EVENTS)
-        .withColumn("earlier", F.zeroifnull(F.sum("events").over(before)))
-        .where(F.col("earlier") < EARLY_EVENTS)
-        .drop("rank", "earlier")
     )
+    ordered = Window.partitionBy("ip").orderBy(F.unix_micros("arrived_at"))
+    earlier = F.sum("events").over(ordered.rangeBetween(Window.unboundedPreceding, -1))
+    counted = among_first(instants, "ip").withColumn("earlier", F.zeroifnull(earlier))
+    return counted.where(F.col("earlier") < EARLY_EVENTS).drop("earlier")
 
 
 def early_features(early: DataFrame) -> DataFrame:
@@ -84,6 +88,7 @@ def stream_early_scores(
     data_dir: str,
     *,
     out: str | None = None,
+    live: str | None = None,
     holdout_from: datetime = DEFAULT_HOLDOUT_FROM,
 ) -> DataFrame:
     """Score each new address in the stream at its tenth event.
@@ -96,6 +101,6 @@ def stream_early_scores(
     examples = materialize(early_features(early_activity(as_activity(events))).join(verdicts, "ip"))
     model = BotModel.train(examples, Export(spark, f"{folder}/model"))
     scorer = EarlyScorer(folder, model, verdicts)
-    replay = Replay(events.drop("event_time"), f"{folder}/replay")
-    replay.run(scorer.stream(replay.rows, replay.clock))
+    feed = open_feed(spark, data_dir, "site_events", folder, live, unused=["event_time"])
+    feed.run(scorer.stream(feed.rows, feed.clock))
     return scorer.scores.read()

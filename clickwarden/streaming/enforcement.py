@@ -12,9 +12,10 @@ from clickwarden.operators.bans import Bans
 from clickwarden.operators.decode import decode
 from clickwarden.operators.spacing import admit_spaced
 from clickwarden.session import cached, job_folder
-from clickwarden.sources.captures import read_table, read_tables
+from clickwarden.sources.captures import read_table
 from clickwarden.sources.registry import Registry, with_expiry
 from clickwarden.sources.tables import KEPT_VERSIONS, AppendLog, Load, VersionedTable
+from clickwarden.streaming.feeds import open_feed
 from clickwarden.streaming.replay import Replay
 from clickwarden.streaming.runtime import Stream, batch_stream
 
@@ -123,24 +124,38 @@ def replay_with_entries(
 
 @job
 def stream_suppress_listed(
-    spark: SparkSession, data_dir: str, *, out: str | None = None, profile: Profile = PRODUCTION
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    live: str | None = None,
+    profile: Profile = PRODUCTION,
 ) -> DataFrame:
     """Filter the topic against a changing deny list and pass the clean events on.
 
-    Entries reach ``registry`` as the replay gets to their time. Writes ``clean_events``.
+    Writes ``clean_events``. Live, it goes by the ``registry`` that a detector keeps in the same
+    folder; in a replay, the stored entries reach that registry as their time comes.
     """
     folder = job_folder(spark, out)
-    messages, entries = read_tables(spark, data_dir, "topic_messages", "registry_entries")
     registry = Registry(spark, f"{folder}/registry", profile.expiry_s)
     traffic_filter = TrafficFilter(spark, folder, registry)
-    replay = Replay(messages, f"{folder}/replay")
-    replay_with_entries(replay, traffic_filter.stream(replay.rows), entries, registry)
+    feed = open_feed(spark, data_dir, "topic_messages", folder, live, unused=["msg_key"])
+    stream = traffic_filter.stream(feed.rows)
+    if live:
+        feed.run(stream)
+    else:
+        replay_with_entries(feed, stream, read_table(spark, data_dir, "registry_entries"), registry)
     return traffic_filter.clean.read()
 
 
 @job
 def stream_registry_writes(
-    spark: SparkSession, data_dir: str, *, out: str | None = None, profile: Profile = PRODUCTION
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    live: str | None = None,
+    profile: Profile = PRODUCTION,
 ) -> DataFrame:
     """Keep one row per address from a stream of listing requests, by insert-if-absent and expiry.
 
@@ -148,7 +163,6 @@ def stream_registry_writes(
     """
     folder = job_folder(spark, out)
     entries = CurrentEntries(spark, folder, profile.expiry_s)
-    writes = read_table(spark, data_dir, "registry_writes")
-    replay = Replay(writes, f"{folder}/replay", order_by="written_at")
-    replay.run(entries.stream(replay.rows))
+    feed = open_feed(spark, data_dir, "registry_writes", folder, live, order_by="written_at")
+    feed.run(entries.stream(feed.rows))
     return entries.table.read().drop("bucket")

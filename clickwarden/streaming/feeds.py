@@ -1,0 +1,58 @@
+"""Where a streaming job gets its rows and its time: a stored table or a live source."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
+
+from clickwarden.functions.times import DAY_S
+from clickwarden.sources.captures import read_table, watch_table
+from clickwarden.sources.spool import watch_spool
+from clickwarden.sources.topics import open_topic
+from clickwarden.streaming.clocks import wall_clock
+from clickwarden.streaming.replay import Replay
+from clickwarden.streaming.runtime import Stream, serve, shutdown_signal
+
+LIVE_EVERY_S = 10
+
+# The time that a row may take from its arrival to a live source. The clock trails by as much.
+DELIVERY_S = 30
+
+
+class LiveFeed:
+    """A growing source of one input table's rows, as the stream ``rows`` with its ``clock``.
+
+    ``source`` is a topic for messages, a spool folder for files, and else a Parquet folder.
+    """
+
+    def __init__(self, spark: SparkSession, table: str, source: str, folder: str) -> None:
+        self.clock = wall_clock(spark, behind_s=DELIVERY_S)
+        if table == "topic_messages":
+            self.rows = open_topic(spark, source).subscribe(f"{folder}/checkpoints/topic")
+        elif table == "spool_files":
+            self.rows = watch_spool(spark, source)
+        else:
+            self.rows = watch_table(spark, source, table)
+
+    def run(self, *streams: Stream) -> None:
+        """Keep the streams running until the process is asked to terminate."""
+        serve(streams, LIVE_EVERY_S, shutdown_signal())
+
+
+def open_feed(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    folder: str,
+    live: str | None,
+    *,
+    unused: Sequence[str] = (),
+    order_by: str = "arrived_at",
+    settle_s: int = DAY_S,
+) -> Replay | LiveFeed:
+    """The ``live`` source if there is one, else a replay of the table less its unused columns."""
+    if live:
+        return LiveFeed(spark, table, live, folder)
+    stored = read_table(spark, data_dir, table).drop(*unused)
+    return Replay(stored, f"{folder}/replay", order_by, settle_s=settle_s)

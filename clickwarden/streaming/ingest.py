@@ -12,6 +12,7 @@ from clickwarden.session import cached, job_folder
 from clickwarden.sources.captures import read_table
 from clickwarden.sources.tables import AppendLog, Load
 from clickwarden.sources.topics import FolderTopic, Topic
+from clickwarden.streaming.feeds import open_feed
 from clickwarden.streaming.replay import Replay
 from clickwarden.streaming.runtime import Stream, batch_stream
 
@@ -90,13 +91,15 @@ def ingest_spool_to_topic(
 
 
 @job
-def stream_decode_spool(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+def stream_decode_spool(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, live: str | None = None
+) -> DataFrame:
     """Turn arriving spool files into a typed event table, setting bad lines aside.
 
     Writes ``events`` and ``quarantine``.
     """
     folder = job_folder(spark, out)
     decoder = SpoolDecoder(spark, folder)
-    replay = Replay(read_table(spark, data_dir, "spool_files"), f"{folder}/replay")
-    replay.run(decoder.stream(replay.rows))
+    feed = open_feed(spark, data_dir, "spool_files", folder, live)
+    feed.run(decoder.stream(feed.rows))
     return decoder.events.read()

@@ -19,10 +19,10 @@ from clickwarden.operators.impressions import clicks_with_impression
 from clickwarden.operators.salting import repeated
 from clickwarden.operators.spacing import admit_spaced
 from clickwarden.session import job_folder, lookup_table
-from clickwarden.sources.captures import SCHEMAS, read_table
+from clickwarden.sources.captures import SCHEMAS
 from clickwarden.sources.tables import KEPT_VERSIONS, AppendLog, Load, VersionedTable
 from clickwarden.streaming.clocks import split_clock, with_clock
-from clickwarden.streaming.replay import Replay
+from clickwarden.streaming.feeds import open_feed
 from clickwarden.streaming.runtime import Stream, batch_stream
 
 LOOKBACK_S = 600
@@ -118,21 +118,23 @@ class ClickMatcher:
 
 
 @job
-def stream_drop_resends(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+def stream_drop_resends(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, live: str | None = None
+) -> DataFrame:
     """Remove events that were sent again, remembering each for ten minutes only.
 
     Writes ``kept_events``.
     """
     folder = job_folder(spark, out)
     resend_filter = ResendFilter(spark, folder)
-    replay = Replay(read_table(spark, data_dir, "site_events"), f"{folder}/replay")
-    replay.run(resend_filter.stream(replay.rows, replay.clock))
+    feed = open_feed(spark, data_dir, "site_events", folder, live)
+    feed.run(resend_filter.stream(feed.rows, feed.clock))
     return resend_filter.kept.read()
 
 
 @job
 def stream_click_matches(
-    spark: SparkSession, data_dir: str, *, out: str | None = None
+    spark: SparkSession, data_dir: str, *, out: str | None = None, live: str | None = None
 ) -> DataFrame:
     """Match each arriving click to the impression before it, and mark those that have none.
 
@@ -140,6 +142,6 @@ def stream_click_matches(
     """
     folder = job_folder(spark, out)
     matcher = ClickMatcher(spark, folder)
-    replay = Replay(read_table(spark, data_dir, "site_events"), f"{folder}/replay")
-    replay.run(matcher.stream(replay.rows, replay.clock))
+    feed = open_feed(spark, data_dir, "site_events", folder, live, unused=["event_time"])
+    feed.run(matcher.stream(feed.rows, feed.clock))
     return matcher.matches.read()

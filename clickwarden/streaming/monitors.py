@@ -11,10 +11,10 @@ from clickwarden.functions.wire import is_click, is_impression
 from clickwarden.operators.decode import classify
 from clickwarden.operators.events import having, on_served_sites
 from clickwarden.session import job_folder
-from clickwarden.sources.captures import SCHEMAS, read_table, read_tables
+from clickwarden.sources.captures import ENVELOPE, SCHEMAS, read_table
 from clickwarden.sources.tables import KEPT_VERSIONS, AppendLog, Load, SinkTable, VersionedTable
 from clickwarden.streaming.clocks import DEFAULT_DISORDER_S, with_arrival_watermark
-from clickwarden.streaming.replay import Replay
+from clickwarden.streaming.feeds import open_feed
 from clickwarden.streaming.runtime import Stream, stateful_stream
 
 SPELL_GAP_S = 600
@@ -100,38 +100,42 @@ def reject_rates(
 
 
 @job
-def stream_ip_sessions(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+def stream_ip_sessions(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, live: str | None = None
+) -> DataFrame:
     """Emit each address's spell of activity once it has been silent for ten minutes.
 
     Writes ``spells``.
     """
     folder = job_folder(spark, out)
     table = SinkTable(spark, f"{folder}/spells", SPELL_SCHEMA)
-    replay = Replay(read_table(spark, data_dir, "site_events").drop("url"), f"{folder}/replay")
-    spells = activity_spells(replay.rows, replay.clock)
-    replay.run(Stream(spark, table.writer(spells), f"{folder}/checkpoints/spells"))
+    feed = open_feed(spark, data_dir, "site_events", folder, live, unused=["url"])
+    spells = activity_spells(feed.rows, feed.clock)
+    feed.run(Stream(spark, table.writer(spells), f"{folder}/checkpoints/spells"))
     return table.read()
 
 
 @job
-def stream_site_minutes(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+def stream_site_minutes(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, live: str | None = None
+) -> DataFrame:
     """Keep per-minute site counters up to date as late events come in.
 
     Writes ``site_minutes``, and the events with unusable times to ``untimely_events``.
     """
     folder = job_folder(spark, out)
-    events, site_list = read_tables(spark, data_dir, "site_events", "site_list")
+    site_list = read_table(spark, data_dir, "site_list")
     minutes = VersionedTable(spark, f"{folder}/site_minutes", MINUTE_SCHEMA, "day", KEPT_VERSIONS)
     untimely = SinkTable(spark, f"{folder}/untimely_events", SCHEMAS["site_events"])
-    replay = Replay(events, f"{folder}/replay")
-    traffic = on_served_sites(replay.rows, site_list)
+    feed = open_feed(spark, data_dir, "site_events", folder, live)
+    traffic = on_served_sites(feed.rows, site_list)
     set_aside = traffic.where(~is_timely()).withColumnRenamed("site", "url")
 
     def upsert(changed: DataFrame, load: Load) -> None:
         minutes.upsert(changed, ["site", "minute_start"], load)
 
     checkpoints = f"{folder}/checkpoints"
-    replay.run(
+    feed.run(
         stateful_stream(site_minutes(traffic), upsert, f"{checkpoints}/minutes", mode="update"),
         Stream(spark, untimely.writer(set_aside), f"{checkpoints}/untimely"),
     )
@@ -140,7 +144,7 @@ def stream_site_minutes(spark: SparkSession, data_dir: str, *, out: str | None =
 
 @job
 def stream_reject_alerts(
-    spark: SparkSession, data_dir: str, *, out: str | None = None
+    spark: SparkSession, data_dir: str, *, out: str | None = None, live: str | None = None
 ) -> DataFrame:
     """Watch the share of messages that fail decoding, and raise an alert when it climbs.
 
@@ -149,13 +153,12 @@ def stream_reject_alerts(
     folder = job_folder(spark, out)
     rates = AppendLog(spark, f"{folder}/reject_rates", PERIOD_SCHEMA)
     alerts = AppendLog(spark, f"{folder}/alerts", PERIOD_SCHEMA)
-    messages = read_table(spark, data_dir, "topic_messages").select("msg_value", "arrived_at")
-    replay = Replay(messages, f"{folder}/replay")
+    feed = open_feed(spark, data_dir, "topic_messages", folder, live, unused=ENVELOPE)
 
     def record(periods: DataFrame, load: Load) -> None:
         rates.append(periods, load)
         alerts.append(periods.where("alert"), load)
 
-    periods = reject_rates(replay.rows, replay.clock)
-    replay.run(stateful_stream(periods, record, f"{folder}/checkpoints/reject_rates"))
+    periods = reject_rates(feed.rows, feed.clock)
+    feed.run(stateful_stream(periods, record, f"{folder}/checkpoints/reject_rates"))
     return rates.read()
