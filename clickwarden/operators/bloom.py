@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clickwarden.functions.bits import bit_at
 from clickwarden.functions.times import floor_to, int_div
 from clickwarden.operators.salting import with_group_value
+from clickwarden.session import lookup_table
 
 # Under three bytes per value, for about two false positives in a thousand.
 VALUES_PER_WORD = 3
@@ -56,7 +57,7 @@ def build_filters(rows: DataFrame, key: str, value: str) -> DataFrame:
 
 def screen(rows: DataFrame, filters: DataFrame, key: str, value: str) -> DataFrame:
     """The rows whose value may be in the filter of their key. No member is ever missed."""
-    sizes = filters.where(F.col("first_word") == 0).select(key, "word_count")
+    sizes = lookup_table(filters.where(F.col("first_word") == 0).select(key, "word_count"))
     words = filters.select(key, "first_word", F.posexplode("words").alias("place", "word")).select(
         key, (F.col("first_word") + F.col("place")).alias("word_no"), "word"
     )

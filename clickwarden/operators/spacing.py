@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwarden.operators.ordered import with_running
-from clickwarden.session import materialize
+from clickwarden.session import lookup_table, materialize
 
 # Keys with more rows than this are never gathered into an array.
 MAX_FOLDED_ROWS = 50_000
@@ -41,7 +41,7 @@ def admit_spaced(
     if extent is None:
         admitted = _fold(instants, gap)
     else:
-        hot = materialize(hot.select("digest"))
+        hot = lookup_table(hot.select("digest"))
         ordinary, crowded = (
             instants.select("*", digest).join(hot, "digest", how).drop("digest")
             for how in ("left_anti", "left_semi")

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwarden.session import materialize
+from clickwarden.session import lookup_table
 from clickwarden.sources.captures import SCHEMAS
 from clickwarden.sources.tables import AppendLog, Load
 
@@ -38,7 +38,7 @@ class ConsumerGroup:
         ends = messages.groupBy("partition_no").agg((F.max("msg_offset") + 1).alias("end_offset"))
         start = F.coalesce("next_offset", "end_offset").alias("start_offset")
         ranges = ends.join(self.positions(), "partition_no", "left")
-        return materialize(ranges.select("partition_no", start, "end_offset", "committed_at"))
+        return lookup_table(ranges.select("partition_no", start, "end_offset", "committed_at"))
 
     def commit(self, ranges: DataFrame) -> None:
         """Move past the ranges, with commits that outrank the old ones whatever their times."""

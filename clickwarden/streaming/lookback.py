@@ -18,7 +18,7 @@ from clickwarden.operators.events import having
 from clickwarden.operators.impressions import clicks_with_impression
 from clickwarden.operators.salting import repeated
 from clickwarden.operators.spacing import admit_spaced
-from clickwarden.session import job_folder, lookup_table
+from clickwarden.session import job_folder, lookup_table, materialize
 from clickwarden.sources.captures import SCHEMAS
 from clickwarden.sources.tables import KEPT_VERSIONS, AppendLog, Load, VersionedTable
 from clickwarden.streaming.clocks import split_clock, with_clock
@@ -44,7 +44,7 @@ def without_resends(events: DataFrame, kept_before: DataFrame) -> DataFrame:
     )
     shields = kept_before.select(identity.alias("identity"), (at + lookback).alias("until"))
     shielded = (identity == F.col("identity")) & (at < F.col("until"))
-    unopposed = copies.join(shields, shielded, "left_anti").withColumn("at", at)
+    unopposed = materialize(copies.join(shields, shielded, "left_anti").withColumn("at", at))
     admitted = admit_spaced(unopposed, EVENT_IDENTITY, "at", lookback)
     return single.unionByName(
         admitted.select(*EVENT_IDENTITY, F.timestamp_micros("at").alias("arrived_at"))
