@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickwarden.functions.times import DAY_S, MICROS, floor_to, tick_from
 from clickwarden.operators.ordered import with_island
-from clickwarden.operators.salting import for_skewed_join
+from clickwarden.operators.salting import forget_partitioning
 
 
 class Bans:
@@ -42,7 +42,7 @@ class Bans:
         return F.explode(starts).alias("bucket")
 
     def _joined(self, rows: DataFrame) -> DataFrame:
-        return rows.join(for_skewed_join(self._free), ["bucket", "ip"], "left")
+        return rows.join(forget_partitioning(self._free), ["bucket", "ip"], "left")
 
     def mark(self, rows: DataFrame, first: Column, last: Column | None = None) -> DataFrame:
         """Add ``banned``: whether the row's ip is banned at the instant ``first``.

@@ -14,13 +14,13 @@ SLICES_PER_PARTITION = 16
 COPIES_PER_LOT = 10_000
 
 
-def for_skewed_join(totals: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join on its own keys with rows in which a key may be hot.
+def forget_partitioning(rows: DataFrame) -> DataFrame:
+    """The same rows, for between an aggregate and a join on keys of which one may be hot.
 
-    Spark splits the hot partitions of a join only if both sides are shuffled for it, and it would
-    rather reuse the aggregate's partitioning. This makes it forget that partitioning.
+    Spark splits the hot partitions of a join only if the join shares no shuffle with the step
+    before or after it, and it shares one wherever it knows that the rows are already in place.
     """
-    return totals.select(F.inline(F.array(F.struct("*"))))
+    return rows.select(F.inline(F.array(F.struct("*"))))
 
 
 def repeated(rows: DataFrame, times: str, lot_size: int = COPIES_PER_LOT) -> DataFrame:

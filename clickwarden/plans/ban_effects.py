@@ -11,7 +11,7 @@ from clickwarden.functions.limits import over_limit
 from clickwarden.functions.times import MICROS, MILLIS, floor_to, int_div, utc_day
 from clickwarden.operators.bans import Bans, unbroken_bans
 from clickwarden.operators.events import countable, latest_verdicts
-from clickwarden.operators.salting import for_skewed_join
+from clickwarden.operators.salting import forget_partitioning
 from clickwarden.operators.windows import event_stats
 from clickwarden.plans.sites import read_site_traffic
 from clickwarden.session import materialize
@@ -34,7 +34,7 @@ def blocked_by_verdict(
         .where("banned")
         .groupBy("site", utc_day("arrived_at").alias("arrival_day"), "ip")
         .count()
-        .join(for_skewed_join(verdicts), "ip", "left")
+        .join(forget_partitioning(verdicts), "ip", "left")
         .groupBy("site", "arrival_day")
         .agg(*events, F.count_if(~is_bot).alias("people_ips"))
     )

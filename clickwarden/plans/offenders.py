@@ -15,7 +15,7 @@ from clickwarden.functions.times import MICROS, MINUTE_S, floor_to, int_div, utc
 from clickwarden.operators.bans import entry_cells
 from clickwarden.operators.events import countable, having
 from clickwarden.operators.ordered import with_island
-from clickwarden.operators.salting import for_skewed_join
+from clickwarden.operators.salting import forget_partitioning
 from clickwarden.operators.windows import event_stats, merged_stats
 from clickwarden.session import materialize
 from clickwarden.sources.captures import read_table, read_tables
@@ -89,15 +89,15 @@ def _traffic_near(probes: DataFrame, events: DataFrame, length: int) -> DataFram
         F.bit_or(F.when(phase % cell != 0, cell_bit)).alias("cut_cells")
     )
     is_cut = F.col("cut_cells").bitwiseAND(cell_bit) != 0
-    return (
+    near = (
         events.withColumn("earlier", F.explode(F.lit([False, True])))
         .withColumn("bucket", floor_to(arrived, length) + earlier.cast("long") * length)
         .withColumn("phase", F.pmod(arrived, F.lit(length)))
-        .join(for_skewed_join(buckets), ["ip", "bucket"])
+        .join(forget_partitioning(buckets), ["ip", "bucket"])
         .withColumn("phase", F.when(is_cut, phase).otherwise(floor_to(phase, cell)))
-        .groupBy("ip", "bucket", "phase", "earlier", "url")
-        .agg(*event_stats())
     )
+    keys = ["ip", "bucket", "phase", "earlier", "url"]
+    return forget_partitioning(near.select(*keys, "unix_time_s")).groupBy(keys).agg(*event_stats())
 
 
 def evidence_for(entries: DataFrame, events: DataFrame, profile: Profile) -> DataFrame:
