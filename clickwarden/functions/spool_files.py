@@ -45,8 +45,9 @@ def site_label(site: Column) -> Column:
 
 def lines_of(text: Column) -> Column:
     """A file's lines. Only line feeds end a line, and an empty last piece is not one."""
+    without_last_byte = F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - 1)
     return (
         F.when(text == "", F.array().cast("array<string>"))
-        .when(text.endswith("\n"), F.split(F.left(text, F.length(text) - 1), "\n"))
+        .when(text.endswith("\n"), F.split(without_last_byte.cast("string"), "\n"))
         .otherwise(F.split(text, "\n"))
     )

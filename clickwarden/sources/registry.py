@@ -31,7 +31,7 @@ _CALENDAR_S = (-62_135_596_800, 253_402_300_799)
 _COMMIT_ATTEMPTS = 5
 
 # Each write adds a folder. With more than this many, expired entries are due to be retired.
-MAX_FOLDERS = 60
+MAX_FOLDERS = 30
 
 
 def with_expiry(entries: DataFrame, expiry_s: int) -> DataFrame:

@@ -180,8 +180,7 @@ class VersionedTable:
             merged = stored.join(rows, list(keys), "left_anti").unionByName(rows)
             self._commit(merged.hint("rebalance", self._partition_by), load, base, swap_partitions)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        name = f"write=w{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, name: str) -> list[str]:
         rows = rows.select(self._schema.names)
         if self._partition_by is None:
             self._data.publish(name, rows.write.parquet)
@@ -200,12 +199,13 @@ class VersionedTable:
         base = base or self.current()
         if base.has(load):
             return
-        number = base.number + 1
+        number, write = base.number + 1, f"write=w{uuid.uuid4().hex}"
         content = {
-            "folders": combine(base.folders, self._write(rows)),
+            "folders": combine(base.folders, self._write(rows, write)),
             "loads": base.loads | ({load.writer: load.number} if load else {}),
         }
         if not self._versions.publish_json(f"{number}.json", content):
+            self._data.discard(write)
             raise ConcurrentWriteError(f"version {number} in {self._versions.path} is taken")
         if self._keep_versions and (outdated := number - self._keep_versions) > 0:
             for name in self._version(outdated).writes() - self._version(outdated + 1).writes():

@@ -14,8 +14,10 @@ from clickwarden.session import WRITE_UNSORTED, session_settings, spread
 from clickwarden.sources.files import Folder
 from clickwarden.streaming.runtime import Stream
 
+# Unless told where to cut, even a small table is sliced, so that state passes between batches.
 MIN_SLICES = 3
 ROWS_PER_CORE = 2_000_000
+
 _MIN_ROWS_PER_FILE = 100_000
 _FILES_PER_CORE = 3
 _QUANTILE_ACCURACY = 100

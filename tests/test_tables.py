@@ -38,6 +38,7 @@ def test_a_write_based_on_an_outdated_version_is_refused(spark, tmp_path):
     with pytest.raises(ConcurrentWriteError):
         one.replace(spark.range(5), base=base)
     assert first_column(one) == [0]
+    assert len(list((tmp_path / "data").iterdir())) == 1
 
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
