@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwarden.catalog import job
 from clickwarden.errors import ReconciliationError
 from clickwarden.functions.wire import FIELDS, field_types
 from clickwarden.operators.decode import EVENT_COLUMNS, classify, decode
-from clickwarden.session import job_folder
+from clickwarden.session import job_folder, materialize
 from clickwarden.sources.captures import read_messages
 from clickwarden.sources.tables import VersionedTable
 
@@ -18,12 +18,16 @@ QUARANTINE_SCHEMA = "partition_no long, msg_offset long, reason string, msg_valu
 
 
 def quarantine(messages: DataFrame, table: VersionedTable) -> None:
-    """Make the invalid messages the table's content, and check that no message went missing."""
-    reason = F.col("reason")
-    tally = Observation()
-    outcomes = classify(messages).observe(tally, F.count_if(reason.isNull()).alias("accepted"))
-    table.replace(outcomes.where(reason.isNotNull()).hint("rebalance", "reason"))
-    accepted, rejected, total = tally.get["accepted"], table.read().count(), messages.count()
+    """Make the invalid messages the table's content, and check that no message went missing.
+
+    Messages are parsed once: the valid ones collapse into a single row that counts them.
+    """
+    is_valid = F.col("reason").isNull()
+    message = F.when(~is_valid, F.struct(*POSITION, "reason", "msg_value")).alias("message")
+    outcomes = materialize(classify(messages).groupBy(message).count().select("message.*", "count"))
+    table.replace(outcomes.where(~is_valid))
+    accepted = outcomes.where(is_valid).agg(F.zeroifnull(F.sum("count"))).first()[0]
+    rejected, total = table.read().count(), messages.count()
     if accepted + rejected != total:
         raise ReconciliationError(f"{accepted} accepted and {rejected} rejected, but {total} read")
 

@@ -16,7 +16,15 @@ from clickwarden.sources.tables import VersionedTable
 from clickwarden.streaming.chain import reconcile
 from tests.support.awkward import OTHERS
 from tests.support.rules import lines_in
-from tests.support.tables import assert_same_table, at, frame, message, rows_of, run_sql
+from tests.support.tables import (
+    assert_same_table,
+    at,
+    frame,
+    message,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 
 
 @pytest.mark.parametrize(
@@ -76,6 +84,12 @@ def test_a_sweep_publishes_the_live_entries_and_retires_the_expired(spark, awkwa
         assert expected and rows_of(table.read().select(columns)) == expected
 
 
+def test_a_faultless_topic_empties_the_quarantine(spark, awkward_dir, tmp_path):
+    faultless = write_tables(tmp_path / "data", topic_messages=[(0, 0, "a", message("a"), at())])
+    assert not messages.quarantine_messages(spark, awkward_dir, out=str(tmp_path)).isEmpty()
+    assert messages.quarantine_messages(spark, faultless, out=str(tmp_path)).isEmpty()
+
+
 def test_compaction_changes_no_line(spark, awkward_dir, tmp_path):
     spool.compact_spool(spark, awkward_dir, out=str(tmp_path))
     files = list(tmp_path.glob("compacted/edition-*/site_label=*/hour_s=*/part-*"))
