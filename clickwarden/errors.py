@@ -2,7 +2,7 @@
 
 
 class ReconciliationError(RuntimeError):
-    """A job wrote more or fewer rows than it read."""
+    """Two counts of the same rows, such as of those read and those written, disagree."""
 
 
 class ConcurrentWriteError(RuntimeError):

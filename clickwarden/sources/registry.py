@@ -30,9 +30,6 @@ DETECTED = "detected"
 _CALENDAR_S = (-62_135_596_800, 253_402_300_799)
 _COMMIT_ATTEMPTS = 5
 
-# Each write adds a folder. With more than this many, expired entries are due to be retired.
-MAX_FOLDERS = 30
-
 
 def with_expiry(entries: DataFrame, expiry_s: int) -> DataFrame:
     """Add ``expires_at``, the first instant at which an entry is no longer live."""
@@ -107,10 +104,6 @@ class Registry:
         at = F.unix_micros("registered_at")
         self._add(lambda stored: Bans(stored, self.expiry_s).suppress(entries, at), DETECTED, load)
 
-    def is_fragmented(self) -> bool:
-        """Whether so many writes have piled up that :meth:`retire` should be called."""
-        return len(self.table.current().folders) > MAX_FOLDERS
-
     def retire(self, as_of_us: int) -> None:
         """Move the entries that have expired by an instant to history, and compact the others.
 

@@ -21,6 +21,9 @@ from clickwarden.sources.files import Folder
 # How many versions of a table that is rewritten again and again stay readable.
 KEPT_VERSIONS = 30
 
+# Each write adds a folder. A table with more than this many is due to be compacted.
+MAX_FOLDERS = 30
+
 
 class Load(NamedTuple):
     """Identifies a write so that its repetition is recognised. A writer's numbers ascend."""
@@ -139,6 +142,10 @@ class VersionedTable:
             self._latest = self._version(number)
         return self._latest
 
+    def is_fragmented(self) -> bool:
+        """Whether so many appends have piled up that the table should be rewritten."""
+        return len(self.current().folders) > MAX_FOLDERS
+
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one."""
         paths = [f"{self._data.path}/{name}" for name in (version or self.current()).folders]

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from clickwarden.functions.times import DAY_S, HOUR_S
+from clickwarden.functions.times import DAY_S, HOUR_S, floor_to
 from clickwarden.operators.events import having, latest_verdicts
 from clickwarden.sources.captures import read_table
-from clickwarden.sources.tables import AppendLog, Load
+from clickwarden.sources.tables import KEPT_VERSIONS, AppendLog, Load, VersionedTable
 from clickwarden.streaming.detector import Detector
 from clickwarden.streaming.window_state import closed_ticks
 
@@ -40,6 +40,15 @@ def next_limit(current: int, configured: int, reached_by_people: int) -> int:
     return max(lowest, min(HEADROOM * reached_by_people, highest))
 
 
+def _merged_peaks(peaks: DataFrame, *keys: Column | str) -> DataFrame:
+    merged = peaks.groupBy(*keys).agg(
+        F.max("seen_s").alias("seen_s"),
+        F.max(F.struct("cnt", "pace")).alias("fullest"),
+        F.sum("listings").alias("listings"),
+    )
+    return merged.select("*", "fullest.*")
+
+
 class LimitTuner:
     """An observer for :meth:`Detector.stream`; give the detector ``limits.follow()`` as well.
 
@@ -50,7 +59,9 @@ class LimitTuner:
 
     def __init__(self, spark: SparkSession, folder: str, detector: Detector, data_dir: str) -> None:
         self.limits = AppendLog(spark, f"{folder}/limits", _LIMIT_SCHEMA)
-        self._peaks = AppendLog(spark, f"{folder}/peaks", _PEAK_SCHEMA)
+        self._peaks = VersionedTable(
+            spark, f"{folder}/peaks", _PEAK_SCHEMA, keep_versions=KEPT_VERSIONS
+        )
         self._spark = spark
         self._data_dir = data_dir
         self._profile = detector.profile
@@ -65,21 +76,22 @@ class LimitTuner:
         if self._latest is None or now_s >= self._latest.learned_s + RELEARN_EVERY_S:
             self.limits.append(self._relearn(now_s), load)
             self._latest = self.limits.read(load).first()
+            if self._peaks.is_fragmented():
+                day = floor_to(F.col("seen_s"), DAY_S)
+                self._peaks.replace(_merged_peaks(self._recent_peaks(now_s), "ip", day))
+
+    def _recent_peaks(self, now_s: int) -> DataFrame:
+        return self._peaks.read().where(F.col("seen_s") > now_s - MEMORY_S)
 
     def _fullest_windows(self, spans: DataFrame) -> DataFrame:
         """Each address's highest count, and its ``pace`` then in events per window."""
         seconds = F.greatest(F.col("last_s") - F.col("first_s"), F.lit(self._profile.slide_s))
-        pace = F.ceil(F.col("cnt") * self._profile.window_s / seconds).alias("pace")
-        return (
-            having(spans, "ip")
-            .groupBy("ip")
-            .agg(
-                F.max("to_s").alias("seen_s"),
-                F.max(F.struct("cnt", pace)).alias("fullest"),
-                F.count_if("lists").alias("listings"),
-            )
-            .select("*", "fullest.*")
-        )
+        peak = {
+            "seen_s": F.col("to_s"),
+            "pace": F.ceil(F.col("cnt") * self._profile.window_s / seconds),
+            "listings": F.col("lists").cast("long"),
+        }
+        return _merged_peaks(having(spans, "ip").withColumns(peak), "ip")
 
     def _evidence(self, now_s: int) -> Row:
         labels = read_table(self._spark, self._data_dir, "ip_labels")
@@ -92,8 +104,7 @@ class LimitTuner:
             return F.percentile_approx(F.when(person, F.col("fullest")[name]), PEOPLE_QUANTILE)
 
         return (
-            self._peaks.read()
-            .where(seen_s > now_s - MEMORY_S)
+            self._recent_peaks(now_s)
             .groupBy("ip")
             .agg(
                 F.max(F.struct("cnt", "pace")).alias("fullest"),

@@ -72,7 +72,7 @@ class Detector:
                 self.registry.insert_listings(listings, load)
             for observe in observers:
                 observe(batch, load)
-            if self.registry.is_fragmented():
+            if self.registry.table.is_fragmented():
                 self._retire_entries(batch)
 
         return stateful_stream(spans, register, self.checkpoint)

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickwarden.errors import ReconciliationError
 from clickwarden.functions.times import DAY_S, MICROS, epoch_micros
 from clickwarden.session import WRITE_UNSORTED, session_settings, spread
 from clickwarden.sources.files import Folder
@@ -28,8 +29,8 @@ class Replay:
 
     Slices are sized so that a micro-batch fits the cluster, and also end at any ``cuts``. After
     the last one the clock runs on for ``settle_s``, which closes whatever is still open. Each task
-    files its own rows under their slices, so nothing is shuffled. The plan and the progress are
-    kept in ``path``, and an interrupted replay can be run again.
+    files its own rows under their slices, so a large table is not shuffled. The plan and the
+    progress are kept in ``path``, and an interrupted replay of the same table can be run again.
     """
 
     def __init__(
@@ -42,7 +43,10 @@ class Replay:
     ) -> None:
         spark = self._spark = table.sparkSession
         self._folder = Folder(spark, path)
+        resumes = self._folder.has("plan.json")
         plan = self._folder.pinned("plan.json", lambda: _plan(table, order_by, cuts, settle_s))
+        if resumes and table.count() != plan["rows"]:
+            raise ReconciliationError(f"the table has changed since the replay in {path} began")
         self._ends_us = plan["ends_us"]
 
         slice_no = self.slice_of(F.unix_micros(order_by))
@@ -101,4 +105,4 @@ def _plan(table: DataFrame, order_by: str, cuts: Sequence[datetime] | None, sett
         inner_us = {*quantiles[:-1], *map(epoch_micros, cuts or ())}
         ends_us = [*sorted(end for end in inner_us if end < final_us), final_us]
     file_rows = max(_MIN_ROWS_PER_FILE, total // (slices * cores * _FILES_PER_CORE))
-    return {"ends_us": ends_us, "file_rows": file_rows}
+    return {"rows": total, "ends_us": ends_us, "file_rows": file_rows}

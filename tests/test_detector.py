@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from clickwarden.config import PRODUCTION, Profile
-from clickwarden.sources import registry
+from clickwarden.sources import tables
 from clickwarden.sources.captures import watch_table
 from clickwarden.streaming.adaptive import next_limit
 from clickwarden.streaming.detection import (
@@ -73,7 +73,7 @@ def test_a_restart_keeps_the_shape_of_the_window_but_takes_new_limits(feed):
 
 
 def test_state_is_forgotten_and_expired_entries_are_retired(spark, feed, monkeypatch):
-    monkeypatch.setattr(registry, "MAX_FOLDERS", 1)
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 1)
     feed.batch(10, ("early visitor", 1), *[("early bot", 1)] * 3)
     detector = feed.batch(9000, ("late visitor", 8999), *[("late bot", 8999)] * 3)
     assert listed(detector) == [("early bot", 10, 70), ("late bot", 9000, 9060)]
@@ -133,7 +133,11 @@ def test_a_limit_moves_in_bounded_steps(current, reached, expected):
     assert next_limit(current, configured=1000, reached_by_people=reached) == expected
 
 
-def test_relearned_limits_catch_a_bot_that_the_profile_would_miss(spark, tmp_path):
+@pytest.mark.parametrize("max_folders", [tables.MAX_FOLDERS, 0], ids=["appended", "compacted"])
+def test_relearned_limits_catch_a_bot_that_the_profile_would_miss(
+    spark, tmp_path, monkeypatch, max_folders
+):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", max_folders)
     people = [(f"person {n}", hour * 3600 + n) for n in range(300) for hour in range(6)]
     slow_bot = [("slow bot", second) for second in range(400)]
     data_dir = write_tables(

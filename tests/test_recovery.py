@@ -7,6 +7,7 @@ from itertools import islice
 
 import pytest
 
+from clickwarden.errors import ReconciliationError
 from clickwarden.streaming import (
     chain,
     detection,
@@ -20,7 +21,7 @@ from clickwarden.streaming import (
 from clickwarden.streaming.early_scores import stream_early_scores
 from clickwarden.streaming.replay import Replay
 from tests.support.statements import STATEMENTS
-from tests.support.tables import assert_same_table, run_sql
+from tests.support.tables import assert_same_table, at, frame, run_sql
 
 
 class Crash(Exception):
@@ -76,3 +77,10 @@ def test_a_repeated_batch_changes_nothing(spark, awkward_dir, tmp_path, monkeypa
 def test_no_address_is_scored_twice(spark, awkward_dir, tmp_path, monkeypatch):
     result = run_with_crash(stream_early_scores, spark, awkward_dir, tmp_path, monkeypatch)
     assert_same_table(result, stream_early_scores(spark, awkward_dir).toArrow())
+
+
+def test_a_replay_is_not_resumed_over_a_table_that_has_grown(spark, tmp_path):
+    events = [("a", "click", at(second), "u", at(second)) for second in range(3)]
+    Replay(frame(spark, "site_events", events[:2]), str(tmp_path))
+    with pytest.raises(ReconciliationError, match="has changed"):
+        Replay(frame(spark, "site_events", events), str(tmp_path))
