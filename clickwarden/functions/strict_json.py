@@ -4,6 +4,9 @@ On its own, ``from_json`` ignores text after the value and turns numbers into st
 close once every string in the text starts with a marker: a value without the marker was no
 string, and an unmarked element appended to the text, which the sender cannot forge, comes out
 second only if exactly one value preceded it.
+
+Two limits of the parser cannot be lifted, and a text beyond them counts as no JSON: names have at
+most 50,000 characters, and values that are kept are nested at most 1,000 deep.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
     "maxNumLen": _NO_LIMIT,
     "maxNestingDepth": _NO_LIMIT,
+    "maxStringLen": _NO_LIMIT,
 }
 
 
