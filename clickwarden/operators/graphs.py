@@ -46,8 +46,8 @@ def _are_stars(edges: DataFrame) -> bool:
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Each ``node`` with the smallest node that it is connected to, as ``component``.
 
-    Nodes that share a ``clique`` are linked; each clique has at least two. A clique is replaced
-    by a star, so its pairs are never formed. The alternating algorithm of Kiveris et al.,
+    Nodes that share a ``clique`` are linked, and those without a link are left out. A clique is
+    replaced by a star, so its pairs are never formed. The alternating algorithm of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014), then needs a number of passes that in
     practice is logarithmic in the length of the longest chain.
     """

@@ -1,7 +1,8 @@
 """Addresses that act together.
 
 An address's *trace* in a minute is the set of urls and seconds that it hit. Equal traces are the
-mark of one script behind several addresses, which are then said to be in *lockstep*.
+mark of one script behind several addresses, which are then said to be in *lockstep*. Addresses
+that share the very same traces form a *squad*.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from clickwarden.functions.times import MINUTE_S, floor_to
 from clickwarden.operators.events import having
 from clickwarden.operators.graphs import connected_components, nearest_sources
 from clickwarden.operators.pairs import deal_lots, expand_tiles, tiled_pairs
-from clickwarden.operators.salting import with_group_value
+from clickwarden.operators.salting import forget_partitioning, with_group_value
 from clickwarden.session import materialize
 from clickwarden.sources.captures import read_table, read_tables
 
@@ -51,6 +52,10 @@ def shared_traces(site_events: DataFrame) -> DataFrame:
     return materialize(counted.where(F.col("sharers") > 1).drop("sharers"))
 
 
+def _squads(traces: DataFrame) -> DataFrame:
+    return traces.groupBy("ip").agg(_set_digest("trace").alias("squad"))
+
+
 def _memberships(traces: DataFrame) -> DataFrame:
     return traces.select(F.col("ip").alias("node"), F.col("trace").alias("clique"))
 
@@ -58,11 +63,11 @@ def _memberships(traces: DataFrame) -> DataFrame:
 def linked_pairs(traces: DataFrame) -> DataFrame:
     """The pairs of addresses in lockstep, with how much they share.
 
-    Addresses with the very same shared traces form a *squad*. What is shared is worked out once
-    between squads, so a botnet that runs for days does not produce its pairs minute after minute.
-    A pair of addresses comes into being only as a row of the result.
+    What is shared is worked out once between squads, so a botnet that runs for days does not
+    produce its pairs minute after minute. A pair of addresses comes into being only as a row of
+    the result.
     """
-    squads = materialize(traces.groupBy("ip").agg(_set_digest("trace").alias("squad")))
+    squads = materialize(_squads(traces))
     squad_traces = materialize(traces.join(squads, "ip").drop("ip").distinct())
     shared = (
         tiled_pairs(squad_traces, "trace", "squad")
@@ -98,9 +103,29 @@ def linked_groups(traces: DataFrame) -> DataFrame:
 
 
 def accomplices(traces: DataFrame, entries: DataFrame) -> DataFrame:
-    """The unlisted addresses that lockstep connects to a listed one, and how closely."""
-    distances = nearest_sources(_memberships(traces), entries.select(F.col("ip").alias("node")))
-    return distances.where(F.col("hops") > 0).toDF("ip", "hops", "nearest_ip")
+    """The unlisted addresses that lockstep connects to a listed one, and how closely.
+
+    The members of a squad have the same links, so only one of them, a listed one if possible,
+    takes part in the search. Every address is then one hop beyond the best of its traces.
+    """
+    ip, way = F.col("ip"), F.struct("hops", "nearest")
+    listed = entries.select(ip, F.lit(0).alias("hops"), ip.alias("nearest")).distinct()
+    delegates = (
+        _squads(traces)
+        .join(listed, "ip", "left")
+        .groupBy("squad")
+        .agg(F.coalesce(F.min("nearest"), F.min(ip)).alias("ip"))
+    )
+    links = materialize(_memberships(traces.join(delegates, "ip", "left_semi")))
+    reached = listed.union(nearest_sources(links, listed.select(ip.alias("node"))))
+    entered = traces.join(reached, "ip").groupBy("trace").agg(F.min(way).alias("way"))
+    return (
+        traces.join(forget_partitioning(entered), "trace")
+        .groupBy(ip)
+        .agg(F.min("way").alias("way"))
+        .join(listed, "ip", "left_anti")
+        .select(ip, (F.col("way.hops") + 1).alias("hops"), F.col("way.nearest").alias("nearest_ip"))
+    )
 
 
 def propagate_risk(site_events: DataFrame, entries: DataFrame) -> DataFrame:
