@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
@@ -58,6 +60,16 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_heads(ordered)]
 
 
+def distinct_within(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of each sequence in order, and their offsets."""
+    ordered = values.copy()
+    for start, end in pairwise(offsets.tolist()):
+        ordered[start:end].sort()
+    heads = run_heads(ordered)
+    heads[offsets[offsets < len(heads)]] = True
+    return ordered[heads], offsets_of(heads)[offsets]
+
+
 def is_repeated(values: np.ndarray) -> np.ndarray:
     """Which elements have a value that occurs more than once."""
     order = np.argsort(values)

@@ -14,6 +14,9 @@ from clickwarden.session import spread
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
+# What findings are joined back to documents by. It works where ids are null or repeated.
+ROW_KEY = ["id_hash", "text_hash"]
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder, which may be a single Parquet file or a folder of them."""
@@ -35,6 +38,15 @@ def in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """The ``ROW_KEY`` of each row, and all its columns as the struct ``doc``, where none clashes."""
+    return docs.select(
+        F.xxhash64("doc_id").alias("id_hash"),
+        F.xxhash64("text").alias("text_hash"),
+        F.struct("*").alias("doc"),
+    )
+
+
 class _WithCode:
     """Unpickles as the object that it wraps, together with the code of that object's class."""
 
