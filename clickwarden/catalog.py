@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 Job = Callable[..., DataFrame]
 
-_JOB_PACKAGES = ("clickwarden.plans", "clickwarden.streaming")
+_JOB_PACKAGES = ("clickwarden.plans", "clickwarden.services")
 _jobs: dict[str, Job] = {}
 
 

@@ -16,14 +16,14 @@ from clickwarden.session import SERVICE_OPTIONS, build_session
 from clickwarden.sources.captures import read_table, watch_table
 from clickwarden.sources.spool import watch_spool
 from clickwarden.sources.topics import DEFAULT_GROUP, open_topic
-from clickwarden.streaming.adaptive import LimitTuner
-from clickwarden.streaming.chain import ingest_and_detect
-from clickwarden.streaming.clocks import wall_clock
-from clickwarden.streaming.detector import Detector
-from clickwarden.streaming.ingest import ingest_stream
-from clickwarden.streaming.reports import TickReports
-from clickwarden.streaming.runtime import Stream, serve, shutdown_signal
-from clickwarden.streaming.site_writer import FLUSH_EVERY_S, SiteWriter
+from clickwarden.services.adaptive import LimitTuner
+from clickwarden.services.chain import ingest_and_detect
+from clickwarden.services.clocks import wall_clock
+from clickwarden.services.detector import Detector
+from clickwarden.services.ingest import ingest_stream
+from clickwarden.services.reports import TickReports
+from clickwarden.services.runtime import Stream, serve, shutdown_signal
+from clickwarden.services.site_writer import FLUSH_EVERY_S, SiteWriter
 
 INGEST_EVERY_S = 2
 

@@ -9,8 +9,8 @@ from clickwarden.functions.times import DAY_S, HOUR_S, floor_to
 from clickwarden.operators.events import having, latest_verdicts
 from clickwarden.sources.captures import read_table
 from clickwarden.sources.tables import KEPT_VERSIONS, AppendLog, Load, VersionedTable
-from clickwarden.streaming.detector import Detector
-from clickwarden.streaming.window_state import closed_ticks
+from clickwarden.services.detector import Detector
+from clickwarden.services.window_state import closed_ticks
 
 RELEARN_EVERY_S = HOUR_S
 MEMORY_S = 7 * DAY_S

@@ -19,11 +19,11 @@ from clickwarden.sources.captures import read_table, read_tables
 from clickwarden.sources.spool import watch_spool
 from clickwarden.sources.tables import write_report
 from clickwarden.sources.topics import FolderTopic, Topic
-from clickwarden.streaming.detector import Detector
-from clickwarden.streaming.ingest import ingest_stream
-from clickwarden.streaming.replay import Replay
-from clickwarden.streaming.runtime import Stream
-from clickwarden.streaming.site_writer import SiteWriter, route_to_sites
+from clickwarden.services.detector import Detector
+from clickwarden.services.ingest import ingest_stream
+from clickwarden.services.replay import Replay
+from clickwarden.services.runtime import Stream
+from clickwarden.services.site_writer import SiteWriter, route_to_sites
 
 
 def ingest_and_detect(

@@ -1,4 +1,4 @@
-"""What the jobs in :mod:`clickwarden.streaming.chain` return."""
+"""What the jobs in :mod:`clickwarden.services.chain` return."""
 
 from clickwarden.plans.common_sql import (
     PRODUCTION_PROFILE,
@@ -7,7 +7,7 @@ from clickwarden.plans.common_sql import (
     decoded,
     listings,
 )
-from clickwarden.streaming.site_writer_sql import ACCEPTED
+from clickwarden.services.site_writer_sql import ACCEPTED
 
 SPOOL_LISTINGS = f"""
 WITH RECURSIVE {PRODUCTION_PROFILE}, {SPOOL_LINES}, {decoded("spool_lines")}, {listings("decoded")}

@@ -24,15 +24,15 @@ from clickwarden.sources.offsets import ConsumerGroup, within_ranges
 from clickwarden.sources.registry import Registry
 from clickwarden.sources.tables import SinkTable
 from clickwarden.sources.topics import DEFAULT_GROUP, FolderTopic
-from clickwarden.streaming.adaptive import LimitTuner
-from clickwarden.streaming.clocks import wall_clock
-from clickwarden.streaming.detector import Detector
-from clickwarden.streaming.enforcement import replay_with_entries
-from clickwarden.streaming.feeds import open_feed
-from clickwarden.streaming.replay import Replay
-from clickwarden.streaming.reports import TickReports
-from clickwarden.streaming.runtime import Stream
-from clickwarden.streaming.window_state import WindowState
+from clickwarden.services.adaptive import LimitTuner
+from clickwarden.services.clocks import wall_clock
+from clickwarden.services.detector import Detector
+from clickwarden.services.enforcement import replay_with_entries
+from clickwarden.services.feeds import open_feed
+from clickwarden.services.replay import Replay
+from clickwarden.services.reports import TickReports
+from clickwarden.services.runtime import Stream
+from clickwarden.services.window_state import WindowState
 
 DEFAULT_STOPS = (
     datetime(2024, 3, 5, 11, 58, 30, tzinfo=UTC),

@@ -1,4 +1,4 @@
-"""What the exact jobs in :mod:`clickwarden.streaming.detection` return."""
+"""What the exact jobs in :mod:`clickwarden.services.detection` return."""
 
 from clickwarden.plans.common_sql import (
     PRODUCTION_PROFILE,

@@ -15,8 +15,8 @@ from clickwarden.operators.decode import decode
 from clickwarden.operators.listing import as_listings
 from clickwarden.sources.registry import Registry
 from clickwarden.sources.tables import Load
-from clickwarden.streaming.runtime import BatchHandler, Stream, stateful_stream
-from clickwarden.streaming.window_state import WindowState
+from clickwarden.services.runtime import BatchHandler, Stream, stateful_stream
+from clickwarden.services.window_state import WindowState
 
 # Expired entries stay in view this long, for detectors on the same registry that lag behind.
 RETIRE_AFTER_S = HOUR_S

@@ -18,9 +18,9 @@ from clickwarden.plans.classifier import (
 from clickwarden.session import cached, job_folder, materialize
 from clickwarden.sources.captures import read_tables
 from clickwarden.sources.tables import KEPT_VERSIONS, AppendLog, Export, Load, VersionedTable
-from clickwarden.streaming.clocks import split_clock, with_clock
-from clickwarden.streaming.feeds import open_feed
-from clickwarden.streaming.runtime import Stream, batch_stream
+from clickwarden.services.clocks import split_clock, with_clock
+from clickwarden.services.feeds import open_feed
+from clickwarden.services.runtime import Stream, batch_stream
 
 EARLY_EVENTS = 10
 

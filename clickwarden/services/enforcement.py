@@ -15,9 +15,9 @@ from clickwarden.session import cached, job_folder
 from clickwarden.sources.captures import read_table
 from clickwarden.sources.registry import Registry, with_expiry
 from clickwarden.sources.tables import KEPT_VERSIONS, AppendLog, Load, VersionedTable
-from clickwarden.streaming.feeds import open_feed
-from clickwarden.streaming.replay import Replay
-from clickwarden.streaming.runtime import Stream, batch_stream
+from clickwarden.services.feeds import open_feed
+from clickwarden.services.replay import Replay
+from clickwarden.services.runtime import Stream, batch_stream
 
 
 class TrafficFilter:

@@ -1,4 +1,4 @@
-"""What the jobs in :mod:`clickwarden.streaming.enforcement` return."""
+"""What the jobs in :mod:`clickwarden.services.enforcement` return."""
 
 from clickwarden.plans.common_sql import decoded, listed
 

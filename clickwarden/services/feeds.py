@@ -1,4 +1,4 @@
-"""Where a streaming job gets its rows and its time: a stored table or a live source."""
+"""Where a stream gets its rows and its time: a stored table or a live source."""
 
 from __future__ import annotations
 
@@ -10,9 +10,9 @@ from clickwarden.functions.times import DAY_S
 from clickwarden.sources.captures import read_table, watch_table
 from clickwarden.sources.spool import watch_spool
 from clickwarden.sources.topics import open_topic
-from clickwarden.streaming.clocks import wall_clock
-from clickwarden.streaming.replay import Replay
-from clickwarden.streaming.runtime import Stream, serve, shutdown_signal
+from clickwarden.services.clocks import wall_clock
+from clickwarden.services.replay import Replay
+from clickwarden.services.runtime import Stream, serve, shutdown_signal
 
 LIVE_EVERY_S = 10
 

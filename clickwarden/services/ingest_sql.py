@@ -1,4 +1,4 @@
-"""What the exact job in :mod:`clickwarden.streaming.ingest` returns."""
+"""What the exact job in :mod:`clickwarden.services.ingest` returns."""
 
 from clickwarden.plans.common_sql import SPOOL_LINES, decoded
 

@@ -21,9 +21,9 @@ from clickwarden.operators.spacing import admit_spaced
 from clickwarden.session import job_folder, lookup_table, materialize
 from clickwarden.sources.captures import SCHEMAS
 from clickwarden.sources.tables import KEPT_VERSIONS, AppendLog, Load, VersionedTable
-from clickwarden.streaming.clocks import split_clock, with_clock
-from clickwarden.streaming.feeds import open_feed
-from clickwarden.streaming.runtime import Stream, batch_stream
+from clickwarden.services.clocks import split_clock, with_clock
+from clickwarden.services.feeds import open_feed
+from clickwarden.services.runtime import Stream, batch_stream
 
 LOOKBACK_S = 600
 EVENT_IDENTITY = ["ip", "event_type", "event_time", "url"]

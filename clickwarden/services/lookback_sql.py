@@ -1,4 +1,4 @@
-"""What the jobs in :mod:`clickwarden.streaming.lookback` return."""
+"""What the jobs in :mod:`clickwarden.services.lookback` return."""
 
 from clickwarden.plans.common_sql import utc
 

@@ -13,9 +13,9 @@ from clickwarden.operators.events import having, on_served_sites
 from clickwarden.session import job_folder
 from clickwarden.sources.captures import ENVELOPE, SCHEMAS, read_table
 from clickwarden.sources.tables import KEPT_VERSIONS, AppendLog, Load, SinkTable, VersionedTable
-from clickwarden.streaming.clocks import DEFAULT_DISORDER_S, with_arrival_watermark
-from clickwarden.streaming.feeds import open_feed
-from clickwarden.streaming.runtime import Stream, stateful_stream
+from clickwarden.services.clocks import DEFAULT_DISORDER_S, with_arrival_watermark
+from clickwarden.services.feeds import open_feed
+from clickwarden.services.runtime import Stream, stateful_stream
 
 SPELL_GAP_S = 600
 

@@ -1,4 +1,4 @@
-"""What the jobs in :mod:`clickwarden.streaming.monitors` return."""
+"""What the jobs in :mod:`clickwarden.services.monitors` return."""
 
 from clickwarden.plans.common_sql import SERVED, decoded, seconds, utc
 

@@ -1,4 +1,4 @@
-"""Playing a stored table into the streaming services, for backfills and rehearsals."""
+"""Playing a stored table into the services, for backfills and rehearsals."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from clickwarden.errors import ReconciliationError
 from clickwarden.functions.times import DAY_S, MICROS, epoch_micros
 from clickwarden.session import WRITE_UNSORTED, session_settings, spread
 from clickwarden.sources.files import Folder
-from clickwarden.streaming.runtime import Stream
+from clickwarden.services.runtime import Stream
 
 # Unless told where to cut, even a small table is sliced, so that state passes between batches.
 MIN_SLICES = 3

@@ -11,8 +11,8 @@ from clickwarden.functions.times import NEVER, tick_from
 from clickwarden.operators.events import having
 from clickwarden.operators.windows import TOP_PLACES, busiest_per_tick, each_tick
 from clickwarden.sources.tables import AppendLog, Load
-from clickwarden.streaming.detector import Detector
-from clickwarden.streaming.window_state import closed_ticks
+from clickwarden.services.detector import Detector
+from clickwarden.services.window_state import closed_ticks
 
 log = logging.getLogger(__name__)
 

@@ -24,7 +24,7 @@ _PLAIN_RENAMES = (
 
 
 class Stream:
-    """A streaming query that starts afresh the first time and resumes from then on."""
+    """A query over a stream that starts afresh the first time and resumes from then on."""
 
     def __init__(self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
         self._spark = spark

@@ -17,8 +17,8 @@ from clickwarden.sources.captures import SCHEMAS, read_tables
 from clickwarden.sources.files import Folder
 from clickwarden.sources.spool import MAX_LINES_PER_FILE, read_spool
 from clickwarden.sources.tables import AppendLog, Load
-from clickwarden.streaming.replay import Replay
-from clickwarden.streaming.runtime import Stream, batch_stream
+from clickwarden.services.replay import Replay
+from clickwarden.services.runtime import Stream, batch_stream
 
 # How often the live service hands files over.
 FLUSH_EVERY_S = 30

@@ -1,4 +1,4 @@
-"""What the job in :mod:`clickwarden.streaming.site_writer` returns."""
+"""What the job in :mod:`clickwarden.services.site_writer` returns."""
 
 ACCEPTED = """accepted AS (
     SELECT *, epoch_us(event_time) // 1000000 AS event_s

@@ -3,7 +3,7 @@
 Three choices keep this cheap however the traffic is distributed:
 
 * Events are combined per address and tick before the shuffle, so a hot address arrives as a few
-  rows. Spark allows no streaming aggregate ahead of custom state; an Arrow pass does it instead.
+  rows. Spark allows no stateful aggregate ahead of custom state; an Arrow pass does it instead.
 * State is keyed by a hash *shard* of addresses. A call into Python costs milliseconds per key,
   whereas a shard is merged and pruned in bulk and only its busy addresses are walked one by one.
 * Ticks are closed by the clock, which every shard receives, rather than by a watermark. Nothing is

@@ -1,6 +1,6 @@
 """Small files and renames on whatever file system Spark itself is configured for.
 
-Like Spark's streaming checkpoints, everything here counts on a rename being atomic.
+Like Spark's own checkpoints, everything here counts on a rename being atomic.
 """
 
 from __future__ import annotations

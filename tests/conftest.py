@@ -33,7 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables with about 100,000 events."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    samples = os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
+    return os.path.join(samples, "sf0.01")
 
 
 @pytest.fixture(scope="session")

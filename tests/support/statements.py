@@ -32,7 +32,7 @@ from clickwarden.plans import (
     windows,
     windows_sql,
 )
-from clickwarden.streaming import (
+from clickwarden.services import (
     chain,
     chain_sql,
     detection,

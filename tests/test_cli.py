@@ -12,8 +12,8 @@ from clickwarden import cli
 from clickwarden.catalog import all_jobs
 from clickwarden.session import session_settings, shared_folder
 from clickwarden.sources.registry import Registry
-from clickwarden.streaming.clocks import wall_clock
-from clickwarden.streaming.runtime import batch_stream, serve
+from clickwarden.services.clocks import wall_clock
+from clickwarden.services.runtime import batch_stream, serve
 from tests.support.tables import arrow_table, at, rows_of, write_tables
 
 PROFILE = "window_s = 60\nslide_s = 1\nexpiry_s = 60\nwindow_threshold = 1\nmin_count = 3\n"

@@ -1,4 +1,4 @@
-"""The streaming detector as a service: its state, its settings, its start and its limits."""
+"""The detector as a service: its state, its settings, its start and its limits."""
 
 import dataclasses
 import json
@@ -11,15 +11,15 @@ import pytest
 from clickwarden.config import PRODUCTION, Profile
 from clickwarden.sources import tables
 from clickwarden.sources.captures import watch_table
-from clickwarden.streaming.adaptive import next_limit
-from clickwarden.streaming.detection import (
+from clickwarden.services.adaptive import next_limit
+from clickwarden.services.detection import (
     adaptive_thresholds,
     detect_bots_debug_reports,
     detect_bots_from_commits,
     detect_bots_live,
     detect_bots_shared_registry,
 )
-from clickwarden.streaming.detector import Detector
+from clickwarden.services.detector import Detector
 from tests.support.tables import NOON_S, arrow_table, at, message, rows_of, write_tables
 
 TOUCHY = Profile("touchy", window_s=60, slide_s=10, expiry_s=60, window_threshold=1, min_count=3)

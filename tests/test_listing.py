@@ -12,7 +12,7 @@ from clickwarden.functions.limits import over_limit, rate_per_ms
 from clickwarden.functions.times import NEVER
 from clickwarden.operators.listing import Step, follow_address
 from clickwarden.plans.listings import replay_listings
-from clickwarden.streaming.detection import detect_bots_stream
+from clickwarden.services.detection import detect_bots_stream
 from tests.support.rules import tick_by_tick
 from tests.support.tables import NOON_S, at, message, rows_of, write_tables
 

@@ -1,4 +1,4 @@
-"""Each streaming job also runs on a live source. Rows of long ago give the replay's result."""
+"""Each stream also runs on a live source. Rows of long ago give the replay's result."""
 
 from pathlib import Path
 
@@ -8,8 +8,8 @@ from clickwarden.sources.captures import SCHEMAS, read_table, watch_table
 from clickwarden.sources.registry import Registry
 from clickwarden.sources.tables import Load
 from clickwarden.sources.topics import FolderTopic
-from clickwarden.streaming import detection, enforcement, feeds, ingest, lookback, monitors
-from clickwarden.streaming.runtime import Stream
+from clickwarden.services import detection, enforcement, feeds, ingest, lookback, monitors
+from clickwarden.services.runtime import Stream
 from tests.support.statements import STATEMENTS
 from tests.support.tables import assert_same_table, message, rows_of, run_sql
 

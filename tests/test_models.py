@@ -11,7 +11,7 @@ from clickwarden.plans.classifier import bot_classifier
 from clickwarden.plans.common_sql import SERVED, VERDICTS, utc
 from clickwarden.plans.forecast import site_traffic_forecast
 from clickwarden.plans.unsupervised import behaviour_clusters, ip_anomaly_scores
-from clickwarden.streaming.early_scores import stream_early_scores
+from clickwarden.services.early_scores import stream_early_scores
 from tests.support.tables import at, keyed, rows_of, run_sql, tables_like, write_tables
 
 FEATURES = ["log_events", "click_share", "log_urls", "log_minutes"]

@@ -8,7 +8,7 @@ from itertools import islice
 import pytest
 
 from clickwarden.errors import ReconciliationError
-from clickwarden.streaming import (
+from clickwarden.services import (
     chain,
     detection,
     enforcement,
@@ -18,8 +18,8 @@ from clickwarden.streaming import (
     replay,
     site_writer,
 )
-from clickwarden.streaming.early_scores import stream_early_scores
-from clickwarden.streaming.replay import Replay
+from clickwarden.services.early_scores import stream_early_scores
+from clickwarden.services.replay import Replay
 from tests.support.statements import STATEMENTS
 from tests.support.tables import assert_same_table, at, frame, run_sql
 

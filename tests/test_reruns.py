@@ -13,7 +13,7 @@ from clickwarden.plans.loads_sql import MERGE_IP_STATS
 from clickwarden.sources.captures import read_table
 from clickwarden.sources.registry import SCHEMA, Registry
 from clickwarden.sources.tables import VersionedTable
-from clickwarden.streaming.chain import reconcile
+from clickwarden.services.chain import reconcile
 from tests.support.awkward import OTHERS
 from tests.support.rules import lines_in
 from tests.support.tables import (

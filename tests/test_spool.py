@@ -10,9 +10,9 @@ from clickwarden.sources.files import Folder
 from clickwarden.sources.spool import watch_spool
 from clickwarden.sources.tables import SinkTable
 from clickwarden.sources.topics import FolderTopic, KafkaTopic, open_topic
-from clickwarden.streaming.ingest import ingest_spool_to_topic, ingest_stream
-from clickwarden.streaming.runtime import Stream
-from clickwarden.streaming.site_writer import write_site_spool
+from clickwarden.services.ingest import ingest_spool_to_topic, ingest_stream
+from clickwarden.services.runtime import Stream
+from clickwarden.services.site_writer import write_site_spool
 from tests.support.rules import key_of, lines_in
 from tests.support.tables import at, message, rows_of, run_sql, write_tables
 
