@@ -27,8 +27,12 @@ from clickwarden.llm.corpus import read_documents, share, tokenizer_file
 # most of its characters (the first of those, in a tie).
 Rule = Literal["first", "last", "largest"]
 
-# The pattern that cuts a text into the words within which byte-level BPE merges.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern that cuts a text into the words within which byte-level BPE merges. It takes a long
+# run of white space in strides, which finds the same words without overflowing the matcher's stack.
+SPLIT_PATTERN = (
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
+    r"|(?:\s{256}(?=\s\s))*+\s+(?!\S)|\s+"
+)
 
 _COUNTS = (
     "n_tokens long, n_crossing long, n_outside long,"

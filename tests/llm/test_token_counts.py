@@ -57,6 +57,14 @@ def test_every_token_goes_to_the_section_that_the_rule_names(spark, vocabulary,
     assert any(row[1].n_crossing for row in found)
 
 
+def test_runs_of_white_space_of_any_length(spark, vocabulary, token_spans):
+    sizes = [*range(255, 260), 513, 514]
+    texts = [f"a{space * size}{end}" for space in " \n" for size in sizes for end in ("", "b")]
+    texts.append("\n" * 1_100_001 + "end")
+    counts = column(spark, texts, section_tokens(spark, vocabulary, "text")["n_tokens"])
+    assert counts == [len(token_spans(text)) for text in texts]
+
+
 def test_bad_sections_are_cut_to_what_is_left(spark, vocabulary):
     sections = [None, [], [(-5, 3), None, (1, 7), (9, 2), (None, 99)]]
     table = spark.createDataFrame([(n, "one two six", s) for n, s in enumerate(sections)], SECTIONED)
