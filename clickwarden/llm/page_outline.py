@@ -5,10 +5,11 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
 
 from xxhash import xxh3_64_intdigest
 
+from clickwarden.llm.markup import END, START, read_markup
+
 
 def _names(text: str) -> frozenset[str]:
     return frozenset(text.split())
@@ -90,7 +91,7 @@ def _step(tag: str, attributes: dict[str, str]) -> str:
     return f"{tag}.{re.sub(r'[0-9]+', '', first_class)}"
 
 
-class Outline(HTMLParser):
+class Outline:
     """The ``blocks`` of a page in order, and the block-level ``elements`` that hold any.
 
     Elements are listed from the inside out, with the whole page last. Missing end tags are
@@ -98,7 +99,6 @@ class Outline(HTMLParser):
     """
 
     def __init__(self, html: str):
-        super().__init__(convert_charrefs=True)
         self.blocks: list[str] = []
         self.elements: list[Element] = []
         self._open = [Element("div", path=0, first=0)]
@@ -106,8 +106,13 @@ class Outline(HTMLParser):
         self._open_tags = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
-        self.feed(html)
-        self.close()
+        for kind, content, attributes in read_markup(html):
+            if kind == START:
+                self._start(content, attributes)
+            elif kind == END:
+                self._end(content)
+            else:
+                self._text(content)
         while self._open:
             self._pop()
 
@@ -115,29 +120,25 @@ class Outline(HTMLParser):
         """The elements that can hold an article."""
         return [element for element in self.elements if element.tag in _CONTAINERS]
 
-    def parse_marked_section(self, i: int, report: bool = True) -> int:
-        """Skip ``<![`` as a comment, like a browser, where the base class might raise."""
-        return self.parse_bogus_comment(i)
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCKS:
             self._end_block()
             ended = _ENDED_BY.get(tag, frozenset()) | {"p"}
             while self._open_blocks[-1].tag in ended:
-                self.handle_endtag(self._open_blocks[-1].tag)
+                self._end(self._open_blocks[-1].tag)
         if tag == "br":
-            self.handle_data(" ")
+            self._text(" ")
         elif tag not in _VOID and tag not in _IGNORED:
-            self._push(tag, {name: value or "" for name, value in attrs})
+            self._push(tag, attributes)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if self._open_tags[tag]:
             while self._pop() != tag:
                 pass
         elif tag == "p":
             self._end_block()
 
-    def handle_data(self, data: str) -> None:
+    def _text(self, data: str) -> None:
         if not self._open[-1].furniture:
             self._parts.append(data)
             self._link_chars += len(data.strip()) if self._open[-1].in_link else 0
