@@ -2,7 +2,7 @@
 
 Shards of whole documents would each have to be searched in every other. So shards are made by
 content instead: texts are cut into stretches whose anchors bring equal windows together. A stretch
-whose anchor occurs once can hold no repeat, and its bytes never move. The others are sorted by
+whose anchor occurs at one place only can hold no repeat, and is left out. The others are sorted by
 anchor and cut into shards, each with its own suffix array. Hashes only route; whether a window is
 repeated is always decided on its bytes.
 
@@ -57,21 +57,25 @@ class RepeatSearch:
 
 def _in_shared_groups(stretches: DataFrame, search: RepeatSearch) -> DataFrame:
     """The stretches whose anchor is not unique, with the ``shares`` that their group is cut in."""
-    shares = F.ceil(F.col("count") / search.group_stretches).alias("shares")
-    groups = stretches.groupBy("anchor").count().where("count > 1").select("anchor", shares)
+    groups = (
+        stretches.groupBy("anchor")
+        .agg(F.count("*").alias("count"), F.bool_or("recurs").alias("recurs"))
+        .where("count > 1 OR recurs")
+        .select("anchor", F.ceil(F.col("count") / search.group_stretches).alias("shares"))
+    )
     return stretches.join(forget_partitioning(groups), "anchor")
 
 
 def _first_stretches(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     def cut(part: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(part)
-        starts, sizes, anchors = cut_stretches(data, offsets, search.length, search.anchor_length(0))
-        firsts = np.searchsorted(starts, offsets)
-        starts -= np.repeat(offsets[:-1], np.diff(firsts))
-        found = structs(start=starts.astype(np.int32), size=sizes.astype(np.int32), anchor=anchors)
-        return lists(found, firsts)
+        found = cut_stretches(data, offsets, search.length, search.anchor_length(0))
+        firsts = np.searchsorted(found.starts, offsets)
+        starts = found.starts - np.repeat(offsets[:-1], np.diff(firsts))
+        places = {"start": starts.astype(np.int32), "size": found.sizes.astype(np.int32)}
+        return lists(structs(**places, anchor=found.anchors, recurs=found.recurs), firsts)
 
-    cuts = text_function(cut, "array<struct<start: int, size: int, anchor: long>>")
+    cuts = text_function(cut, "array<struct<start: int, size: int, anchor: long, recurs: boolean>>")
     outlines = materialize(texts.select(*ROW_KEY, cuts("text").alias("stretches")))
     wanted = (
         _in_shared_groups(outlines.select(*ROW_KEY, F.inline("stretches")), search)
@@ -113,7 +117,7 @@ def _search_groups(
     was_dealt_out = rows["shares"].to_numpy() > 1
     if was_dealt_out.any():
         open_before = offsets_of(first & np.repeat(was_dealt_out, np.diff(offsets)))
-        starts, sizes, anchors = cut_stretches(data, offsets, search.length, next_anchor_length)
+        starts, sizes, anchors, _ = cut_stretches(data, offsets, search.length, next_anchor_length)
         goes_on = open_before[starts + sizes - search.length + 1] > open_before[starts]
         starts, sizes = starts[goes_on], sizes[goes_on]
         contents = binaries(data[ranges(starts, sizes)], offsets_of(sizes)).cast(pa.binary())
@@ -150,7 +154,8 @@ def repeated_spans(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
         passed_on = found.where(F.col("bytes").isNotNull())
         if passed_on.isEmpty():
             return reduce(lambda some, more: some.union(more), spans)
-        stretches = _in_shared_groups(passed_on, search)
+        # Each of these has already been compared with itself.
+        stretches = _in_shared_groups(passed_on.withColumn("recurs", F.lit(False)), search)
 
 
 def _cut_out(text: Column | str, spans: Column | str) -> Column:

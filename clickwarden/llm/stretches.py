@@ -6,9 +6,19 @@ windows have equal anchors. Neighbouring windows mostly share theirs, and form o
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
-from clickwarden.llm.arrays import RollingHash, covered, offsets_of, ranges, run_heads, run_offsets
+from clickwarden.llm.arrays import (
+    RollingHash,
+    covered,
+    is_repeated,
+    offsets_of,
+    ranges,
+    run_heads,
+    run_offsets,
+)
 from clickwarden.llm.batches import slices
 from clickwarden.llm.suffix_arrays import merge_windows, sorted_windows
 
@@ -16,6 +26,7 @@ from clickwarden.llm.suffix_arrays import merge_windows, sorted_windows
 _MAX_WINDOWS = 2_048
 
 _SEPARATOR_BYTES = 4
+_SCRAMBLE = 0x3F58476D1CE4E5B9
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -26,12 +37,21 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+class Stretches(NamedTuple):
+    """Where stretches lie, and their anchors. Only one whose anchor ``recurs`` can repeat itself."""
+
+    starts: np.ndarray
+    sizes: np.ndarray
+    anchors: np.ndarray
+    recurs: np.ndarray
+
+
 def cut_stretches(
     data: np.ndarray, offsets: np.ndarray, length: int, anchor_length: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The start in ``data``, size and anchor of stretches that hold every window exactly once."""
-    hashes = RollingHash(data).windows(anchor_length) * np.uint64(0xBF58476D1CE4E5B9)
-    anchors = _sliding_minimum(hashes.view(np.int64), length - anchor_length + 1)
+) -> Stretches:
+    """The stretches of some texts, which hold every window exactly once."""
+    hashes = RollingHash(data).windows(anchor_length).view(np.int64) * _SCRAMBLE
+    anchors = _sliding_minimum(hashes, length - anchor_length + 1)
     heads, stops = run_heads(anchors), np.maximum(offsets[1:] - length + 1, offsets[:-1])
     for bounds in (offsets, stops):
         heads[bounds[bounds < len(heads)]] = True
@@ -42,7 +62,9 @@ def cut_stretches(
     cuts = -((firsts - ends) // _MAX_WINDOWS)
     starts = np.repeat(firsts, cuts) + _MAX_WINDOWS * ranges(np.zeros_like(cuts), cuts)
     windows = np.minimum(np.repeat(ends, cuts) - starts, _MAX_WINDOWS)
-    return starts, windows + length - 1, anchors[starts]
+    anchors = anchors[starts]
+    low = hashes[hashes <= anchors.max(initial=np.iinfo(np.int64).min)]
+    return Stretches(starts, windows + length - 1, anchors, np.isin(anchors, low[is_repeated(low)]))
 
 
 def search_stretches(

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clickwarden.llm.repeats import RepeatSearch, remove_repeats, repeat_removals
-from clickwarden.llm.stretches import search_stretches
+from clickwarden.llm.stretches import cut_stretches, search_stretches
 from clickwarden.llm.suffix_arrays import common_prefixes, suffix_array
 from tests.llm.texts import by_id, documents, odd_corpus, prose, sha256
 
@@ -42,9 +42,20 @@ def test_suffixes_are_sorted_with_their_common_prefixes(text):
     assert common_prefixes(data, order).tolist() == [0, *shared]
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.builds(bytes.__mul__, FEW_BYTES, st.integers(1, 4)))
+def test_a_stretch_that_repeats_itself_has_a_recurring_anchor(text):
+    text, length = b"starts with " + text, 12
+    found = cut_stretches(np.frombuffer(text, np.uint8), np.array([0, len(text)]), length, 3)
+    for start, size, _, recurs in zip(*found):
+        windows = [text[at : at + length] for at in range(start, start + size - length + 1)]
+        assert recurs or len(set(windows)) == len(windows)
+
+
 @pytest.mark.parametrize("shard_bytes", [1, 50, 10_000])
 def test_merging_shards_finds_what_one_shard_would(shard_bytes):
     data = np.random.default_rng(1).integers(0, 2, 600, np.uint8)
+    data[100:160] = np.tile(data[:20], 3)
     offsets, length = np.arange(0, 601, 20), 9
     starts = [at for at in range(600) if at % 20 <= 20 - length]
     windows = [data[at : at + length].tobytes() for at in starts]
