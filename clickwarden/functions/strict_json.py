@@ -5,8 +5,9 @@ close once every string in the text starts with a marker: a value without the ma
 string, and an unmarked element appended to the text, which the sender cannot forge, comes out
 second only if exactly one value preceded it.
 
-Two limits of the parser cannot be lifted, and a text beyond them counts as no JSON: names have at
-most 50,000 characters, and values that are kept are nested at most 1,000 deep.
+Two limits of the parser have no option: names have at most 50,000 characters, and values that are
+kept are nested at most 1,000 deep. The rare text that is long enough to reach them is first
+rewritten into one that stays within them and has the same top level.
 """
 
 from __future__ import annotations
@@ -21,6 +22,17 @@ from clickwarden.functions.binding import let
 _MARKER = "s"
 _STRING_BODY = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _OPENS_OBJECT = r"\A[ \t\r\n]*+\{"
+_SAFE_DEPTH = 900
+_SAFE_NAME_LENGTH = 10_000
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_LONG_NAME = rf'"(?:[^"\\]|\\.){{{_SAFE_NAME_LENGTH},}}+"(?=[ \t\r\n]*+:)'
+_UP_TO_LONG_NAME = rf'(?s)\G((?:[^"]++|(?!{_LONG_NAME}){_STRING})*+)({_LONG_NAME})'
+_BRACKET_OR_REST = rf'(?s)[\[\]{{}}]|(?:[^"\[\]{{}}]++|{_STRING}?)++'
+
+# The unmarked members that a member with a long name is split into.
+_MOVED_NAME, _MOVED_VALUE = "name", "value"
+
 _NO_LIMIT = str(2**31 - 1)
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -32,9 +44,37 @@ _STRICT = {
 }
 
 
+def _top_level(marked: Column) -> Column:
+    """The text with its inner arrays and objects emptied, or null if one of them is no JSON."""
+
+    def take(state: Column, piece: Column) -> Column:
+        depth = state["depth"] + piece.isin("[", "{").cast("int") - piece.isin("]", "}").cast("int")
+        is_inner = F.least(depth, state["depth"]) > 1
+        kept = F.when(is_inner, state["kept"]).otherwise(F.concat(state["kept"], piece))
+        return F.struct(depth.alias("depth"), kept.alias("kept"))
+
+    # The parser checks a value that it skips to any depth.
+    document = F.concat(F.lit('{"unread":['), marked, F.lit('],"closing":"end"}'))
+    is_checked = F.from_json(document, "closing string", _STRICT)["closing"] == "end"
+    pieces = F.regexp_extract_all(marked, F.lit(_BRACKET_OR_REST), 0)
+    nothing = F.struct(F.lit(0).alias("depth"), F.lit("").alias("kept"))
+    return F.when(is_checked, F.aggregate(pieces, nothing, take)["kept"])
+
+
+def _within_limits(marked: Column) -> Column:
+    """A marked text whose long names have become values, and whose deep values are emptied."""
+
+    def shallow(text: Column) -> Column:
+        may_be_deep = F.regexp_count(text, F.lit(r"[\[{]")) > _SAFE_DEPTH
+        return F.when(may_be_deep, _top_level(text)).otherwise(text)
+
+    renamed = F.regexp_replace(marked, _UP_TO_LONG_NAME, f'$1"{_MOVED_NAME}":$2,"{_MOVED_VALUE}"')
+    return F.when(F.octet_length(marked) > _SAFE_DEPTH, let(renamed, shallow)).otherwise(marked)
+
+
 def _two_elements(text: Column, element_type: str, closing_element: str) -> Column:
     """The array ``[text, closing_element]``, or null unless that is JSON with two elements."""
-    marked = F.regexp_replace(text, _STRING_BODY, f'"{_MARKER}$1')
+    marked = let(F.regexp_replace(text, _STRING_BODY, f'"{_MARKER}$1'), _within_limits)
     document = F.concat(F.lit('{"pair":['), marked, F.lit(f",{closing_element}]}}"))
     return let(
         F.from_json(document, f"pair array<{element_type}>, corrupt string", _STRICT),
@@ -93,13 +133,19 @@ def member_types(text: Column) -> Column:
     """For a JSON object, each distinct ``field_name`` with the ``json_type`` of its last value."""
 
     def described(members: Column) -> Column:
-        names, values = F.reverse(F.map_keys(members)), F.reverse(F.map_values(members))
-        return F.transform(
-            F.array_distinct(names),
-            lambda name: F.struct(
-                string_value(name).alias("field_name"),
-                let(values[F.array_position(names, name) - 1], _json_type).alias("json_type"),
-            ),
-        )
+        values = F.map_values(members)
+
+        def name_at(key: Column, place: Column) -> Column:
+            return F.when(key == _MOVED_VALUE, values[place - 1]).when(key != _MOVED_NAME, key)
+
+        def of_last_values(names: Column) -> Column:
+            def field(name: Column) -> Column:
+                value = F.element_at(values, -F.array_position(names, name).cast("int"))
+                json_type = let(value, _json_type).alias("json_type")
+                return F.struct(string_value(name).alias("field_name"), json_type)
+
+            return F.transform(F.array_distinct(F.array_compact(names)), field)
+
+        return let(F.reverse(F.transform(F.map_keys(members), name_at)), of_last_values)
 
     return let(_one_object(text, "map<string,string>"), described)

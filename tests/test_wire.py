@@ -6,7 +6,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from clickwarden.functions.wire import arrival_stamp, encode_event, routing_key
+from clickwarden.functions.wire import arrival_stamp, encode_event, field_types, routing_key
 from clickwarden.operators.decode import EVENT_COLUMNS, classify, decode, split_lines
 from tests.support.awkward import BOTS, ODD_MESSAGES, OTHERS, SITES
 from tests.support.rules import key_of, lines_in, read_message
@@ -47,6 +47,33 @@ def test_every_message_gets_the_outcome_of_a_strict_parser(spark):
     assert len({row.reason for row in rows}) == 8
 
 
+def test_names_of_any_length_and_values_of_any_depth_are_read(spark):
+    valid, name, deep = message("10.0.0.1"), "n" * 60_000, '[{"k":' * 800 + '"]"' + "}]" * 800
+    extras = [
+        f'"{name}" : 1',
+        f'"{name}":1,"name":2,"{name}\\n":[],"value":"{name}","{name}":null',
+        f'"{name}":{deep}',
+        f'"ip":{deep},"ip":"later"',
+        f'"ip":{deep}',
+        f'"wide":[{",".join(["{}"] * 2000)}],"brackets":"{"[" * 2000}"',
+        f'"{name}\\q":1',
+        f'"{name}\t":1',
+        f'"x":["{name}":1]',
+        f'"x":{deep.replace("}]", "]}", 1)}',
+        f'"x":{deep.replace("}]", "},]", 1)}',
+        f'"x":{deep}}}],"y":[{{"z":1',
+    ]
+    texts = [f"{valid[:-1]},{extra}}}" for extra in extras] + [deep, deep[:-1], f'{deep}"']
+    rows = classify(texts_frame(spark, texts)).withColumn("types", field_types(F.col("msg_value")))
+    kinds = {str: "string", int: "number", list: "array", type(None): "null"}
+    for number, row in enumerate(rows.collect()):
+        outcome = row.reason or tuple(row[column] for column in EVENT_COLUMNS)
+        assert outcome == read_message(row.msg_value), number
+        members = {} if outcome in ("not_json", "not_object") else json.loads(row.msg_value)
+        expected = sorted((key, kinds[type(value)]) for key, value in members.items())
+        assert sorted(row.types or []) == expected, number
+
+
 def test_routing_keys_are_cut_from_the_raw_line(spark):
     lines = ['"ip":', '"ip":"', '"ip":""', '"ip": 7, "url":"x"', *damaged_messages(5000)]
     keyed = texts_frame(spark, lines).select("msg_value", routing_key(F.col("msg_value")))
