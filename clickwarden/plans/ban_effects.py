@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwarden.catalog import job
 from clickwarden.config import PRODUCTION, Profile
 from clickwarden.functions.limits import over_limit
-from clickwarden.functions.times import MICROS, MILLIS, floor_to, int_div, utc_day
+from clickwarden.functions.times import MICROS, MILLIS, floor_to, int_div, tick_after, utc_day
 from clickwarden.operators.bans import Bans, unbroken_bans
 from clickwarden.operators.events import countable, latest_verdicts
 from clickwarden.operators.salting import forget_partitioning
-from clickwarden.operators.windows import event_stats
+from clickwarden.operators.windows import MERGES, event_stats
 from clickwarden.plans.sites import read_site_traffic
 from clickwarden.session import materialize
 from clickwarden.sources.captures import read_tables
@@ -41,34 +41,40 @@ def blocked_by_verdict(
 
 
 def traffic_after_bans(entries: DataFrame, events: DataFrame, profile: Profile) -> DataFrame:
-    """What each address sent in the window after each of its unbroken bans.
+    """What each address sent in the ticks of one window after each of its unbroken bans.
 
     An address's bans end more than a window apart, so at most two of those windows reach into a
-    bucket of that length, and joining by bucket multiplies no event further.
+    bucket of that length, and joining by bucket multiplies no event further. The detector's window
+    starts empty at a release and loses nothing in these ticks, so it is a running total.
     """
     length, until = profile.window_s * MICROS, F.col("until_us")
     bans = materialize(unbroken_bans(entries, profile.expiry_s))
     buckets = F.sequence(floor_to(until, length), until + length - 1, F.lit(length).cast("long"))
-    arrived = F.unix_micros("arrived_at")
+    arrived, tick_s = F.unix_micros("arrived_at"), tick_after("arrived_at", profile.slide_s)
+    so_far = Window.partitionBy("ip", "until_us").orderBy("tick_s")
     returns = (
         events.withColumn("bucket", floor_to(arrived, length))
         .join(bans.withColumn("bucket", F.explode(buckets)), ["ip", "bucket"])
-        .where((arrived - until).between(0, length - 1))
+        .where((arrived >= until) & (tick_s * MICROS <= until + length))
+        .groupBy("ip", "until_us", tick_s.alias("tick_s"))
+        .agg(*event_stats(), F.min(arrived - until).alias("silent_us"))
+        .withColumns({name: merge(name).over(so_far) for name, merge in MERGES.items()})
         .groupBy("ip", "until_us")
-        .agg(*event_stats(), int_div(F.min(arrived - until), MILLIS).alias("silent_ms"))
-    )
-    return (
-        bans.join(returns, ["ip", "until_us"], "left")
-        .fillna({"cnt": 0})
-        .select(
-            "ip",
-            F.timestamp_micros("from_us").alias("banned_at"),
-            F.timestamp_micros(until).alias("released_at"),
-            "silent_ms",
-            "cnt",
-            over_limit(profile).alias("relapsed"),
+        .agg(
+            int_div(F.min("silent_us"), MILLIS).alias("silent_ms"),
+            F.max("cnt").alias("cnt"),
+            F.min(F.when(over_limit(profile), F.col("tick_s"))).alias("relapsed_s"),
         )
     )
+    return bans.join(returns, ["ip", "until_us"], "left").select(
+        "ip",
+        F.timestamp_micros("from_us").alias("banned_at"),
+        F.timestamp_micros(until).alias("released_at"),
+        "silent_ms",
+        F.zeroifnull("cnt").alias("cnt"),
+        F.col("relapsed_s").isNotNull().alias("relapsed"),
+        F.timestamp_seconds("relapsed_s").alias("relapsed_at"),
+    )
 
 
 @job
@@ -89,8 +95,9 @@ def ban_collateral(
 def ban_relapses(spark: SparkSession, data_dir: str, *, profile: Profile = PRODUCTION) -> DataFrame:
     """Show whether addresses carry on once their ban has ended, which means it was too short.
 
-    One row per unbroken ban. ``cnt`` events arrived in the window after it, the first of them
-    ``silent_ms`` after its end. The address ``relapsed`` if together they are over the limit.
+    One row per unbroken ban. The ticks of one window after it saw ``cnt`` events, the first of them
+    ``silent_ms`` after its end. The address ``relapsed`` if it was over the limit at any of those
+    ticks, and ``relapsed_at`` is the first such tick.
     """
     entries, events = read_tables(spark, data_dir, "registry_entries", "site_events")
     return traffic_after_bans(entries, countable(events), profile)

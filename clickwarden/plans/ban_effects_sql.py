@@ -26,11 +26,22 @@ bans AS (
     SELECT ip, from_us, min(until_us) AS until_us
     FROM starts JOIN ends USING (ip)
     WHERE until_us > from_us
+    GROUP BY ALL),
+returns AS (
+    SELECT bans.ip, until_us, epoch_us(arrived_at) AS arrived_us, event_s
+    FROM bans JOIN counted
+      ON counted.ip = bans.ip AND epoch_us(arrived_at) - until_us BETWEEN 0 AND 599999999),
+windows AS (
+    SELECT ip, until_us, (until_us // 10000000 + tick_no) * 10000000 AS tick_us,
+           min(arrived_us - until_us) // 1000 AS silent_ms, count(*) AS cnt,
+           {over_limit("count(*)", "max(event_s) - min(event_s)")} AS is_over
+    FROM returns, range(1, 61) AS numbers(tick_no)
+    WHERE arrived_us < tick_us
     GROUP BY ALL)
-SELECT bans.ip, make_timestamp(from_us) AS banned_at, make_timestamp(until_us) AS released_at,
-       min(epoch_us(arrived_at) - until_us) // 1000 AS silent_ms, count(event_s) AS cnt,
-       {over_limit("count(event_s)", "max(event_s) - min(event_s)")} AS relapsed
-FROM bans LEFT JOIN counted
-  ON counted.ip = bans.ip AND epoch_us(arrived_at) - until_us BETWEEN 0 AND 599999999
+SELECT ip, make_timestamp(from_us) AS banned_at, make_timestamp(until_us) AS released_at,
+       min(silent_ms) AS silent_ms, coalesce(max(cnt), 0) AS cnt,
+       coalesce(bool_or(is_over), false) AS relapsed,
+       make_timestamp(min(tick_us) FILTER (is_over)) AS relapsed_at
+FROM bans LEFT JOIN windows USING (ip, until_us)
 GROUP BY ALL
 """

@@ -14,7 +14,6 @@ from clickwarden.session import materialize
 from clickwarden.sources.captures import read_tables
 
 DEFAULT_FORECAST_DAY = date(2024, 3, 6)
-HISTORY_DAYS = 28
 _DAY_HOURS = 24
 
 
@@ -37,20 +36,17 @@ def _daily_rhythm(history: DataFrame) -> DataFrame:
 
 
 def forecast_visitors(site_events: DataFrame, site_list: DataFrame, day: date) -> DataFrame:
-    """Each site's expected and actual addresses per hour of a day, learned from the days before.
+    """Each site's expected and actual addresses per hour of a day, learned from all days before.
 
     A site is expected to take its usual share of a rhythm that all sites have in common, which
     steadies the forecasts of small sites. Hours are counted from the start of the day.
     """
     first_hour = (day - EPOCH.date()).days * _DAY_HOURS
     hour = int_div(floor_to(F.unix_seconds("arrived_at"), HOUR_S), HOUR_S) - first_hour
-    start, end = (
-        F.timestamp_seconds(F.lit((first_hour + days * _DAY_HOURS) * HOUR_S))
-        for days in (-HISTORY_DAYS, 1)
-    )
+    end = F.timestamp_seconds(F.lit((first_hour + _DAY_HOURS) * HOUR_S))
     loads = materialize(
         having(on_served_sites(site_events, site_list), "ip")
-        .where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
+        .where(F.col("arrived_at") < end)
         .groupBy("site", hour.alias("hour"))
         .agg(F.count_distinct("ip").alias("ips"))
     )

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwarden.catalog import job
 from clickwarden.config import PRODUCTION, Profile
 from clickwarden.errors import ReconciliationError
 from clickwarden.functions.spool_files import lines_of, name_parts, site_label, site_of
-from clickwarden.functions.times import HOUR_S, MINUTE_S, floor_to, period_start
+from clickwarden.functions.times import DAY_S, HOUR_S, MINUTE_S, floor_to, period_start
 from clickwarden.operators.decode import classify, decode, split_lines
 from clickwarden.operators.events import having
 from clickwarden.operators.ordered import with_running
@@ -23,17 +23,23 @@ from clickwarden.sources.tables import Export
 # Writers hand a file over about twice in this time.
 SLOW_HANDOVER_S = MINUTE_S
 
+# An event that seems to have waited longer than this, or less than no time, has a wrong clock.
+PLAUSIBLE_WAIT_S = 2 * DAY_S
+
 _NUMBER_BLOCKS = (2**20, 2**40)
 _FOLDERS = ["site_label", "hour_s"]
 
 
+def _regular(files: DataFrame) -> DataFrame:
+    """The files with a regular name, and its ``site``, ``run_id`` and ``number``."""
+    return having(files.select("*", F.inline(F.array(name_parts(F.col("file_name"))))), "number")
+
+
 def missing_numbers(files: DataFrame) -> DataFrame:
     """The ranges of file numbers that each run of a site's writer skipped."""
     number = F.col("number")
-    parts = F.inline(F.array(name_parts(F.col("file_name"))))
-    numbered = materialize(files.select(parts, "arrived_at"))
     ordered = with_running(
-        having(numbered, "number"),
+        materialize(_regular(files).select("site", "run_id", "number", "arrived_at")),
         ["site", "run_id"],
         "number",
         _NUMBER_BLOCKS,
@@ -75,32 +81,44 @@ def audit_files(files: DataFrame) -> DataFrame:
     return audited.union(empty)
 
 
-def handover_delays(files: DataFrame, profile: Profile) -> DataFrame:
-    """How long events waited for their file to reach the spool, per site and hour.
+def _quantile(column: str, share: float) -> Column:
+    """An aggregate for an exact quantile of whole seconds; it keeps one count per distinct value."""
+    return F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY {column})").cast("long")
 
-    A writer is as slow as the newest event in a file shows, since older ones may have reached the
-    site late. Each file is reduced to one row before anything is shuffled.
-    """
-    wait_s = F.unix_seconds("arrived_at") - F.col("unix_time_s")
-    least_wait_s = F.col("least_wait_s")
-    return (
+
+def handover_delays(files: DataFrame, profile: Profile) -> DataFrame:
+    """How long events waited for their file, and files for one another, per site and hour."""
+    hour = {"hour_start": period_start("arrived_at", HOUR_S)}
+    files = _regular(files).withColumns(hour | {"arrived_s": F.unix_seconds("arrived_at")})
+    wait_s = F.col("arrived_s") - F.col("unix_time_s")
+    waits = (
         decode(split_lines(files))
-        .where(wait_s >= 0)
-        .groupBy("file_name", period_start("arrived_at", HOUR_S).alias("hour_start"))
+        .withColumn("wait_s", F.when(wait_s.between(0, PLAUSIBLE_WAIT_S), wait_s))
+        .groupBy("site", "hour_start")
         .agg(
-            F.count("*").alias("events"),
-            F.count_if(wait_s > profile.window_s).alias("stale_events"),
-            F.min(wait_s).alias("least_wait_s"),
+            F.count("wait_s").alias("events"),
+            F.count_if(F.col("wait_s") > profile.window_s).alias("stale_events"),
+            F.count_if(F.col("wait_s").isNull()).alias("misdated_events"),
+            _quantile("wait_s", 0.5).alias("median_wait_s"),
+            _quantile("wait_s", 0.95).alias("p95_wait_s"),
         )
-        .groupBy(site_of(F.col("file_name")).alias("site"), "hour_start")
+    )
+    before = files.selectExpr("site", "run_id", "number + 1 AS number", "arrived_s AS before_s")
+    gaps = (
+        files.join(before, ["site", "run_id", "number"], "left")
+        .withColumn("gap_s", F.col("arrived_s") - F.col("before_s"))
+        .groupBy("site", "hour_start")
         .agg(
             F.count("*").alias("files"),
-            F.sum("events").alias("events"),
-            F.sum("stale_events").alias("stale_events"),
-            F.count_if(least_wait_s > SLOW_HANDOVER_S).alias("slow_files"),
-            F.max(least_wait_s).alias("slowest_s"),
+            _quantile("gap_s", 0.5).alias("median_gap_s"),
+            F.max("gap_s").alias("longest_gap_s"),
         )
     )
+    return (
+        gaps.join(waits, ["site", "hour_start"], "left")
+        .fillna(0, ["events", "stale_events", "misdated_events"])
+        .withColumn("held_back", F.zeroifnull("median_wait_s") > SLOW_HANDOVER_S)
+    )
 
 
 def _measure(spark: SparkSession, path: str, sources: DataFrame) -> DataFrame:
@@ -166,9 +184,11 @@ def spool_handover_delay(
 ) -> DataFrame:
     """Find sites whose writer holds events back, which delays every listing by as much.
 
-    One row per site and UTC hour, over the valid lines that are not dated after their file's
-    arrival. An event is stale if it waited longer than a window. A file is slow if even its newest
-    event waited over a minute; ``slowest_s`` is the longest wait of any file's newest event.
+    One row per site and UTC hour with regularly named files. A gap is the time since the file
+    numbered before it in the same run. The waits are those of the valid lines, except for the
+    ``misdated_events``, whose clock is implausible. An event is stale if it waited longer than a
+    window. The writer has ``held_back`` if the median wait is over a minute, which the few events
+    that reach a site late cannot bring about.
     """
     return handover_delays(read_files(spark, data_dir), profile)
 

@@ -37,18 +37,30 @@ WINDOW alike AS (PARTITION BY file_text ORDER BY arrived_at, file_name)
 
 SPOOL_HANDOVER_DELAY = f"""
 WITH {_NAMED}, {SPOOL_LINES}, {decoded("spool_lines")},
+regular AS (
+    SELECT *, date_trunc('hour', {utc("arrived_at")}) AS hour_start,
+           {seconds("arrived_at")} AS arrived_s,
+           CASE WHEN lag(n) OVER run = n - 1 THEN arrived_s - lag(arrived_s) OVER run END AS gap_s
+    FROM named
+    WHERE site IS NOT NULL
+    WINDOW run AS (PARTITION BY site, run_id ORDER BY n)),
+gaps AS (
+    SELECT site, hour_start, count(*) AS files, quantile_disc(gap_s, 0.5) AS median_gap_s,
+           max(gap_s) AS longest_gap_s
+    FROM regular
+    GROUP BY ALL),
 waits AS (
-    SELECT file_name, {seconds("arrived_at")} - unix_time_s AS wait_s,
-           min(wait_s) OVER (PARTITION BY file_name) AS least_wait_s
-    FROM decoded
-    WHERE wait_s >= 0)
-SELECT site, date_trunc('hour', {utc("arrived_at")}) AS hour_start,
-       count(DISTINCT file_name) AS files, count(*) AS events,
-       count(*) FILTER (wait_s > 600) AS stale_events,
-       count(DISTINCT file_name) FILTER (least_wait_s > 60) AS slow_files,
-       max(least_wait_s) AS slowest_s
-FROM waits JOIN named USING (file_name)
-GROUP BY ALL
+    SELECT site, hour_start, arrived_s - unix_time_s AS wait_s,
+           wait_s BETWEEN 0 AND 172800 AS plausible
+    FROM decoded JOIN regular USING (file_name))
+SELECT gaps.*, count(*) FILTER (plausible) AS events,
+       count(*) FILTER (plausible AND wait_s > 600) AS stale_events,
+       count(*) FILTER (NOT plausible) AS misdated_events,
+       quantile_disc(wait_s, 0.5) FILTER (plausible) AS median_wait_s,
+       quantile_disc(wait_s, 0.95) FILTER (plausible) AS p95_wait_s,
+       coalesce(median_wait_s, 0) > 60 AS held_back
+FROM gaps LEFT JOIN waits USING (site, hour_start)
+GROUP BY gaps.site, gaps.hour_start, files, median_gap_s, longest_gap_s
 """
 
 COMPACT_SPOOL = f"""
