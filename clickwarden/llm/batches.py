@@ -27,6 +27,8 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[slice, pa.Array]]:
     """The rows and the texts of each slice of about ``limit`` bytes. Null texts become empty."""
+    # The cast of a sliced array does not start at its buffer's start, which some kernels assume.
+    texts = pa.concat_arrays([texts]) if texts.offset else texts
     texts = texts.fill_null("").cast(pa.large_string())
     for rows in slices(pc.binary_length(texts).to_numpy() + _ROW_BYTES, limit):
         yield rows, texts[rows]

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwarden.llm.arrays import offsets_of
-from clickwarden.llm.batches import text_function, whole_groups
+from clickwarden.llm.batches import whole_groups
 from clickwarden.llm.corpus import ROW_KEY, keyed, read_documents
 from clickwarden.llm.parity_sketches import (
     Sets,
@@ -25,7 +25,7 @@ from clickwarden.llm.parity_sketches import (
     join_components,
     shingle_sets,
 )
-from clickwarden.llm.sketch_join import candidate_groups
+from clickwarden.llm.sketch_join import candidate_groups, sketched_nodes
 from clickwarden.operators.graphs import connected_components
 from clickwarden.operators.salting import forget_partitioning
 from clickwarden.session import lookup_table, materialize, shuffle_partitions
@@ -92,7 +92,7 @@ def _stray_tiles(members: DataFrame, components: DataFrame, tile_texts: int) ->
     strays = members.join(forget_partitioning(largest), "group").where(is_stray)
     layouts = strays.groupBy("group", "largest").agg(_tiles(strays, tile_texts).alias("lots"))
 
-    # Strays are dealt to the first ``lots`` lots and the others to ``tiles`` more; a tile is a pair.
+    # Strays go to the first ``lots`` lots and the others to ``tiles`` more; a tile is a pair.
     draw, lots = F.xxhash64("node"), F.col("lots")
     lot = F.when(is_stray, F.pmod(draw, lots)).otherwise(lots + F.pmod(draw, "tiles"))
     partners = F.sequence(F.lit(0), lots + F.when(is_stray, F.col("tiles")).otherwise(0) - 1)
@@ -106,14 +106,11 @@ def _stray_tiles(members: DataFrame, components: DataFrame, tile_texts: int) ->
 
 
 def _linked_texts(
-    docs: DataFrame, total_shingles: int, similarity: Similarity, tile_texts: int
+    docs: DataFrame, nodes: DataFrame, similarity: Similarity, tile_texts: int
 ) -> DataFrame:
     """The digest of each text that links with another as ``node``, and its ``component``."""
-    candidates = materialize(
-        candidate_groups(docs, similarity, total_shingles).withColumn(
-            "text_key", F.shiftright("node", 1)
-        )
-    )
+    text_key = F.shiftright("node", 1)
+    candidates = materialize(candidate_groups(nodes).withColumn("text_key", text_key))
     texts = materialize(
         docs.select(F.shiftright(F.xxhash64("text"), 1).alias("text_key"), "text")
         .join(lookup_table(candidates.select("text_key").distinct()), "text_key", "left_semi")
@@ -141,20 +138,20 @@ def _linked_texts(
 
 def _grouped_rows(docs: DataFrame, similarity: Similarity, tile_texts: int) -> DataFrame:
     """Each row's key, ``doc_id`` and ``n_shingles``, and the ``first`` row of its group."""
-    count = text_function(lambda texts: pa.array(shingle_sets(texts, similarity).sizes), "long")
-    rows = materialize(
-        keyed(docs).select(
-            *ROW_KEY,
-            "doc.doc_id",
-            F.md5("doc.text").alias("node"),
-            count("doc.text").alias("n_shingles"),
-        )
+    digest, size = F.md5("doc.text").alias("node"), F.octet_length("doc.text").alias("size")
+    rows = materialize(keyed(docs).select(*ROW_KEY, "doc.doc_id", digest, size))
+    nodes = materialize(sketched_nodes(docs, similarity, rows.agg(F.sum("size")).first()[0] or 0))
+    texts = (
+        nodes.where("node & 1 = 0")
+        .select(F.col("digest").alias("node"), "n_shingles")
+        .dropDuplicates(["node"])
+        .join(_linked_texts(docs, nodes, similarity, tile_texts), "node", "left")
+        .withColumn("group", F.coalesce("component", "node"))
     )
-    total = rows.agg(F.sum("n_shingles")).first()[0] or 0
-    linked = _linked_texts(docs.where(F.col("text").isNotNull()), total, similarity, tile_texts)
-    group = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))
     itself = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", *ROW_KEY)
-    rows = rows.join(linked, "node", "left").withColumns({"group": group, "itself": itself})
+    rows = rows.join(forget_partitioning(texts), "node", "left").withColumns(
+        {"n_shingles": F.zeroifnull("n_shingles"), "itself": itself}
+    )
     firsts = rows.groupBy("group").agg(F.min("itself").alias("first"))
     return rows.join(forget_partitioning(firsts), "group", "left").withColumn(
         "first", F.coalesce("first", "itself")

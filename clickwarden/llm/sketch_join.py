@@ -1,25 +1,36 @@
 """The pigeonhole join of parity sketches: which texts have to be compared with which.
 
 A *node* is a text in one size band: its hash, with the lowest bit set if it is only visiting the
-band below its own. A *bucket* is a block signature, shortened to a partition and 32 bits.
+band below its own. A *bucket* is a block signature, shortened to a home partition and 32 bits.
+
+Nearly all buckets have one member, and a row for each would take several times the space of the
+texts. So texts are sketched in *lots*, and a lot asks each home in one packed row about its
+distinct buckets. Homes answer for the shared ones only. However many texts have a signature, its
+home hears of it once per lot.
 """
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from clickwarden.llm.arrays import (
     distinct_within,
-    is_repeated,
     mix,
+    offsets_of,
+    owners_of,
+    ranges,
     run_heads,
     run_offsets,
+    sums_by,
 )
 from clickwarden.llm.batches import binaries, flat_bytes, lists, text_slices
 from clickwarden.llm.parity_sketches import (
@@ -30,149 +41,199 @@ from clickwarden.llm.parity_sketches import (
     visits_lower_band,
 )
 from clickwarden.operators.salting import forget_partitioning
-from clickwarden.session import materialize, shuffle_partitions
+from clickwarden.session import shuffle_partitions
+
+# There are fewer signatures than bytes of text, so this bounds what a home holds.
+TEXT_BYTES_PER_HOME = 12 << 20
+
+# Few enough for the nodes of a lot to be numbered in 16 bits.
+_LOT_BYTES = 1 << 22
+
+# Questions have ``counts``, and answers ``levels`` and ``least``. A lot's ``notes`` to itself have
+# a row of their own, which travels along.
+_PACKED = {"keys": "u4", "owners": "u2", "counts": "u2", "levels": "u1", "least": "i8"}
+_PACKETS = "lot long, home int, " + ", ".join(f"{name} binary" for name in (*_PACKED, "notes"))
+_NODES = (
+    "node long, digest string, n_shingles long, needed long, buckets array<long>, neighbour long,"
+    " typicality double"
+)
 
-# There are fewer signatures than shingles, so this bounds what a task of the join holds.
-SHINGLES_PER_PARTITION = 2_000_000
+# A bucket's level is the logarithm of its size to this base.
+_LEVEL_BASE = 1.25
 
-_PACKED_TEXT_BYTES = 1 << 23
+Arrays = dict[str, np.ndarray]
 
-# Signatures travel as packed arrays, because a row for each would take several times the space.
-_PACKETS = "target int, home int, keys binary, nodes binary, needed binary"
 
-Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
+def _pack(lots: np.ndarray, homes: np.ndarray, notes: bytes = b"", **columns) -> pa.RecordBatch:
+    """One row for each run of entries with the same lot and home."""
+    offsets = run_offsets(run_heads(lots) | run_heads(homes))
+    row = {"lot": lots[offsets[:-1]], "home": homes[offsets[:-1]].astype(np.int32)}
+    row |= dict.fromkeys(_PACKED, pa.repeat(b"", len(offsets) - 1))
+    for name, values in columns.items():
+        row[name] = binaries(values.astype(_PACKED[name]), offsets).cast(pa.binary())
+    return pa.record_batch(row | {"notes": pa.repeat(notes, len(offsets) - 1)})
 
 
-def _buckets_of(signatures: np.ndarray, partitions: int) -> np.ndarray:
-    return (signatures % np.uint64(partitions << 32)).view(np.int64)
+def _unpack(packets: pa.Table) -> Arrays:
+    """The entries of some rows, with each one's ``lot`` and ``home``."""
+    flat = {name: flat_bytes(packets[name].combine_chunks()) for name in _PACKED}
+    sizes = np.diff(flat["keys"][1]) // 4
+    addresses = {name: np.repeat(packets[name].to_numpy(), sizes) for name in ("lot", "home")}
+    return addresses | {name: data.view(_PACKED[name]) for name, (data, _) in flat.items()}
 
 
-def _entries(
-    texts: pa.Array, hashes: np.ndarray, similarity: Similarity, partitions: int
-) -> Entries:
-    """Buckets, their nodes, and how many of its buckets that node shares with any partner."""
+def _sketch(texts: pa.Array, first_row: int, similarity: Similarity, homes: int) -> Arrays:
+    """The nodes of some texts, and their ``buckets`` end to end.
+
+    A node shares at least ``needed`` of its buckets with any partner.
+    """
     sets = shingle_sets(texts, similarity)
     at_home = np.flatnonzero(sets.sizes)
     rows = np.append(at_home, np.flatnonzero(visits_lower_band(sets.sizes, similarity)))
     visiting = np.arange(len(rows)) >= len(at_home)
-    nodes, bands = (hashes[rows] & ~1) | visiting, band_of(sets.sizes[rows]) - visiting
+    bands, bucket_count = band_of(sets.sizes[rows]) - visiting, np.uint64(homes << 32)
     signatures, spare = block_signatures(sets.take(rows), bands, similarity)
-    buckets, offsets = distinct_within(_buckets_of(signatures.values, partitions), signatures.offsets)
+    buckets, offsets = distinct_within(signatures.values % bucket_count, signatures.offsets)
 
     # Linked sets that share no filled block both fill too few. They meet in the band's empty block.
-    counts = np.diff(offsets)
-    sparse = np.flatnonzero(counts <= spare)
-    owners = np.append(np.repeat(np.arange(len(rows)), counts), sparse)
-    buckets = np.append(buckets, _buckets_of(mix(bands[sparse]), partitions))
-    return buckets, nodes[owners], np.maximum(counts - spare, 1).astype(np.int32)[owners]
-
-
-def _packets(entries: Entries, rows: np.ndarray, partitions: int, shift: int) -> pa.RecordBatch:
-    homes = (entries[0][rows] >> 32).astype(np.min_scalar_type(partitions))
-    rows = rows[np.argsort(homes, kind="stable")]
-    buckets, nodes, needed = (column[rows] for column in entries)
-    offsets = run_offsets(run_heads(buckets >> 32))
-    homes = (buckets[offsets[:-1]] >> 32).astype(np.int32)
-    packed = {"keys": buckets.astype(np.uint32), "nodes": nodes, "needed": needed}
-    return pa.record_batch(
-        {"target": (homes + shift) % partitions, "home": homes}
-        | {name: binaries(column, offsets).cast(pa.binary()) for name, column in packed.items()}
+    filled = np.diff(offsets)
+    sparse = filled <= spare
+    return {
+        "row": rows + first_row,
+        "visiting": visiting,
+        "n_shingles": sets.sizes[rows],
+        "needed": np.maximum(filled - spare, 1),
+        "n_buckets": filled + sparse,
+        "buckets": np.insert(buckets, offsets[1:][sparse], mix(bands[sparse]) % bucket_count),
+    }
+
+
+def _ask(texts: pa.RecordBatch, similarity: Similarity, homes: int) -> Iterator[pa.RecordBatch]:
+    """A lot's questions. The first member of a bucket asks, and its ``twins`` stay in the notes."""
+    slices = text_slices(texts["text"])
+    parts = [_sketch(part, rows.start, similarity, homes) for rows, part in slices]
+    nodes = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+    order = np.argsort(nodes["buckets"])
+    buckets = nodes["buckets"].view(np.int64)[order]
+    owners = owners_of(offsets_of(nodes["n_buckets"])).astype(np.uint16)[order]
+    runs = run_offsets(run_heads(buckets))
+    asked, counts = buckets[runs[:-1]], np.diff(runs)
+    askers = np.minimum.reduceat(owners, runs[:-1])
+    is_twin = owners != np.repeat(askers, counts)
+
+    hashes, notes = texts["hash"].to_numpy(), io.BytesIO()
+    np.savez(
+        notes,
+        node=(hashes[nodes["row"]] & ~1) | nodes["visiting"],
+        digest=np.array(texts["digest"].to_pylist(), "S")[nodes["row"]],
+        n_shingles=nodes["n_shingles"],
+        needed=nodes["needed"],
+        twins=owners[is_twin],
+        twin_buckets=buckets[is_twin],
     )
-
-
-def _send(entries: Entries, partitions: int, salt: int) -> Iterator[pa.RecordBatch]:
-    """Send each bucket's entry to its home partition.
-
-    Entries that share a bucket already here go to a salted partition together, and only one of
-    them also goes home. So a signature that most texts have is spread over all partitions.
-    """
-    repeated = is_repeated(entries[0])
-    together = np.flatnonzero(repeated)
-    repeated[together[np.unique(entries[0][together], return_index=True)[1]]] = False
-    yield _packets(entries, np.flatnonzero(~repeated), partitions, 0)
-    yield _packets(entries, together, partitions, salt % partitions)
-
-
-def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each node with those of its buckets in this partition that another node has too."""
-    parts = []
-    for batch in filter(len, batches):
-        keys, offsets = flat_bytes(batch["keys"])
-        homes = np.repeat(batch["home"].to_numpy().astype(np.int64), np.diff(offsets) // 4)
-        nodes, needed = flat_bytes(batch["nodes"])[0], flat_bytes(batch["needed"])[0]
-        parts.append((homes << 32 | keys.view(np.uint32), nodes.view("i8"), needed.view("i4")))
-    if not parts:
+    lot = xxh3_64_intdigest(hashes.tobytes(), seed=TaskContext.get().partitionId()) >> 1
+    yield _pack(np.full(len(asked), lot), asked >> 32, keys=asked, owners=askers, counts=counts)
+    yield _pack(np.array([lot]), np.array([lot % homes]), notes.getvalue())
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tell the askers of each shared bucket its level, and the ``least`` hash of any of them."""
+    questions = []
+    for batch in batches:
+        is_note = np.diff(flat_bytes(batch["notes"])[1]) > 0
+        questions.append(batch.filter(~is_note))
+        yield batch.filter(is_note)
+    if not questions:
         return
-    buckets, nodes, needed = map(np.concatenate, zip(*parts))
-    rows = np.flatnonzero(is_repeated(buckets))
-    rows = rows[np.lexsort((buckets[rows], nodes[rows]))]
-    rows = rows[run_heads(nodes[rows]) | run_heads(buckets[rows])]
-    rows = rows[is_repeated(buckets[rows])]
-    offsets = run_offsets(run_heads(nodes[rows]))
-    firsts = rows[offsets[:-1]]
-    yield pa.record_batch(
-        {"node": nodes[firsts], "needed": needed[firsts], "buckets": lists(buckets[rows], offsets)}
+    entries = _unpack(pa.Table.from_batches(questions))
+    order = np.argsort(entries["keys"])
+    runs = run_offsets(run_heads(entries["keys"][order]))
+    sizes = sums_by(entries["counts"][order], runs)
+    askers, sizes = np.diff(runs)[shared := sizes > 1], sizes[shared]
+    rows = order[ranges(runs[:-1][shared], askers)]
+    lots, homes, keys, owners = (entries[name][rows] for name in ("lot", "home", "keys", "owners"))
+    least = np.minimum.reduceat(mix(lots ^ owners).view(np.int64), offsets_of(askers)[:-1])
+    levels = np.log(sizes) // math.log(_LEVEL_BASE)
+
+    answers = {"keys": keys, "owners": owners}
+    answers |= {"levels": np.repeat(levels, askers), "least": np.repeat(least, askers)}
+    by_lot = np.argsort(lots)
+    yield _pack(lots[by_lot], homes, **{name: values[by_lot] for name, values in answers.items()})
+
+
+def _rarest_buckets(packets: pa.Table) -> pa.Table:
+    """The nodes of one lot, from its notes and answers.
+
+    Two linked nodes share ``needed`` buckets, so they still share one if each leaves out its
+    ``needed - 1`` largest. That keeps texts apart that only have a passage in common. Buckets of
+    one level with the same least member mostly have the same members, and are named as one.
+    """
+    notes, answers = np.load(io.BytesIO(max(packets["notes"].to_pylist()))), _unpack(packets)
+    answered = answers["home"].astype(np.int64) << 32 | answers["keys"]
+    by_bucket = np.argsort(answered)
+    for_twins = by_bucket[np.searchsorted(answered[by_bucket], notes["twin_buckets"])]
+    owners, count = np.append(answers["owners"], notes["twins"]), len(notes["node"])
+    levels, least = (np.append(answers[x], answers[x][for_twins]) for x in ("levels", "least"))
+
+    shared = np.bincount(owners, minlength=count)
+    kept = np.maximum(shared - notes["needed"] + 1, 0)
+    rarest = np.lexsort((least, levels, owners))[ranges(offsets_of(shared)[:-1], kept)]
+    neighbours = np.full(count, np.iinfo(np.int64).max)
+    np.minimum.at(neighbours, owners[rarest], least[rarest])
+    return pa.table(
+        {name: notes[name] for name in ("node", "n_shingles", "needed")}
+        | {
+            "digest": pa.array(notes["digest"], pa.binary()).cast(pa.string()),
+            "buckets": lists(*distinct_within(least[rarest] ^ levels[rarest], offsets_of(kept))),
+            "neighbour": neighbours,
+            "typicality": np.bincount(owners, np.round(_LEVEL_BASE**levels), count).astype(float),
+        }
     )
 
 
-def _suspects(docs: DataFrame, similarity: Similarity, partitions: int) -> DataFrame:
-    """The nodes that share as many buckets as a link needs, though maybe with different nodes."""
+def sketched_nodes(docs: DataFrame, similarity: Similarity, text_bytes: int) -> DataFrame:
+    """Each ``node`` with the ``digest`` and ``n_shingles`` of its text, and its rarest ``buckets``.
+
+    Any two linked texts have nodes that share one of those. ``neighbour`` stands for the least
+    member of them all, and ``typicality`` is the sum of the sizes of all a node's shared buckets.
+    """
+    homes = max(shuffle_partitions(docs.sparkSession), math.ceil(text_bytes / TEXT_BYTES_PER_HOME))
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(run_heads(batch["hash"].to_numpy()))
-            for lot, texts in text_slices(batch["text"], _PACKED_TEXT_BYTES):
-                hashes = batch["hash"][lot].to_numpy()
-                parts = [
-                    _entries(part, hashes[rows], similarity, partitions)
-                    for rows, part in text_slices(texts)
-                ]
-                yield from _send(tuple(map(np.concatenate, zip(*parts))), partitions, int(hashes[0]))
-
-    # Sorting puts copies side by side, and makes a repeated task send the very same packets.
+            batch = batch.filter(run_heads(batch["digest"].to_numpy(zero_copy_only=False)))
+            for lot, _ in text_slices(batch["text"], _LOT_BYTES):
+                yield from _ask(batch[lot], similarity, homes)
+
+    # Sorting puts copies side by side, and makes a repeated task form the very same lots.
     return (
-        docs.select(F.xxhash64("text").alias("hash"), "text")
-        .sortWithinPartitions("hash")
-        .mapInArrow(sketch, _PACKETS)
-        .repartitionById(partitions, "target")
-        .mapInArrow(_keep_shared, "node long, needed int, buckets array<long>")
-        .groupBy("node", "needed")
-        .agg(F.array_distinct(F.flatten(F.collect_list("buckets"))).alias("buckets"))
-        .where(F.size("buckets") >= F.col("needed"))
+        docs.where(F.col("text").isNotNull())
+        .select(F.xxhash64("text").alias("hash"), F.md5("text").alias("digest"), "text")
+        .sortWithinPartitions("hash", "digest")
+        .mapInArrow(ask, _PACKETS)
+        .repartitionById(homes, "home")
+        .mapInArrow(_answer, _PACKETS)
+        .groupBy("lot")
+        .applyInArrow(_rarest_buckets, _NODES)
+        .distinct()
     )
 
 
-def _with_bucket_minimum(nodes: DataFrame, column: str) -> DataFrame:
-    """A row for each ``bucket`` of each node, with its ``size`` and ``least`` value, if shared."""
-    entries = nodes.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    totals = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min(column).alias("least"))
-    return entries.join(forget_partitioning(totals.where("size > 1")), "bucket")
-
-
-def candidate_groups(docs: DataFrame, similarity: Similarity, total_shingles: int) -> DataFrame:
+def candidate_groups(nodes: DataFrame) -> DataFrame:
     """Rows of ``group``, ``node``, ``buckets``, ``needed`` and ``typicality``.
 
-    Any two linked texts share a bucket within some group. They share at least ``needed`` buckets
-    in all, so each node can leave out its ``needed - 1`` largest: texts that only have a passage in
-    common rarely meet. Buckets with overlapping members get one group, so that a text is fetched
-    once for all of them. A node's ``typicality`` is the sum of its buckets' sizes.
+    Any two linked texts share a bucket within some group. Buckets with overlapping members get one
+    group, so that a text is fetched once for all of them.
     """
-    partitions = max(
-        shuffle_partitions(docs.sparkSession), math.ceil(total_shingles / SHINGLES_PER_PARTITION)
-    )
-    rarest_first = F.sort_array(F.collect_list(F.struct("size", "bucket")))["bucket"]
-    kept = F.greatest(F.count("*") - F.col("needed") + 1, F.lit(0)).cast("int")
-    prefixes = (
-        _with_bucket_minimum(materialize(_suspects(docs, similarity, partitions)), "node")
-        .groupBy("node", "needed")
-        .agg(
-            F.slice(rarest_first, 1, kept).alias("buckets"),
-            F.min("least").alias("neighbour"),
-            F.sum("size").alias("typicality"),
-        )
+    member = ["node", "needed", "typicality"]
+    entries = nodes.select(*member, "neighbour", F.explode("buckets").alias("bucket"))
+    shared = (
+        entries.groupBy("bucket")
+        .agg(F.count("*").alias("members"), F.min("neighbour").alias("group"))
+        .where("members > 1")
     )
     return (
-        _with_bucket_minimum(materialize(prefixes), "neighbour")
-        .groupBy(F.col("least").alias("group"), "node", "needed", "typicality")
+        entries.join(forget_partitioning(shared), "bucket")
+        .groupBy("group", *member)
         .agg(F.collect_list("bucket").alias("buckets"))
     )

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from clickwarden.llm import sketch_join
 from clickwarden.llm.near_duplicates import (
     drop_near_duplicates,
     near_duplicate_components,
@@ -56,7 +57,8 @@ def test_links_at_the_threshold_across_bands_and_odd_texts(spark):
 
 
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(shingle_words=3, percent=60)])
-def test_families_that_span_many_tiles_lose_no_link(spark, similarity):
+def test_families_that_span_many_lots_and_tiles_lose_no_link(spark, monkeypatch, similarity):
+    monkeypatch.setattr(sketch_join, "_LOT_BYTES", 5_000)
     rng = random.Random(2)
     texts = [prose(rng, 120), prose(rng, 60)]
     for _ in range(150):
