@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwarden.operators.salting import with_group_value
+from clickwarden.operators.salting import forget_partitioning
 from clickwarden.session import materialize
 
 # Components with more memberships than this are never searched by a single task.
@@ -18,7 +19,9 @@ _DISTANCES = pa.schema([("node", pa.string()), ("hops", pa.int32()), ("nearest",
 
 
 def _with_smallest(edges: DataFrame) -> DataFrame:
-    return with_group_value(edges, ["node"], "smallest", F.min, "other", salt_by="other")
+    """Add each node's ``smallest`` other end, by a join that Spark splits for a busy node."""
+    smallest = edges.groupBy("node").agg(F.min("other").alias("smallest"))
+    return forget_partitioning(edges.join(forget_partitioning(smallest), "node"))
 
 
 def _edges(rows: DataFrame, node: str, other: str) -> DataFrame:
@@ -51,8 +54,8 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     "Connected Components in MapReduce and Beyond" (2014), then needs a number of passes that in
     practice is logarithmic in the length of the longest chain.
     """
-    stars = with_group_value(memberships, ["clique"], "other", F.min, "node", salt_by="node")
-    edges = materialize(stars.select("node", "other").where("node != other").distinct())
+    stars = _edges(_with_smallest(_edges(memberships, "clique", "node")), "other", "smallest")
+    edges = materialize(stars.where("node != other").distinct())
     while not _are_stars(edges):
         edges = materialize(_contract(edges))
     roots = _edges(edges, "other", "other").distinct()
@@ -77,20 +80,21 @@ def _search_in_task(component: pa.Table) -> pa.Table:
 
 
 def _search_by_joins(memberships: DataFrame) -> DataFrame:
-    frontier = found = materialize(
-        memberships.where("source")
-        .select("node", F.lit(0).alias("hops"), F.col("node").alias("nearest"))
-        .distinct()
-    )
-    best = [F.min("hops").alias("hops"), F.min("nearest").alias("nearest")]
-    while not frontier.isEmpty():
-        entered = memberships.join(frontier, "node").groupBy("clique").agg(*best)
-        reached = memberships.join(materialize(entered), "clique").groupBy("node").agg(*best)
-        frontier = materialize(
-            reached.join(found, "node", "left_anti").withColumn("hops", F.col("hops") + 1)
-        )
-        found = materialize(found.union(frontier))
-    return found
+    """A breadth-first search that writes only the cliques and nodes that each hop reaches.
+
+    Links go both ways, so a hop can only lead back to what the hop before it reached.
+    """
+    sources = memberships.where("source").select("node").distinct()
+    frontiers = [materialize(sources.withColumns({"hops": F.lit(0), "nearest": F.col("node")}))]
+    entered = memberships.select("clique").limit(0)
+    nearest = F.min("nearest").alias("nearest")
+    while not (frontier := frontiers[-1]).isEmpty():
+        touched = memberships.join(frontier, "node").groupBy("clique").agg(nearest)
+        entered = materialize(touched.join(entered, "clique", "left_anti"))
+        hops = F.lit(len(frontiers)).alias("hops")
+        reached = memberships.join(entered, "clique").groupBy("node").agg(hops, nearest)
+        frontiers.append(materialize(reached.join(frontier, "node", "left_anti")))
+    return reduce(DataFrame.union, frontiers)
 
 
 def nearest_sources(

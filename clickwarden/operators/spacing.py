@@ -17,6 +17,9 @@ from clickwarden.session import lookup_table, materialize
 # Keys with more rows than this are never gathered into an array.
 MAX_FOLDED_ROWS = 50_000
 
+# Each admission copies the list that it extends, so instants are folded a lot at a time.
+_LOT_ROWS = 256
+
 
 def admit_spaced(
     rows: DataFrame,
@@ -52,11 +55,16 @@ def admit_spaced(
 
 def _fold(instants: DataFrame, gap: int) -> DataFrame:
     def admit(admitted: Column, at: Column) -> Column:
-        too_soon = at < F.try_element_at(admitted, F.lit(-1)) + gap
+        too_soon = at < F.element_at(admitted, -1) + gap
         return F.when(too_soon, admitted).otherwise(F.concat(admitted, F.array(at)))
 
+    def admit_lot(admitted: Column, start: Column) -> Column:
+        from_last = F.aggregate(F.slice("all", start, _LOT_ROWS), F.slice(admitted, -1, 1), admit)
+        return F.concat(admitted, F.slice(from_last, 2, _LOT_ROWS))
+
     gathered = instants.groupBy("key").agg(F.sort_array(F.collect_set("at")).alias("all"))
-    admitted = F.aggregate("all", F.array().cast("array<long>"), admit)
+    lot_starts = F.sequence(F.lit(1), F.size("all"), F.lit(_LOT_ROWS))
+    admitted = F.aggregate(lot_starts, F.slice("all", 1, 1), admit_lot)
     return gathered.select("key", F.explode(admitted).alias("at"))
 
 

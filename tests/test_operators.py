@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from clickwarden.operators import bloom
+from clickwarden.operators import bloom, graphs, spacing
 from clickwarden.operators.graphs import connected_components, nearest_sources
 from clickwarden.operators.ordered import with_overlap, with_running
 from clickwarden.operators.pairs import tiled_pairs
@@ -58,7 +58,8 @@ def test_rows_are_repeated_across_lots(table, points):
 
 
 @pytest.mark.parametrize("max_folded_rows", [1000, 100], ids=["folded", "doubled"])
-def test_admitted_instants_keep_their_distance(table, points, max_folded_rows):
+def test_admitted_instants_keep_their_distance(table, points, monkeypatch, max_folded_rows):
+    monkeypatch.setattr(spacing, "_LOT_ROWS", 50)
     expected, free_from = Counter(), {}
     for key, at, _ in sorted(points):
         if at >= free_from.get(key, at):
@@ -114,6 +115,21 @@ def test_large_and_small_components_are_searched_alike(spark, memberships, cliqu
     assert rows_of(found) == sorted((node, *way) for node, way in best.items())
 
 
+def test_a_hop_writes_only_what_it_reaches(spark, monkeypatch):
+    links = [(f"n{number + end}", number) for number in range(5) for end in (0, 1)]
+    chain = spark.createDataFrame(links, "node string, clique int")
+    written, materialize = [], graphs.materialize
+
+    def counting(rows):
+        written.append((rows := materialize(rows)).count())
+        return rows
+
+    monkeypatch.setattr(graphs, "materialize", counting)
+    found = graphs._search_by_joins(chain.withColumn("source", F.col("node") == "n0"))
+    assert rows_of(found) == [(f"n{hops}", hops, "n0") for hops in range(6)]
+    assert written == [1] * 11 + [0, 0]
+
+
 def test_a_filter_of_many_pages_misses_nobody_and_admits_few_others(spark):
     values = spark.range(40_000).select(F.lit(1).alias("day"), "id")
     filters = bloom.build_filters(values.where("id < 5000"), "day", "id")
