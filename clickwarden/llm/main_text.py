@@ -23,7 +23,7 @@ from xxhash import xxh3_64_intdigest
 from clickwarden.llm.arrays import RollingHash, covered
 from clickwarden.llm.batches import text_function
 from clickwarden.llm.corpus import read_table
-from clickwarden.llm.page_outline import Element, Outline
+from clickwarden.llm.page_outline import Element, Outline, outline_of
 from clickwarden.session import lookup_table, materialize, spread
 
 # A template holds a handful of path hashes, so these many take some tens of megabytes.
@@ -51,7 +51,7 @@ def _best_container(outline: Outline) -> Element | None:
 
 def _votes(html: str) -> list[tuple[int, int, int | None]]:
     """The best container's path, then each classed part of it with a hash of its wording."""
-    outline = Outline(html)
+    outline = outline_of(html)
     best = _best_container(outline)
     if best is None:
         return []
@@ -74,7 +74,7 @@ def _inside(elements: Sequence[Element], outline: Outline) -> np.ndarray:
 
 
 def _extract(html: str, articles: Sequence[int], notices: Collection[int]) -> str:
-    outline = Outline(html)
+    outline = outline_of(html)
     containers = outline.containers()
     on_path = ([element for element in containers if element.path == path] for path in articles)
     chosen = next(filter(None, on_path), None) or list(filter(None, [_best_container(outline)]))
@@ -90,7 +90,7 @@ def _host() -> Column:
 
 
 def host_templates(pages: DataFrame, consensus: Consensus = Consensus()) -> DataFrame:
-    """For each ``host``, the paths of its ``articles``, most votes first, and of its ``notices``."""
+    """Each ``host`` with the paths of its ``articles``, most votes first, and ``notices``."""
     ballots = text_function(
         lambda htmls: pa.array([_votes(html) for html in htmls.to_pylist()], _VOTES),
         "array<struct<path: long, article: long, wording: long>>",
@@ -134,7 +134,7 @@ def extract_main_text(pages: DataFrame, consensus: Consensus = Consensus()) -> D
 
     def extract(htmls: pa.Array, articles: pa.Array, notices: pa.Array) -> pa.Array:
         rows = zip(htmls.to_pylist(), articles.to_pylist(), notices.to_pylist())
-        texts = [_extract(html, wanted or (), set(unwanted or ())) for html, wanted, unwanted in rows]
+        texts = [_extract(html, keep or (), set(drop or ())) for html, keep, drop in rows]
         return pa.array(texts, pa.string())
 
     templates = lookup_table(host_templates(pages, consensus), MAX_BROADCAST_HOSTS)

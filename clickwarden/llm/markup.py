@@ -41,7 +41,7 @@ def _attributes(written: str) -> dict[str, str]:
 
 
 def read_markup(html: str) -> Iterator[tuple[int, str, dict[str, str]]]:
-    """``START`` with a tag and its attributes, ``END`` with a tag, or ``TEXT`` with decoded text."""
+    """``START`` with a tag and its attributes, ``END`` with a tag, or decoded ``TEXT``."""
     done = 0
     while markup := _MARKUP.search(html, done):
         if markup.start() > done:

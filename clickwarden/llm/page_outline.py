@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from xxhash import xxh3_64_intdigest
@@ -37,7 +38,7 @@ _ENDED_BY = {
 
 # Elements, roles and words in classes or ids that mark what is not the article.
 _FURNITURE_TAGS = _names(
-    "aside audio button canvas dialog footer form iframe label menu nav noscript object script"
+    "aside audio button canvas dialog footer iframe label menu nav noscript object script"
     " select style svg template textarea title video"
 )
 _FURNITURE_ROLES = _names(
@@ -50,6 +51,7 @@ _FURNITURE_WORDS = _names(
     " subscribe widget"
 )
 _ARTICLE_WORDS = _names("article body content entry main post story")
+_SIGNS_OF_ARTICLE = _names("h1 main p")
 
 # A class with one of these words tells what an element has or is filed under, not what it is.
 _QUALIFIERS = _names("category has no tag with without")
@@ -77,6 +79,7 @@ class Element:
     has_headline: bool = False
     score: float = 0
     best_inner: Element | None = None
+    suspect_no: int | None = None
 
 
 def _words_of(attributes: dict[str, str]) -> set[str]:
@@ -96,9 +99,15 @@ class Outline:
 
     Elements are listed from the inside out, with the whole page last. Missing end tags are
     implied and stray ones ignored, in time linear in the page's size at any depth.
+
+    Forms, and elements that are named like furniture, are left out unless their number is among the
+    ``wrappers``. ``suspects`` counts what each of them holds, and ``seen`` what the page does.
     """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, wrappers: Collection[int] = ()):
+        self.seen: Counter[str] = Counter()
+        self.suspects: list[Counter[str]] = []
+        self._wrappers = wrappers
         self.blocks: list[str] = []
         self.elements: list[Element] = []
         self._open = [Element("div", path=0, first=0)]
@@ -139,6 +148,7 @@ class Outline:
             self._end_block()
 
     def _text(self, data: str) -> None:
+        self.seen["characters"] += len(data.strip())
         if not self._open[-1].furniture:
             self._parts.append(data)
             self._link_chars += len(data.strip()) if self._open[-1].in_link else 0
@@ -155,10 +165,15 @@ class Outline:
         element = Element(tag, parent.path, len(self.blocks), has_class=has_class)
         element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
         element.in_article = parent.in_article or bool((words | {tag}) & _ARTICLE_WORDS)
+        if tag == "form" or words & _FURNITURE_WORDS:
+            element.suspect_no = len(self.suspects)
+            self.suspects.append(self.seen.copy())
+        if tag in _SIGNS_OF_ARTICLE:
+            self.seen[tag] += 1
         element.furniture = bool(
             parent.furniture
             or tag in _FURNITURE_TAGS
-            or words & _FURNITURE_WORDS
+            or (element.suspect_no is not None and element.suspect_no not in self._wrappers)
             or (not element.in_article and (tag == "header" or "header" in words))
             or attributes.get("role") in _FURNITURE_ROLES
             or "hidden" in attributes
@@ -176,6 +191,8 @@ class Outline:
     def _pop(self) -> str:
         element = self._open.pop()
         self._open_tags[element.tag] -= 1
+        if element.suspect_no is not None:
+            self.suspects[element.suspect_no] = self.seen - self.suspects[element.suspect_no]
         if element.tag in _BLOCKS:
             self._end_block()
             self._open_blocks.pop()
@@ -199,3 +216,18 @@ class Outline:
         parent.has_headline |= element.has_headline
         if offered and (not parent.best_inner or offered.score > parent.best_inner.score):
             parent.best_inner = offered
+
+
+def outline_of(html: str) -> Outline:
+    """The outline of a page, even if a form or something named like furniture is wrapped around it.
+
+    Such a wrapper holds ``main``, or else a headline, a paragraph and most of the page's text.
+    """
+    outline = Outline(html)
+    wrappers = {
+        number
+        for number, holds in enumerate(outline.suspects)
+        if holds["main"]
+        or (holds["h1"] and holds["p"] and 2 * holds["characters"] > outline.seen["characters"])
+    }
+    return Outline(html, wrappers) if wrappers else outline

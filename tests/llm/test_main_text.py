@@ -27,7 +27,13 @@ SINGLE_PAGES = {
     '<div class="ad">Buy</div></div><section id="comments"><p>First!</section></article>': (
         "Title\nA body much longer than it"
     ),
-    "<P title='a > b' CLASS=lead>1 < 2<!-->, <svg/>3</P><SCRIPT>a<b</SCRIPT ><p id=ad>no": "1 < 2, 3",
+    f'<form><div class="sidebar-left">{FURNITURE}<main>Wrapped</main></div></form>': "Wrapped",
+    '<div class="post comments-open"><h1>Title</h1><p>Its body<p class="comment">No</div>': (
+        "Title\nIts body"
+    ),
+    "<P title='a > b' CLASS=lead>1 < 2<!-->, <svg/>3</P><SCRIPT>a<b</SCRIPT ><p id=ad>no": (
+        "1 < 2, 3"
+    ),
     f"&#{'0' * 9000}65;&#{'9' * 9000};": "A\ufffd",
     **{"cut off" + opened * 50_000: "cut off" for opened in ("<a ", '<a b="', "<!--", "<script>")},
     "<div>" * 20_000 + "deep": "deep",
