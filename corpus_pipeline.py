@@ -7,6 +7,8 @@ given. No stage fails on null, empty or repeated rows, and an empty table stays
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from clickwarden.llm.near_duplicates import drop_near_duplicates
 from clickwarden.llm.pieces import DEFAULT_MODEL, PieceTokenizer
 from clickwarden.llm.quality import KEEP_FROM_SCORE, fit_quality_classifier, training_labels
 from clickwarden.llm.secrets import mask_secrets
-from clickwarden.session import job_folder, spread
+from clickwarden.session import build_session, job_folder, spread
+from clickwarden.sources.files import Folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +40,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and bring ``n_chars`` up to date. A null text stays null, as does its size."""
+    """Mask every secret and update ``n_chars``. A null text stays null, as does its size."""
     masked = spread(docs, by="doc_id").withColumn("text", mask_secrets("text"))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -66,10 +69,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``, each reading the Parquet table that the last one wrote.
 
-    The tables go below ``out``, or a new folder in the shared one, and are never overwritten.
+    The tables go below ``out``, or a new folder in the shared one. Each appears whole and is never
+    overwritten, so a second run on the same ``out`` goes on after the last finished stage.
     """
-    folder, docs = job_folder(spark, out), read_table(spark, sf_dir, "documents")
+    folder, docs = Folder(spark, job_folder(spark, out)), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if not folder.has(name):
+            folder.publish(name, stage(spark, docs, sf_dir).write.parquet)
+        docs = spark.read.parquet(f"{folder.path}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with the corpus's tables")
+    parser.add_argument("--out", required=True, help="folder for the table of each stage")
+    args = parser.parse_args()
+    with build_session() as session:
+        run(session, args.data, args.out)
