@@ -39,7 +39,7 @@ def in_fold(fold: int, of: int) -> Column:
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """The ``ROW_KEY`` of each row, and all its columns as the struct ``doc``, where none clashes."""
+    """Each row's ``ROW_KEY``, and all its columns as the struct ``doc``, where none clashes."""
     return docs.select(
         F.xxhash64("doc_id").alias("id_hash"),
         F.xxhash64("text").alias("text_hash"),

@@ -26,7 +26,8 @@ def labelled(spark, rows):
 
 def test_the_kernel_counts_shared_grams():
     texts = ["banana", "Bandana", "nab", "42"]
-    grams = [{t[at : at + n] for n in (1, 2, 3) for at in range(len(t))} for t in map(str.lower, texts)]
+    lowered = map(str.lower, texts)
+    grams = [{t[at : at + n] for n in (1, 2, 3) for at in range(len(t))} for t in lowered]
     expected = [[len(a & b) / (len(a) * len(b)) ** 0.5 for b in grams[:3]] for a in grams[:3]]
     rows = normalised(presence(pa.array(texts), KernelSettings(longest_gram=3)))
     assert np.allclose(rows[:3] @ rows[:3].T, expected) and not rows[3].any()
@@ -36,14 +37,15 @@ def test_new_texts_of_common_and_rare_languages(spark):
     rng = random.Random(1)
     rows = [(prose(rng, 60, LANGUAGES[lang]), lang) for lang in ["aa"] * 300 + ["bb", "cc"] * 20]
     rows += [rows[0]] * 50 + [(None, "xx"), ("123", "xx"), ("unlabelled", None)]
-    model = fit_language_model(labelled(spark, rows), KernelSettings(landmarks=30, max_examples=150))
+    settings = KernelSettings(landmarks=30, max_examples=150)
+    model = fit_language_model(labelled(spark, rows), settings)
     truth = list(LANGUAGES) * 20
     texts = [prose(rng, 25, LANGUAGES[lang]) for lang in truth] + ["12 + ½ = ?", *odd_corpus()]
     found = column(spark, texts, model.predict("text"))
     assert [each.lang_pred for each in found[: len(truth)]] == truth
     for text, (lang, score) in zip(texts, found):
         has_letter = any(character.isalpha() for character in text or "")
-        assert (lang in LANGUAGES and 0 <= score <= 1) if has_letter else (lang, score) == ("und", 0)
+        assert lang in LANGUAGES and 0 <= score <= 1 if has_letter else (lang, score) == ("und", 0)
 
 
 @pytest.mark.parametrize("rows, lang", [([], "und"), ([("only", "xx")], "xx")])

@@ -48,7 +48,8 @@ def test_any_ids_decode_as_in_the_library(model, library, ids):
 
 def test_words_of_every_length_merge_alike(model, library):
     rng = random.Random(1)
-    texts = [unit * size for unit in (" ", "-", "ab", "the") for size in (15, 85, 255, 256, 257, 999)]
+    sizes = 15, 85, 255, 256, 257, 999
+    texts = [unit * size for unit in (" ", "-", "ab", "the") for size in sizes]
     texts += ["".join(rng.choices("etaoin", k=size)) for size in (200, 300, 20_000)]
     assert encode_texts(model, pa.array(texts)).to_pylist() == library.encode(texts)
 

@@ -45,6 +45,8 @@ def test_each_stage_takes_effect(spark, tmp_path, tokenizer_dir):
     library = SentencePieceProcessor(model_file=f"{tokenizer_dir}/{DEFAULT_MODEL}")
     assert [library.decode(row.ids) for row in sorted(encoded)] == [*clean, masked]
     assert all(row.lossless for row in encoded)
+    again = corpus_pipeline.run(spark, corpus, f"{tmp_path}/out")
+    assert sorted(again.inputFiles()) == sorted(tables[-1].inputFiles())
 
 
 def test_every_stage_takes_odd_rows(spark, tmp_path, tokenizer_dir):

@@ -33,7 +33,9 @@ def test_held_out_junk_is_told_from_prose_and_odd_texts_get_a_score(spark):
     assert scores[texts.index(None)] == scores[texts.index("")]
 
 
-@pytest.mark.parametrize("texts, known, score", [([], [], 0.5), (["a", None], [(0, 1), (1, 1)], 0.75)])
+@pytest.mark.parametrize(
+    "texts, known, score", [([], [], 0.5), (["a", None], [(0, 1), (1, 1)], 0.75)]
+)
 def test_with_nothing_to_learn_all_get_the_prior(spark, texts, known, score):
     classifier = fit_quality_classifier(documents(spark, texts), labels(spark, known))
     assert column(spark, ["any", None], classifier.score("text")) == [score, score]

@@ -23,7 +23,13 @@ EXAMPLES = {
     "bearer": "Authorization: Bearer " + "x" * 20,
     "url_login": "://nobody:nothing@",
 }
-NEAR_MISSES = ["token=short", "token=token = abcdefgh", "ſecret=abcdefgh", "akia" + "X" * 16, "f" * 23]
+NEAR_MISSES = [
+    "token=short",
+    "token=token = abcdefgh",
+    "ſecret=abcdefgh",
+    "akia" + "X" * 16,
+    "f" * 23,
+]
 
 PATTERNS = st.recursive(
     st.sampled_from(["a", "b", "Ab", "bab", "é", "k", "[ab]", "[^a]", ".", r"\b", "(?=a)"]),

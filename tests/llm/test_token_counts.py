@@ -67,7 +67,8 @@ def test_runs_of_white_space_of_any_length(spark, vocabulary, token_spans):
 
 def test_bad_sections_are_cut_to_what_is_left(spark, vocabulary):
     sections = [None, [], [(-5, 3), None, (1, 7), (9, 2), (None, 99)]]
-    table = spark.createDataFrame([(n, "one two six", s) for n, s in enumerate(sections)], SECTIONED)
+    rows = [(number, "one two six", each) for number, each in enumerate(sections)]
+    table = spark.createDataFrame(rows, SECTIONED)
     found = by_id(table.select("doc_id", section_tokens(spark, vocabulary, "text", "sections")))
     assert [plain(row[1]) for row in found] == [(3, 0, 3, [])] * 2 + [(3, 0, 0, [1, 0, 1, 0, 1])]
 
