@@ -11,19 +11,18 @@ from datetime import UTC, date, datetime
 from pyspark.sql import SparkSession
 
 from clickwarden.catalog import Job, all_jobs
-from clickwarden.config import PRODUCTION, Profile, ProfileError, load_profile
-from clickwarden.session import SERVICE_OPTIONS, build_session
-from clickwarden.sources.captures import read_table, watch_table
-from clickwarden.sources.spool import watch_spool
-from clickwarden.sources.topics import DEFAULT_GROUP, open_topic
-from clickwarden.services.adaptive import LimitTuner
-from clickwarden.services.chain import ingest_and_detect
+from clickwarden.config import DEFAULT_GROUP, PRODUCTION, Profile, ProfileError, load_profile
+from clickwarden.services.adaptive import RELEARN_EVERY_S, LimitTuner
 from clickwarden.services.clocks import wall_clock
 from clickwarden.services.detector import Detector
 from clickwarden.services.ingest import ingest_stream
 from clickwarden.services.reports import TickReports
 from clickwarden.services.runtime import Stream, serve, shutdown_signal
 from clickwarden.services.site_writer import FLUSH_EVERY_S, SiteWriter
+from clickwarden.session import SERVICE_OPTIONS, build_session
+from clickwarden.sources.captures import read_table, watch_table
+from clickwarden.sources.spool import watch_spool
+from clickwarden.sources.topics import open_topic
 
 INGEST_EVERY_S = 2
 
@@ -51,10 +50,13 @@ _OPTIONS = {
     "holdout_from": {"type": _instant, "help": "verdicts from then on only test the model"},
     "stops": {"type": _instant, "nargs": "+", "help": "arrival times at which to stop"},
     "day": {"type": date.fromisoformat, "help": "UTC day to forecast"},
+    "speed": {"type": int, "help": "how many times faster than recorded the log is played"},
+    "relearn_every_s": {"type": int, "help": "seconds between two adjustments of the limits"},
     "group": {"help": "consumer group"},
     "reports": {"action": _SWITCH, "help": "report the top addresses and the deny list each tick"},
     "events": {"help": "folder in which Parquet files of site events appear"},
     "spool": {"help": "spool folder"},
+    "archive": {"help": "folder outside the spool to which finished files are moved"},
     "topic": {"help": "kafka://HOST:PORT/NAME, or a folder that stands in for the topic"},
     "registry": {"help": "folder of a registry that is shared with other detectors"},
     "learn_from": {"help": "folder with the table ip_labels; makes the limits adapt"},
@@ -88,34 +90,41 @@ def _write_sites(spark: SparkSession, args: argparse.Namespace) -> None:
     stream.catch_up()
 
 
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Watch the spool folder and publish its lines to the topic."""
-    stream = ingest_stream(watch_spool(spark, args.spool), open_topic(spark, args.topic), args.out)
-    _run_streams([stream], INGEST_EVERY_S, args.once)
+def _ingest_stream(spark: SparkSession, args: argparse.Namespace) -> Stream:
+    files = watch_spool(spark, args.spool, args.archive)
+    return ingest_stream(files, open_topic(spark, args.topic), args.out)
 
 
-def _detect(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run the detector on a live topic, ticking by the wall clock."""
-    detector = Detector(spark, args.out, args.profile, args.registry, follow_registry=True)
-    observers, limits = [], None
+def _detector_stream(spark: SparkSession, args: argparse.Namespace, detector: Detector) -> Stream:
+    observers, limits_at = [], None
     if args.reports:
         observers.append(TickReports(spark, args.out, detector))
     if args.learn_from:
-        tuner = LimitTuner(spark, args.out, detector, args.learn_from)
+        tuner = LimitTuner(spark, args.out, detector, args.learn_from, args.relearn_every_s)
         observers.append(tuner)
-        limits = tuner.limits.follow()
-    topic = open_topic(spark, args.topic, args.group)
-    messages = topic.subscribe(detector.checkpoint, latest=not args.from_beginning)
-    stream = detector.stream(messages, wall_clock(spark), observers=observers, limits=limits)
-    _run_streams([stream], detector.profile.slide_s, args.once)
+        limits_at = tuner.limits_at
+    topic = open_topic(spark, args.topic)
+    group = topic.group(args.group or DEFAULT_GROUP, args.out)
+    messages = topic.subscribe(detector.checkpoint, not args.from_beginning, group)
+    clock = wall_clock(spark)
+    return detector.stream(messages, clock, observers=observers, limits_at=limits_at, group=group)
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Watch the spool folder and publish its lines to the topic."""
+    _run_streams([_ingest_stream(spark, args)], INGEST_EVERY_S, args.once)
+
+
+def _detect(spark: SparkSession, args: argparse.Namespace, *upstream: Stream) -> None:
+    """Run the detector on a live topic, ticking by the wall clock."""
+    detector = Detector(spark, args.out, args.profile, args.registry)
+    streams = [*upstream, _detector_stream(spark, args, detector)]
+    _run_streams(streams, detector.profile.slide_s, args.once)
 
 
 def _chain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run ingest and detector together, from the spool folder to the registry."""
-    detector = Detector(spark, args.out, args.profile)
-    files, topic = watch_spool(spark, args.spool), open_topic(spark, args.topic, args.group)
-    streams = ingest_and_detect(files, wall_clock(spark), topic, detector, args.out)
-    _run_streams(streams, detector.profile.slide_s, args.once)
+    _detect(spark, args, _ingest_stream(spark, args))
 
 
 def _options(job: Job) -> dict[str, object]:
@@ -151,19 +160,36 @@ def build_parser() -> argparse.ArgumentParser:
         command = add(jobs.add_parser, name, job, ["data"], result=None, **_options(job))
         command.set_defaults(action=_run_job, job=job)
 
-    consuming = {"profile": PRODUCTION, "group": DEFAULT_GROUP, "once": False}
-    extras = {"registry": None, "learn_from": None, "reports": False, "from_beginning": False}
-    service = commands.add_parser
-    add(service, "write-sites", _write_sites, ["events", "data", "spool", "out"], once=False)
-    add(service, "ingest", _ingest, ["spool", "topic", "out"], once=False)
-    add(service, "detect", _detect, ["topic", "out"], **consuming, **extras)
-    add(service, "chain", _chain, ["spool", "topic", "out"], **consuming)
+    def add_service(name: str, function: Callable, needed: list[str], **defaults: object) -> None:
+        options = {"profile": PRODUCTION, **dict.fromkeys(needed), **defaults, "once": False}
+        add(commands.add_parser, name, function, [], **options).set_defaults(needed=needed)
+
+    detecting = dict.fromkeys(["group", "registry", "reports", "learn_from"])
+    detecting |= {"relearn_every_s": RELEARN_EVERY_S}
+    chaining = detecting | {"archive": None, "from_beginning": True}
+    add_service("write-sites", _write_sites, ["events", "data", "spool", "out"])
+    add_service("ingest", _ingest, ["spool", "topic", "out"], archive=None)
+    add_service("detect", _detect, ["topic", "out"], **detecting, from_beginning=False)
+    add_service("chain", _chain, ["spool", "topic", "out"], **chaining)
     return parser
 
 
+def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
+    """A command line. What it leaves out of a service's options is taken from the profile."""
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if "needed" in args:
+        for key, value in args.profile.service.items():
+            if getattr(args, key, None) is None:
+                setattr(args, key, value)
+        if missing := [f"--{key}" for key in args.needed if getattr(args, key) is None]:
+            parser.error(f"neither the command line nor the profile gives {', '.join(missing)}")
+    return args
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
-    args = build_parser().parse_args(argv)
+    args = parse_arguments(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("clickwarden").setLevel(logging.INFO)
     with build_session(args.master, SERVICE_OPTIONS) as spark:

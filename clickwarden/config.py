@@ -3,11 +3,26 @@
 from __future__ import annotations
 
 import tomllib
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from pathlib import Path
 
 SETTINGS = ("window_s", "slide_s", "expiry_s", "window_threshold", "min_count")
 
+# What a profile may also say about the service that runs it, with each option's type.
+SERVICE_SETTINGS = {
+    "master": str,
+    "topic": str,
+    "group": str,
+    "spool": str,
+    "archive": str,
+    "out": str,
+    "registry": str,
+    "reports": bool,
+}
+
+DEFAULT_GROUP = "app_group"
+
 
 class ProfileError(ValueError):
     """Settings that a detector cannot run with."""
@@ -20,6 +35,8 @@ class Profile:
     Every ``slide_s`` seconds (a *tick*) the detector looks at the events that arrived from each
     address in the last ``window_s`` seconds. With at least ``min_count`` of them, at a rate above
     ``window_threshold`` per ``window_s``, the address is listed for ``expiry_s`` seconds.
+
+    ``service`` holds values for those options of the services that the command line leaves out.
     """
 
     name: str
@@ -28,6 +45,7 @@ class Profile:
     expiry_s: int
     window_threshold: int
     min_count: int
+    service: Mapping[str, str | bool] = field(default_factory=dict, compare=False)
 
     def __post_init__(self) -> None:
         for setting in SETTINGS:
@@ -38,6 +56,9 @@ class Profile:
             raise ProfileError("slide_s must divide window_s")
         if self.expiry_s < self.window_s:
             raise ProfileError("expiry_s must be at least window_s, or old events would list again")
+        for setting, value in self.service.items():
+            if not isinstance(value, kind := SERVICE_SETTINGS[setting]):
+                raise ProfileError(f"{setting} must be of type {kind.__name__}, not {value!r}")
 
     @property
     def horizon_s(self) -> int:
@@ -50,13 +71,27 @@ class Profile:
 
 
 PRODUCTION = Profile(
-    "production", window_s=600, slide_s=10, expiry_s=600, window_threshold=10_000, min_count=1000
+    "production",
+    window_s=600,
+    slide_s=10,
+    expiry_s=600,
+    window_threshold=10_000,
+    min_count=1000,
+    service={"topic": "kafka://localhost:9092/clicks", "group": DEFAULT_GROUP, "reports": False},
+)
+TEST = Profile(
+    "test",
+    window_s=60,
+    slide_s=10,
+    expiry_s=60,
+    window_threshold=1000,
+    min_count=1000,
+    service={"topic": "kafka://localhost:9092/user_clicks", "group": "test_group", "reports": True},
 )
-TEST = Profile("test", window_s=60, slide_s=10, expiry_s=60, window_threshold=1000, min_count=1000)
 
 
 def load_profile(source: str | Profile) -> Profile:
-    """Resolve the name of a built-in profile, or the path of a TOML file with the five settings."""
+    """Resolve the name of a built-in profile, or the path of a TOML file with the settings."""
     if isinstance(source, Profile):
         return source
     for profile in (PRODUCTION, TEST):
@@ -67,6 +102,7 @@ def load_profile(source: str | Profile) -> Profile:
         values = tomllib.loads(path.read_text(encoding="utf-8"))
     except (OSError, tomllib.TOMLDecodeError) as error:
         raise ProfileError(f"cannot read profile {source!r}: {error}") from error
-    if unknown := sorted(set(values) - set(SETTINGS)):
+    if unknown := sorted(set(values) - {*SETTINGS, *SERVICE_SETTINGS}):
         raise ProfileError(f"unknown settings: {', '.join(unknown)}")
-    return Profile(path.stem, **{setting: values.get(setting) for setting in SETTINGS})
+    limits = {setting: values.pop(setting, None) for setting in SETTINGS}
+    return Profile(path.stem, **limits, service=values)

@@ -10,11 +10,10 @@ from clickwarden.functions.wire import is_click
 from clickwarden.operators.events import having
 
 FEATURES = ["log_events", "click_share", "log_urls", "log_minutes"]
-ACTIVITY_SCHEMA = "ip string, arrived_at timestamp, url string, events long, clicks long"
 
 
 def as_activity(site_events: DataFrame) -> DataFrame:
-    """Events as rows of :data:`ACTIVITY_SCHEMA`, in which one row may also stand for several."""
+    """Events with counts of ``events`` and ``clicks``, so that a row may also stand for several."""
     return having(site_events, "ip").select(
         "ip",
         "arrived_at",

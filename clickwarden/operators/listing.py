@@ -2,27 +2,27 @@
 
 Whether a tick counts depends on the listings before it, so this one step is sequential for each
 address. Spark does the rest: it reduces events to tick statistics, discards quiet stretches,
-and partitions and sorts what is left. The stream runs the same step over its state.
+and partitions and sorts what is left. The stream runs the same step over its recent ticks.
 """
 
 from __future__ import annotations
 
 import math
 from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched, chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from clickwarden.config import Profile
-from clickwarden.functions.times import NEVER, ceil_to
-from clickwarden.operators.windows import merged_stats, near_busy_windows
+from clickwarden.functions.times import NEVER, ceil_to, tick_from
+from clickwarden.operators.windows import MERGES, merged_stats, near_busy_windows
 from clickwarden.session import shuffle_partitions
 
 LISTING_COLUMNS = ["ip", "registered_s", "expires_s", "cnt", "last_seen_s"]
@@ -42,21 +42,14 @@ class Step(NamedTuple):
 _NO_STEP = Step(1 - NEVER, 0, 0, 0, NEVER)
 
 
-class Span(NamedTuple):
-    """Ticks over which a window stays the same, or the one tick at which it ``lists``."""
+class Listing(NamedTuple):
+    """A listing, with the count, latest second and first tick of the window that caused it."""
 
-    from_s: int
-    to_s: int
+    registered_s: int
+    expires_s: int
     cnt: int
-    first_s: int
-    last_s: int
+    last_seen_s: int
     oldest_tick_s: int
-    lists: bool
-
-
-SPAN_SCHEMA = (
-    "from_s long, to_s long, cnt long, first_s long, last_s long, oldest_tick_s long, lists boolean"
-)
 
 
 class _Window:
@@ -86,22 +79,14 @@ class _Window:
 
 
 def follow_address(
-    steps: Iterator[Step],
-    profile: Profile,
-    *,
-    from_s: int = NEVER,
-    to_s: int = -NEVER,
-    listing: bool = True,
-    all_windows: bool = False,
-) -> Iterator[Span]:
+    steps: Iterator[Step], profile: Profile, from_s: int = NEVER, to_s: int = -NEVER
+) -> Iterator[Listing]:
     """Walk one address's steps in tick order, holding no more than one window of them.
 
-    Yields its listings in the ticks ``from_s``..``to_s``, and with ``all_windows`` also its other
-    non-empty windows. Earlier steps only restore the window. A ban outlasts a window, so the
-    window can be emptied as soon as one begins.
+    Yields its listings in the ticks ``from_s``..``to_s``. Earlier steps only restore the window.
+    A ban outlasts a window, so the window can be emptied as soon as one begins.
     """
     window, banned_until_s = _Window(), NEVER
-    least_cnt = 1 if all_windows else profile.min_count
     step = next(steps, _NO_STEP)
     next_change_s, departure_s = step.tick_s, _NO_STEP.tick_s
 
@@ -117,23 +102,18 @@ def follow_address(
             window = _Window()
         departure_s = window.steps[0].tick_s + profile.window_s if window.cnt else _NO_STEP.tick_s
         next_change_s = min(departure_s, step.tick_s)
-        if window.cnt < least_cnt:
+        listed_s = max(tick_s, from_s)
+        if window.cnt < profile.min_count or listed_s >= next_change_s:
             continue
 
-        start_s, end_s = max(tick_s, from_s), min(next_change_s - profile.slide_s, to_s)
-        if start_s > end_s:
-            continue
         first_s, last_s = window.earliest[0].first_s, window.latest[0].last_s
-        content = (window.cnt, first_s, last_s, window.steps[0].tick_s)
-        if listing and profile.is_over_limit(window.cnt, last_s - first_s):
-            yield Span(start_s, start_s, *content, lists=True)
-            window, banned_until_s = _Window(), start_s + profile.expiry_s
-            next_change_s, departure_s = step.tick_s, _NO_STEP.tick_s
-        elif all_windows:
-            yield Span(start_s, end_s, *content, lists=False)
+        if profile.is_over_limit(window.cnt, last_s - first_s):
+            banned_until_s = listed_s + profile.expiry_s
+            yield Listing(listed_s, banned_until_s, window.cnt, last_s, window.steps[0].tick_s)
+            window, next_change_s, departure_s = _Window(), step.tick_s, _NO_STEP.tick_s
 
 
-def steps_by_key(
+def _steps_by_key(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[tuple, Iterator[Step]]]:
     """Stream batches that are sorted by ``keys`` and tick as one run of steps per key."""
@@ -148,13 +128,47 @@ def steps_by_key(
         yield key, map(itemgetter(1), run)
 
 
-def as_listings(spans: DataFrame, expiry_s: int | Column) -> DataFrame:
-    """The spans that list, with the columns of a listing."""
-    return (
-        spans.where("lists")
-        .withColumnsRenamed({"from_s": "registered_s", "last_s": "last_seen_s"})
-        .withColumn("expires_s", F.col("registered_s") + expiry_s)
+def _walk(
+    steps: DataFrame,
+    keys: Sequence[str],
+    follow: Callable[[tuple, Iterator[Step]], Iterator[Listing]],
+) -> DataFrame:
+    """The keys and listings that ``follow`` finds, after merging steps and sorting them by tick."""
+    merged = (
+        steps.repartition(shuffle_partitions(steps.sparkSession), *keys)
+        .groupBy(*keys, "tick_s")
+        .agg(*merged_stats(), F.max("banned_until_s").alias("banned_until_s"))
+        .fillna(0, list(MERGES))
+        .sortWithinPartitions(*keys, "tick_s")
     )
+    numbers = (StructField(name, LongType()) for name in Listing._fields)
+    schema = StructType([*steps.select(*keys).schema, *numbers])
+    arrow_schema = to_arrow_schema(schema)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = _steps_by_key(batches, keys)
+        found = (key + listing for key, run in runs for listing in follow(key, run))
+        for rows in batched(found, 10_000):
+            yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
+
+    return merged.mapInArrow(walk, schema)
+
+
+def listings_between(
+    stats: DataFrame, entries: DataFrame, profile: Profile, from_s: int, to_s: int
+) -> DataFrame:
+    """Run the loop over the ticks ``from_s``..``to_s``, given the registry's ``entries`` so far.
+
+    ``stats`` must reach back one window. An address and tick may have several rows.
+    """
+    bans = entries.select(
+        "ip",
+        tick_from(F.unix_micros("registered_at"), profile.slide_s).alias("tick_s"),
+        tick_from(F.unix_micros("expires_at"), profile.slide_s).alias("banned_until_s"),
+    )
+    steps = stats.withColumn("banned_until_s", F.lit(NEVER))
+    steps = steps.unionByName(bans, allowMissingColumns=True)
+    return _walk(steps, ["ip"], lambda _, run: follow_address(run, profile, from_s, to_s))
 
 
 def common_slide_s(profiles: Sequence[Profile]) -> int:
@@ -171,34 +185,12 @@ def detect_listings(
     with events in the window that caused it.
     """
     by_name = {profile.name: profile for profile in profiles}
-    run_keys = ["profile_name", *keys]
-
-    def setting(name: str) -> Column:
-        pairs = ((F.lit(p.name), F.lit(getattr(p, name))) for p in profiles)
-        return F.create_map(*(item for pair in pairs for item in pair))[F.col("profile_name")]
-
+    slides = F.create_map(*(F.lit(value) for p in profiles for value in (p.name, p.slide_s)))
+    slide_s = slides[F.col("profile_name")]
     candidates = near_busy_windows(
         stats, max(p.window_s for p in profiles), min(p.min_count for p in profiles), keys
     )
-    steps = (
-        candidates.withColumn("profile_name", F.explode(F.lit(list(by_name))))
-        .repartition(shuffle_partitions(stats.sparkSession), *run_keys)
-        .groupBy(*run_keys, ceil_to(F.col("tick_s"), setting("slide_s")).alias("tick_s"))
-        .agg(*merged_stats(), F.lit(NEVER).alias("banned_until_s"))
-        .sortWithinPartitions(*run_keys, "tick_s")
-    )
-    schema = StructType([*steps.select(run_keys).schema, *StructType.fromDDL(SPAN_SCHEMA)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (
-            key + span
-            for key, run in steps_by_key(batches, run_keys)
-            for span in follow_address(run, by_name[key[0]])
-        )
-        for rows in batched(found, 10_000):
-            yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
-
-    return as_listings(steps.mapInArrow(follow, schema), setting("expiry_s")).select(
-        *run_keys, *LISTING_COLUMNS[1:], "oldest_tick_s"
+    steps = candidates.withColumn("profile_name", F.explode(F.lit(list(by_name)))).withColumns(
+        {"tick_s": ceil_to(F.col("tick_s"), slide_s), "banned_until_s": F.lit(NEVER)}
     )
+    return _walk(steps, ["profile_name", *keys], lambda k, run: follow_address(run, by_name[k[0]]))

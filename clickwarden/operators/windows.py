@@ -107,6 +107,22 @@ def window_spans(stats: DataFrame, profile: Profile, prefixes: Sequence[str] = (
     return spans.where(start.between(block, F.col("to_s")) & (F.col("cnt") > 0)).drop("block")
 
 
+def spans_between(stats: DataFrame, profile: Profile, from_s: int, to_s: int) -> DataFrame:
+    """The spans of the ticks ``from_s``..``to_s``. An address and tick may have several rows.
+
+    What lies in all those windows is merged first, so a single tick is one plain aggregation.
+    """
+    tick_s = F.col("tick_s")
+    in_all = tick_s.between(to_s - profile.window_s + 1, from_s)
+    merged = (
+        stats.where(tick_s.between(from_s - profile.window_s + 1, to_s))
+        .groupBy("ip", F.when(in_all, from_s).otherwise(tick_s).alias("tick_s"))
+        .agg(*merged_stats())
+    )
+    cut = {"from_s": F.greatest("from_s", F.lit(from_s)), "to_s": F.least("to_s", F.lit(to_s))}
+    return window_spans(merged, profile).withColumns(cut).where(F.col("from_s") <= F.col("to_s"))
+
+
 def busy_spans(stats: DataFrame, profile: Profile, min_count: int) -> DataFrame:
     """The spans with at least ``min_count`` events, without evaluating quiet addresses."""
     candidates = near_busy_windows(stats, profile.window_s, min_count)

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from clickwarden.catalog import job
 from clickwarden.functions.times import DAY_S, EPOCH, HOUR_S, utc_day
 from clickwarden.operators.decode import decode
-from clickwarden.operators.events import countable
-from clickwarden.operators.windows import event_stats, merged_stats
-from clickwarden.session import job_folder, spread
+from clickwarden.operators.events import having
+from clickwarden.operators.windows import merged_stats
+from clickwarden.session import job_folder, materialize, spread
 from clickwarden.sources.captures import read_table
-from clickwarden.sources.tables import Load, VersionedTable
+from clickwarden.sources.tables import VersionedTable
 
 ARCHIVE_OVERLAP_S = HOUR_S
 
@@ -24,32 +24,72 @@ def arrival_days(rows: DataFrame) -> list[date]:
     return sorted(row[0] for row in rows.select(utc_day("arrived_at")).distinct().collect())
 
 
-def arrived_on(day: date, overlap_s: int = 0) -> Column:
-    """Selects a UTC day and the ``overlap_s`` before it, in a form that reaches the scan."""
-    start_s = (day - EPOCH.date()).days * DAY_S
-    start, end = (F.timestamp_seconds(F.lit(s)) for s in (start_s - overlap_s, start_s + DAY_S))
+def arrived_on(first: date, last: date, overlap_s: int = 0) -> Column:
+    """Selects some UTC days and the ``overlap_s`` before them, in a form that reaches the scan."""
+    first_s, last_s = ((day - EPOCH.date()).days * DAY_S for day in (first, last))
+    start, end = (F.timestamp_seconds(F.lit(s)) for s in (first_s - overlap_s, last_s + DAY_S))
     return (F.col("arrived_at") >= start) & (F.col("arrived_at") < end)
 
 
+def _daily_stats(site_events: DataFrame) -> DataFrame:
+    """Statistics by ``day`` and ``ip``. Rows that are no countable event go under a null ip."""
+    second = F.unix_seconds("event_time")
+    ip = F.when(second.isNotNull(), F.col("ip")).alias("ip")
+    return site_events.groupBy(utc_day("arrived_at").alias("day"), ip).agg(
+        F.count("*").alias("cnt"),
+        F.min(second).alias("first_s"),
+        F.max(second).alias("last_s"),
+        F.lit(1).alias("active_days"),
+    )
+
+
+def _summed(stats: DataFrame) -> DataFrame:
+    active_days = F.sum("active_days").alias("active_days")
+    return stats.groupBy("day", "ip").agg(*merged_stats(), active_days)
+
+
 class LifetimeStats:
-    """One row per address with the statistics of all the days merged so far."""
+    """Statistics per address and day, and with a null day those of all days together.
+
+    Both change in one commit. A load writes only the addresses of its own days, also for a day that
+    has grown since it was loaded. Only if a day has lost the earliest or latest event of an address
+    are the totals built anew, from the days' statistics.
+    """
 
-    SCHEMA = "ip string, cnt long, first_s long, last_s long, active_days long"
+    SCHEMA = "ip string, cnt long, first_s long, last_s long, active_days long, day date"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, self.SCHEMA, keep_versions=2)
+        self.table = VersionedTable(spark, path, self.SCHEMA, partition_by="day", combine=_summed)
 
-    def merge(self, day: date, events: DataFrame) -> None:
-        """Add one day's events. The table remembers the day, so a second merge is ignored."""
-        base = self.table.current()
-        daily = events.groupBy("ip").agg(*event_stats(), F.lit(1).alias("active_days"))
-        merged = (
-            self.table.read(base)
-            .unionByName(daily)
-            .groupBy("ip")
-            .agg(*merged_stats(), F.sum("active_days").alias("active_days"))
-        )
-        self.table.replace(merged, Load(day.isoformat()), base)
+    def totals(self) -> DataFrame:
+        """One row per address."""
+        return having(self.table.read(), "ip").where(F.col("day").isNull()).drop("day")
+
+    def merge(self, site_events: DataFrame) -> None:
+        """Load, in one pass, each day that has another number of rows than when it was last loaded.
+
+        Of the other days, only the times of arrival are read.
+        """
+        base, day = self.table.current(), F.col("day")
+        loaded = having(self.table.stored(base), "day").groupBy(day).agg(F.sum("cnt"))
+        sizes = site_events.groupBy(utc_day("arrived_at")).count()
+        due = [row[0] for row in sizes.subtract(loaded).collect()]
+        if not due:
+            return
+
+        arrivals = site_events.where(arrived_on(min(due), max(due)))
+        new = materialize(_daily_stats(arrivals.where(utc_day("arrived_at").isin(due))))
+        stored = self.table.read(base)
+        old = stored.where(day.isin(due))
+        is_within = (new.first_s <= old.first_s) & (old.last_s <= new.last_s)
+        is_covered = [old.day == new.day, old.ip == new.ip, is_within]
+        if having(old, "ip").join(new, is_covered, "left_anti").isEmpty():
+            taken_back = {name: -F.col(name) for name in ("cnt", "active_days")}
+            others, write = old.withColumns(taken_back), self.table.append
+        else:
+            others, write = stored.where(~day.isin(due)), self.table.replace
+        day_and_total = F.explode(F.array(day, F.lit(None)))
+        write(_summed(new.unionByName(others).withColumn("day", day_and_total)), base=base)
 
 
 class EventArchive:
@@ -91,15 +131,13 @@ class EventArchive:
 
 @job
 def merge_ip_stats(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Keep lifetime statistics per address by merging in one day at a time.
+    """Keep lifetime statistics per address by merging in the statistics of each day.
 
-    Writes ``ip_stats``. Days that it already holds are skipped.
+    Writes ``ip_stats``. Days that it already holds are skipped, unless they have changed.
     """
-    events = countable(read_table(spark, data_dir, "site_events"))
     lifetime = LifetimeStats(spark, f"{job_folder(spark, out)}/ip_stats")
-    for day in arrival_days(events):
-        lifetime.merge(day, events.where(arrived_on(day)))
-    return lifetime.table.read()
+    lifetime.merge(read_table(spark, data_dir, "site_events"))
+    return lifetime.totals()
 
 
 @job
@@ -114,6 +152,6 @@ def archive_topic_events(
     archive = EventArchive(spark, f"{job_folder(spark, out)}/archive")
     days = arrival_days(messages)
     for day in days:
-        load = messages.where(arrived_on(day, ARCHIVE_OVERLAP_S))
+        load = messages.where(arrived_on(day, day, ARCHIVE_OVERLAP_S))
         archive.merge(spread(load, "msg_offset", 1 / len(days)), day - timedelta(days=1), day)
     return archive.summary()

@@ -63,7 +63,7 @@ def registry_insert_if_absent(
     """
     registry = open_registry(spark, data_dir, job_folder(spark, out), profile)
     registry.insert_requests(read_table(spark, data_dir, "registry_writes"))
-    return registry.table.read().select(*ENTRY_COLUMNS, "origin")
+    return registry.all_entries().select(*ENTRY_COLUMNS, "origin")
 
 
 @job

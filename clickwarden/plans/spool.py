@@ -82,7 +82,7 @@ def audit_files(files: DataFrame) -> DataFrame:
 
 
 def _quantile(column: str, share: float) -> Column:
-    """An aggregate for an exact quantile of whole seconds; it keeps one count per distinct value."""
+    """An exact quantile of whole seconds, which keeps one count per distinct value."""
     return F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY {column})").cast("long")
 
 

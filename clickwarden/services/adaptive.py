@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from clickwarden.functions.times import DAY_S, HOUR_S, floor_to
-from clickwarden.operators.events import having, latest_verdicts
-from clickwarden.sources.captures import read_table
-from clickwarden.sources.tables import KEPT_VERSIONS, AppendLog, Load, VersionedTable
+from clickwarden.config import Profile
+from clickwarden.functions.times import DAY_S, HOUR_S, MICROS, NEVER, ceil_to
+from clickwarden.operators.bans import Bans
+from clickwarden.operators.events import latest_verdicts
+from clickwarden.operators.windows import spans_between
 from clickwarden.services.detector import Detector
-from clickwarden.services.window_state import closed_ticks
+from clickwarden.services.window_state import ClosedTicks
+from clickwarden.sources.captures import read_table
+from clickwarden.sources.registry import DETECTED
+from clickwarden.sources.tables import Load, VersionedTable
 
-RELEARN_EVERY_S = HOUR_S
+RELEARN_EVERY_S = 6 * HOUR_S
 MEMORY_S = 7 * DAY_S
 
 # A limit is set this many times above what all but the busiest hundredth of people reach.
@@ -26,7 +32,7 @@ MAX_STEP = 2
 MAX_DRIFT = 10
 
 _LIMITS = ("min_count", "window_threshold")
-_PEAK_SCHEMA = "ip string, seen_s long, cnt long, pace long, listings long"
+_PEAK_SCHEMA = "ip string, seen_by_s long, fullest struct<cnt: long, pace: long>"
 _LIMIT_SCHEMA = (
     "learned_s long, min_count long, window_threshold long, people long, verdicts long,"
     " listings long"
@@ -40,94 +46,104 @@ def next_limit(current: int, configured: int, reached_by_people: int) -> int:
     return max(lowest, min(HEADROOM * reached_by_people, highest))
 
 
-def _merged_peaks(peaks: DataFrame, *keys: Column | str) -> DataFrame:
-    merged = peaks.groupBy(*keys).agg(
-        F.max("seen_s").alias("seen_s"),
-        F.max(F.struct("cnt", "pace")).alias("fullest"),
-        F.sum("listings").alias("listings"),
-    )
-    return merged.select("*", "fullest.*")
-
-
 class LimitTuner:
-    """An observer for :meth:`Detector.stream`; give the detector ``limits.follow()`` as well.
+    """An observer for :meth:`Detector.stream`; give the detector :meth:`limits_at` as well.
 
-    People are the addresses that a verdict has cleared, and those that have no verdict and were
-    never listed. Each row of ``limits`` also tells how many people and verdicts it rests on, and
-    how many listings were made since the row before.
+    It relearns whenever a batch closes a tick that is a multiple of ``every_s``. People are the
+    addresses that a verdict has cleared, and those that have no verdict and were not listed lately.
+    Each row of ``limits`` also tells how many people and verdicts it rests on, and how many
+    listings were made since the row before.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, detector: Detector, data_dir: str) -> None:
-        self.limits = AppendLog(spark, f"{folder}/limits", _LIMIT_SCHEMA)
-        self._peaks = VersionedTable(
-            spark, f"{folder}/peaks", _PEAK_SCHEMA, keep_versions=KEPT_VERSIONS
-        )
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        detector: Detector,
+        data_dir: str,
+        every_s: int = RELEARN_EVERY_S,
+    ) -> None:
+        if every_s <= 0 or every_s % detector.profile.slide_s:
+            raise ValueError("the interval of relearning must be a positive multiple of slide_s")
+        self.limits = VersionedTable(spark, f"{folder}/limits", _LIMIT_SCHEMA)
+        self._peaks = VersionedTable(spark, f"{folder}/peaks", _PEAK_SCHEMA, combine=self._merged)
         self._spark = spark
         self._data_dir = data_dir
+        self._every_s = every_s
+        self._detector = detector
         self._profile = detector.profile
-        self._latest = self.limits.read().orderBy(F.desc("learned_s")).first()
-
-    def __call__(self, spans: DataFrame, load: Load) -> None:
-        closed = closed_ticks(spans)
-        if closed is None:
-            return
-        self._peaks.append(self._fullest_windows(spans), load)
-        now_s = closed[1]
-        if self._latest is None or now_s >= self._latest.learned_s + RELEARN_EVERY_S:
-            self.limits.append(self._relearn(now_s), load)
-            self._latest = self.limits.read(load).first()
-            if self._peaks.is_fragmented():
-                day = floor_to(F.col("seen_s"), DAY_S)
-                self._peaks.replace(_merged_peaks(self._recent_peaks(now_s), "ip", day))
-
-    def _recent_peaks(self, now_s: int) -> DataFrame:
-        return self._peaks.read().where(F.col("seen_s") > now_s - MEMORY_S)
-
-    def _fullest_windows(self, spans: DataFrame) -> DataFrame:
-        """Each address's highest count, and its ``pace`` then in events per window."""
-        seconds = F.greatest(F.col("last_s") - F.col("first_s"), F.lit(self._profile.slide_s))
-        peak = {
-            "seen_s": F.col("to_s"),
-            "pace": F.ceil(F.col("cnt") * self._profile.window_s / seconds),
-            "listings": F.col("lists").cast("long"),
-        }
-        return _merged_peaks(having(spans, "ip").withColumns(peak), "ip")
+        # The newest row may be that of a batch which is about to be repeated.
+        self._newest = self.limits.read().orderBy(F.desc("learned_s")).take(2)
+
+    def limits_at(self, tick_s: int) -> Profile:
+        """The profile with the limits that were last learned before a tick."""
+        learned = next((row for row in self._newest if row.learned_s < tick_s), None)
+        limits = {name: learned[name] for name in _LIMITS} if learned else {}
+        return dataclasses.replace(self._profile, **limits)
+
+    def __call__(self, ticks: ClosedTicks, load: Load) -> None:
+        self._peaks.append(self._merged(self._fullest_windows(ticks)), load)
+        is_due = ticks.to_s - ticks.to_s % self._every_s >= ticks.from_s
+        if is_due and not self.limits.current().has(load):
+            self.limits.append(self._relearn(ticks.to_s), load)
+            self._newest = [self.limits.last_write().first(), *self._newest[:1]]
+
+    @property
+    def _learned_s(self) -> int:
+        return self._newest[0].learned_s if self._newest else NEVER
+
+    def _merged(self, peaks: DataFrame) -> DataFrame:
+        remembered = peaks.where(F.col("seen_by_s") > self._learned_s - MEMORY_S)
+        return remembered.groupBy("ip", "seen_by_s").agg(F.max("fullest").alias("fullest"))
+
+    def _fullest_windows(self, ticks: ClosedTicks) -> DataFrame:
+        """The windows over what arrived outside bans, with their ``pace`` in events per window."""
+        profile = self._profile
+        bans = Bans(self._detector.entries_for(ticks), profile.expiry_s)
+        kept = bans.suppress(ticks.stats, F.col("tick_s") * MICROS - 1)
+        seconds = F.greatest(F.col("last_s") - F.col("first_s"), F.lit(profile.slide_s))
+        pace = F.ceil(F.col("cnt") * profile.window_s / seconds).alias("pace")
+        interval_end = ceil_to(F.lit(ticks.to_s).cast("long"), self._every_s)
+        return spans_between(kept, profile, ticks.from_s, ticks.to_s).withColumns(
+            {"seen_by_s": ceil_to(interval_end, DAY_S), "fullest": F.struct("cnt", pace)}
+        )
 
     def _evidence(self, now_s: int) -> Row:
         labels = read_table(self._spark, self._data_dir, "ip_labels")
         verdicts = latest_verdicts(labels.where(F.unix_seconds("labeled_at") <= now_s))
-        seen_s, listings = F.col("seen_s"), F.col("listings")
-        is_new = seen_s > self._latest.learned_s if self._latest else F.lit(True)
-        person = ~F.coalesce("is_bot", "listed")
+        listed = (
+            self._detector.registry.all_entries((now_s - MEMORY_S) * MICROS)
+            .where(F.col("origin") == DETECTED)
+            .groupBy("ip")
+            .agg(F.count_if(F.unix_seconds("registered_at") > self._learned_s).alias("listings"))
+        )
+        person = ~F.coalesce("is_bot", F.col("listings").isNotNull())
 
         def reached(name: str) -> Column:
-            return F.percentile_approx(F.when(person, F.col("fullest")[name]), PEOPLE_QUANTILE)
+            return F.ceil(F.percentile(F.when(person, F.col("fullest")[name]), PEOPLE_QUANTILE))
 
         return (
-            self._recent_peaks(now_s)
+            self._peaks.stored()
+            .where(F.col("seen_by_s") > now_s - MEMORY_S)
             .groupBy("ip")
-            .agg(
-                F.max(F.struct("cnt", "pace")).alias("fullest"),
-                F.bool_or(listings > 0).alias("listed"),
-                F.sum(F.when(is_new, listings)).alias("listings"),
-            )
+            .agg(F.max("fullest").alias("fullest"))
+            .join(listed, "ip", "left")
             .join(verdicts, "ip", "left")
             .agg(
                 reached("cnt").alias("min_count"),
                 reached("pace").alias("window_threshold"),
                 F.count_if(person).alias("people"),
                 F.count("is_bot").alias("verdicts"),
-                F.zeroifnull(F.sum(listings)).alias("listings"),
+                F.zeroifnull(F.sum("listings")).alias("listings"),
             )
             .first()
         )
 
     def _relearn(self, now_s: int) -> DataFrame:
-        evidence = self._evidence(now_s)
+        evidence, current = self._evidence(now_s), self.limits_at(now_s)
         learned = evidence.asDict() | {"learned_s": now_s}
         for name in _LIMITS:
-            configured = getattr(self._profile, name)
-            learned[name] = self._latest[name] if self._latest else configured
+            learned[name], configured = getattr(current, name), getattr(self._profile, name)
             if evidence.people >= MIN_PEOPLE:
                 learned[name] = next_limit(learned[name], configured, evidence[name])
         values = (F.lit(value).cast("long").alias(name) for name, value in learned.items())

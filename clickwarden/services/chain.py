@@ -14,16 +14,16 @@ from clickwarden.catalog import job
 from clickwarden.config import PRODUCTION, Profile
 from clickwarden.errors import ReconciliationError
 from clickwarden.operators.decode import decode
+from clickwarden.services.detector import Detector
+from clickwarden.services.ingest import ingest_stream
+from clickwarden.services.replay import Replay, SpoolReplay
+from clickwarden.services.runtime import Stream
+from clickwarden.services.site_writer import SiteWriter, route_to_sites
 from clickwarden.session import job_folder
 from clickwarden.sources.captures import read_table, read_tables
 from clickwarden.sources.spool import watch_spool
 from clickwarden.sources.tables import write_report
 from clickwarden.sources.topics import FolderTopic, Topic
-from clickwarden.services.detector import Detector
-from clickwarden.services.ingest import ingest_stream
-from clickwarden.services.replay import Replay
-from clickwarden.services.runtime import Stream
-from clickwarden.services.site_writer import SiteWriter, route_to_sites
 
 
 def ingest_and_detect(
@@ -56,13 +56,13 @@ def spool_to_registry(
 ) -> DataFrame:
     """Run the chain from spool files to deny list.
 
-    Writes ``topic`` and ``registry``. The ``chain`` command runs the same streams on a live spool
-    folder.
+    The stored files are put back into a spool folder as their time comes. Writes ``topic`` and
+    ``registry``. The ``chain`` command runs the same streams on a live spool folder.
     """
     folder = job_folder(spark, out)
     detector, topic = Detector(spark, folder, profile), FolderTopic(spark, f"{folder}/topic")
     files = read_table(spark, data_dir, "spool_files")
-    replay = Replay(files, f"{folder}/replay", settle_s=detector.profile.horizon_s)
+    replay = SpoolReplay(files, f"{folder}/replay", settle_s=detector.profile.horizon_s)
     replay.run(*ingest_and_detect(replay.rows, replay.clock, topic, detector, folder))
     return detector.registry.listings()
 

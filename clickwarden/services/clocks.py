@@ -26,8 +26,11 @@ def wall_clock(spark: SparkSession, behind_s: int = 0) -> DataFrame:
 
 
 def with_clock(rows: DataFrame, clock: DataFrame) -> DataFrame:
-    """One stream of both; ``clock_at`` is null in the rows, and all else in the clock's."""
-    return rows.unionByName(clock, allowMissingColumns=True)
+    """One stream of both; ``clock_at`` is null in the rows, and all else in the clock's.
+
+    Spark polls the clock first, so a batch that sees a strike also sees the rows before it.
+    """
+    return clock.unionByName(rows, allowMissingColumns=True)
 
 
 def split_clock(batch: DataFrame) -> tuple[DataFrame, int]:

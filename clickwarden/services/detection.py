@@ -2,37 +2,35 @@
 
 from __future__ import annotations
 
-import math
 import time
 import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from clickwarden.catalog import job
-from clickwarden.config import PRODUCTION, TEST, Profile
+from clickwarden.config import DEFAULT_GROUP, PRODUCTION, TEST, Profile
 from clickwarden.functions.limits import over_limit
-from clickwarden.functions.times import DAY_S
+from clickwarden.functions.times import DAY_S, MICROS, epoch_micros
 from clickwarden.operators.decode import decode
-from clickwarden.operators.events import having
-from clickwarden.operators.windows import each_tick
-from clickwarden.session import job_folder
-from clickwarden.sources.captures import ENVELOPE, read_table, read_tables
-from clickwarden.sources.offsets import ConsumerGroup, within_ranges
-from clickwarden.sources.registry import Registry
-from clickwarden.sources.tables import SinkTable
-from clickwarden.sources.topics import DEFAULT_GROUP, FolderTopic
-from clickwarden.services.adaptive import LimitTuner
-from clickwarden.services.clocks import wall_clock
+from clickwarden.operators.windows import each_tick, spans_between
+from clickwarden.services.adaptive import RELEARN_EVERY_S, LimitTuner
+from clickwarden.services.clocks import with_clock
 from clickwarden.services.detector import Detector
 from clickwarden.services.enforcement import replay_with_entries
 from clickwarden.services.feeds import open_feed
 from clickwarden.services.replay import Replay
 from clickwarden.services.reports import TickReports
-from clickwarden.services.runtime import Stream
-from clickwarden.services.window_state import WindowState
+from clickwarden.services.runtime import batch_stream
+from clickwarden.services.window_state import ClosedTicks, WindowState
+from clickwarden.session import job_folder
+from clickwarden.sources.captures import ENVELOPE, read_table, read_tables
+from clickwarden.sources.offsets import ConsumerGroup, within_ranges
+from clickwarden.sources.registry import Registry
+from clickwarden.sources.tables import Load, VersionedTable
+from clickwarden.sources.topics import FolderTopic
 
 DEFAULT_STOPS = (
     datetime(2024, 3, 5, 11, 58, 30, tzinfo=UTC),
@@ -42,26 +40,25 @@ DEFAULT_STOPS = (
 # Analysts take a few days to reach their verdicts, so a replay that learns waits for them.
 VERDICT_DELAY_S = 4 * DAY_S
 
+# How many times faster than it was recorded a log is played to the live service: two days a tick.
+DEFAULT_SPEED = 17_280
+
 WINDOW_SCHEMA = "ip string, tick_s long, cnt long, first_s long, last_s long, over_limit boolean"
 
 
+class _RehearsedStop(Exception):
+    """Ends a detector after a batch's registry write and before its read positions are saved."""
+
+
+def _stop_abruptly(ticks: ClosedTicks, load: Load) -> None:
+    raise _RehearsedStop(f"stopped on purpose at tick {ticks.to_s}")
+
+
 def _replay_topic(
-    spark: SparkSession,
-    data_dir: str,
-    folder: str,
-    settle_s: int,
-    cuts: Sequence[datetime] | None = None,
+    spark: SparkSession, data_dir: str, folder: str, settle_s: int, **slicing
 ) -> Replay:
     messages = read_table(spark, data_dir, "topic_messages").drop(*ENVELOPE)
-    return Replay(messages, f"{folder}/replay", cuts=cuts, settle_s=settle_s)
-
-
-def _await_batch(query: StreamingQuery, not_before_s: float) -> None:
-    """Wait until a batch that began at or after an epoch second is done."""
-    while not query.awaitTermination(0.1):
-        progress = query.lastProgress
-        if progress and datetime.fromisoformat(progress.timestamp).timestamp() >= not_before_s:
-            return
+    return Replay(messages, f"{folder}/replay", settle_s=settle_s, **slicing)
 
 
 @job
@@ -90,18 +87,21 @@ def detect_bots_restart(
 ) -> DataFrame:
     """Rehearse recovery: stop the detector abruptly at given arrival times and start it anew.
 
-    Windows and bans are open at each stop, and only the checkpoint carries them to the next
-    detector. Writes ``registry``.
+    Windows and bans are open at each stop, and its last batch is written but not yet recorded as
+    read. Only the checkpoint and the registry pass to the next detector. Writes ``registry``.
     """
     folder = job_folder(spark, out)
     detector = Detector(spark, folder, profile)
-    replay = _replay_topic(spark, data_dir, folder, detector.profile.horizon_s, stops)
-    for _ in replay.slices():
-        query = Detector(spark, folder, profile).stream(replay.rows, replay.clock).start(every_s=0)
-        try:
-            query.processAllAvailable()
-        finally:
-            query.stop()
+    replay = _replay_topic(spark, data_dir, folder, detector.profile.horizon_s, cuts=stops)
+    for number in replay.slices():
+        if replay.ends_us[number] in map(epoch_micros, stops):
+            try:
+                detector.stream(replay.rows, replay.clock, observers=[_stop_abruptly]).catch_up()
+            except StreamingQueryException as error:
+                if _RehearsedStop.__name__ not in str(error):
+                    raise
+            detector = Detector(spark, folder, profile)
+        detector.stream(replay.rows, replay.clock).catch_up()
     return detector.registry.listings()
 
 
@@ -136,7 +136,7 @@ def detect_bots_shared_registry(
     The others' entries reach ``registry`` as the replay gets to their time.
     """
     folder = job_folder(spark, out)
-    detector = Detector(spark, folder, profile, follow_registry=True)
+    detector = Detector(spark, folder, profile)
     others = Registry(spark, f"{folder}/registry", detector.profile.expiry_s)
     entries = read_table(spark, data_dir, "registry_entries")
     replay = _replay_topic(spark, data_dir, folder, detector.profile.horizon_s)
@@ -159,7 +159,7 @@ def detect_bots_from_commits(
     """
     folder = job_folder(spark, out)
     messages, commits = read_tables(spark, data_dir, "topic_messages", "offset_commits")
-    consumers = ConsumerGroup(group, commits, f"{folder}/offset_commits")
+    consumers = ConsumerGroup(spark, group, f"{folder}/offset_commits", inherited=commits)
     ranges = consumers.unread_ranges(messages)
 
     this_start = f"{folder}/starts/{uuid.uuid4().hex}"
@@ -173,25 +173,44 @@ def detect_bots_from_commits(
 
 @job
 def detect_bots_live(
-    spark: SparkSession, data_dir: str, *, out: str | None = None, profile: Profile = PRODUCTION
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    profile: Profile = PRODUCTION,
+    speed: int = DEFAULT_SPEED,
 ) -> DataFrame:
-    """Load-test the live service: publish the whole stored log to it while it is running.
+    """Run the detector as a service, and publish the whole stored log to it in fast motion.
 
-    The detector starts at the topic's end, ticks by the wall clock, and is shut down after the
-    tick that follows the last message. Listings therefore bear today's date, and only senders
-    whose whole history is one fast burst earn one. Writes ``topic`` and ``registry``.
+    The service starts at the topic's end, runs a batch every ``slide_s`` of wall-clock time and
+    commits its offsets. The log keeps its spacing and passes ``speed`` times as fast as it was
+    recorded, or as fast as it can be published. So does the service's clock. The service is shut
+    down when the last window has closed. Writes ``topic`` and ``registry``.
     """
     folder = job_folder(spark, out)
     detector, topic = Detector(spark, folder, profile), FolderTopic(spark, f"{folder}/topic")
-    slide_s = detector.profile.slide_s
-    messages = topic.subscribe(detector.checkpoint, latest=True)
-    service = detector.stream(messages, wall_clock(spark)).start(every_s=slide_s)
+    slide_s, group = detector.profile.slide_s, topic.group(DEFAULT_GROUP, folder)
+    replay = Replay(
+        read_table(spark, data_dir, "topic_messages"),
+        f"{folder}/replay",
+        settle_s=detector.profile.horizon_s,
+        every_s=speed * slide_s,
+    )
+    publisher = batch_stream(replay.rows, topic.publish, f"{folder}/checkpoints/publisher")
+    messages = topic.subscribe(detector.checkpoint, latest=True, group=group)
+    service = detector.stream(messages, replay.clock, group=group).start(every_s=slide_s)
+    started = time.monotonic()
+
+    def publish_when_due(number: int) -> None:
+        due = started + (replay.ends_us[number] - replay.start_us) / MICROS / speed
+        time.sleep(max(due - time.monotonic(), 0))
+        publisher.catch_up()
+
     try:
-        replay = Replay(read_table(spark, data_dir, "topic_messages"), f"{folder}/replay", cuts=())
-        _await_batch(service, 0)
-        publisher = topic.publisher(replay.rows)
-        replay.run(Stream(spark, publisher, f"{folder}/checkpoints/publisher"))
-        _await_batch(service, math.ceil(time.time() / slide_s) * slide_s)
+        for _ in replay.slices(before_strike=publish_when_due):
+            if failure := service.exception():
+                raise failure
+        service.processAllAvailable()
     finally:
         service.stop()
     return detector.registry.listings()
@@ -199,18 +218,25 @@ def detect_bots_live(
 
 @job
 def adaptive_thresholds(
-    spark: SparkSession, data_dir: str, *, out: str | None = None, profile: Profile = PRODUCTION
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    profile: Profile = PRODUCTION,
+    relearn_every_s: int = RELEARN_EVERY_S,
 ) -> DataFrame:
     """Let the running detector relearn its limits from recent traffic and new verdicts.
 
-    Returns one row for each time it did. Writes ``registry``, ``peaks`` and ``limits``.
+    Returns one row for each time it did: at both ends of every interval of arrival time with
+    traffic, and once more when the verdicts are in. Writes ``registry``, ``peaks`` and ``limits``.
     """
     folder = job_folder(spark, out)
     detector = Detector(spark, folder, profile)
-    tuner = LimitTuner(spark, folder, detector, data_dir)
-    replay = _replay_topic(spark, data_dir, folder, detector.profile.horizon_s + VERDICT_DELAY_S)
-    limits = tuner.limits.follow()
-    replay.run(detector.stream(replay.rows, replay.clock, observers=[tuner], limits=limits))
+    tuner = LimitTuner(spark, folder, detector, data_dir, relearn_every_s)
+    settle_s = detector.profile.horizon_s + VERDICT_DELAY_S
+    replay = _replay_topic(spark, data_dir, folder, settle_s, every_s=relearn_every_s)
+    tuning = {"observers": [tuner], "limits_at": tuner.limits_at}
+    replay.run(detector.stream(replay.rows, replay.clock, **tuning))
     return tuner.limits.read()
 
 
@@ -229,14 +255,18 @@ def stream_ip_window_stats(
     """
     folder = job_folder(spark, out)
     checkpoint = f"{folder}/checkpoints/windows"
-    state = WindowState(spark, checkpoint, profile)
-    settle_s = state.profile.horizon_s
+    window = WindowState(spark, checkpoint, profile)
+    profile, table = window.profile, VersionedTable(spark, f"{folder}/windows", WINDOW_SCHEMA)
+
+    def append_finished(batch: DataFrame, load: Load) -> None:
+        if ticks := window.advance(batch, load.number):
+            spans = spans_between(ticks.stats, profile, ticks.from_s, ticks.to_s)
+            tested = spans.withColumn("over_limit", over_limit(profile))
+            table.append(each_tick(tested, profile.slide_s), load)
+
     feed = open_feed(
-        spark, data_dir, "topic_messages", folder, live, unused=ENVELOPE, settle_s=settle_s
+        spark, data_dir, "topic_messages", folder, live, unused=ENVELOPE, settle_s=profile.horizon_s
     )
-    spans = state.spans(decode(feed.rows), feed.clock, listing=False, all_windows=True)
-    tested = having(spans, "ip").withColumn("over_limit", over_limit(state.profile))
-    table = SinkTable(spark, f"{folder}/windows", WINDOW_SCHEMA)
-    windows = each_tick(tested, state.profile.slide_s)
-    feed.run(Stream(spark, table.writer(windows), checkpoint))
+    events = decode(feed.rows).select("ip", "unix_time_s", "arrived_at")
+    feed.run(batch_stream(with_clock(events, feed.clock), append_finished, checkpoint))
     return table.read()

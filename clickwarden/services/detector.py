@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,21 +11,52 @@ from pyspark.sql import functions as F
 from clickwarden.config import PRODUCTION, Profile, load_profile
 from clickwarden.errors import ConcurrentWriteError
 from clickwarden.functions.times import HOUR_S, MICROS
-from clickwarden.operators.decode import decode
-from clickwarden.operators.listing import as_listings
+from clickwarden.operators.decode import classify
+from clickwarden.operators.events import having
+from clickwarden.operators.listing import listings_between
+from clickwarden.services.clocks import with_clock
+from clickwarden.services.runtime import Stream, batch_stream
+from clickwarden.services.window_state import ClosedTicks, WindowState
+from clickwarden.session import MAX_BROADCAST_ROWS, cached
+from clickwarden.sources.offsets import ConsumerGroup
 from clickwarden.sources.registry import Registry
 from clickwarden.sources.tables import Load
-from clickwarden.services.runtime import BatchHandler, Stream, stateful_stream
-from clickwarden.services.window_state import WindowState
 
 # Expired entries stay in view this long, for detectors on the same registry that lag behind.
 RETIRE_AFTER_S = HOUR_S
 
+Observer = Callable[[ClosedTicks, Load], object]
+
+
+class _Committer:
+    """Commits a batch's offsets once the ticks of its messages have been judged.
+
+    A message of the open tick exists only in the checkpoint so far. Were it committed, losing the
+    checkpoint would skip it.
+    """
+
+    def __init__(self, group: ConsumerGroup) -> None:
+        self._group = group
+        self._waiting: dict[int, int] = {}
+
+    def __call__(self, batch: DataFrame, ticks: ClosedTicks | None) -> None:
+        partitions = having(batch, "partition_no").groupBy("partition_no")
+        read = partitions.agg(F.max("msg_offset"), F.max(F.unix_seconds("arrived_at"))).collect()
+        ends = {partition: offset + 1 for partition, offset, _ in read}
+        if ticks is None:
+            judged, self._waiting = {}, self._waiting | ends
+        elif all(arrived_s < ticks.to_s for *_, arrived_s in read):
+            judged, self._waiting = self._waiting | ends, {}
+        else:
+            judged, self._waiting = self._waiting, ends
+        if judged:
+            self._group.commit_offsets(judged)
+
 
 class Detector:
     """A detector with its checkpoint, and by default its registry, in ``folder``.
 
-    With ``follow_registry``, what other detectors add to the registry is suppressed here too.
+    Bans are read from the registry at every batch, so those of other detectors count like its own.
     """
 
     def __init__(
@@ -34,12 +65,10 @@ class Detector:
         folder: str,
         profile: str | Profile = PRODUCTION,
         registry_path: str | None = None,
-        follow_registry: bool = False,
     ) -> None:
         self.checkpoint = f"{folder}/checkpoints/detector"
-        self._state = WindowState(spark, self.checkpoint, load_profile(profile))
-        self._follow_registry = follow_registry
-        self.profile = self._state.profile
+        self._window = WindowState(spark, self.checkpoint, load_profile(profile))
+        self.profile = self._window.profile
         self.registry = Registry(
             spark, registry_path or f"{folder}/registry", self.profile.expiry_s
         )
@@ -49,36 +78,58 @@ class Detector:
         messages: DataFrame,
         clock: DataFrame,
         *,
-        observers: Sequence[BatchHandler] = (),
-        limits: DataFrame | None = None,
+        observers: Sequence[Observer] = (),
+        limits_at: Callable[[int], Profile] | None = None,
+        group: ConsumerGroup | None = None,
     ) -> Stream:
-        """The query, which resumes read positions, windows and bans from the checkpoint.
+        """The query, which resumes read positions and windows from the checkpoint.
 
-        ``observers`` get the spans of all unlisted addresses once a batch's listings are written.
-        ``limits`` is a stream of new values for the rate test.
+        ``observers`` get the ticks that a batch has closed, once its listings are written.
+        ``limits_at`` gives the rate test in force from a tick on. Last of all, the messages'
+        offsets are committed for ``group``.
         """
-        spans = self._state.spans(
-            decode(messages),
-            clock,
-            listing=True,
-            all_windows=bool(observers),
-            entries=self.registry.table.follow() if self._follow_registry else None,
-            limits=limits,
-        )
 
-        def register(batch: DataFrame, load: Load) -> None:
-            listings = as_listings(batch, self.profile.expiry_s)
-            if not observers or listings.count():
-                self.registry.insert_listings(listings, load)
-            for observe in observers:
-                observe(batch, load)
-            if self.registry.table.is_fragmented():
-                self._retire_entries(batch)
+        def detect(batch: DataFrame, load: Load) -> ClosedTicks | None:
+            if ticks := self._window.advance(batch, load.number):
+                self._list_bots(ticks, limits_at(ticks.from_s) if limits_at else self.profile, load)
+                for observe in observers:
+                    observe(ticks, load)
+                self._retire_entries(ticks.to_s)
+            return ticks
+
+        def detect_and_commit(batch: DataFrame, load: Load) -> None:
+            with cached(batch):
+                commit(batch, detect(batch, load))
+
+        commit = group and _Committer(group)
+        position = ["partition_no", "msg_offset"] if group else []
+        events = classify(messages).select("ip", "unix_time_s", "arrived_at", *position)
+        handle = detect_and_commit if group else detect
+        return batch_stream(with_clock(events, clock), handle, self.checkpoint)
+
+    def entries_for(self, ticks: ClosedTicks) -> DataFrame:
+        """The registry's entries that can bear on the windows of some ticks."""
+        return self.registry.all_entries((ticks.from_s - self.profile.window_s) * MICROS)
 
-        return stateful_stream(spans, register, self.checkpoint)
+    def _list_bots(self, ticks: ClosedTicks, profile: Profile, load: Load) -> None:
+        """Follow the few addresses that are busy enough. No other row is shuffled."""
+        digest = F.xxhash64("ip")
+        busy = ticks.could_reach(profile.min_count).select(digest.alias("digest")).distinct()
+        with cached(busy):
+            if not (count := busy.count()):
+                return
+            lookup = busy.hint("broadcast" if count <= MAX_BROADCAST_ROWS else "merge")
+            stats, entries = (
+                rows.join(lookup, digest == F.col("digest"), "left_semi")
+                for rows in (ticks.stats, self.entries_for(ticks))
+            )
+            listings = listings_between(stats, entries, profile, ticks.from_s, ticks.to_s)
+            with cached(listings):
+                if listings.count():
+                    self.registry.insert_listings(listings, load, ticks.from_s * MICROS)
 
-    def _retire_entries(self, spans: DataFrame) -> None:
+    def _retire_entries(self, now_s: int) -> None:
         """Keep the registry small. If another detector writes meanwhile, a later batch does it."""
-        reached_s = spans.agg(F.max("to_s")).first()[0]
-        with suppress(ConcurrentWriteError):
-            self.registry.retire((reached_s - RETIRE_AFTER_S) * MICROS)
+        if self.registry.table.current().fragments():
+            with suppress(ConcurrentWriteError):
+                self.registry.retire((now_s - self.profile.window_s - RETIRE_AFTER_S) * MICROS)

@@ -2,28 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime
+from itertools import accumulate, batched
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import TimerValues
+from pyspark.sql.types import StructType
 
 from clickwarden.catalog import job
-from clickwarden.operators.features import ACTIVITY_SCHEMA, address_features, as_activity
+from clickwarden.operators.features import address_features, as_activity
 from clickwarden.plans.classifier import (
     DEFAULT_HOLDOUT_FROM,
     BotModel,
     folded_verdicts,
     with_verdicts,
 )
-from clickwarden.session import cached, job_folder, materialize
-from clickwarden.sources.captures import read_tables
-from clickwarden.sources.tables import KEPT_VERSIONS, AppendLog, Export, Load, VersionedTable
-from clickwarden.services.clocks import split_clock, with_clock
 from clickwarden.services.feeds import open_feed
-from clickwarden.services.runtime import Stream, batch_stream
+from clickwarden.services.runtime import Stream, stateful_stream
+from clickwarden.session import STATE_ON_DISK, job_folder, materialize
+from clickwarden.sources.captures import read_tables
+from clickwarden.sources.tables import Export, Load, VersionedTable
 
 EARLY_EVENTS = 10
 
+SCORE_SCHEMA = "ip string, scored_at timestamp, fold string, score double"
+_INSTANT_SCHEMA = "at_us long, url string, events long, clicks long"
+_ARROW_BATCHES_AT_ONCE = 100
+
 
 def early_activity(activity: DataFrame) -> DataFrame:
     """What each address sent up to and including the instant of its tenth event.
@@ -53,33 +63,75 @@ def early_features(early: DataFrame) -> DataFrame:
     return features.where(F.col("events") >= EARLY_EVENTS)
 
 
+def _earliest_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut a task's activity down to each address's first instants, so a hot one stays spread out.
+
+    Spark allows no ranking ahead of keyed state; an Arrow pass does it instead.
+    """
+    for some in batched(batches, _ARROW_BATCHES_AT_ONCE):
+        grouped = pa.Table.from_batches(some).group_by(["ip", "at_us", "url"], use_threads=False)
+        rows = grouped.aggregate([("events", "sum"), ("clicks", "sum")])
+        rows = rows.rename_columns(some[0].column_names)
+        rows = rows.sort_by([("ip", "ascending"), ("at_us", "ascending")])
+        address = rows["ip"].combine_chunks().dictionary_encode().indices.to_numpy()
+        tenth = np.searchsorted(address, address) + EARLY_EVENTS - 1
+        last_needed = np.minimum(tenth, np.searchsorted(address, address, side="right") - 1)
+        at_us = rows["at_us"].to_numpy()
+        yield from rows.filter(at_us <= at_us[last_needed]).to_batches()
+
+
+class _TenthEvent(StatefulProcessor):
+    """Holds an address's few rows until its tenth event, and from then on only that it is done."""
+
+    def __init__(self) -> None:
+        self._schema = StructType.fromDDL(f"done boolean, rows array<struct<{_INSTANT_SCHEMA}>>")
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._state = handle.getValueState("early", self._schema)
+
+    def handleInputRows(
+        self, key: tuple[str], rows: Iterator[Row], timerValues: TimerValues
+    ) -> Iterator[Row]:
+        done, waiting = self._state.get() or (False, [])
+        if done:
+            return
+        known = sorted([*map(tuple, waiting), *(row[1:] for row in rows)], key=lambda row: row[0])
+        totals = accumulate(events for _, _, events, _ in known)
+        tenth_us = next((row[0] for row, n in zip(known, totals) if n >= EARLY_EVENTS), None)
+        if tenth_us is None:
+            self._state.update((False, known))
+        else:
+            self._state.update((True, []))
+            yield Row(ip=key[0], early=[row for row in known if row[0] <= tenth_us])
+
+
 class EarlyScorer:
-    """Appends each address to ``scores`` once. Until then its few events wait in a table."""
+    """Appends each address to ``scores`` once. A batch touches only its own addresses' state."""
 
     def __init__(self, folder: str, model: BotModel, verdicts: DataFrame) -> None:
-        spark = verdicts.sparkSession
-        self.scores = AppendLog(
-            spark, f"{folder}/scores", "ip string, scored_at timestamp, fold string, score double"
-        )
+        self.scores = VersionedTable(verdicts.sparkSession, f"{folder}/scores", SCORE_SCHEMA)
         self._checkpoint = f"{folder}/checkpoints/early_scorer"
-        self._waiting = VersionedTable(
-            spark, f"{self._checkpoint}/waiting", ACTIVITY_SCHEMA, keep_versions=KEPT_VERSIONS
-        )
         self._model = model
         self._verdicts = verdicts
 
-    def stream(self, events: DataFrame, clock: DataFrame) -> Stream:
-        """The query over a stream of site events."""
-        stream = with_clock(as_activity(events), clock)
-        return batch_stream(stream, self._write, self._checkpoint)
+    def stream(self, events: DataFrame) -> Stream:
+        """The query over a stream of site events in order of arrival."""
+        at_us = F.unix_micros("arrived_at").alias("at_us")
+        output = f"ip string, early array<struct<{_INSTANT_SCHEMA}>>"
+        complete = (
+            as_activity(events)
+            .select("ip", at_us, "url", "events", "clicks")
+            .mapInArrow(_earliest_in_task, f"ip string, {_INSTANT_SCHEMA}")
+            .groupBy("ip")
+            .transformWithState(_TenthEvent(), output, outputMode="append", timeMode="none")
+            .select("ip", F.inline("early"))
+            .withColumn("arrived_at", F.timestamp_micros("at_us"))
+        )
+        return stateful_stream(complete, self._score, self._checkpoint, STATE_ON_DISK)
 
-    def _write(self, batch: DataFrame, load: Load) -> None:
-        activity, now_us = split_clock(batch)
-        early = early_activity(activity.unionByName(self._waiting.read()))
-        with cached(early.join(self.scores.read(), "ip", "left_anti")) as unscored:
-            ready = early_features(unscored).where(F.unix_micros("scored_at") < now_us)
-            self.scores.append(self._model.score(with_verdicts(ready, self._verdicts)), load)
-            self._waiting.replace(unscored.join(self.scores.read(load), "ip", "left_anti"), load)
+    def _score(self, early: DataFrame, load: Load) -> None:
+        features = with_verdicts(early_features(early), self._verdicts)
+        self.scores.append(self._model.score(features), load)
 
 
 @job
@@ -102,5 +154,5 @@ def stream_early_scores(
     model = BotModel.train(examples, Export(spark, f"{folder}/model"))
     scorer = EarlyScorer(folder, model, verdicts)
     feed = open_feed(spark, data_dir, "site_events", folder, live, unused=["event_time"])
-    feed.run(scorer.stream(feed.rows, feed.clock))
+    feed.run(scorer.stream(feed.rows))
     return scorer.scores.read()

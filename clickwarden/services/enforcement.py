@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwarden.catalog import job
@@ -11,13 +11,13 @@ from clickwarden.functions.times import MICROS, instant_at
 from clickwarden.operators.bans import Bans
 from clickwarden.operators.decode import decode
 from clickwarden.operators.spacing import admit_spaced
-from clickwarden.session import cached, job_folder
-from clickwarden.sources.captures import read_table
-from clickwarden.sources.registry import Registry, with_expiry
-from clickwarden.sources.tables import KEPT_VERSIONS, AppendLog, Load, VersionedTable
 from clickwarden.services.feeds import open_feed
 from clickwarden.services.replay import Replay
 from clickwarden.services.runtime import Stream, batch_stream
+from clickwarden.session import cached, job_folder
+from clickwarden.sources.captures import read_table
+from clickwarden.sources.registry import Registry, with_expiry
+from clickwarden.sources.tables import Load, VersionedTable
 
 
 class TrafficFilter:
@@ -29,7 +29,7 @@ class TrafficFilter:
     )
 
     def __init__(self, spark: SparkSession, folder: str, registry: Registry) -> None:
-        self.clean = AppendLog(spark, f"{folder}/clean_events", self.SCHEMA)
+        self.clean = VersionedTable(spark, f"{folder}/clean_events", self.SCHEMA)
         self._registry = registry
         self._checkpoint = f"{folder}/checkpoints/traffic_filter"
 
@@ -39,25 +39,34 @@ class TrafficFilter:
 
     def _write(self, messages: DataFrame, load: Load) -> None:
         at = F.unix_micros("arrived_at")
-        oldest = instant_at(messages.agg(F.zeroifnull(F.min(at))).first()[0])
-        entries = self._registry.all_entries().where(F.col("expires_at") > oldest)
-        bans = Bans(entries, self._registry.expiry_s)
-        self.clean.append(bans.suppress(decode(messages), at), load)
+        oldest_us = messages.agg(F.min(at)).first()[0]
+        if oldest_us is not None:
+            bans = Bans(self._registry.all_entries(oldest_us), self._registry.expiry_s)
+            self.clean.append(bans.suppress(decode(messages), at), load)
+
+
+def _latest_entries(entries: DataFrame) -> DataFrame:
+    """Each address's newest entry, with the sums of its counts. The earlier sighting wins a tie."""
+    age = (-F.unix_micros("registered_at")).alias("age")
+    newest = F.min(F.struct(age, "last_seen", "registered_at", "expires_at")).alias("newest")
+    counts = (F.sum(name).alias(name) for name in ("accepted", "ignored"))
+    return entries.groupBy("ip").agg(newest, *counts).select("*", "newest.*")
 
 
 class CurrentEntries:
-    """A ``table`` with each address's latest entry, fed by listing requests in order of time."""
+    """A ``table`` with each address's latest entry, fed by listing requests in order of time.
+
+    A batch reads only the entries that are still live, and writes only its own addresses.
+    """
 
     SCHEMA = (
         "ip string, registered_at timestamp, last_seen timestamp, expires_at timestamp,"
-        " accepted long, ignored long, bucket int"
+        " accepted long, ignored long"
     )
-    BUCKETS = 16
 
     def __init__(self, spark: SparkSession, folder: str, expiry_s: int) -> None:
-        self.table = VersionedTable(
-            spark, f"{folder}/current_entries", self.SCHEMA, "bucket", KEPT_VERSIONS
-        )
+        path = f"{folder}/current_entries"
+        self.table = VersionedTable(spark, path, self.SCHEMA, combine=_latest_entries)
         self._expiry_s = expiry_s
         self._checkpoint = f"{folder}/checkpoints/current_entries"
 
@@ -67,45 +76,36 @@ class CurrentEntries:
 
     def apply(self, writes: DataFrame, load: Load) -> None:
         """Accept the requests that find no live entry, and count the others as ignored."""
-        stored = self.table.read().select("ip", F.struct("*").alias("stored"))
+        at, held_at, expiry = F.col("at"), F.col("held_at"), self._expiry_s * MICROS
+        requests = writes.withColumn("at", F.unix_micros("written_at"))
+        oldest = instant_at(requests.agg(F.zeroifnull(F.min(at))).first()[0])
+        held = _latest_entries(self.table.stored().where(F.col("expires_at") > oldest)).selectExpr(
+            "ip", "unix_micros(registered_at) AS held_at", "last_seen AS held_last_seen"
+        )
         instants = (
-            writes.groupBy("ip", F.unix_micros("written_at").alias("at"))
+            requests.groupBy("ip", "at")
             .agg(F.min("last_seen").alias("last_seen"), F.count("*").alias("writes"))
-            .join(stored, "ip", "left")
+            .join(held, "ip", "left")
         )
-        is_free = F.col("stored").isNull() | (F.col("at") >= F.unix_micros("stored.expires_at"))
-        bucket = F.pmod(F.xxhash64("ip"), F.lit(self.BUCKETS)).cast("int")
         with cached(instants):
-            admitted = admit_spaced(instants.where(is_free), ["ip"], "at", self._expiry_s * MICROS)
-            accepted = admitted.withColumn("is_accepted", F.lit(True))
-            entries = _latest_entries(instants.join(accepted, ["ip", "at"], "left"))
-            rows = with_expiry(entries, self._expiry_s).withColumn("bucket", bucket)
-            self.table.upsert(rows, ["ip"], load)
-
+            unopposed = instants.where(held_at.isNull() | (at >= held_at + expiry))
+            admitted = admit_spaced(unopposed, ["ip"], "at", expiry).withColumn("admitted_at", at)
+            decided = instants.join(admitted, ["ip", "at"], "left")
+            self.table.append(with_expiry(_changes(decided), self._expiry_s), load)
 
-def _latest_entries(instants: DataFrame) -> DataFrame:
-    """Each address's newest entry and its counts, from its decided requests and ``stored`` row."""
-    at, stored_at = F.col("at"), F.unix_micros("stored.registered_at")
 
-    def entry(registered_us: Column, last_seen: Column) -> Column:
-        return F.struct((-registered_us).alias("age"), last_seen.alias("last_seen"))
+def _changes(decided: DataFrame) -> DataFrame:
+    """What a batch adds to each address's row: its counts, and the entry that is now the latest.
 
-    def before(count: str) -> Column:
-        return F.zeroifnull(F.max(f"stored.{count}"))
-
-    # A request that ties with the stored entry may still be the one that should have won.
-    tied_last_seen = F.least("stored.last_seen", F.when(at == stored_at, F.col("last_seen")))
-    newest = F.min(
-        F.when(F.col("is_accepted"), entry(at, F.col("last_seen"))).when(
-            stored_at.isNotNull(), entry(stored_at, tied_last_seen)
-        )
-    )
-    accepted = F.count_if("is_accepted")
-    return instants.groupBy("ip").agg(
-        F.timestamp_micros(-newest["age"]).alias("registered_at"),
-        newest["last_seen"].alias("last_seen"),
-        (before("accepted") + accepted).alias("accepted"),
-        (before("ignored") + F.sum("writes") - accepted).alias("ignored"),
+    A request that ties with the stored entry may still be the one that should have won.
+    """
+    accepted = F.count("admitted_at")
+    contends_at = F.coalesce("admitted_at", F.when(F.col("at") == F.col("held_at"), F.col("at")))
+    return decided.groupBy("ip").agg(
+        F.timestamp_micros(F.max(F.greatest("admitted_at", "held_at"))).alias("registered_at"),
+        F.coalesce(F.max_by("last_seen", contends_at), F.max("held_last_seen")).alias("last_seen"),
+        accepted.alias("accepted"),
+        (F.sum("writes") - accepted).alias("ignored"),
     )
 
 

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from clickwarden.functions.times import DAY_S
-from clickwarden.sources.captures import read_table, watch_table
-from clickwarden.sources.spool import watch_spool
-from clickwarden.sources.topics import open_topic
 from clickwarden.services.clocks import wall_clock
 from clickwarden.services.replay import Replay
 from clickwarden.services.runtime import Stream, serve, shutdown_signal
+from clickwarden.sources.captures import read_table, watch_table
+from clickwarden.sources.files import Folder
+from clickwarden.sources.spool import watch_spool
+from clickwarden.sources.topics import open_topic
 
 LIVE_EVERY_S = 10
 
@@ -20,6 +23,27 @@ LIVE_EVERY_S = 10
 DELIVERY_S = 30
 
 
+def is_delivered_in_time() -> Column:
+    """Whether a row has reached a live stream no later than the clock allows for."""
+    now = F.current_timestamp()
+    return F.col("arrived_at").between(now - timedelta(seconds=DELIVERY_S), now)
+
+
+class StoredFeed:
+    """The very files of a stored table as the stream ``rows``, for jobs that need no order."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, table: str) -> None:
+        if not Folder(spark, data_dir).has(name := f"{table}.parquet"):
+            raise FileNotFoundError(f"{data_dir} has no {name}")
+        # Spark follows a single file only if it is named by a pattern.
+        self.rows = watch_table(spark, f"{data_dir}/{{{name}}}", table)
+
+    def run(self, *streams: Stream) -> None:
+        """Let the streams work through the files that they have not seen yet."""
+        for stream in streams:
+            stream.catch_up()
+
+
 class LiveFeed:
     """A growing source of one input table's rows, as the stream ``rows`` with its ``clock``.
 
@@ -48,11 +72,16 @@ def open_feed(
     live: str | None,
     *,
     unused: Sequence[str] = (),
-    order_by: str = "arrived_at",
+    order_by: str | None = "arrived_at",
     settle_s: int = DAY_S,
-) -> Replay | LiveFeed:
-    """The ``live`` source if there is one, else a replay of the table less its unused columns."""
+) -> LiveFeed | StoredFeed | Replay:
+    """The ``live`` source if there is one, or else the table.
+
+    Only a table that has to come in order is replayed, less its unused columns.
+    """
     if live:
         return LiveFeed(spark, table, live, folder)
+    if order_by is None:
+        return StoredFeed(spark, data_dir, table)
     stored = read_table(spark, data_dir, table).drop(*unused)
     return Replay(stored, f"{folder}/replay", order_by, settle_s=settle_s)

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from clickwarden.catalog import job
 from clickwarden.functions.wire import arrival_stamp, routing_key
 from clickwarden.operators.decode import classify, split_lines
-from clickwarden.session import cached, job_folder
-from clickwarden.sources.captures import read_table
-from clickwarden.sources.tables import AppendLog, Load
-from clickwarden.sources.topics import FolderTopic, Topic
 from clickwarden.services.feeds import open_feed
-from clickwarden.services.replay import Replay
+from clickwarden.services.replay import SpoolReplay
 from clickwarden.services.runtime import Stream, batch_stream
+from clickwarden.session import cached, job_folder, spread
+from clickwarden.sources.captures import read_table
+from clickwarden.sources.tables import Load, VersionedTable
+from clickwarden.sources.topics import FolderTopic, Topic
 
 TOPIC_PARTITIONS = 3
 
@@ -44,8 +44,8 @@ def ingest_stream(
     files: DataFrame, topic: Topic, folder: str, trust_stamps: bool = False
 ) -> Stream:
     """Publish a stream of spool files. The checkpoint in ``folder`` remembers finished files."""
-    publisher = topic.publisher(keyed_messages(files, trust_stamps))
-    return Stream(files.sparkSession, publisher, f"{folder}/checkpoints/ingest")
+    messages = keyed_messages(files, trust_stamps)
+    return batch_stream(messages, topic.publish, f"{folder}/checkpoints/ingest")
 
 
 class SpoolDecoder:
@@ -53,21 +53,22 @@ class SpoolDecoder:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         origin = "file_name string, line_no long"
-        self.events = AppendLog(
+        self.events = VersionedTable(
             spark,
             f"{folder}/events",
             f"{origin}, event_type string, ip string, unix_time_s long, url string",
         )
-        self.quarantine = AppendLog(
+        self.quarantine = VersionedTable(
             spark, f"{folder}/quarantine", f"{origin}, reason string, msg_value string"
         )
         self._checkpoint = f"{folder}/checkpoints/spool_decoder"
 
     def stream(self, files: DataFrame) -> Stream:
         """The query over a stream of spool files."""
-        return batch_stream(classify(split_lines(files)), self._write, self._checkpoint)
+        return batch_stream(files, self._write, self._checkpoint)
 
-    def _write(self, lines: DataFrame, load: Load) -> None:
+    def _write(self, files: DataFrame, load: Load) -> None:
+        lines = classify(split_lines(spread(files, by="file_name")))
         invalid = F.col("reason").isNotNull()
         with cached(lines.withColumn("msg_value", F.when(invalid, F.col("msg_value")))) as lines:
             self.events.append(lines.where(~invalid), load)
@@ -80,12 +81,12 @@ def ingest_spool_to_topic(
 ) -> DataFrame:
     """Publish each line of the arriving spool files as a message keyed by its address.
 
-    Writes ``topic``, and returns the messages found in it. The ``ingest`` command runs the same
-    stream on a live spool folder.
+    The stored files are put back into a spool folder as their time comes. Writes ``topic``, and
+    returns the messages found in it. The ``ingest`` command runs the same stream on a live folder.
     """
     folder = job_folder(spark, out)
     topic = FolderTopic(spark, f"{folder}/topic")
-    replay = Replay(read_table(spark, data_dir, "spool_files"), f"{folder}/replay")
+    replay = SpoolReplay(read_table(spark, data_dir, "spool_files"), f"{folder}/replay")
     replay.run(ingest_stream(replay.rows, topic, folder))
     return topic.read().select("msg_key", "msg_value", "partition_no")
 
@@ -100,6 +101,6 @@ def stream_decode_spool(
     """
     folder = job_folder(spark, out)
     decoder = SpoolDecoder(spark, folder)
-    feed = open_feed(spark, data_dir, "spool_files", folder, live)
+    feed = open_feed(spark, data_dir, "spool_files", folder, live, order_by=None)
     feed.run(decoder.stream(feed.rows))
     return decoder.events.read()

@@ -8,7 +8,7 @@ batch operators together with each micro-batch, which also keeps hot keys spread
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwarden.catalog import job
@@ -18,17 +18,23 @@ from clickwarden.operators.events import having
 from clickwarden.operators.impressions import clicks_with_impression
 from clickwarden.operators.salting import repeated
 from clickwarden.operators.spacing import admit_spaced
-from clickwarden.session import job_folder, lookup_table, materialize
-from clickwarden.sources.captures import SCHEMAS
-from clickwarden.sources.tables import KEPT_VERSIONS, AppendLog, Load, VersionedTable
 from clickwarden.services.clocks import split_clock, with_clock
 from clickwarden.services.feeds import open_feed
 from clickwarden.services.runtime import Stream, batch_stream
+from clickwarden.session import job_folder, lookup_table, materialize
+from clickwarden.sources.captures import SCHEMAS
+from clickwarden.sources.tables import Load, VersionedTable
 
 LOOKBACK_S = 600
 EVENT_IDENTITY = ["ip", "event_type", "event_time", "url"]
 
 
+def _oldest_needed(events: DataFrame, now_us: int) -> Column:
+    """Where the look-back of coming rows can begin. In a backlog, the clock is far ahead of them."""
+    progress_us = events.agg(F.max(F.unix_micros("arrived_at"))).scalar()
+    return F.timestamp_micros(F.least(progress_us, F.lit(now_us)) - LOOKBACK_S * MICROS)
+
+
 def without_resends(events: DataFrame, kept_before: DataFrame) -> DataFrame:
     """The events that follow no kept copy of themselves by less than :data:`LOOKBACK_S`.
 
@@ -56,11 +62,9 @@ class ResendFilter:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = SCHEMAS["site_events"]
-        self.kept = AppendLog(spark, f"{folder}/kept_events", schema)
+        self.kept = VersionedTable(spark, f"{folder}/kept_events", schema)
         self._checkpoint = f"{folder}/checkpoints/resend_filter"
-        self.remembered = VersionedTable(
-            spark, f"{self._checkpoint}/remembered", schema, keep_versions=KEPT_VERSIONS
-        )
+        self.remembered = VersionedTable(spark, f"{self._checkpoint}/remembered", schema)
 
     def stream(self, events: DataFrame, clock: DataFrame) -> Stream:
         """The query over a stream of site events."""
@@ -70,8 +74,8 @@ class ResendFilter:
         events, now_us = split_clock(batch)
         remembered = self.remembered.read()
         self.kept.append(without_resends(events, remembered), load)
-        known = remembered.unionByName(self.kept.read(load))
-        is_recent = F.col("arrived_at") > instant_at(now_us - LOOKBACK_S * MICROS)
+        known = remembered.unionByName(self.kept.last_write())
+        is_recent = F.col("arrived_at") > _oldest_needed(known, now_us)
         self.remembered.replace(known.where(is_recent), load)
 
 
@@ -82,7 +86,7 @@ class ClickMatcher:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.matches = AppendLog(
+        self.matches = VersionedTable(
             spark,
             f"{folder}/click_matches",
             "ip string, url string, clicked_at timestamp, shown_at timestamp",
@@ -92,7 +96,6 @@ class ClickMatcher:
             spark,
             f"{self._checkpoint}/remembered",
             "ip string, url string, event_type string, arrived_at timestamp",
-            keep_versions=KEPT_VERSIONS,
         )
 
     def stream(self, events: DataFrame, clock: DataFrame) -> Stream:
@@ -103,8 +106,8 @@ class ClickMatcher:
 
     def _write(self, batch: DataFrame, load: Load) -> None:
         events, now_us = split_clock(batch)
-        now, oldest = (instant_at(now_us - ago_s * MICROS) for ago_s in (0, LOOKBACK_S))
         events, at = events.unionByName(self.remembered.read()), F.col("arrived_at")
+        now, oldest = instant_at(now_us), _oldest_needed(events, now_us)
         settled = events.where(at < now)
         shown = clicks_with_impression(settled, "arrived_at", LOOKBACK_S)
         instants = {f"{name}_at": F.timestamp_micros(f"{name}_us") for name in ("clicked", "shown")}

@@ -1,21 +1,26 @@
-"""Running summaries of the traffic, as windowed aggregates whose state a watermark bounds."""
+"""Running summaries of the traffic. Every row counts, however late it reaches the stream."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwarden.catalog import job
-from clickwarden.functions.times import MICROS, MINUTE_S, period_start, utc_day
+from clickwarden.functions.times import MICROS, MINUTE_S, instant_at, period_start
 from clickwarden.functions.wire import is_click, is_impression
 from clickwarden.operators.decode import classify
 from clickwarden.operators.events import having, on_served_sites
-from clickwarden.session import job_folder
+from clickwarden.services.clocks import (
+    DEFAULT_DISORDER_S,
+    split_clock,
+    with_arrival_watermark,
+    with_clock,
+)
+from clickwarden.services.feeds import is_delivered_in_time, open_feed
+from clickwarden.services.runtime import Stream, batch_stream, stateful_stream
+from clickwarden.session import cached, job_folder
 from clickwarden.sources.captures import ENVELOPE, SCHEMAS, read_table
-from clickwarden.sources.tables import KEPT_VERSIONS, AppendLog, Load, SinkTable, VersionedTable
-from clickwarden.services.clocks import DEFAULT_DISORDER_S, with_arrival_watermark
-from clickwarden.services.feeds import open_feed
-from clickwarden.services.runtime import Stream, stateful_stream
+from clickwarden.sources.tables import Load, VersionedTable
 
 SPELL_GAP_S = 600
 
@@ -28,35 +33,65 @@ ALERT_MIN_REJECTS = 5
 ALERT_ONE_IN = 20
 
 SPELL_SCHEMA = (
-    "ip string, started_at timestamp, ended_at timestamp, events long, clicks long, span_s long"
+    "ip string, started_at timestamp, ended_at timestamp, events long, clicks long, first_s long,"
+    " last_s long"
 )
 MINUTE_SCHEMA = (
     "site string, minute_start timestamp, events long, clicks long, impressions long,"
-    " stragglers long, day date"
+    " stragglers long"
 )
-PERIOD_SCHEMA = "period_start timestamp, messages long, rejected long, alert boolean"
+PERIOD_SCHEMA = "period_start timestamp, messages long, rejected long"
 
+_SPELL_MERGES = {
+    "started_at": F.min,
+    "ended_at": F.max,
+    "events": F.sum,
+    "clicks": F.sum,
+    "first_s": F.min,
+    "last_s": F.max,
+}
 
-def activity_spells(
-    events: DataFrame, clock: DataFrame, disorder_s: int = DEFAULT_DISORDER_S
-) -> DataFrame:
-    """Each address's spells of activity, as they close.
 
-    Streams are started with local merging of sessions on, so a hot address is reduced to a few
-    partial spells in each task before it is shuffled.
+def _added_up(counts: DataFrame, *keys: str) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in counts.columns if name not in keys)
+    return counts.groupBy(*keys).agg(*sums)
+
+
+def _spells_by(pieces: DataFrame, key: Column | str) -> DataFrame:
+    merged = (merge(name).alias(name) for name, merge in _SPELL_MERGES.items())
+    return pieces.groupBy("ip", key).agg(*merged).select("ip", *_SPELL_MERGES)
+
+
+def whole_spells(pieces: DataFrame) -> DataFrame:
+    """Join the pieces of spells that are no further apart than the gap.
+
+    Pieces that start in one period of that length are joined first, which leaves few per address.
     """
-    second = F.unix_seconds("event_time")
-    return (
-        with_arrival_watermark(having(events, "ip"), clock, disorder_s)
-        .groupBy("ip", F.session_window("arrived_at", f"{SPELL_GAP_S} seconds"))
-        .agg(
-            F.min("arrived_at").alias("started_at"),
-            F.max("arrived_at").alias("ended_at"),
-            F.count("*").alias("events"),
-            F.count_if(is_click()).alias("clicks"),
-            (F.max(second) - F.min(second)).alias("span_s"),
-        )
+    ordered = Window.partitionBy("ip").orderBy("started_at")
+    reached = F.max("ended_at").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.unix_micros("started_at") - F.unix_micros(reached) > SPELL_GAP_S * MICROS
+    coarse = _spells_by(pieces, period_start("started_at", SPELL_GAP_S)).withColumn("opens", opens)
+    return _spells_by(coarse.withColumn("spell", F.count_if("opens").over(ordered)), "spell")
+
+
+def activity_spells(events: DataFrame, clock: DataFrame, in_time: Column | None) -> DataFrame:
+    """Each address's spells of activity as they close, and each row not ``in_time`` as a piece.
+
+    The watermark would drop such rows. Streams are started with local merging of sessions on, so a
+    hot address is reduced to a few partial spells in each task before it is shuffled.
+    """
+    arrived_at, second = F.col("arrived_at"), F.unix_seconds("event_time")
+    values = arrived_at, arrived_at, F.lit(1), is_click().cast("int"), second, second
+    piece = dict(zip(_SPELL_MERGES, values, strict=True))
+    events = having(events, "ip")
+    timely = events if in_time is None else events.where(in_time)
+    spells = _spells_by(
+        with_arrival_watermark(timely, clock, DEFAULT_DISORDER_S).withColumns(piece),
+        F.session_window("arrived_at", f"{SPELL_GAP_S} seconds"),
     )
+    if in_time is None:
+        return spells
+    return spells.union(events.where(~in_time).withColumns(piece).select(spells.columns))
 
 
 def is_timely() -> Column:
@@ -65,38 +100,80 @@ def is_timely() -> Column:
     return F.coalesce(offset <= TIMELY_S * MICROS, F.lit(False))
 
 
-def site_minutes(traffic: DataFrame, disorder_s: int = DEFAULT_DISORDER_S) -> DataFrame:
-    """Running counts of timely events per site and minute of event time.
+class SiteCounters:
+    """Adds events to their site's ``minutes`` of event time, and sets ``untimely`` ones aside."""
 
-    Only timely events move the watermark, and it trails by the most that two of them can differ.
-    """
-    straggles = period_start("arrived_at", MINUTE_S) > period_start("event_time", MINUTE_S)
-    return (
-        traffic.where(is_timely())
-        .withWatermark("event_time", f"{2 * TIMELY_S + disorder_s} seconds")
-        .groupBy("site", F.window("event_time", f"{MINUTE_S} seconds"))
-        .agg(
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.minutes = VersionedTable(
+            spark,
+            f"{folder}/site_minutes",
+            MINUTE_SCHEMA,
+            combine=lambda counts: _added_up(counts, "site", "minute_start"),
+        )
+        self.untimely = VersionedTable(spark, f"{folder}/untimely_events", SCHEMAS["site_events"])
+        self._checkpoint = f"{folder}/checkpoints/minutes"
+
+    def stream(self, traffic: DataFrame) -> Stream:
+        """The query over a stream of events with their ``site``, in any order."""
+        return batch_stream(traffic, self._write, self._checkpoint)
+
+    def _write(self, traffic: DataFrame, load: Load) -> None:
+        minute_start = period_start("event_time", MINUTE_S)
+        by_minute = traffic.where(is_timely()).groupBy("site", minute_start.alias("minute_start"))
+        counts = by_minute.agg(
             F.count("*").alias("events"),
             F.count_if(is_click()).alias("clicks"),
             F.count_if(is_impression()).alias("impressions"),
-            F.count_if(straggles).alias("stragglers"),
+            F.count_if(period_start("arrived_at", MINUTE_S) > minute_start).alias("stragglers"),
         )
-        .withColumns({"minute_start": F.col("window.start"), "day": utc_day("window.start")})
-    )
+        self.minutes.append(counts, load)
+        self.untimely.append(traffic.where(~is_timely()).withColumnRenamed("site", "url"), load)
 
 
-def reject_rates(
-    messages: DataFrame, clock: DataFrame, disorder_s: int = DEFAULT_DISORDER_S
-) -> DataFrame:
-    """The numbers of messages and of rejects in each period, as the periods close."""
+def _with_alert(counts: DataFrame) -> DataFrame:
     rejected = F.col("rejected")
     alert = (rejected >= ALERT_MIN_REJECTS) & (rejected * ALERT_ONE_IN > F.col("messages"))
-    return (
-        with_arrival_watermark(classify(messages).select("arrived_at", "reason"), clock, disorder_s)
-        .groupBy(F.window("arrived_at", f"{ALERT_PERIOD_S} seconds"))
-        .agg(F.count("*").alias("messages"), F.count("reason").alias("rejected"))
-        .withColumns({"period_start": F.col("window.start"), "alert": alert})
-    )
+    return _added_up(counts, "period_start").withColumn("alert", alert)
+
+
+class RejectMonitor:
+    """Counts messages and rejects per period, and appends each alerting period to ``alerts`` once.
+
+    A period is judged when the clock has passed its end, and again if late messages add to it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.alerts = VersionedTable(spark, f"{folder}/alerts", PERIOD_SCHEMA)
+        path = f"{folder}/reject_rates"
+        self._counts = VersionedTable(spark, path, PERIOD_SCHEMA, combine=_with_alert)
+        self._checkpoint = f"{folder}/checkpoints/reject_rates"
+
+    def stream(self, messages: DataFrame, clock: DataFrame) -> Stream:
+        """The query over a stream of messages."""
+        outcomes = classify(messages).select(
+            period_start("arrived_at", ALERT_PERIOD_S).alias("period_start"),
+            F.lit(1).alias("messages"),
+            F.col("reason").isNotNull().cast("int").alias("rejected"),
+        )
+        return batch_stream(with_clock(outcomes, clock), self._write, self._checkpoint)
+
+    def rates(self) -> DataFrame:
+        """Every period so far, with its counts and whether they amount to an ``alert``."""
+        return _with_alert(self._counts.stored())
+
+    def _write(self, batch: DataFrame, load: Load) -> None:
+        with cached(_added_up(batch, "period_start", "clock_at")) as summed:
+            counts, now_us = split_clock(summed)
+            self._counts.append(counts, load)
+
+        # The alerts' mark is the latest start of a period that the clock has closed.
+        start, judged_us = F.col("period_start"), self.alerts.current().mark
+        closed_us = max(now_us - ALERT_PERIOD_S * MICROS, judged_us)
+        oldest_change = self._counts.last_write().agg(F.min(start)).scalar()
+        is_due = start.between(F.least(oldest_change, instant_at(judged_us)), instant_at(closed_us))
+        alerting = _with_alert(self._counts.stored().where(is_due)).where("alert")
+        new = alerting.join(self.alerts.read(), "period_start", "left_anti")
+        self.alerts.append(new, load, mark=closed_us)
 
 
 @job
@@ -105,14 +182,19 @@ def stream_ip_sessions(
 ) -> DataFrame:
     """Emit each address's spell of activity once it has been silent for ten minutes.
 
-    Writes ``spells``.
+    Writes ``spells``. Rows that reach a live stream late are joined to their spells in that table.
     """
     folder = job_folder(spark, out)
-    table = SinkTable(spark, f"{folder}/spells", SPELL_SCHEMA)
+    table = VersionedTable(spark, f"{folder}/spells", SPELL_SCHEMA, combine=whole_spells)
     feed = open_feed(spark, data_dir, "site_events", folder, live, unused=["url"])
-    spells = activity_spells(feed.rows, feed.clock)
-    feed.run(Stream(spark, table.writer(spells), f"{folder}/checkpoints/spells"))
-    return table.read()
+
+    def append(pieces: DataFrame, load: Load) -> None:
+        table.append(whole_spells(pieces), load)
+
+    spells = activity_spells(feed.rows, feed.clock, is_delivered_in_time() if live else None)
+    feed.run(stateful_stream(spells, append, f"{folder}/checkpoints/spells"))
+    span_s = F.col("last_s") - F.col("first_s")
+    return table.read().withColumn("span_s", span_s).drop("first_s", "last_s")
 
 
 @job
@@ -124,22 +206,10 @@ def stream_site_minutes(
     Writes ``site_minutes``, and the events with unusable times to ``untimely_events``.
     """
     folder = job_folder(spark, out)
-    site_list = read_table(spark, data_dir, "site_list")
-    minutes = VersionedTable(spark, f"{folder}/site_minutes", MINUTE_SCHEMA, "day", KEPT_VERSIONS)
-    untimely = SinkTable(spark, f"{folder}/untimely_events", SCHEMAS["site_events"])
-    feed = open_feed(spark, data_dir, "site_events", folder, live)
-    traffic = on_served_sites(feed.rows, site_list)
-    set_aside = traffic.where(~is_timely()).withColumnRenamed("site", "url")
-
-    def upsert(changed: DataFrame, load: Load) -> None:
-        minutes.upsert(changed, ["site", "minute_start"], load)
-
-    checkpoints = f"{folder}/checkpoints"
-    feed.run(
-        stateful_stream(site_minutes(traffic), upsert, f"{checkpoints}/minutes", mode="update"),
-        Stream(spark, untimely.writer(set_aside), f"{checkpoints}/untimely"),
-    )
-    return minutes.read().drop("day")
+    counters = SiteCounters(spark, folder)
+    feed = open_feed(spark, data_dir, "site_events", folder, live, order_by=None)
+    feed.run(counters.stream(on_served_sites(feed.rows, read_table(spark, data_dir, "site_list"))))
+    return counters.minutes.read()
 
 
 @job
@@ -151,14 +221,7 @@ def stream_reject_alerts(
     Writes every period to ``reject_rates``, and each alert once to ``alerts``.
     """
     folder = job_folder(spark, out)
-    rates = AppendLog(spark, f"{folder}/reject_rates", PERIOD_SCHEMA)
-    alerts = AppendLog(spark, f"{folder}/alerts", PERIOD_SCHEMA)
+    monitor = RejectMonitor(spark, folder)
     feed = open_feed(spark, data_dir, "topic_messages", folder, live, unused=ENVELOPE)
-
-    def record(periods: DataFrame, load: Load) -> None:
-        rates.append(periods, load)
-        alerts.append(periods.where("alert"), load)
-
-    periods = reject_rates(feed.rows, feed.clock)
-    feed.run(stateful_stream(periods, record, f"{folder}/checkpoints/reject_rates"))
-    return rates.read()
+    feed.run(monitor.stream(feed.rows, feed.clock))
+    return monitor.rates()

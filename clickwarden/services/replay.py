@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwarden.errors import ReconciliationError
-from clickwarden.functions.times import DAY_S, MICROS, epoch_micros
+from clickwarden.functions.times import DAY_S, MICROS, ceil_to, epoch_micros
+from clickwarden.services.runtime import Stream
 from clickwarden.session import WRITE_UNSORTED, session_settings, spread
+from clickwarden.sources.captures import file_watcher
 from clickwarden.sources.files import Folder
-from clickwarden.services.runtime import Stream
+from clickwarden.sources.spool import restore_spool, watch_spool
 
 # Unless told where to cut, even a small table is sliced, so that state passes between batches.
 MIN_SLICES = 3
@@ -22,14 +24,16 @@ ROWS_PER_CORE = 2_000_000
 _MIN_ROWS_PER_FILE = 100_000
 _FILES_PER_CORE = 3
 _QUANTILE_ACCURACY = 100
+_BYTES_PER_LINE = 100
 
 
 class Replay:
     """A table as the stream ``rows`` with its ``clock``, delivered in slices of time.
 
-    Slices are sized so that a micro-batch fits the cluster, and also end at any ``cuts``. After
-    the last one the clock runs on for ``settle_s``, which closes whatever is still open. Each task
-    files its own rows under their slices, so a large table is not shuffled. The plan and the
+    Slices are sized so that a micro-batch fits the cluster. They also end at any ``cuts``, and with
+    each period of ``every_s`` that has rows. After the last one the clock runs on for ``settle_s``,
+    which closes whatever is still open. Each task files its own rows under their slices, so a large
+    table is not shuffled, and a slice is discarded once it has been processed. The plan and the
     progress are kept in ``path``, and an interrupted replay of the same table can be run again.
     """
 
@@ -40,29 +44,34 @@ class Replay:
         order_by: str = "arrived_at",
         cuts: Sequence[datetime] | None = None,
         settle_s: int = DAY_S,
+        every_s: int | None = None,
     ) -> None:
         spark = self._spark = table.sparkSession
         self._folder = Folder(spark, path)
-        resumes = self._folder.has("plan.json")
-        plan = self._folder.pinned("plan.json", lambda: _plan(table, order_by, cuts, settle_s))
-        if resumes and table.count() != plan["rows"]:
-            raise ReconciliationError(f"the table has changed since the replay in {path} began")
-        self._ends_us = plan["ends_us"]
-
-        slice_no = self.slice_of(F.unix_micros(order_by))
-        sliced = spread(table, by=order_by).withColumn("slice", slice_no)
-        writer = sliced.write.partitionBy("slice").option("maxRecordsPerFile", plan["file_rows"])
-        with session_settings(spark, WRITE_UNSORTED):
-            self._folder.publish("staged", writer.parquet)
-
-        delivered = Folder(spark, f"{path}/rows").create()
-        strikes = Folder(spark, f"{path}/clock").create()
-        self.rows = spark.readStream.schema(table.schema).parquet(
-            delivered, recursiveFileLookup=True
-        )
-        self.clock = spark.readStream.json(strikes, "clock_us long").select(
-            F.timestamp_micros("clock_us").alias("clock_at")
+        at, size = F.unix_micros(order_by), self._size(table)
+        plan = self._folder.pinned(
+            "plan.json", lambda: _plan(table, size, at, cuts, settle_s, every_s)
         )
+        if size != plan["size"]:
+            raise ReconciliationError(f"the table has changed since the replay in {path} began")
+        self.start_us, self.ends_us = plan["start_us"], plan["ends_us"]
+
+        sliced = spread(table, by=order_by).withColumn("slice", self.slice_of(at))
+        self._folder.publish("staged", lambda path: self._stage(sliced, path, plan["file_rows"]))
+        self.rows = self._watch(table, Folder(spark, f"{path}/rows").create())
+        strikes = file_watcher(spark).json(Folder(spark, f"{path}/clock").create(), "clock_us long")
+        self.clock = strikes.select(F.timestamp_micros("clock_us").alias("clock_at"))
+
+    def _size(self, table: DataFrame) -> int:
+        return table.count()
+
+    def _stage(self, sliced: DataFrame, path: str, file_rows: int) -> None:
+        with session_settings(self._spark, WRITE_UNSORTED):
+            sliced.write.partitionBy("slice").option("maxRecordsPerFile", file_rows).parquet(path)
+
+    def _watch(self, table: DataFrame, path: str) -> DataFrame:
+        reader = file_watcher(self._spark, bounded=False).schema(table.schema)
+        return reader.parquet(path, recursiveFileLookup=True)
 
     def slice_of(self, micros: Column) -> Column:
         """The number of the slice that holds an instant in epoch microseconds, by binary search."""
@@ -71,38 +80,65 @@ class Replay:
             if low >= high:
                 return F.lit(low)
             middle = (low + high) // 2
-            earlier = micros < self._ends_us[middle]
+            earlier = micros < self.ends_us[middle]
             return F.when(earlier, among(low, middle)).otherwise(among(middle + 1, high))
 
-        return among(0, len(self._ends_us) - 1)
+        return among(0, len(self.ends_us) - 1)
 
-    def slices(self) -> Iterator[int]:
-        """Deliver one slice after another, yielding its number."""
-        for number, end_us in enumerate(self._ends_us):
+    def slices(self, before_strike: Callable[[int], object] = lambda number: None) -> Iterator[int]:
+        """Deliver a slice's rows, strike the clock and yield its number, then go on to the next."""
+        for number, end_us in enumerate(self.ends_us):
             if self._folder.has(staged := f"staged/slice={number}"):
                 self._folder.move(staged, f"rows/slice-{number}")
+            before_strike(number)
             self._folder.publish_json(f"clock/{number}.json", {"clock_us": end_us})
             yield number
+            self._folder.discard(f"rows/slice-{number}")
 
     def run(self, *streams: Stream) -> None:
         """After each slice, let the streams catch up from their checkpoints in the order given."""
         for number in self.slices():
             for stream in streams:
-                stream.catch_up(flush=number == len(self._ends_us) - 1)
+                stream.catch_up(flush=number == len(self.ends_us) - 1)
+
+
+class SpoolReplay(Replay):
+    """A replay of ``spool_files`` that puts them back into a spool folder, as text files."""
+
+    def _size(self, table: DataFrame) -> int:
+        lines = F.ceil((F.octet_length("file_text") + 1) / _BYTES_PER_LINE)
+        return table.agg(F.zeroifnull(F.sum(lines))).first()[0]
+
+    def _stage(self, sliced: DataFrame, path: str, file_rows: int) -> None:
+        restore_spool(sliced.withColumn("folder", F.format_string("slice=%d", "slice")), path)
+
+    def _watch(self, table: DataFrame, path: str) -> DataFrame:
+        return watch_spool(self._spark, path)
 
 
-def _plan(table: DataFrame, order_by: str, cuts: Sequence[datetime] | None, settle_s: int) -> dict:
+def _plan(
+    table: DataFrame,
+    size: int,
+    at: Column,
+    cuts: Sequence[datetime] | None,
+    settle_s: int,
+    every_s: int | None,
+) -> dict:
     """Decide where the slices end, and on a file size that gives each core a part of a slice."""
-    total, cores = table.count(), table.sparkSession.sparkContext.defaultParallelism
-    slices = max(MIN_SLICES if cuts is None else 1, math.ceil(total / (ROWS_PER_CORE * cores)))
-    at = F.unix_micros(order_by)
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    fewest = MIN_SLICES if cuts is None and every_s is None else 1
+    slices = max(fewest, math.ceil(size / (ROWS_PER_CORE * cores)))
     shares = [number / slices for number in range(1, slices + 1)]
     even_ends = F.percentile_approx(at, shares, _QUANTILE_ACCURACY * slices)
-    quantiles, last_us = table.agg(even_ends, F.max(at)).first()
+    period_ends = F.collect_set(ceil_to(at + 1, every_s * MICROS)) if every_s else F.array()
+    quantiles, periods, first_us, last_us = table.agg(
+        even_ends, period_ends, F.min(at), F.max(at)
+    ).first()
     ends_us = []
-    if total:
+    if size:
         final_us = last_us + settle_s * MICROS
-        inner_us = {*quantiles[:-1], *map(epoch_micros, cuts or ())}
+        inner_us = {*quantiles[:-1], *periods, *map(epoch_micros, cuts or ())}
+        inner_us |= {end - every_s * MICROS for end in periods if end > min(periods)}
         ends_us = [*sorted(end for end in inner_us if end < final_us), final_us]
-    file_rows = max(_MIN_ROWS_PER_FILE, total // (slices * cores * _FILES_PER_CORE))
-    return {"rows": total, "ends_us": ends_us, "file_rows": file_rows}
+    file_rows = max(_MIN_ROWS_PER_FILE, size // (slices * cores * _FILES_PER_CORE))
+    return {"size": size, "start_us": first_us, "ends_us": ends_us, "file_rows": file_rows}

@@ -7,12 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwarden.functions.times import NEVER, tick_from
-from clickwarden.operators.events import having
-from clickwarden.operators.windows import TOP_PLACES, busiest_per_tick, each_tick
-from clickwarden.sources.tables import AppendLog, Load
+from clickwarden.functions.times import MICROS, tick_from
+from clickwarden.operators.bans import Bans
+from clickwarden.operators.windows import TOP_PLACES, busiest_per_tick, each_tick, spans_between
 from clickwarden.services.detector import Detector
-from clickwarden.services.window_state import closed_ticks
+from clickwarden.services.window_state import ClosedTicks
+from clickwarden.sources.tables import Load, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -24,39 +24,40 @@ class TickReports:
     """An observer for :meth:`Detector.stream` that appends both reports to ``table``."""
 
     def __init__(self, spark: SparkSession, folder: str, detector: Detector) -> None:
-        self.table = AppendLog(spark, f"{folder}/tick_reports", SCHEMA)
-        self._registry = detector.registry
-        self._slide_s = detector.profile.slide_s
-
-    def __call__(self, spans: DataFrame, load: Load) -> None:
-        closed = closed_ticks(spans)
-        if closed is None:
-            return
-        windows = having(spans, "ip").where(~F.col("lists"))
-        busiest = busiest_per_tick(windows, self._slide_s, TOP_PLACES)
-        top = busiest.withColumn("report", F.lit("top"))
-        listed = self._listed(*closed).withColumn("report", F.lit("listed"))
+        self.table = VersionedTable(spark, f"{folder}/tick_reports", SCHEMA)
+        self._detector = detector
+        self._profile = detector.profile
+
+    def __call__(self, ticks: ClosedTicks, load: Load) -> None:
+        entries = self._detector.entries_for(ticks)
+        top = self._top(ticks, entries).withColumn("report", F.lit("top"))
+        listed = self._listed(ticks, entries).withColumn("report", F.lit("listed"))
         self.table.append(top.unionByName(listed, allowMissingColumns=True), load)
-        self._mention_empty(load, *closed)
-
-    def _listed(self, from_s: int, to_s: int) -> DataFrame:
-        starts = tick_from(F.unix_micros("registered_at"), self._slide_s)
-        ends = tick_from(F.unix_micros("expires_at"), self._slide_s)
-        live = self._registry.table.read().select(
+        self._mention_empty(ticks.from_s, ticks.to_s)
+
+    def _top(self, ticks: ClosedTicks, entries: DataFrame) -> DataFrame:
+        bans, slide_s = Bans(entries, self._profile.expiry_s), self._profile.slide_s
+        kept = bans.suppress(ticks.stats, F.col("tick_s") * MICROS)
+        windows = spans_between(kept, self._profile, ticks.from_s, ticks.to_s)
+        return busiest_per_tick(bans.trim_spans(windows, slide_s), slide_s, TOP_PLACES)
+
+    def _listed(self, ticks: ClosedTicks, entries: DataFrame) -> DataFrame:
+        slide_s = self._profile.slide_s
+        starts = tick_from(F.unix_micros("registered_at"), slide_s)
+        ends = tick_from(F.unix_micros("expires_at"), slide_s)
+        live = entries.select(
             "ip",
-            F.greatest(starts, F.lit(from_s)).alias("from_s"),
-            F.least(ends - self._slide_s, F.lit(to_s)).alias("to_s"),
+            F.greatest(starts, F.lit(ticks.from_s)).alias("from_s"),
+            F.least(ends - slide_s, F.lit(ticks.to_s)).alias("to_s"),
         )
-        return each_tick(live.where(F.col("from_s") <= F.col("to_s")), self._slide_s).distinct()
+        return each_tick(live.where(F.col("from_s") <= F.col("to_s")), slide_s).distinct()
 
-    def _mention_empty(self, load: Load, from_s: int, to_s: int) -> None:
+    def _mention_empty(self, from_s: int, to_s: int) -> None:
         """Say at how many of the closed ticks each report has no rows."""
         tick_s = F.col("tick_s")
         filled = (F.count_distinct(F.when(F.col("report") == name, tick_s)) for name in _WHEN_EMPTY)
-        earliest_s, *counts = self.table.read(load).agg(F.min(tick_s), *filled).first()
-        if from_s == NEVER + self._slide_s:
-            from_s = to_s if earliest_s is None else earliest_s
-        ticks = (to_s - from_s) // self._slide_s + 1
+        counts = self.table.last_write().agg(*filled).first()
+        ticks = (to_s - from_s) // self._profile.slide_s + 1
         for remark, count in zip(_WHEN_EMPTY.values(), counts):
             if count < ticks:
                 log.info("%s at %d of the ticks %d to %d", remark, ticks - count, from_s, to_s)

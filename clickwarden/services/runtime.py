@@ -5,13 +5,13 @@ from __future__ import annotations
 import signal
 import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clickwarden.session import cached, session_settings, shuffle_partitions
+from clickwarden.session import MANY_SMALL_FILES, cached, session_settings, shuffle_partitions
 from clickwarden.sources.files import Folder
 from clickwarden.sources.tables import Load
 
@@ -26,12 +26,20 @@ _PLAIN_RENAMES = (
 class Stream:
     """A query over a stream that starts afresh the first time and resumes from then on."""
 
-    def __init__(self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        writer: DataStreamWriter,
+        checkpoint: str,
+        settings: Mapping[str, str] | None = None,
+    ) -> None:
         self._spark = spark
         self._writer = writer.option("checkpointLocation", checkpoint)
         self._settings = {
             "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)),
             f"{_SETTING}sessionWindow.merge.sessions.in.local.partition": "true",
+            **MANY_SMALL_FILES,
+            **(settings or {}),
         }
         if Folder(spark, checkpoint).is_mounted():
             # Just as atomic there, and spares the default manager's subprocesses for each file.
@@ -50,14 +58,17 @@ class Stream:
         settings = self._settings | {f"{_SETTING}noDataMicroBatches.enabled": str(flush)}
         with session_settings(self._spark, settings):
             query = self._writer.trigger(availableNow=True).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
 
 
 def batch_stream(
-    rows: DataFrame, handle: BatchHandler, checkpoint: str, mode: str = "append"
+    rows: DataFrame,
+    handle: BatchHandler,
+    checkpoint: str,
+    settings: Mapping[str, str] | None = None,
 ) -> Stream:
     """Pass each micro-batch to ``handle``; read positions are saved only after it returns.
 
@@ -65,14 +76,15 @@ def batch_stream(
     """
     spark = rows.sparkSession
     writer_id = Folder(spark, checkpoint).pinned("writer.json", lambda: uuid.uuid4().hex)
-    writer = rows.writeStream.outputMode(mode).foreachBatch(
-        lambda batch, number: handle(batch, Load(writer_id, number))
-    )
-    return Stream(spark, writer, checkpoint)
+    writer = rows.writeStream.foreachBatch(lambda batch, n: handle(batch, Load(writer_id, n)))
+    return Stream(spark, writer, checkpoint, settings)
 
 
 def stateful_stream(
-    rows: DataFrame, handle: BatchHandler, checkpoint: str, mode: str = "append"
+    rows: DataFrame,
+    handle: BatchHandler,
+    checkpoint: str,
+    settings: Mapping[str, str] | None = None,
 ) -> Stream:
     """:func:`batch_stream` for rows that come out of Spark's state store; skips empty batches.
 
@@ -85,7 +97,7 @@ def stateful_stream(
             if batch.count():
                 handle(batch, load)
 
-    return batch_stream(rows, compute_and_handle, checkpoint, mode)
+    return batch_stream(rows, compute_and_handle, checkpoint, settings)
 
 
 def shutdown_signal() -> threading.Event:

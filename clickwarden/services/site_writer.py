@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,17 +14,24 @@ from clickwarden.catalog import job
 from clickwarden.functions.spool_files import site_label, site_of
 from clickwarden.functions.wire import EVENT_TYPES, encode_event
 from clickwarden.operators.decode import split_lines
+from clickwarden.services.feeds import StoredFeed
+from clickwarden.services.runtime import Stream, batch_stream
 from clickwarden.session import job_folder
-from clickwarden.sources.captures import SCHEMAS, read_tables
+from clickwarden.sources.captures import SCHEMAS, read_table
 from clickwarden.sources.files import Folder
 from clickwarden.sources.spool import MAX_LINES_PER_FILE, read_spool
-from clickwarden.sources.tables import AppendLog, Load
-from clickwarden.services.replay import Replay
-from clickwarden.services.runtime import Stream, batch_stream
+from clickwarden.sources.tables import Load, VersionedTable
 
 # How often the live service hands files over.
 FLUSH_EVERY_S = 30
 
+REJECTED_SCHEMA = f"{SCHEMAS['site_events']}, reason string"
+
+# Rejected events are written along with the others, under a label that no site can have.
+_REJECTED = "~rejected"
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_SITES_AT_ONCE = 16
+
 
 def route_to_sites(events: DataFrame, site_list: DataFrame) -> DataFrame:
     """Add the ``site`` that an event belongs to, and the ``reason`` if no site accepts it."""
@@ -48,15 +57,14 @@ class SiteWriter:
         self, site_list: DataFrame, spool_path: str, folder: str, stamp_arrival: bool = False
     ) -> None:
         spark = site_list.sparkSession
-        self.rejected = AppendLog(
-            spark, f"{folder}/rejected_events", f"{SCHEMAS['site_events']}, reason string"
-        )
+        self.rejected = VersionedTable(spark, f"{folder}/rejected_events", REJECTED_SCHEMA)
         self._site_list = site_list
         self._spool = Folder(spark, spool_path)
         self._checkpoint = Folder(spark, f"{folder}/checkpoints/site_writer")
         self._stamp_arrival = stamp_arrival
         self._run = uuid.uuid4()
         self._files_written: Counter[str] = Counter()
+        self._renamers = ThreadPoolExecutor(_SITES_AT_ONCE)
 
     def stream(self, events: DataFrame) -> Stream:
         """The query. Nothing is buffered between batches, so a stop holds nothing back."""
@@ -70,32 +78,42 @@ class SiteWriter:
         return split_lines(owned).select("site", F.col("msg_value").alias("line"))
 
     def _write(self, events: DataFrame, load: Load) -> None:
-        """Write a batch's files to a hidden folder, then rename them into view one by one.
+        """Write a batch's files to a hidden folder in one pass, then rename them into view.
 
         After a crash the same hidden folder is found again, and only what is left in it is moved.
         """
         receipt, staged = f"handed_over/{load}.json", f"_batch-{load}"
         if self._checkpoint.has(receipt):
             return
-        routed = route_to_sites(events, self._site_list)
-        self.rejected.append(routed.where(F.col("reason").isNotNull()), load)
-        writer = (
-            routed.where(F.col("reason").isNull())
-            .select(site_label(F.col("site")).alias("site"), encode_event(self._stamp_arrival))
-            .hint("rebalance", "site")
-            .write.partitionBy("site")
-            .option("maxRecordsPerFile", MAX_LINES_PER_FILE)
-        )
-        self._spool.publish(staged, writer.text)
-        for partition in self._spool.names(staged):
-            site = partition.removeprefix("site=")
-            for part in self._spool.names(f"{staged}/{partition}"):
-                self._files_written[site] += 1
-                name = f"{site}_{self._run}_{self._files_written[site]}"
-                self._spool.move(f"{staged}/{partition}/{part}", name)
+        self._spool.publish(staged, partial(self._write_lines, events))
+        if self._spool.has(rejections := f"{staged}/label={_REJECTED}"):
+            reader = events.sparkSession.read.schema(REJECTED_SCHEMA).options(**_EXACT_TIMES)
+            self.rejected.append(reader.json(f"{self._spool.path}/{rejections}"), load)
+            self._spool.discard(rejections)
+        sites = {name.removeprefix("label=") for name in self._spool.names(staged)} - {_REJECTED}
+        list(self._renamers.map(partial(self._hand_over, staged), sites))
         self._checkpoint.publish_json(receipt, str(self._run))
+        self._checkpoint.discard(f"handed_over/{load._replace(number=load.number - 1)}.json")
         self._spool.discard(staged)
 
+    def _write_lines(self, events: DataFrame, path: str) -> None:
+        sites = self._site_list.withColumn("label", site_label(F.col("site")))
+        is_accepted = F.col("reason").isNull()
+        rejection = F.to_json(F.struct(*events.columns, "reason"), _EXACT_TIMES)
+        line = F.when(is_accepted, encode_event(self._stamp_arrival)).otherwise(rejection)
+        lines = (
+            route_to_sites(events, sites)
+            .withColumn("label", F.when(is_accepted, F.col("label")).otherwise(_REJECTED))
+            .hint("rebalance", "label")
+            .select("label", line.alias("line"))
+        )
+        lines.write.partitionBy("label").option("maxRecordsPerFile", MAX_LINES_PER_FILE).text(path)
+
+    def _hand_over(self, staged: str, site: str) -> None:
+        for part in self._spool.names(folder := f"{staged}/label={site}"):
+            self._files_written[site] += 1
+            self._spool.move(f"{folder}/{part}", f"{site}_{self._run}_{self._files_written[site]}")
+
 
 @job
 def write_site_spool(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
@@ -104,8 +122,7 @@ def write_site_spool(spark: SparkSession, data_dir: str, *, out: str | None = No
     Writes ``spool`` and ``rejected_events``, and returns the lines found in the spool.
     """
     folder = job_folder(spark, out)
-    events, site_list = read_tables(spark, data_dir, "site_events", "site_list")
-    writer = SiteWriter(site_list, f"{folder}/spool", folder)
-    replay = Replay(events, f"{folder}/replay")
-    replay.run(writer.stream(replay.rows))
+    writer = SiteWriter(read_table(spark, data_dir, "site_list"), f"{folder}/spool", folder)
+    feed = StoredFeed(spark, data_dir, "site_events")
+    feed.run(writer.stream(feed.rows))
     return writer.lines()

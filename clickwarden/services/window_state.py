@@ -1,190 +1,110 @@
-"""The sliding windows and bans of all addresses, kept in Spark's state store.
+"""The sliding window of a stream: the tick statistics of its recent micro-batches.
 
-Three choices keep this cheap however the traffic is distributed:
+Each batch is combined to one row per address and tick, and stored once in the checkpoint. That
+*part* is never rewritten, and is let go when its last tick has left the window. So a tick writes
+only what has arrived, windows are plain aggregations over the parts, and nothing ties the state to
+a number of partitions. Spark's own sliding windows would copy each row into all sixty of them.
 
-* Events are combined per address and tick before the shuffle, so a hot address arrives as a few
-  rows. Spark allows no stateful aggregate ahead of custom state; an Arrow pass does it instead.
-* State is keyed by a hash *shard* of addresses. A call into Python costs milliseconds per key,
-  whereas a shard is merged and pruned in bulk and only its busy addresses are walked one by one.
-* Ticks are closed by the clock, which every shard receives, rather than by a watermark. Nothing is
-  dropped as late: an event whose tick is closed counts in the first one that is still open.
+Ticks are closed by the clock rather than by a watermark. Nothing is dropped as late: an event whose
+tick is closed counts in the first one that is still open.
 """
 
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Iterator
-from functools import partial
-from itertools import batched
+import math
+from dataclasses import dataclass
 
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.types import StructType
 
 from clickwarden.config import Profile
-from clickwarden.functions.times import NEVER, floor_to, tick_after, tick_from
-from clickwarden.operators.listing import SPAN_SCHEMA, Span, Step, follow_address, steps_by_key
-from clickwarden.session import shuffle_partitions
+from clickwarden.functions.times import NEVER, floor_to, tick_after
+from clickwarden.operators.events import having
+from clickwarden.operators.windows import event_stats
 from clickwarden.sources.files import Folder
-
-SHARDS_PER_PARTITION = 8
+from clickwarden.sources.tables import no_rows
 
 # Stored windows only make sense under the settings that they were built with.
 FIXED_SETTINGS = ("window_s", "slide_s", "expiry_s")
-LIMIT_COLUMNS = ["learned_s", "min_count", "window_threshold"]
 
-_STATE_SCHEMA = "closed_s long, limits array<long>, steps binary"
-_STEPS = pa.schema([("ip", pa.string()), *((name, pa.int64()) for name in Step._fields)])
-_MERGES = [("cnt", "sum"), ("first_s", "min"), ("last_s", "max"), ("banned_until_s", "max")]
-# The values that change nothing when steps are merged.
-_NEUTRAL = {"cnt": 0, "first_s": -NEVER, "last_s": NEVER, "banned_until_s": NEVER}
+_STATS_SCHEMA = "ip string, tick_s long, cnt long, first_s long, last_s long"
+
+
+@dataclass(frozen=True)
+class ClosedTicks:
+    """The ticks ``from_s``..``to_s`` that a batch has closed, and the ``stats`` of their windows.
+
+    Several parts can have a row for one address and tick, but no window has over ``most_rows``.
+    """
+
+    from_s: int
+    to_s: int
+    stats: DataFrame
+    most_rows: int
+
+    def could_reach(self, count: int) -> DataFrame:
+        """Rows of all addresses with ``count`` events in a window, and of few others.
+
+        Such a window has a row with at least its even share, which the scan itself can look for.
+        """
+        return self.stats.where(F.col("cnt") >= math.ceil(count / max(self.most_rows, 1)))
 
 
 class WindowState:
-    """The windows in one checkpoint, whose first start fixes the shape of its ``profile``."""
+    """The window in one checkpoint, whose first start fixes the shape of its ``profile``."""
 
     def __init__(self, spark: SparkSession, checkpoint: str, profile: Profile) -> None:
         wanted = {name: getattr(profile, name) for name in FIXED_SETTINGS}
-        wanted["shards"] = SHARDS_PER_PARTITION * shuffle_partitions(spark)
         fixed = Folder(spark, checkpoint).pinned("settings.json", lambda: wanted)
-        self._shards = fixed.pop("shards")
         self.profile = dataclasses.replace(profile, **fixed)
+        self._folder = Folder(spark, f"{checkpoint}/window")
+
+    def advance(self, batch: DataFrame, number: int) -> ClosedTicks | None:
+        """Take in a batch of events and the clock, and close the ticks that the clock has reached.
 
-    def spans(
-        self,
-        events: DataFrame,
-        clock: DataFrame,
-        *,
-        listing: bool,
-        all_windows: bool,
-        entries: DataFrame | None = None,
-        limits: DataFrame | None = None,
-    ) -> DataFrame:
-        """The stream of each ``ip``'s spans, as in :func:`follow_address`, as their ticks close.
-
-        ``entries`` is a stream of bans made elsewhere, and ``limits`` one of new values for the
-        rate test. With ``all_windows``, one further span without an ip covers all the ticks that
-        the batch closed.
+        The outcome is stored under the batch's number, so a repeated batch has the same one.
         """
-        slide_s, shards = self.profile.slide_s, self._shards
-        addressed = (
-            events.select("ip", tick_after("arrived_at", slide_s).alias("tick_s"), "unix_time_s")
-            .mapInArrow(_combine, "ip string, tick_s long, cnt long, first_s long, last_s long")
-            .withColumn("banned_until_s", F.lit(NEVER))
-        )
-        if entries is not None:
-            bans = entries.select(
-                "ip",
-                tick_from(F.unix_micros("registered_at"), slide_s).alias("tick_s"),
-                tick_from(F.unix_micros("expires_at"), slide_s).alias("banned_until_s"),
-            )
-            addressed = addressed.unionByName(bans, allowMissingColumns=True)
-
-        notices = clock.select(floor_to(F.unix_seconds("clock_at"), slide_s).alias("clock_s"))
-        if limits is not None:
-            notices = notices.unionByName(limits.select(LIMIT_COLUMNS), allowMissingColumns=True)
-
-        inputs = addressed.withColumn("shard", F.pmod(F.xxhash64("ip"), F.lit(shards))).unionByName(
-            notices.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))),
-            allowMissingColumns=True,
-        )
-        advance = partial(_advance_shard, self.profile, listing, all_windows)
-        return (
-            inputs.withColumns({name: F.coalesce(name, F.lit(v)) for name, v in _NEUTRAL.items()})
-            .groupBy("shard")
-            .applyInPandasWithState(
-                advance, f"ip string, {SPAN_SCHEMA}", _STATE_SCHEMA, "append", "NoTimeout"
-            )
-        )
-
-
-def closed_ticks(spans: DataFrame) -> tuple[int, int] | None:
-    """The first and last tick that a micro-batch of :meth:`WindowState.spans` closed, if any."""
-    closed = spans.where(F.col("ip").isNull()).select("from_s", "to_s").collect()
-    return tuple(closed[0]) if closed else None
-
-
-def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce a task's events to tick statistics, a bounded number of batches at a time."""
-    for some in batched(batches, 100):
-        grouped = pa.Table.from_batches(some).group_by(["ip", "tick_s"], use_threads=False)
-        stats = grouped.aggregate([("unix_time_s", how) for how in ("count", "min", "max")])
-        yield from stats.rename_columns(["ip", "tick_s", "cnt", "first_s", "last_s"]).to_batches()
-
-
-def _pack(steps: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, _STEPS) as writer:
-        writer.write_table(steps)
-    return sink.getvalue().to_pybytes()
-
-
-def _merged(held: bytes, fresh: pd.DataFrame, open_s: int) -> pa.Table:
-    """One step per address and tick, in order. Fresh steps are moved up to the first open tick."""
-    fresh = fresh.assign(tick_s=fresh["tick_s"].clip(lower=open_s))
-    both = pa.concat_tables(
-        [
-            pa.ipc.open_stream(held).read_all(),
-            pa.Table.from_pandas(fresh, _STEPS, preserve_index=False, nthreads=1),
-        ]
-    )
-    steps = both.group_by(["ip", "tick_s"], use_threads=False).aggregate(_MERGES)
-    in_order = steps.sort_by([("ip", "ascending"), ("tick_s", "ascending")])
-    return in_order.rename_columns(_STEPS.names)
-
-
-def _of_busy_addresses(steps: pa.Table, min_count: int) -> pa.Table:
-    totals = steps.group_by("ip", use_threads=False).aggregate([("cnt", "sum")])
-    busy = totals["ip"].filter(pc.greater_equal(totals["cnt_sum"], min_count))
-    return steps.filter(pc.is_in(steps["ip"], busy))
-
-
-def _still_needed(
-    steps: pa.Table, spans: list[tuple[str, Span]], profile: Profile, now_s: int
-) -> pa.Table:
-    """The steps and new bans that can still affect a window after the tick ``now_s``."""
-    listed = [(ip, span.from_s) for ip, span in spans if span.lists]
-    bans = [
-        _NEUTRAL | {"ip": ip, "tick_s": tick_s, "banned_until_s": tick_s + profile.expiry_s}
-        for ip, tick_s in listed
-    ]
-    steps = pa.concat_tables([steps, pa.Table.from_pylist(bans, _STEPS)])
-    matters_until = pc.max_element_wise(steps["tick_s"], steps["banned_until_s"])
-    return steps.filter(pc.greater(matters_until, now_s - profile.window_s))
-
-
-def _advance_shard(
-    profile: Profile,
-    listing: bool,
-    all_windows: bool,
-    key: tuple[int],
-    frames: Iterator[pd.DataFrame],
-    state: GroupState,
-) -> Iterator[pd.DataFrame]:
-    """Take in a shard's part of a micro-batch and close the ticks that the clock has reached."""
-    closed_s, limits, held = state.get if state.exists else (NEVER, [], _pack(_STEPS.empty_table()))
-    rows = pd.concat(frames)
-    open_s = closed_s + profile.slide_s
-    now_s = max([closed_s, *map(int, rows["clock_s"].dropna())])
-    if LIMIT_COLUMNS[0] in rows:
-        limits = max([limits, *rows[LIMIT_COLUMNS].dropna().astype("int64").values.tolist()])
-        profile = dataclasses.replace(profile, **dict(zip(LIMIT_COLUMNS[1:], limits[1:])))
-
-    steps = _merged(held, rows[rows["ip"].notna()], open_s)
-    walked = steps if all_windows else _of_busy_addresses(steps, profile.min_count)
-    spans = [
-        (ip, span)
-        for (ip,), run in steps_by_key(walked.to_batches(), ["ip"])
-        for span in follow_address(
-            run, profile, from_s=open_s, to_s=now_s, listing=listing, all_windows=all_windows
-        )
-    ]
-    state.update((now_s, limits, _pack(_still_needed(steps, spans, profile, now_s))))
-
-    if all_windows and key == (0,) and now_s >= open_s:
-        spans.append((None, Span(open_s, now_s, 0, 0, 0, 0, False)))
-    if spans:
-        yield pd.DataFrame([(ip, *span) for ip, span in spans], columns=["ip", *Span._fields])
+        window_s, slide_s = self.profile.window_s, self.profile.slide_s
+        before = {"closed_s": NEVER, "parts": {}}
+        if number:
+            before = self._folder.read_json(f"{number - 1}.json")
+        after = self._folder.pinned(f"{number}.json", lambda: self._add(before, batch, number))
+        for name in {f"{number - 2}.json", f"part-{number}", *before["parts"]} - {*after["parts"]}:
+            self._folder.discard(name)
+
+        extents, from_s = after["parts"].values(), before["closed_s"] + slide_s
+        if before["closed_s"] == NEVER:
+            from_s = min((first_s for first_s, _ in extents), default=-NEVER)
+        if from_s > after["closed_s"]:
+            return None
+        seconds = sum(min(last_s - first_s + slide_s, window_s) for first_s, last_s in extents)
+        stats = having(self._read(batch.sparkSession, *after["parts"]), "ip")
+        return ClosedTicks(from_s, after["closed_s"], stats, most_rows=seconds // slide_s)
+
+    def _read(self, spark: SparkSession, *parts: str) -> DataFrame:
+        if not parts:
+            return no_rows(spark, StructType.fromDDL(_STATS_SCHEMA))
+        paths = (f"{self._folder.path}/{part}" for part in parts)
+        return spark.read.schema(_STATS_SCHEMA).parquet(*paths)
+
+    def _add(self, before: dict, batch: DataFrame, number: int) -> dict:
+        """Store a batch's part in one pass, in which the clock's rows stay without an ``ip``."""
+        slide_s, name = self.profile.slide_s, f"part-{number}"
+        open_s, is_event = before["closed_s"] + slide_s, F.col("ip").isNotNull()
+        event_tick = F.greatest(tick_after("arrived_at", slide_s), F.lit(open_s))
+        tick = F.when(is_event, event_tick).otherwise(floor_to(F.unix_seconds("clock_at"), slide_s))
+        stats = batch.groupBy("ip", tick.alias("tick_s")).agg(*event_stats())
+        self._folder.publish(name, stats.write.parquet)
+
+        event_s, clock_s = (F.when(kind, F.col("tick_s")) for kind in (is_event, ~is_event))
+        reached_s = F.greatest(F.max(clock_s), F.lit(before["closed_s"]))
+        stored = self._read(batch.sparkSession, name)
+        closed_s, *extent = stored.agg(reached_s, F.min(event_s), F.max(event_s)).first()
+        parts = {
+            part: (first_s, last_s)
+            for part, (first_s, last_s) in (before["parts"] | {name: extent}).items()
+            if last_s is not None and last_s > open_s - self.profile.window_s
+        }
+        return {"closed_s": closed_s, "parts": parts}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -22,14 +24,24 @@ _BASE_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Keeps the state of long-running streams off the executors' heap.
-SERVICE_OPTIONS = {
+# Keeps the state of streams off the executors' heap, and checkpoints only its changes.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Streams read tiny files from many folders. By default Spark would start a task for every 32 files,
+# and another to list each folder.
+MANY_SMALL_FILES = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+}
+
+SERVICE_OPTIONS = STATE_ON_DISK | MANY_SMALL_FILES
+
 # Lets a task write a few partition folders side by side instead of sorting its rows by folder.
 WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
@@ -52,7 +64,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The durable folder that every executor can reach.
 
-    A cluster must name it. Only a session on one machine may fall back on a temporary folder.
+    A cluster must name it. Only a session on one machine may fall back on a temporary folder,
+    which goes when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -60,6 +73,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="clickwarden-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

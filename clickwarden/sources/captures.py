@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from clickwarden.session import spread
 
@@ -31,6 +32,12 @@ SCHEMAS = {
 # The columns of ``topic_messages`` that only say where a message lies.
 ENVELOPE = ("partition_no", "msg_offset", "msg_key")
 
+# A backlog of files is worked off in batches of at most so many bytes for each core, oldest first.
+BATCH_BYTES_PER_CORE = 128 << 20
+
+# Spark would silently skip a file that is dated more than a week before the newest one.
+_ANY_AGE = "1000000d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, which may be a single Parquet file or a folder of them."""
@@ -52,6 +59,13 @@ def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "spool_files"), by="file_name")
 
 
+def file_watcher(spark: SparkSession, bounded: bool = True) -> DataStreamReader:
+    """A reader that takes every file once, however old; unless ``bounded``, all in one batch."""
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    most = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", most) if bounded else reader
+
+
 def watch_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet files that appear in a folder, as a stream with the schema of an input table."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(path)
+    return file_watcher(spark).schema(SCHEMAS[name]).parquet(path)

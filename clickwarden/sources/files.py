@@ -6,22 +6,33 @@ Like Spark's own checkpoints, everything here counts on a rename being atomic.
 from __future__ import annotations
 
 import json
+import os
 import posixpath
 import uuid
 from collections.abc import Callable
 from typing import Any
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+def _claim_mounted(source: str, target: str) -> None:
+    """A rename would replace a file of that name, but a link fails. Folders are never replaced."""
+    (os.link if os.path.isfile(source) else os.rename)(source, target)
+
+
 class Folder:
     """A folder whose entries appear whole or not at all, and are never overwritten."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._new_path = self._hadoop.Path
+        self._fs = self._entry("").getFileSystem(spark._jsc.hadoopConfiguration())
+        uri = self._fs.makeQualified(self._entry("")).toUri()
+        self._mount = uri.getPath() if uri.getScheme() == "file" else None
         self._published: set[str] = set()
 
     def _entry(self, name: str) -> JavaObject:
@@ -29,7 +40,11 @@ class Folder:
 
     def is_mounted(self) -> bool:
         """Whether the folder is reached through the operating system's own file system."""
-        return self._fs.getUri().getScheme() == "file"
+        return self._mount is not None
+
+    def location(self) -> str:
+        """The folder as programs other than Spark know it: a full path, or else a full URI."""
+        return self._mount or self._fs.makeQualified(self._entry("")).toString()
 
     def create(self) -> str:
         """Make the folder if it is missing, and return its path."""
@@ -40,6 +55,10 @@ class Folder:
         """Whether an entry exists; without a name, whether the folder does."""
         return self._fs.exists(self._entry(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of an entry and all below it."""
+        return self._fs.getContentSummary(self._entry(name)).getLength()
+
     def _listing(self, below: str) -> JavaObject | list:
         return self._fs.listStatus(self._entry(below)) if self.has(below) else []
 
@@ -48,25 +67,49 @@ class Folder:
         names = (status.getPath().getName() for status in self._listing(below))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def _rename(self, source: str, target: str, if_mounted: Callable[[str, str], None]) -> None:
+        try:
+            if self._mount:
+                if_mounted(f"{self._mount}/{source}", f"{self._mount}/{target}")
+            else:
+                gateway = self._spark.sparkContext._gateway
+                no_overwrite = gateway.new_array(self._hadoop.Options.Rename, 0)
+                files = self._hadoop.FileContext.getFileContext(self._fs.getConf())
+                files.rename(self._entry(source), self._entry(target), no_overwrite)
+        except (OSError, Py4JJavaError) as error:
+            failure = FileExistsError if self.has(target) else OSError
+            raise failure(f"cannot move {source} to {target} in {self.path}") from error
+
+    def _make_parent(self, name: str) -> None:
+        self._fs.mkdirs(self._entry(posixpath.dirname(name)))
+
+    def _is_own(self, name: str) -> bool:
+        return not self._published.isdisjoint([name, posixpath.dirname(name)])
+
     def move(self, source: str, target: str) -> None:
-        """Rename an entry, raising ``FileExistsError`` if the new name is taken."""
-        self._fs.mkdirs(self._entry(posixpath.dirname(target)))
-        if not self.has(target) and self._fs.rename(self._entry(source), self._entry(target)):
-            return
-        failure = FileExistsError if self.has(target) else OSError
-        raise failure(f"cannot move {source} to {target} in {self.path}")
+        """Rename an entry to a name that no other writer uses.
+
+        What this object published, or a part of it, can still be discarded under the new name.
+        """
+        if self.has(target):
+            raise FileExistsError(f"{target} exists in {self.path}")
+        self._make_parent(target)
+        self._rename(source, target, os.rename)
+        if self._is_own(source):
+            self._published.add(target)
 
     def publish(self, name: str, write: Callable[[str], object]) -> bool:
         """Let ``write`` fill a hidden path, then rename that to ``name``.
 
-        Returns false, and changes nothing, if the name is taken.
+        Returns false, and changes nothing, if the name is taken. Of racing writers, one wins.
         """
         if self.has(name):
             return False
         staging = f"_staging-{uuid.uuid4().hex}"
         try:
             write(f"{self.path}/{staging}")
-            self.move(staging, name)
+            self._make_parent(name)
+            self._rename(staging, name, _claim_mounted)
         except FileExistsError:
             return False
         finally:
@@ -75,10 +118,10 @@ class Folder:
         return True
 
     def discard(self, name: str) -> None:
-        """Remove an entry if this very object published it. Anything else is left alone."""
-        if name in self._published:
+        """Remove what this very object published, or a part of it. All else is left alone."""
+        if self._is_own(name):
             self._fs.delete(self._entry(name), True)
-            self._published.remove(name)
+            self._published.discard(name)
 
     def publish_json(self, name: str, value: Any) -> bool:
         """:meth:`publish` a one-line JSON file."""

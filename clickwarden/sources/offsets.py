@@ -2,33 +2,43 @@
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwarden.session import lookup_table
 from clickwarden.sources.captures import SCHEMAS
-from clickwarden.sources.tables import AppendLog, Load
+from clickwarden.sources.tables import VersionedTable
+
+
+def _latest(commits: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("committed_at", "next_offset")).alias("latest")
+    keys = "consumer_group", "partition_no"
+    return commits.groupBy(*keys).agg(latest).select(*keys, "latest.*")
 
 
 class ConsumerGroup:
-    """A group's positions: the commits it inherits, continued by a log of its own at ``path``."""
+    """A group's positions: any commits that it inherits, continued in a table at ``path``."""
 
-    def __init__(self, name: str, inherited: DataFrame, path: str) -> None:
-        self._name = name
+    def __init__(
+        self, spark: SparkSession, name: str, path: str, inherited: DataFrame | None = None
+    ) -> None:
+        self.name = name
+        self._spark = spark
         self._inherited = inherited
-        self._log = AppendLog(inherited.sparkSession, path, SCHEMAS["offset_commits"])
+        self._table = VersionedTable(spark, path, SCHEMAS["offset_commits"], combine=_latest)
 
     def positions(self) -> DataFrame:
         """Each partition's latest ``committed_at`` and ``next_offset``; the further wins a tie."""
-        return (
-            self._inherited.unionByName(self._log.read())
-            .where(F.col("consumer_group") == self._name)
-            .groupBy("partition_no")
-            .agg(F.max(F.struct("committed_at", "next_offset")).alias("latest"))
-            .select("partition_no", "latest.*")
-        )
+        commits = self._table.stored()
+        if self._inherited is not None:
+            commits = commits.unionByName(self._inherited)
+        return _latest(commits.where(F.col("consumer_group") == self.name)).drop("consumer_group")
+
+    def next_offsets(self) -> dict[int, int]:
+        """The first unread offset of each partition that has a commit."""
+        return dict(self.positions().select("partition_no", "next_offset").collect())
 
     def unread_ranges(self, messages: DataFrame) -> DataFrame:
         """Fix each partition's unread offsets, ``start_offset`` up to ``end_offset``.
@@ -43,13 +53,21 @@ class ConsumerGroup:
     def commit(self, ranges: DataFrame) -> None:
         """Move past the ranges, with commits that outrank the old ones whatever their times."""
         after_previous = F.timestamp_micros(F.unix_micros("committed_at") + 1)
-        commits = ranges.select(
-            F.lit(self._name).alias("consumer_group"),
-            "partition_no",
-            F.greatest("start_offset", "end_offset").alias("next_offset"),
-            F.greatest(F.current_timestamp(), after_previous).alias("committed_at"),
-        )
-        self._log.append(commits, Load(uuid.uuid4().hex))
+        moved = {
+            "next_offset": F.greatest("start_offset", "end_offset"),
+            "committed_at": F.greatest(F.current_timestamp(), after_previous),
+        }
+        self._save(ranges.withColumns(moved))
+
+    def commit_offsets(self, next_offsets: Mapping[int, int]) -> None:
+        """Save the first unread offset of some partitions."""
+        pairs = F.array(*(F.struct(*map(F.lit, pair)) for pair in next_offsets.items()))
+        rows = F.inline(pairs.cast("array<struct<partition_no: long, next_offset: long>>"))
+        now = F.current_timestamp().alias("committed_at")
+        self._save(self._spark.range(1, numPartitions=1).select(rows, now))
+
+    def _save(self, commits: DataFrame) -> None:
+        self._table.append(commits.withColumn("consumer_group", F.lit(self.name)))
 
 
 def within_ranges(messages: DataFrame, ranges: DataFrame) -> DataFrame:

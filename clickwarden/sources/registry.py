@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import random
+import time
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwarden.errors import ConcurrentWriteError
-from clickwarden.functions.times import MICROS, instant_at
+from clickwarden.functions.times import MICROS, NEVER, instant_at
 from clickwarden.operators.bans import Bans
 from clickwarden.operators.spacing import admit_spaced
 from clickwarden.session import materialize
-from clickwarden.sources.tables import KEPT_VERSIONS, Load, VersionedTable
+from clickwarden.sources.tables import Load, Version, VersionedTable
 
 ENTRY_COLUMNS = ["ip", "registered_at", "last_seen", "expires_at"]
 SCHEMA = (
@@ -28,7 +30,8 @@ DETECTED = "detected"
 # The epoch seconds of the years 1 to 9999. A sender's clock may claim anything, so a detector's
 # entries keep the plain number as ``last_seen_s`` as well.
 _CALENDAR_S = (-62_135_596_800, 253_402_300_799)
-_COMMIT_ATTEMPTS = 5
+_COMMIT_ATTEMPTS = 200
+_LONGEST_PAUSE_S = 0.2
 
 
 def with_expiry(entries: DataFrame, expiry_s: int) -> DataFrame:
@@ -44,21 +47,24 @@ def _same_entry(one: DataFrame, other: DataFrame) -> list[Column]:
 class Registry:
     """Entries that are live for ``expiry_s`` seconds and are never overwritten or extended.
 
-    Writers only look at ``table``, which stays small as expired entries move on to ``history``.
+    ``table`` stays small, as expired entries move on to ``history``. That is only opened for times
+    before its mark, the latest instant that entries were retired as of.
     """
 
     def __init__(self, spark: SparkSession, path: str, expiry_s: int) -> None:
-        self.table = VersionedTable(spark, f"{path}/entries", SCHEMA, keep_versions=KEPT_VERSIONS)
+        self.table = VersionedTable(spark, f"{path}/entries", SCHEMA)
         self.history = VersionedTable(spark, f"{path}/history", SCHEMA)
         self.expiry_s = expiry_s
 
-    def all_entries(self) -> DataFrame:
-        """Every entry once, retired or not, even while one is on its way to history."""
-        entries = self.table.read()
-        if not self.history.current().folders:
+    def all_entries(self, since_us: int = NEVER, version: Version | None = None) -> DataFrame:
+        """Every committed entry that expires after an instant, once, whether retired or not."""
+        entries, retired = self.table.read(version), self.history.current()
+        if retired.mark > since_us:
+            history = self.history.read(retired)
+            entries = history.union(entries.join(history, _same_entry(entries, history), "anti"))
+        if since_us == NEVER:
             return entries
-        history = self.history.read()
-        return history.unionByName(entries.join(history, _same_entry(entries, history), "anti"))
+        return entries.where(F.col("expires_at") > instant_at(since_us))
 
     def listings(self) -> DataFrame:
         """The entries made by detectors, with times in epoch seconds."""
@@ -90,10 +96,14 @@ class Registry:
             entries = unopposed.join(admitted, ["ip", "at"], "left_semi")
             return entries.withColumn("registered_at", F.timestamp_micros("at"))
 
-        self._add(accepted, INSERTED, None)
+        earliest_us = writes.agg(F.min(F.unix_micros("written_at"))).first()[0]
+        if earliest_us is not None:
+            self._add(accepted, INSERTED, None, earliest_us)
 
-    def insert_listings(self, listings: DataFrame, load: Load | None = None) -> None:
-        """Add a detector's listings, except where the address already has a live entry."""
+    def insert_listings(
+        self, listings: DataFrame, load: Load | None = None, since_us: int = NEVER
+    ) -> None:
+        """Add a detector's listings, none before ``since_us``, unless an entry is live for them."""
         second = F.col("last_seen_s")
         entries = listings.withColumns(
             {
@@ -101,8 +111,11 @@ class Registry:
                 "last_seen": F.timestamp_seconds(F.when(second.between(*_CALENDAR_S), second)),
             }
         )
-        at = F.unix_micros("registered_at")
-        self._add(lambda stored: Bans(stored, self.expiry_s).suppress(entries, at), DETECTED, load)
+
+        def unopposed(stored: DataFrame) -> DataFrame:
+            return Bans(stored, self.expiry_s).suppress(entries, F.unix_micros("registered_at"))
+
+        self._add(unopposed, DETECTED, load, since_us)
 
     def retire(self, as_of_us: int) -> None:
         """Move the entries that have expired by an instant to history, and compact the others.
@@ -112,17 +125,22 @@ class Registry:
         base, history_base = self.table.current(), self.history.current()
         entries, history = self.table.read(base), self.history.read(history_base)
         is_expired = F.col("expires_at") <= instant_at(as_of_us)
+        history = history.where(F.col("expires_at") >= entries.agg(F.min("expires_at")).scalar())
         expired = entries.where(is_expired).join(history, _same_entry(entries, history), "anti")
-        self.history.append(expired.hint("rebalance"), base=history_base)
+        self.history.append(expired.hint("rebalance"), base=history_base, mark=as_of_us)
         self.table.replace(entries.where(~is_expired).hint("rebalance"), base=base)
 
     def _add(
-        self, new_entries: Callable[[DataFrame], DataFrame], origin: str, load: Load | None
+        self,
+        new_entries: Callable[[DataFrame], DataFrame],
+        origin: str,
+        load: Load | None,
+        since_us: int = NEVER,
     ) -> None:
         """Append ``new_entries(stored)``, deciding anew whenever another writer comes first."""
         for attempts_left in reversed(range(_COMMIT_ATTEMPTS)):
             base = self.table.current()
-            stored = self.table.read(base)
+            stored = self.all_entries(since_us, base)
             rows = with_expiry(new_entries(stored), self.expiry_s)
             rows = rows.withColumn("origin", F.lit(origin))
             try:
@@ -132,3 +150,4 @@ class Registry:
             except ConcurrentWriteError:
                 if not attempts_left:
                     raise
+                time.sleep(random.uniform(0, _LONGEST_PAUSE_S))

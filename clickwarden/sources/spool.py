@@ -1,14 +1,21 @@
 """Spool folders: text files with one message per line, read as rows of ``spool_files``.
 
 Files are read whole, because Spark's line reader would also cut at carriage returns and drop a
-leading byte order mark. A file arrives when it was last modified. Spark skips empty files.
+leading byte order mark. Spark skips empty files. A file arrives when it was last modified, unless
+it was restored from an archive and its name ends in ``@`` and the epoch microseconds of then.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import cache
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwarden.sources.captures import file_watcher
 from clickwarden.sources.files import Folder
 
 # Writers keep files to this many lines, some 50 MB, so that one fits comfortably into a task.
@@ -16,11 +23,11 @@ MAX_LINES_PER_FILE = 500_000
 
 
 def _as_spool_files(text: DataFrame) -> DataFrame:
-    return text.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        "*",
-    ).withColumnRenamed("value", "file_text")
+    name = F.col("_metadata.file_name")
+    restored_at = F.timestamp_micros(F.regexp_extract(name, r"@(-?\d+)\z", 1).try_cast("long"))
+    arrived_at = F.coalesce(restored_at, "_metadata.file_modification_time")
+    files = text.select(name.alias("file_name"), arrived_at.alias("arrived_at"), "*")
+    return files.withColumnRenamed("value", "file_text")
 
 
 def read_spool(spark: SparkSession, path: str, folder_columns: str | None = None) -> DataFrame:
@@ -29,6 +36,37 @@ def read_spool(spark: SparkSession, path: str, folder_columns: str | None = None
     return _as_spool_files(spark.read.schema(schema).text(path, wholetext=True))
 
 
-def watch_spool(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a folder as a stream, each once, as they appear."""
-    return _as_spool_files(spark.readStream.text(Folder(spark, path).create(), wholetext=True))
+def watch_spool(spark: SparkSession, path: str, archive: str | None = None) -> DataFrame:
+    """The files below a folder as a stream, each once, as they appear.
+
+    With ``archive``, Spark moves finished files to that folder, so the spool stays quick to list.
+    """
+    reader = file_watcher(spark).option("recursiveFileLookup", True)
+    if archive:
+        reader = reader.options(cleanSource="archive", sourceArchiveDir=archive)
+    return _as_spool_files(reader.text(Folder(spark, path).create(), wholetext=True))
+
+
+def restore_spool(files: DataFrame, path: str) -> None:
+    """Write rows of ``spool_files`` back as text files, each in its ``folder`` below ``path``.
+
+    Spark's writers cannot make one file per row at a bearable cost, so tasks write through Arrow.
+    A stored name could be any text, so its digest is used. A repeated task writes the same files.
+    """
+    target = Folder(files.sparkSession, path)
+    target.create()
+    location = target.location()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = FileSystem.from_uri(location)
+        make_folder = cache(store.create_dir)
+        for batch in batches:
+            for folder, name, text in zip(*batch.to_pydict().values()):
+                make_folder(f"{root}/{folder}")
+                with store.open_output_stream(f"{root}/{folder}/{name}") as file:
+                    file.write(text)
+            yield pa.record_batch({"files": [len(batch)]})
+
+    name = F.concat_ws("@", F.sha1("file_name"), F.unix_micros("arrived_at")).alias("name")
+    contents = files.select("folder", name, F.col("file_text").cast("binary"))
+    contents.mapInArrow(write, "files long").write.save(format="noop", mode="overwrite")

@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
-import posixpath
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from clickwarden.errors import ConcurrentWriteError
-from clickwarden.session import WRITE_UNSORTED, cached, session_settings
+from clickwarden.functions.times import NEVER
+from clickwarden.session import WRITE_UNSORTED, session_settings
 from clickwarden.sources.files import Folder
 
-# How many versions of a table that is rewritten again and again stay readable.
+# How many versions of a table stay readable while it is being rewritten.
 KEPT_VERSIONS = 30
 
-# Each write adds a folder. A table with more than this many is due to be compacted.
+# Each write adds a folder. Beyond this many the smaller ones are merged, except for full ones.
 MAX_FOLDERS = 30
+FULL_FOLDER_BYTES = 64 << 30
+
+# Spark's default type has no statistics, so a filter on a time could skip no file.
+_FILTERABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 class Load(NamedTuple):
@@ -41,74 +45,46 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
-class SinkTable:
-    """A Parquet table that is the only output of one stream, through Spark's own file sink."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self._spark = spark
-        self._path = Folder(spark, path).create()
-        self._schema = StructType.fromDDL(schema)
-
-    def writer(self, rows: DataFrame) -> DataStreamWriter:
-        """A sink that makes each micro-batch visible at once, exactly one time."""
-        typed = rows.select([F.col(column.name).cast(column.dataType) for column in self._schema])
-        return typed.writeStream.format("parquet").option("path", self._path)
-
-    def read(self) -> DataFrame:
-        """All rows written so far."""
-        return self._spark.read.schema(self._schema).parquet(self._path)
-
-    def follow(self) -> DataFrame:
-        """All rows as a stream."""
-        return self._spark.readStream.schema(self._schema).parquet(self._path)
-
-
-class AppendLog:
-    """A plain Parquet table that grows by one ``load=...`` folder per load."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self._spark = spark
-        self._folder = Folder(spark, path)
-        self._schema = StructType.fromDDL(schema)
-
-    def append(self, rows: DataFrame, load: Load) -> bool:
-        """Add the rows unless this load is there already; says whether they were added."""
-        return self._folder.publish(f"load={load}", rows.select(self._schema.names).write.parquet)
-
-    def read(self, load: Load | None = None) -> DataFrame:
-        """All rows, or those of one load."""
-        path = self._folder.create() + (f"/load={load}" if load else "")
-        return self._spark.read.schema(self._schema).parquet(path, recursiveFileLookup=True)
-
-    def follow(self) -> DataFrame:
-        """All rows as a stream."""
-        reader = self._spark.readStream.schema(self._schema)
-        return reader.parquet(self._folder.create(), recursiveFileLookup=True)
-
-
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its data folders, and the last load taken from each writer."""
+    """One state of a table: its data folders' sizes, and the last load taken from each writer.
+
+    ``mark`` is the highest number, usually a time, that a writer has stored along with its rows.
+    """
 
     number: int = 0
-    folders: list[str] = field(default_factory=list)
+    folders: dict[str, int] = field(default_factory=dict)
     loads: dict[str, int] = field(default_factory=dict)
+    mark: int = NEVER
 
     def has(self, load: Load | None) -> bool:
         """Whether the load has been applied."""
         return load is not None and self.loads.get(load.writer, -1) >= load.number
 
-    def writes(self) -> set[str]:
-        """The writes that still contribute a folder."""
-        return {folder.partition("/")[0] for folder in self.folders}
+    def fragments(self) -> list[str]:
+        """The folders that are due to be merged, if there are too many.
+
+        A folder is spared while it outweighs all smaller ones together, so a row is rewritten only
+        a logarithmic number of times.
+        """
+        sizes = self.folders
+        names = sorted((name for name in sizes if sizes[name] < FULL_FOLDER_BYTES), key=sizes.get)
+        if len(names) <= MAX_FOLDERS:
+            return []
+        while len(names) > 2 and sizes[names[-1]] > sum(map(sizes.get, names[:-1])):
+            names.pop()
+        return names
 
 
 class VersionedTable:
     """A Parquet table that changes by writing new folders and then naming them in a version file.
 
-    Readers see the folders of one version, so a write that fails half-way is never visible.
-    With ``keep_versions``, data that this object wrote is removed again that many versions after
-    it was superseded. Data of other runs is never removed.
+    Readers see the folders of one version, so a write that fails half-way is never visible. Data
+    that this object wrote is removed :data:`KEPT_VERSIONS` versions after it was superseded. Data
+    of other runs is never removed.
+
+    ``combine`` makes appending an upsert that costs only what changed: it is an aggregation that
+    folds the rows of a key into one, in any order, and is applied on reading and on merging.
     """
 
     def __init__(
@@ -117,14 +93,14 @@ class VersionedTable:
         path: str,
         schema: str,
         partition_by: str | None = None,
-        keep_versions: int | None = None,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         self._spark = spark
         self._data = Folder(spark, f"{path}/data")
         self._versions = Folder(spark, f"{path}/versions")
         self._schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
-        self._keep_versions = keep_versions
+        self._combine = combine
         self._latest = Version()
 
     def _version(self, number: int) -> Version:
@@ -142,80 +118,75 @@ class VersionedTable:
             self._latest = self._version(number)
         return self._latest
 
-    def is_fragmented(self) -> bool:
-        """Whether so many appends have piled up that the table should be rewritten."""
-        return len(self.current().folders) > MAX_FOLDERS
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self._spark, self._schema)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._data.path)
+        rows = reader.parquet(*(f"{self._data.path}/{name}" for name in folders))
+        return rows.select(self._schema.names)
+
+    def stored(self, version: Version | None = None) -> DataFrame:
+        """The rows as they lie in the files, before they are combined, so any filter is pushed."""
+        return self._scan((version or self.current()).folders)
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one."""
-        paths = [f"{self._data.path}/{name}" for name in (version or self.current()).folders]
-        if not paths:
-            return no_rows(self._spark, self._schema)
-        reader = self._spark.read.schema(self._schema).option("basePath", self._data.path)
-        return reader.parquet(*paths).select(self._schema.names)
+        return self._combine(self.stored(version)).select(self._schema.names)
 
-    def follow(self) -> DataFrame:
-        """The rows as a stream, as they are written; a row that is rewritten comes again."""
-        reader = self._spark.readStream.schema(self._schema).option("ignoreMissingFiles", True)
-        return reader.parquet(self._data.create(), recursiveFileLookup=True)
+    def last_write(self) -> DataFrame:
+        """The rows that were added last."""
+        return self._scan(list(self.current().folders)[-1:])
 
     def append(
-        self, rows: DataFrame, load: Load | None = None, base: Version | None = None
+        self,
+        rows: DataFrame,
+        load: Load | None = None,
+        base: Version | None = None,
+        mark: int = NEVER,
     ) -> None:
         """Add rows. If they were derived from version ``base``, that must still be current."""
-        self._commit(rows, load, base, lambda old, new: old + new)
+        base = base or self.current()
+        fragments = base.fragments()
+        merged = [self._combine(self._scan(fragments)).hint("rebalance")] if fragments else []
+        self._commit(base, fragments, [*merged, rows], load, mark)
 
     def replace(
         self, rows: DataFrame, load: Load | None = None, base: Version | None = None
     ) -> None:
         """Make ``rows`` the whole table, on the same condition as :meth:`append`."""
-        self._commit(rows, load, base, lambda old, new: new)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], load: Load) -> None:
-        """Replace or add rows by key, rewriting only the partitions that they fall into."""
+        base = base or self.current()
+        self._commit(base, base.folders, [rows], load, NEVER)
 
-        def swap_partitions(old: list[str], new: list[str]) -> list[str]:
-            rewritten = {posixpath.basename(name) for name in new}
-            return [name for name in old if posixpath.basename(name) not in rewritten] + new
-
-        base = self.current()
-        if base.has(load):
-            return
-        with cached(rows.select(self._schema.names)) as rows:
-            touched = [row[0] for row in rows.select(self._partition_by).distinct().collect()]
-            stored = self.read(base).where(F.col(self._partition_by).isin(touched))
-            merged = stored.join(rows, list(keys), "left_anti").unionByName(rows)
-            self._commit(merged.hint("rebalance", self._partition_by), load, base, swap_partitions)
-
-    def _write(self, rows: DataFrame, name: str) -> list[str]:
-        rows = rows.select(self._schema.names)
-        if self._partition_by is None:
-            self._data.publish(name, rows.write.parquet)
-            return [name]
-        with session_settings(rows.sparkSession, WRITE_UNSORTED):
-            self._data.publish(name, rows.write.partitionBy(self._partition_by).parquet)
-        return [f"{name}/{partition}" for partition in self._data.names(name)]
+    def _write(self, rows: DataFrame) -> tuple[str, int]:
+        name, writer = f"write=w{uuid.uuid4().hex}", rows.select(self._schema.names).write
+        with session_settings(rows.sparkSession, WRITE_UNSORTED | _FILTERABLE_TIMES):
+            self._data.publish(name, partial(writer.parquet, partitionBy=self._partition_by))
+        return name, self._data.size(name)
 
     def _commit(
         self,
-        rows: DataFrame,
+        base: Version,
+        dropped: Collection[str],
+        added: Sequence[DataFrame],
         load: Load | None,
-        base: Version | None,
-        combine: Callable[[list[str], list[str]], list[str]],
+        mark: int,
     ) -> None:
-        base = base or self.current()
         if base.has(load):
             return
-        number, write = base.number + 1, f"write=w{uuid.uuid4().hex}"
+        number, written = base.number + 1, dict(map(self._write, added))
+        kept = {name: size for name, size in base.folders.items() if name not in dropped}
         content = {
-            "folders": combine(base.folders, self._write(rows, write)),
+            "folders": kept | written,
             "loads": base.loads | ({load.writer: load.number} if load else {}),
+            "mark": max(base.mark, mark),
         }
         if not self._versions.publish_json(f"{number}.json", content):
-            self._data.discard(write)
+            for name in written:
+                self._data.discard(name)
             raise ConcurrentWriteError(f"version {number} in {self._versions.path} is taken")
-        if self._keep_versions and (outdated := number - self._keep_versions) > 0:
-            for name in self._version(outdated).writes() - self._version(outdated + 1).writes():
+        if (outdated := number - KEPT_VERSIONS) > 0:
+            still_read = self._version(outdated + 1).folders
+            for name in self._version(outdated).folders.keys() - still_read:
                 self._data.discard(name)
 
 

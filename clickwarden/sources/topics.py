@@ -1,72 +1,116 @@
 """The click topic: on Kafka, or in a folder that stands in for it.
 
-Subscribers of both get rows of ``topic_messages``, though a folder has no offsets. Read positions
-live in the subscriber's checkpoint, which Spark advances only after a batch has been written.
+Subscribers of both get rows of ``topic_messages``. They resume from their checkpoint, which Spark
+advances only after a batch has been written. One that has no checkpoint starts at its consumer
+group's commits, and only without those at the topic's beginning or end.
 """
 
 from __future__ import annotations
 
+import json
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from clickwarden.sources.captures import SCHEMAS, file_watcher
 from clickwarden.sources.files import Folder
-from clickwarden.sources.tables import SinkTable
+from clickwarden.sources.offsets import ConsumerGroup
+from clickwarden.sources.tables import Load
 
 KAFKA_SCHEME = "kafka://"
-DEFAULT_GROUP = "app_group"
+
+# A backlog in Kafka is worked off in batches of at most so many messages for each core.
+BATCH_MESSAGES_PER_CORE = 1_000_000
+
+_KAFKA_END = -1
 
 
 class FolderTopic:
-    """A topic kept as Parquet files in a folder, which one publisher fills."""
+    """A topic kept as Parquet files, in a numbered folder for each load of its one publisher.
 
-    _SCHEMA = (
-        "msg_key string, msg_value string, arrived_at timestamp, published_us long,"
-        " partition_no int"
-    )
+    Every load has a range of offsets of its own, which its tasks share out without a shuffle. So
+    offsets ascend and have gaps. A subscriber takes whole loads.
+    """
+
+    _OFFSETS_PER_LOAD = 1 << 36
+    _ROWS_PER_TASK = 1 << 33
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._log = SinkTable(spark, path, self._SCHEMA)
-
-    def publisher(self, messages: DataFrame) -> DataStreamWriter:
-        """A sink that delivers each message exactly once."""
-        stamped = messages.withColumn("published_us", F.unix_micros(F.current_timestamp()))
-        return self._log.writer(stamped)
+        self._folder = Folder(spark, path)
+        self._last_published: str | None = None
+
+    def _newest_load(self) -> str:
+        return max(self._folder.names(), default="0_")
+
+    def publish(self, messages: DataFrame, load: Load) -> None:
+        """Add a micro-batch, exactly once. A message has its partition, key, value and arrival."""
+        number, _, previous = (self._last_published or self._newest_load()).partition("_")
+        if previous == str(load):
+            return
+        number = int(number) + 1
+        row_in_task = F.monotonically_increasing_id() % self._ROWS_PER_TASK
+        place = row_in_task * messages.rdd.getNumPartitions() + F.spark_partition_id()
+        rows = messages.select(
+            F.col("partition_no").cast("long"),
+            (number * self._OFFSETS_PER_LOAD + place).alias("msg_offset"),
+            "msg_key",
+            "msg_value",
+            "arrived_at",
+        )
+        self._folder.publish(name := f"{number:09d}_{load}", rows.write.parquet)
+        self._last_published = name
 
     def read(self) -> DataFrame:
         """All messages published so far."""
-        return self._log.read()
+        reader = self._spark.read.schema(SCHEMAS["topic_messages"])
+        return reader.parquet(self._folder.create(), recursiveFileLookup=True)
+
+    def group(self, name: str, folder: str) -> ConsumerGroup:
+        """A consumer group. Its commits lie with the topic, not in the consumer's ``folder``."""
+        return ConsumerGroup(self._spark, name, f"{self._folder.path}/_groups/g-{quote(name, '')}")
 
-    def subscribe(self, checkpoint: str, latest: bool = False) -> DataFrame:
-        """The messages as a stream; with ``latest``, those after the checkpoint's first start."""
+    def subscribe(
+        self, checkpoint: str, latest: bool = False, group: ConsumerGroup | None = None
+    ) -> DataFrame:
+        """The messages as a stream; with ``latest``, those after the group's first start."""
 
-        def newest_us() -> int:
-            return self.read().agg(F.zeroifnull(F.max("published_us"))).first()[0] if latest else 0
+        def first_offset() -> int:
+            if committed := group and group.next_offsets():
+                return max(committed.values())
+            loads = int(self._newest_load().partition("_")[0]) if latest else 0
+            start = (loads + 1) * self._OFFSETS_PER_LOAD
+            if group:
+                group.commit_offsets({0: start})
+            return start
 
-        start_us = Folder(self._spark, checkpoint).pinned("topic_start.json", newest_us)
-        position = {"partition_no": F.col("partition_no"), "msg_offset": F.lit(None)}
-        messages = self._log.follow().where(F.col("published_us") > start_us)
-        return messages.withColumns({name: value.cast("long") for name, value in position.items()})
+        start = Folder(self._spark, checkpoint).pinned("topic_start.json", first_offset)
+        reader = file_watcher(self._spark, bounded=False).schema(SCHEMAS["topic_messages"])
+        messages = reader.parquet(self._folder.create(), recursiveFileLookup=True)
+        return messages.where(F.col("msg_offset") >= start)
 
 
 class KafkaTopic:
     """A Kafka topic. The session needs the ``spark-sql-kafka-0-10`` package."""
 
-    def __init__(self, spark: SparkSession, servers: str, name: str, group: str | None) -> None:
+    def __init__(self, spark: SparkSession, servers: str, name: str) -> None:
         self._spark = spark
         self._name = name
-        self._membership = {"kafka.group.id": group} if group else {}
         self._connection = {"kafka.bootstrap.servers": servers}
 
-    def source_options(self, latest: bool) -> dict[str, str]:
-        """The options for reading. The starting point applies only without a checkpoint."""
-        return {
-            **self._connection,
-            **self._membership,
-            "subscribe": self._name,
-            "startingOffsets": "latest" if latest else "earliest",
-        }
+    def source_options(self, latest: bool, group: ConsumerGroup | None = None) -> dict[str, str]:
+        """The options for reading. The starting point applies only without a checkpoint.
+
+        A partition that lacks a commit while others have one starts at its end. If it is numbered
+        above them all, Spark refuses to start.
+        """
+        start = "latest" if latest else "earliest"
+        if committed := group and group.next_offsets():
+            offsets = {n: committed.get(n, _KAFKA_END) for n in range(max(committed) + 1)}
+            start = json.dumps({self._name: offsets})
+        membership = {"kafka.group.id": group.name} if group else {}
+        return self._connection | membership | {"subscribe": self._name, "startingOffsets": start}
 
     @staticmethod
     def to_records(messages: DataFrame) -> DataFrame:
@@ -84,30 +128,36 @@ class KafkaTopic:
             F.col("timestamp").alias("arrived_at"),
         )
 
-    def publisher(self, messages: DataFrame) -> DataStreamWriter:
-        """A sink that delivers each message at least once."""
-        writer = self.to_records(messages).writeStream.format("kafka")
-        return writer.options(**self._connection, topic=self._name)
+    def publish(self, messages: DataFrame, load: Load) -> None:
+        """Send a micro-batch. One that is repeated after a crash is sent again."""
+        self.to_records(messages).write.save(format="kafka", topic=self._name, **self._connection)
 
     def read(self) -> DataFrame:
         """All messages that the brokers still hold."""
         options = self.source_options(latest=False)
         return self.from_records(self._spark.read.load(format="kafka", **options))
 
-    def subscribe(self, checkpoint: str, latest: bool = False) -> DataFrame:
-        """The messages as a stream; with ``latest``, those after the checkpoint's first start."""
-        options = self.source_options(latest)
+    def group(self, name: str, folder: str) -> ConsumerGroup:
+        """A consumer group. Spark cannot commit to Kafka, so its commits lie in ``folder``."""
+        return ConsumerGroup(self._spark, name, f"{folder}/offset_commits")
+
+    def subscribe(
+        self, checkpoint: str, latest: bool = False, group: ConsumerGroup | None = None
+    ) -> DataFrame:
+        """The messages as a stream; with ``latest``, those after the group's first start."""
+        most = BATCH_MESSAGES_PER_CORE * self._spark.sparkContext.defaultParallelism
+        options = self.source_options(latest, group) | {"maxOffsetsPerTrigger": most}
         return self.from_records(self._spark.readStream.load(format="kafka", **options))
 
 
 Topic = FolderTopic | KafkaTopic
 
 
-def open_topic(spark: SparkSession, address: str, group: str | None = None) -> Topic:
+def open_topic(spark: SparkSession, address: str) -> Topic:
     """The topic at ``kafka://HOST:PORT[,HOST:PORT]/NAME``, or else in the folder at that path."""
     if not address.startswith(KAFKA_SCHEME):
         return FolderTopic(spark, address)
     servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"expected {KAFKA_SCHEME}HOST:PORT/NAME, not {address!r}")
-    return KafkaTopic(spark, servers, name, group)
+    return KafkaTopic(spark, servers, name)

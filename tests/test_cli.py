@@ -1,5 +1,6 @@
 """The command line, and the session that it runs in."""
 
+import shutil
 import threading
 import time
 from contextlib import nullcontext
@@ -10,11 +11,11 @@ import pytest
 
 from clickwarden import cli
 from clickwarden.catalog import all_jobs
-from clickwarden.session import session_settings, shared_folder
-from clickwarden.sources.registry import Registry
 from clickwarden.services.clocks import wall_clock
 from clickwarden.services.runtime import batch_stream, serve
-from tests.support.tables import arrow_table, at, rows_of, write_tables
+from clickwarden.session import session_settings, shared_folder
+from clickwarden.sources.registry import Registry
+from tests.support.tables import arrow_table, at, message, rows_of, write_tables
 
 PROFILE = "window_s = 60\nslide_s = 1\nexpiry_s = 60\nwindow_threshold = 1\nmin_count = 3\n"
 EVENTS = [(ip, "click", at(), "a.example", at()) for ip in ("bot", "bot", "bot", "visitor")]
@@ -41,6 +42,21 @@ def test_a_faulty_profile_is_refused_before_anything_starts(capsys):
     assert "cannot read profile 'prod'" in capsys.readouterr().err
 
 
+def test_a_profile_sets_what_the_command_line_leaves_out(tmp_path, capsys):
+    def options(line: str) -> tuple:
+        args = cli.parse_arguments(line.split())
+        return args.group, args.reports, args.out
+
+    (tmp_path / "whole.toml").write_text(PROFILE + 'topic = "t"\nout = "state"\nreports = true')
+    assert options("detect --out here") == ("app_group", False, "here")
+    assert options("detect --out here --profile test") == ("test_group", True, "here")
+    assert options("detect --out o --profile test --no-reports --group g") == ("g", False, "o")
+    assert options(f"detect --profile {tmp_path}/whole.toml") == (None, True, "state")
+    with pytest.raises(SystemExit):
+        options("chain")
+    assert "gives --spool, --out" in capsys.readouterr().err
+
+
 def test_a_job_takes_its_options_and_writes_its_result(spark, tmp_path, run):
     run("run replay_listings --data @/data --out @/out --profile @/quick.toml --result @/result")
     assert rows_of(spark.read.parquet(f"{tmp_path}/result").select("ip", "cnt")) == [("bot", 3)]
@@ -62,6 +78,18 @@ def test_the_services_lead_from_events_to_the_registry(spark, tmp_path, run, det
     assert rows_of(listings.select("ip", "cnt")) == [("bot", 3)]
 
 
+def test_a_detector_that_lost_its_checkpoint_resumes_from_its_commits(spark, tmp_path, run):
+    (tmp_path / "spool").mkdir()
+    for ip in ("before the first start", "while it was down", "while it was down again"):
+        (tmp_path / "spool" / ip).write_text("\n".join([message(ip)] * 3))
+        run("ingest --spool @/spool --topic @/topic --out @/out --once")
+        time.sleep(1)
+        run("detect --topic @/topic --out @/detector --profile @/quick.toml --once")
+        listed = rows_of(Registry(spark, f"{tmp_path}/detector/registry", 60).listings())
+        assert [row[0] for row in listed] == ([ip] if "down" in ip else [])
+        shutil.rmtree(tmp_path / "detector")
+
+
 def test_a_service_resumes_after_a_shutdown(spark, tmp_path):
     loads, shutdown = [], threading.Event()
 

@@ -25,6 +25,7 @@ def test_a_profile_is_read_from_a_file(tmp_path):
     [
         (SETTINGS + "windows_s = 1", "unknown settings: windows_s"),
         (SETTINGS.replace("min_count = 3", ""), "min_count must be a positive integer"),
+        (SETTINGS + 'reports = "yes"', "reports must be of type bool"),
         ("window_s =", "cannot read profile"),
     ],
 )

@@ -8,9 +8,9 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
-from clickwarden.config import PRODUCTION, Profile
-from clickwarden.sources import tables
-from clickwarden.sources.captures import watch_table
+from clickwarden.config import Profile
+from clickwarden.functions.times import DAY_S
+from clickwarden.services import replay
 from clickwarden.services.adaptive import next_limit
 from clickwarden.services.detection import (
     adaptive_thresholds,
@@ -18,9 +18,28 @@ from clickwarden.services.detection import (
     detect_bots_from_commits,
     detect_bots_live,
     detect_bots_shared_registry,
+    detect_bots_stream,
 )
 from clickwarden.services.detector import Detector
-from tests.support.tables import NOON_S, arrow_table, at, message, rows_of, write_tables
+from clickwarden.services.window_state import WindowState
+from clickwarden.sources import tables
+from clickwarden.sources.captures import watch_table
+from clickwarden.sources.files import Folder
+from clickwarden.sources.offsets import ConsumerGroup
+from clickwarden.sources.registry import Registry
+from clickwarden.sources.tables import Load
+from tests.support.statements import STATEMENTS
+from tests.support.tables import (
+    NOON_S,
+    arrow_table,
+    assert_same_table,
+    at,
+    frame,
+    message,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 
 TOUCHY = Profile("touchy", window_s=60, slide_s=10, expiry_s=60, window_threshold=1, min_count=3)
 
@@ -35,6 +54,7 @@ class Feed:
 
     def __init__(self, spark, folder):
         self._spark, self._folder, self._numbers = spark, folder, count()
+        self.group = None
         for name in ("messages", "clock"):
             (folder / name).mkdir()
 
@@ -47,6 +67,7 @@ class Feed:
         detector.stream(
             watch_table(self._spark, f"{folder}/messages", "topic_messages"),
             self._spark.readStream.json(f"{folder}/clock", "clock_at timestamp"),
+            group=self.group,
         ).catch_up()
         return detector
 
@@ -66,22 +87,52 @@ def test_a_message_whose_tick_is_closed_counts_in_the_next_one(feed):
     assert listed(feed.batch(30, ("a", 3))) == [("a", 30, 90)]
 
 
+def test_an_offset_is_not_committed_before_its_tick_is_judged(spark, tmp_path, feed):
+    feed.group = ConsumerGroup(spark, "any", f"{tmp_path}/commits")
+    feed.batch(10, ("a", 1), ("a", 9))
+    feed.batch(25, ("a", 11), ("a", 12), ("a", 21))
+    assert feed.group.next_offsets() == {0: 2}
+
+
 def test_a_restart_keeps_the_shape_of_the_window_but_takes_new_limits(feed):
     feed.batch(10, ("a", 1))
     changed = dataclasses.replace(TOUCHY, window_s=20, slide_s=5, expiry_s=999, min_count=2)
     assert listed(feed.batch(60, ("a", 41), profile=changed)) == [("a", 50, 110)]
 
 
-def test_state_is_forgotten_and_expired_entries_are_retired(spark, feed, monkeypatch):
+def test_expired_entries_are_retired(feed, monkeypatch):
     monkeypatch.setattr(tables, "MAX_FOLDERS", 1)
-    feed.batch(10, ("early visitor", 1), *[("early bot", 1)] * 3)
-    detector = feed.batch(9000, ("late visitor", 8999), *[("late bot", 8999)] * 3)
+    feed.batch(10, *[("early bot", 1)] * 3)
+    detector = feed.batch(9000, *[("late bot", 8999)] * 3)
     assert listed(detector) == [("early bot", 10, 70), ("late bot", 9000, 9060)]
     assert rows_of(detector.registry.table.read().select("ip")) == [("late bot",)]
 
-    shards = spark.read.format("statestore").load(detector.checkpoint)
-    state = b"".join(row.steps for row in shards.select("value.groupState.steps").collect())
-    assert b"late visitor" in state and b"early" not in state
+
+def test_a_tick_stores_only_its_own_events_and_old_ones_are_forgotten(spark, tmp_path):
+    window, numbers = WindowState(spark, str(tmp_path), TOUCHY), count()
+
+    def files_after(now_s: int, addresses: int) -> set:
+        rows = [(f"ip {n}", NOON_S, at(now_s - 1), None) for n in range(addresses)]
+        schema = "ip string, unix_time_s long, arrived_at timestamp, clock_at timestamp"
+        batch = spark.createDataFrame([*rows, (None, None, None, at(now_s))], schema)
+        window.advance(batch, next(numbers))
+        return set(map(str, tmp_path.glob("**/*.parquet")))
+
+    crowd = files_after(10, addresses=1000)
+    few = files_after(20, addresses=2) - crowd
+    assert spark.read.parquet(*few).dropna().count() == 2
+    assert files_after(60, addresses=0) == crowd | few
+    assert files_after(70, addresses=0) == few
+    assert files_after(80, addresses=0) == set()
+
+
+def test_an_entry_that_was_never_committed_bans_nobody(spark, tmp_path, feed, monkeypatch):
+    other = Registry(spark, f"{tmp_path}/registry", 60)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Folder, "publish_json", None)
+        other.import_entries(frame(spark, "registry_entries", [("a", at(), at())]), Load("b"))
+    assert list(tmp_path.glob("registry/entries/data/*/*.parquet"))
+    assert listed(feed.batch(10, *[("a", 1)] * 3)) == [("a", 10, 70)]
 
 
 def test_empty_reports_are_mentioned_and_reports_can_be_switched_off(spark, tmp_path, caplog):
@@ -115,13 +166,11 @@ def test_a_second_start_from_the_commits_reads_nothing_again(spark, tmp_path):
         assert rows_of(listings.select("ip")) == [("bot",)]
 
 
-def test_the_live_service_ticks_by_the_wall_clock_and_stops(spark, tmp_path):
-    sent = messages(*[("bot", 1)] * 1000, *[("visitor", 1)] * 999) + [(1, 0, None, None, at())]
-    profile, started_s = dataclasses.replace(PRODUCTION, slide_s=2), time.time()
-    listings = detect_bots_live(spark, write_tables(tmp_path, topic_messages=sent), profile=profile)
-    ((ip, registered_s, expires_s, cnt, last_seen_s),) = rows_of(listings)
-    assert (ip, expires_s - registered_s, cnt, last_seen_s) == ("bot", 600, 1000, NOON_S + 1)
-    assert started_s < registered_s <= time.time() and registered_s % 2 == 0
+def test_the_live_service_finds_every_bot_of_a_log_in_fast_motion_and_stops(spark, sample_dir):
+    started_s = time.monotonic()
+    listings = detect_bots_live(spark, sample_dir, speed=50_000).toArrow()
+    assert time.monotonic() - started_s > 3 * DAY_S / 50_000
+    assert_same_table(listings, run_sql(sample_dir, STATEMENTS[detect_bots_stream]))
     assert not spark.streams.active
 
 
@@ -133,11 +182,13 @@ def test_a_limit_moves_in_bounded_steps(current, reached, expected):
     assert next_limit(current, configured=1000, reached_by_people=reached) == expected
 
 
-@pytest.mark.parametrize("max_folders", [tables.MAX_FOLDERS, 0], ids=["appended", "compacted"])
+@pytest.mark.parametrize("finely_cut", [False, True], ids=["whole intervals", "small slices"])
 def test_relearned_limits_catch_a_bot_that_the_profile_would_miss(
-    spark, tmp_path, monkeypatch, max_folders
+    spark, tmp_path, monkeypatch, finely_cut
 ):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", max_folders)
+    if finely_cut:
+        monkeypatch.setattr(replay, "ROWS_PER_CORE", 1000 / spark.sparkContext.defaultParallelism)
+        monkeypatch.setattr(tables, "MAX_FOLDERS", 1)
     people = [(f"person {n}", hour * 3600 + n) for n in range(300) for hour in range(6)]
     slow_bot = [("slow bot", second) for second in range(400)]
     data_dir = write_tables(
@@ -145,8 +196,11 @@ def test_relearned_limits_catch_a_bot_that_the_profile_would_miss(
         topic_messages=messages(*people, *slow_bot, *[("bot", 30_000)] * 600),
         ip_labels=[("slow bot", True, at()), ("person 1", False, at(40_000))],
     )
-    learned = adaptive_thresholds(spark, data_dir, out=str(tmp_path)).orderBy("learned_s").collect()
-    assert [row.min_count for row in learned] == [500, 250, 125]
-    assert [(row.verdicts, row.listings) for row in learned] == [(1, 0), (1, 0), (2, 1)]
-    assert learned[-1].people == 300
+    learned = adaptive_thresholds(spark, data_dir, out=str(tmp_path), relearn_every_s=10_800)
+    assert rows_of(learned.withColumn("learned_s", learned.learned_s - NOON_S)) == [
+        (10_800, 500, 5000, 300, 1, 0),
+        (21_600, 250, 2500, 300, 1, 0),
+        (32_400, 125, 1250, 300, 1, 1),
+        (376_810, 100, 1000, 300, 2, 0),
+    ]
     assert listed(Detector(spark, str(tmp_path))) == [("bot", 30_010, 30_610)]

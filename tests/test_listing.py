@@ -103,13 +103,9 @@ def test_walking_the_changes_equals_evaluating_every_tick(
         for tick_s, own in sorted(seconds.items())
     ]
 
-    def walked(all_windows: bool) -> list[tuple]:
-        return [
-            (tick_s, span.cnt, span.first_s, span.last_s, span.lists)
-            for span in follow_address(iter(steps), profile, all_windows=all_windows)
-            for tick_s in range(span.from_s, span.to_s + 1, profile.slide_s)
-        ]
-
-    expected = tick_by_tick(events, profile, bans.items())
-    assert walked(all_windows=True) == expected
-    assert walked(all_windows=False) == [window for window in expected if window[-1]]
+    expected = [
+        (tick_s, tick_s + expiry_s, cnt, last_s)
+        for tick_s, cnt, _, last_s, lists in tick_by_tick(events, profile, bans.items())
+        if lists
+    ]
+    assert [listing[:4] for listing in follow_address(iter(steps), profile)] == expected

@@ -4,12 +4,11 @@ from pathlib import Path
 
 import pytest
 
-from clickwarden.sources.captures import SCHEMAS, read_table, watch_table
+from clickwarden.services import detection, enforcement, feeds, ingest, lookback, monitors
+from clickwarden.sources.captures import SCHEMAS, read_table
 from clickwarden.sources.registry import Registry
 from clickwarden.sources.tables import Load
 from clickwarden.sources.topics import FolderTopic
-from clickwarden.services import detection, enforcement, feeds, ingest, lookback, monitors
-from clickwarden.services.runtime import Stream
 from tests.support.statements import STATEMENTS
 from tests.support.tables import assert_same_table, message, rows_of, run_sql
 
@@ -40,9 +39,8 @@ def sources(spark, awkward_dir, tmp_path_factory) -> Path:
     folder = tmp_path_factory.mktemp("sources")
     for name in SCHEMAS:
         read_table(spark, awkward_dir, name).write.parquet(f"{folder}/{name}")
-    messages = watch_table(spark, f"{folder}/topic_messages", "topic_messages")
-    publisher = FolderTopic(spark, f"{folder}/topic").publisher(messages)
-    Stream(spark, publisher, f"{folder}/publisher").catch_up()
+    messages = read_table(spark, awkward_dir, "topic_messages")
+    FolderTopic(spark, f"{folder}/topic").publish(messages, Load("publisher"))
     return folder
 
 
@@ -53,9 +51,6 @@ def sources(spark, awkward_dir, tmp_path_factory) -> Path:
         (enforcement.stream_registry_writes, "registry_writes"),
         (lookback.stream_click_matches, "site_events"),
         (lookback.stream_drop_resends, "site_events"),
-        (monitors.stream_ip_sessions, "site_events"),
-        (monitors.stream_reject_alerts, "topic"),
-        (monitors.stream_site_minutes, "site_events"),
     ],
 )
 def test_a_live_job_works_off_its_backlog(spark, awkward_dir, sources, job, source):
@@ -63,6 +58,32 @@ def test_a_live_job_works_off_its_backlog(spark, awkward_dir, sources, job, sour
     assert_same_table(result.toArrow(), run_sql(awkward_dir, STATEMENTS[job]))
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (monitors.stream_ip_sessions, "site_events"),
+        (monitors.stream_reject_alerts, "topic_messages"),
+        (monitors.stream_site_minutes, "site_events"),
+    ],
+)
+def test_a_monitor_counts_every_row_of_a_backlog_that_comes_in_shuffled_parts(
+    spark, awkward_dir, tmp_path, job, table
+):
+    source = f"{tmp_path}/source"
+    for number in range(3):
+        part = read_table(spark, awkward_dir, table).where(f"pmod(hash(arrived_at), 3) = {number}")
+        if table == "topic_messages":
+            FolderTopic(spark, source).publish(part, Load("publisher", number))
+        else:
+            part.write.parquet(source, mode="append")
+        result = job(spark, awkward_dir, out=str(tmp_path), live=source)
+    assert_same_table(result.toArrow(), run_sql(awkward_dir, STATEMENTS[job]))
+    if job is monitors.stream_reject_alerts:
+        alerts = monitors.RejectMonitor(spark, str(tmp_path)).alerts.read()
+        raised, due = (rows_of(t.select("period_start")) for t in (alerts, result.where("alert")))
+        assert due and set(due) <= set(raised) and len(raised) == len(set(raised))
+
+
 def test_live_traffic_is_filtered_by_the_registry_in_its_folder(
     spark, awkward_dir, sources, tmp_path
 ):
@@ -72,6 +93,7 @@ def test_live_traffic_is_filtered_by_the_registry_in_its_folder(
     result = job(spark, awkward_dir, out=str(tmp_path), live=f"{sources}/topic")
     expected = run_sql(awkward_dir, STATEMENTS[job]).drop_columns("msg_offset")
     assert_same_table(result.drop("msg_offset").toArrow(), expected)
+    assert result.select("msg_offset").dropna().distinct().count() == expected.num_rows
 
 
 def test_text_files_are_decoded_and_bad_lines_set_aside(spark, empty_dir, tmp_path):

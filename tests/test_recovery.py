@@ -19,6 +19,7 @@ from clickwarden.services import (
     site_writer,
 )
 from clickwarden.services.early_scores import stream_early_scores
+from clickwarden.services.feeds import StoredFeed
 from clickwarden.services.replay import Replay
 from tests.support.statements import STATEMENTS
 from tests.support.tables import assert_same_table, at, frame, run_sql
@@ -29,14 +30,22 @@ class Crash(Exception):
 
 
 def run_with_crash(job, spark, data_dir, folder, monkeypatch):
-    """Crash after the second of four slices, lose each stream's last commit, and run again."""
-    slices = Replay.slices
+    """Crash after the second of four slices, lose each stream's last commit, and run again.
+
+    A job that needs no slices crashes at its end.
+    """
+    slices, run = Replay.slices, StoredFeed.run
 
     def two_slices(self):
         yield from islice(slices(self), 2)
         raise Crash
 
+    def run_and_crash(self, *streams):
+        run(self, *streams)
+        raise Crash
+
     with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(StoredFeed, "run", run_and_crash)
         patch.setattr(replay, "MIN_SLICES", 4)
         patch.setattr(Replay, "slices", two_slices)
         job(spark, data_dir, out=str(folder))
@@ -54,8 +63,10 @@ def run_with_crash(job, spark, data_dir, folder, monkeypatch):
     "job",
     [
         detection.detect_bots_debug_reports,
+        detection.detect_bots_restart,
         detection.detect_bots_shared_registry,
         detection.stream_ip_window_stats,
+        chain.site_events_to_registry,
         chain.spool_to_registry,
         site_writer.write_site_spool,
         ingest.stream_decode_spool,

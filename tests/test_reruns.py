@@ -7,16 +7,18 @@ from datetime import date, timedelta
 import pytest
 
 from clickwarden.errors import ReconciliationError
-from clickwarden.operators.events import countable
+from clickwarden.functions.times import DAY_S
 from clickwarden.plans import deny_list, listings, loads, messages, registry, spool, tuning
 from clickwarden.plans.loads_sql import MERGE_IP_STATS
+from clickwarden.services.chain import reconcile
+from clickwarden.services.enforcement import CurrentEntries
 from clickwarden.sources.captures import read_table
 from clickwarden.sources.registry import SCHEMA, Registry
-from clickwarden.sources.tables import VersionedTable
-from clickwarden.services.chain import reconcile
+from clickwarden.sources.tables import Load, VersionedTable
 from tests.support.awkward import OTHERS
 from tests.support.rules import lines_in
 from tests.support.tables import (
+    NOON_S,
     assert_same_table,
     at,
     frame,
@@ -47,11 +49,47 @@ def test_a_second_run_changes_nothing(spark, awkward_dir, tmp_path, job):
 
 
 def test_days_can_be_merged_in_any_order(spark, awkward_dir, tmp_path):
-    events = countable(read_table(spark, awkward_dir, "site_events"))
+    events = read_table(spark, awkward_dir, "site_events")
     lifetime = loads.LifetimeStats(spark, str(tmp_path))
     for day in reversed(loads.arrival_days(events)):
-        lifetime.merge(day, events.where(loads.arrived_on(day)))
-    assert_same_table(lifetime.table.read().toArrow(), run_sql(awkward_dir, MERGE_IP_STATS))
+        lifetime.merge(events.where(loads.arrived_on(day, day)))
+    assert_same_table(lifetime.totals().toArrow(), run_sql(awkward_dir, MERGE_IP_STATS))
+
+
+def test_a_day_that_has_changed_is_loaded_again_at_its_own_cost(spark, tmp_path):
+    def merge(*seconds: int) -> list[tuple]:
+        crowd = [(f"visitor {n}", "click", at(), "u", at(-DAY_S)) for n in range(500)]
+        own = [("a", "click", at(s), "u", at(s)) for s in (-DAY_S, *seconds)]
+        lifetime.merge(frame(spark, "site_events", crowd + own))
+        return rows_of(lifetime.totals().where("ip = 'a'"))
+
+    lifetime = loads.LifetimeStats(spark, str(tmp_path))
+    assert merge(1, 2) == [("a", 3, NOON_S - DAY_S, NOON_S + 2, 2)]
+    assert merge(1, 2, 3, 4) == [("a", 5, NOON_S - DAY_S, NOON_S + 4, 2)]
+    assert (lifetime.table.current().number, lifetime.table.last_write().count()) == (2, 2)
+    assert merge(1) == [("a", 2, NOON_S - DAY_S, NOON_S + 1, 2)]
+    assert lifetime.totals().count() == 501
+
+
+def test_requests_are_not_taken_again_after_a_sweep(spark, awkward_dir, tmp_path):
+    first = registry.registry_insert_if_absent(spark, awkward_dir, out=str(tmp_path)).toArrow()
+    registry.registry_expiry_sweep(spark, awkward_dir, out=str(tmp_path))
+    second = registry.registry_insert_if_absent(spark, awkward_dir, out=str(tmp_path)).toArrow()
+    assert_same_table(second, first)
+
+
+def test_a_small_batch_of_requests_writes_little_to_a_large_table(spark, tmp_path):
+    entries = CurrentEntries(spark, str(tmp_path), 600)
+    crowd = [(f"ip {n}", at(5), at()) for n in range(500)]
+    later = [("ip 1", at(), at(599)), ("ip 2", at(9), at(600)), ("ip 3", at(4), at())]
+    for number, requests in enumerate([crowd, later]):
+        entries.apply(frame(spark, "registry_writes", requests), Load("writer", number))
+    assert entries.table.last_write().count() == 3
+    assert rows_of(entries.table.read().where("ip IN ('ip 1', 'ip 2', 'ip 3')")) == [
+        ("ip 1", at(), at(5), at(600), 1, 1),
+        ("ip 2", at(600), at(9), at(1200), 2, 0),
+        ("ip 3", at(), at(4), at(600), 1, 1),
+    ]
 
 
 def test_an_overlapping_load_adds_stragglers_and_rewrites_no_file(spark, tmp_path):

@@ -1,18 +1,24 @@
 """From the sites' writer through the spool folder to the topic."""
 
+import json
+import os
 import re
+import time
 from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from clickwarden.functions.times import DAY_S
+from clickwarden.services.ingest import ingest_spool_to_topic, ingest_stream
+from clickwarden.services.runtime import batch_stream
+from clickwarden.services.site_writer import REJECTED_SCHEMA, write_site_spool
+from clickwarden.session import session_settings
+from clickwarden.sources import captures
 from clickwarden.sources.files import Folder
 from clickwarden.sources.spool import watch_spool
-from clickwarden.sources.tables import SinkTable
+from clickwarden.sources.tables import VersionedTable
 from clickwarden.sources.topics import FolderTopic, KafkaTopic, open_topic
-from clickwarden.services.ingest import ingest_spool_to_topic, ingest_stream
-from clickwarden.services.runtime import Stream
-from clickwarden.services.site_writer import write_site_spool
 from tests.support.rules import key_of, lines_in
 from tests.support.tables import at, message, rows_of, run_sql, write_tables
 
@@ -32,26 +38,54 @@ def test_every_line_is_published_under_its_key(spark, data_dir):
 
 def test_ingest_picks_up_new_files_and_a_late_subscriber_gets_only_those(spark, tmp_path):
     spool, topic = tmp_path / "spool", FolderTopic(spark, f"{tmp_path}/topic")
-    received = SinkTable(spark, f"{tmp_path}/received", "msg_value string")
+    received = VersionedTable(spark, f"{tmp_path}/received", "msg_value string")
     spool.mkdir()
     for name, text in (("first", "old\n"), ("second", f"carriage\rreturn\r\n\n{message('a')}")):
         (spool / name).write_bytes(text.encode())
         ingest_stream(watch_spool(spark, str(spool)), topic, str(tmp_path)).catch_up()
         subscription = topic.subscribe(f"{tmp_path}/subscriber", latest=True)
-        Stream(spark, received.writer(subscription), f"{tmp_path}/subscriber").catch_up()
+        batch_stream(subscription, received.append, f"{tmp_path}/subscriber").catch_up()
 
     new = [("",), ("carriage\rreturn\r",), (message("a"),)]
     assert rows_of(topic.read().select("msg_value")) == sorted([("old",), *new])
     assert rows_of(received.read()) == new
 
 
+def test_files_of_any_age_are_taken_in_bounded_batches_and_archived(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(captures, "BATCH_BYTES_PER_CORE", 1)
+    spool, topic = tmp_path / "spool", FolderTopic(spark, f"{tmp_path}/topic")
+    spool.mkdir()
+    for ages in ([0], [30, 8, 400]):
+        for days in ages:
+            (file := spool / f"{days} days").write_text(f"{days:9}\n" * 100)
+            os.utime(file, (time.time() - days * DAY_S,) * 2)
+        files = watch_spool(spark, str(spool), archive=f"{tmp_path}/archive")
+        with session_settings(spark, {"spark.sql.streaming.fileSource.cleaner.numThreads": "0"}):
+            ingest_stream(files, topic, str(tmp_path)).catch_up()
+
+    published = rows_of(topic.read().select("msg_offset", "msg_value"))
+    assert [int(line) for _, line in published[::100]] == [0, 400, 30, 8]
+    assert len(dict(published)) == 400 and len(Folder(spark, f"{tmp_path}/topic").names()) == 4
+    assert {"0 days", "400 days", "30 days"} <= {f.name for f in tmp_path.glob("archive/**/*")}
+
+
+def test_stored_files_come_back_as_text_files_with_their_times(spark, tmp_path):
+    files = [("_../odd\nname", at(0, 1), "\ufeffa\rb"), ("x.gz", at(5), "c\n"), ("empty", at(), "")]
+    data_dir = write_tables(tmp_path / "data", spool_files=files)
+    ingest_spool_to_topic(spark, data_dir, out=str(tmp_path))
+    published = FolderTopic(spark, f"{tmp_path}/topic").read().select("arrived_at", "msg_value")
+    assert rows_of(published) == [(at(0, 1), "\ufeffa\rb"), (at(5), "c")]
+    assert "@" in (tmp_path / "checkpoints/ingest/sources/0/0").read_text()
+    assert not list(tmp_path.glob("replay/*/slice*"))
+
+
 def test_a_writer_that_dies_while_handing_over_loses_and_repeats_nothing(
     spark, tmp_path, monkeypatch
 ):
     sites = ["a.example", "b_c.example"]
     accepted = [("a", "click", at(s), site, at(s)) for s in range(3) for site in sites]
     rejected = {
-        "bad_type": ("a", "Click", at(), sites[0], at()),
+        "bad_type": ("a", "Click", at(0, 1), sites[0], at()),
         "no_ip": (None, "click", at(), sites[0], at()),
         "no_time": ("a", "click", None, sites[0], at()),
         "unknown_site": ("a", "click", at(), "A.example", at()),
@@ -73,25 +107,30 @@ def test_a_writer_that_dies_while_handing_over_loses_and_repeats_nothing(
         write_site_spool(spark, data_dir, out=str(tmp_path))
     lines = write_site_spool(spark, data_dir, out=str(tmp_path))
     assert rows_of(lines) == [(url, message("a", s, url=url)) for url in sites for s in range(3)]
-    assert not list(tmp_path.glob("spool/**/part-*"))
+    assert not list(tmp_path.glob("spool/**/part-*")) and not (tmp_path / "replay").exists()
 
     names = Folder(spark, f"{tmp_path}/spool").names()
     parts = [re.fullmatch(r"(.+)_([0-9a-f-]{36})_([1-9]\d*)", name).groups() for name in names]
     assert len({run for _, run, _ in parts}) == 2
     for run, files in Counter(part[:2] for part in parts).items():
         assert (*run, str(files)) in parts
-    set_aside = spark.read.parquet(f"{tmp_path}/rejected_events").drop("load")
+    set_aside = VersionedTable(spark, f"{tmp_path}/rejected_events", REJECTED_SCHEMA).read()
     assert {row[-1]: row[:-1] for row in rows_of(set_aside)} == rejected
 
 
-def test_a_kafka_address_gives_the_connector_its_options(spark):
-    topic = open_topic(spark, "kafka://one:9092,two:9092/clicks", "test_group")
-    assert topic.source_options(latest=True) == {
+def test_a_kafka_address_and_the_commits_give_the_connector_its_options(spark, tmp_path):
+    topic = open_topic(spark, "kafka://one:9092,two:9092/clicks")
+    group = topic.group("test_group", str(tmp_path))
+    assert topic.source_options(True, group) == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "clicks",
         "kafka.group.id": "test_group",
         "startingOffsets": "latest",
     }
+    group.commit_offsets({0: 5, 2: 1})
+    group.commit_offsets({0: 8})
+    start = json.loads(topic.source_options(True, group)["startingOffsets"])
+    assert start == {"clicks": {"0": 8, "1": -1, "2": 1}}
     with pytest.raises(ValueError, match="HOST:PORT/NAME"):
         open_topic(spark, "kafka://one:9092")
 

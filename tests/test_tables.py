@@ -1,14 +1,19 @@
 """Output tables take each load once and never show half a write."""
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from clickwarden.errors import ConcurrentWriteError
 from clickwarden.functions.times import epoch_micros
+from clickwarden.sources import tables
 from clickwarden.sources.files import Folder
 from clickwarden.sources.registry import Registry
-from clickwarden.sources.tables import AppendLog, Export, Load, VersionedTable
+from clickwarden.sources.tables import Export, Load, Version, VersionedTable
 from tests.support.tables import NOON_S, at, frame, rows_of
 
 
@@ -16,16 +21,15 @@ def first_column(table) -> list:
     return [row[0] for row in rows_of(table.read())]
 
 
-@pytest.mark.parametrize("kind", [AppendLog, VersionedTable])
-def test_a_load_is_taken_once_and_a_failed_one_leaves_no_trace(spark, tmp_path, kind):
-    table = kind(spark, str(tmp_path), "id long")
+def test_a_load_is_taken_once_and_a_failed_one_leaves_no_trace(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id long")
     table.append(spark.range(2), Load("writer", 0))
     failing = spark.range(2, 4).where(F.assert_true(F.col("id") < 3).isNull())
     with pytest.raises(PySparkException):
         table.append(failing, Load("writer", 1))
     assert first_column(table) == [0, 1]
 
-    reopened = kind(spark, str(tmp_path), "id long")
+    reopened = VersionedTable(spark, str(tmp_path), "id long")
     for number in (0, 1, 1):
         reopened.append(spark.range(2, 4), Load("writer", number))
     assert first_column(table) == [0, 1, 2, 3]
@@ -41,22 +45,68 @@ def test_a_write_based_on_an_outdated_version_is_refused(spark, tmp_path):
     assert len(list((tmp_path / "data").iterdir())) == 1
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
-    schema = "id long, value string, part int"
-    table = VersionedTable(spark, str(tmp_path), schema, partition_by="part")
-    first = spark.createDataFrame([(1, "old", 0), (2, "old", 1), (3, "old", 1)], schema)
-    table.upsert(first, ["id"], Load("writer", 0))
-    before, early_reader = set(table.current().folders), table.read()
-    table.upsert(spark.createDataFrame([(3, "new", 1)], schema), ["id"], Load("writer", 1))
-    assert rows_of(table.read()) == [(1, "old", 0), (2, "old", 1), (3, "new", 1)]
-    assert [name[-6:] for name in before & set(table.current().folders)] == ["part=0"]
-    assert rows_of(early_reader) == rows_of(first)
+@pytest.mark.parametrize("entry", ["file", "folder"])
+def test_of_two_racing_writers_exactly_one_gets_a_name(spark, tmp_path, entry):
+    together = threading.Barrier(2)
+
+    def race(writer: str) -> list[bool]:
+        def write(path: str) -> None:
+            file = Path(path, "content") if entry == "folder" else Path(path)
+            file.parent.mkdir(exist_ok=True)
+            file.write_text(writer)
+            together.wait(timeout=60)
+
+        folder = Folder(spark, str(tmp_path))
+        return [folder.publish(str(number), write) for number in range(150)]
+
+    with ThreadPoolExecutor(2) as threads:
+        wins = list(zip(*threads.map(race, "ab")))
+    for number, (a_won, b_won) in enumerate(wins):
+        stored = tmp_path / str(number) / ("content" if entry == "folder" else "")
+        assert a_won != b_won and stored.read_text() == "ab"[b_won]
+
+
+def test_a_name_is_not_taken_twice_on_a_file_system_that_is_not_mounted(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.far.link./in", tmp_path.as_uri())
+    one, other = (Folder(spark, "viewfs://far/in/folder") for _ in range(2))
+
+    def write_but_be_overtaken(path: str) -> None:
+        Folder(spark, path).publish_json("content", "one")
+        other.publish("name", lambda path: Folder(spark, path).publish_json("content", "other"))
+
+    assert not one.publish("name", write_but_be_overtaken)
+    assert (one.names("name"), one.read_json("name/content")) == (["content"], "other")
 
 
-def test_a_table_removes_only_outdated_data_of_its_own(spark, tmp_path):
+def test_an_upsert_writes_only_its_rows_and_small_writes_get_merged(spark, tmp_path, monkeypatch):
+    def added_up(rows):
+        return rows.groupBy("id").agg(F.sum("total").alias("total"))
+
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+    table = VersionedTable(spark, str(tmp_path), "id long, total long", combine=added_up)
+    table.append(spark.range(50_000).selectExpr("id", "1L AS total"))
+    (large,) = table.current().folders
+    for _ in range(6):
+        table.append(spark.range(2).selectExpr("id", "10L AS total"))
+        assert large in table.current().folders and len(table.current().folders) <= 4
+    assert rows_of(table.last_write()) == [(0, 10), (1, 10)]
+    assert rows_of(table.read().where("id < 3")) == [(0, 61), (1, 61), (2, 1)]
+
+
+def test_merging_rewrites_a_row_only_a_few_times():
+    folders, rewritten = {}, 0
+    for number in range(100_000):
+        if merged := sum(map(folders.pop, Version(folders=folders).fragments())):
+            folders[f"merged {number}"] = merged
+        folders[f"write {number}"], rewritten = 1, rewritten + merged
+    assert len(folders) <= tables.MAX_FOLDERS + 1 and rewritten < 10 * 100_000
+
+
+def test_a_table_removes_only_outdated_data_of_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "KEPT_VERSIONS", 2)
     VersionedTable(spark, str(tmp_path), "id long").replace(spark.range(1))
     (foreign,) = (tmp_path / "data").iterdir()
-    table = VersionedTable(spark, str(tmp_path), "id long", keep_versions=2)
+    table = VersionedTable(spark, str(tmp_path), "id long")
     for size in range(2, 6):
         table.replace(spark.range(size))
     assert foreign.exists()
@@ -104,6 +154,18 @@ def test_a_listing_yields_to_an_entry_that_another_writer_got_in_first(spark, tm
     ]
 
 
+def test_racing_detectors_lose_no_listing(spark, tmp_path):
+    def detect(name: str) -> None:
+        registry = Registry(spark, str(tmp_path), 600)
+        for number in range(4):
+            registry.insert_listings(listings(spark, (f"{name}{number}", 0)), Load(name, number))
+
+    with ThreadPoolExecutor(2) as threads:
+        list(threads.map(detect, "ab"))
+    listed = first_column(Registry(spark, str(tmp_path), 600).table)
+    assert listed == [f"{name}{number}" for name in "ab" for number in range(4)]
+
+
 def test_an_interrupted_retirement_loses_and_repeats_no_entry(spark, tmp_path, monkeypatch):
     registry = Registry(spark, str(tmp_path), 600)
     registry.insert_listings(listings(spark, ("expired", 0), ("live", 10)))
