@@ -30,7 +30,7 @@ EVENT_IDENTITY = ["ip", "event_type", "event_time", "url"]
 
 
 def _oldest_needed(events: DataFrame, now_us: int) -> Column:
-    """Where the look-back of coming rows can begin. In a backlog, the clock is far ahead of them."""
+    """Where the look-back of coming rows can begin. In a backlog, the clock is far ahead."""
     progress_us = events.agg(F.max(F.unix_micros("arrived_at"))).scalar()
     return F.timestamp_micros(F.least(progress_us, F.lit(now_us)) - LOOKBACK_S * MICROS)
 

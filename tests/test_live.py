@@ -14,17 +14,17 @@ from tests.support.tables import assert_same_table, message, rows_of, run_sql
 
 
 class AfterTwoBatches:
-    """A shutdown that waits for the rows and for the watermark that follows them."""
+    """A shutdown that waits for the rows. A stream with a clock may first repeat an old batch."""
 
     def __init__(self, spark):
         self._streams = spark.streams
 
     def is_set(self) -> bool:
-        return all(self._is_done(query.lastProgress) for query in self._streams.active)
+        return all(self._is_done(query.recentProgress) for query in self._streams.active)
 
     @staticmethod
-    def _is_done(progress) -> bool:
-        return bool(progress) and (progress.batchId >= 1 or not progress.stateOperators)
+    def _is_done(batches) -> bool:
+        return len(batches) >= 2 or any(len(batch.sources) == 1 for batch in batches)
 
 
 @pytest.fixture(autouse=True)
