@@ -86,7 +86,7 @@ def ingest_spool_to_topic(
     """
     folder = job_folder(spark, out)
     topic = FolderTopic(spark, f"{folder}/topic")
-    replay = SpoolReplay(read_table(spark, data_dir, "spool_files"), f"{folder}/replay")
+    replay = SpoolReplay(read_table(spark, data_dir, "spool_files"), f"{folder}/replay", cuts=())
     replay.run(ingest_stream(replay.rows, topic, folder))
     return topic.read().select("msg_key", "msg_value", "partition_no")
 

@@ -21,6 +21,7 @@ _SETTING = "spark.sql.streaming."
 _PLAIN_RENAMES = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 )
+_LIST_WITHOUT_JOBS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "100000"}
 
 
 class Stream:
@@ -44,6 +45,7 @@ class Stream:
         if Folder(spark, checkpoint).is_mounted():
             # Just as atomic there, and spares the default manager's subprocesses for each file.
             self._settings[f"{_SETTING}checkpointFileManagerClass"] = _PLAIN_RENAMES
+            self._settings |= _LIST_WITHOUT_JOBS
 
     def start(self, every_s: int) -> StreamingQuery:
         """Run until stopped, with a batch at each multiple of so many wall-clock seconds."""

@@ -1,8 +1,10 @@
 """Spool folders: text files with one message per line, read as rows of ``spool_files``.
 
-Files are read whole, because Spark's line reader would also cut at carriage returns and drop a
-leading byte order mark. Spark skips empty files. A file arrives when it was last modified, unless
-it was restored from an archive and its name ends in ``@`` and the epoch microseconds of then.
+Files are read whole and as bytes. Spark's line reader would also cut at carriage returns and drop a
+leading byte order mark, and takes several times as long to open a file. Spark skips empty files.
+
+A file arrives when it was last modified, unless it was restored from a table and its name ends in
+``@`` and the epoch microseconds of its first arrival.
 """
 
 from __future__ import annotations
@@ -21,19 +23,24 @@ from clickwarden.sources.files import Folder
 # Writers keep files to this many lines, some 50 MB, so that one fits comfortably into a task.
 MAX_LINES_PER_FILE = 500_000
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
-def _as_spool_files(text: DataFrame) -> DataFrame:
+def _as_spool_files(files: DataFrame) -> DataFrame:
     name = F.col("_metadata.file_name")
     restored_at = F.timestamp_micros(F.regexp_extract(name, r"@(-?\d+)\z", 1).try_cast("long"))
-    arrived_at = F.coalesce(restored_at, "_metadata.file_modification_time")
-    files = text.select(name.alias("file_name"), arrived_at.alias("arrived_at"), "*")
-    return files.withColumnRenamed("value", "file_text")
+    return files.select(
+        name.alias("file_name"),
+        F.coalesce(restored_at, "modificationTime").alias("arrived_at"),
+        F.col("content").cast("string").alias("file_text"),
+        "*",
+    ).drop("path", "modificationTime", "length", "content")
 
 
 def read_spool(spark: SparkSession, path: str, folder_columns: str | None = None) -> DataFrame:
     """The files below a folder, with the columns that its ``name=value`` folders stand for."""
-    schema = f"value string, {folder_columns}" if folder_columns else "value string"
-    return _as_spool_files(spark.read.schema(schema).text(path, wholetext=True))
+    schema = f"{_FILE_SCHEMA}, {folder_columns}" if folder_columns else _FILE_SCHEMA
+    return _as_spool_files(spark.read.load(path, "binaryFile", schema))
 
 
 def watch_spool(spark: SparkSession, path: str, archive: str | None = None) -> DataFrame:
@@ -44,7 +51,7 @@ def watch_spool(spark: SparkSession, path: str, archive: str | None = None) -> D
     reader = file_watcher(spark).option("recursiveFileLookup", True)
     if archive:
         reader = reader.options(cleanSource="archive", sourceArchiveDir=archive)
-    return _as_spool_files(reader.text(Folder(spark, path).create(), wholetext=True))
+    return _as_spool_files(reader.load(Folder(spark, path).create(), "binaryFile", _FILE_SCHEMA))
 
 
 def restore_spool(files: DataFrame, path: str) -> None:
