@@ -45,6 +45,8 @@ SERVICE_OPTIONS = STATE_ON_DISK | MANY_SMALL_FILES
 # Lets a task write a few partition folders side by side instead of sorting its rows by folder.
 WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
@@ -85,9 +87,13 @@ def job_folder(spark: SparkSession, out: str | None) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    The shuffles that led to them are never needed again, and their disk space is freed at once.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+        return rows.select("*").checkpoint()
 
 
 def lookup_table(rows: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
