@@ -179,7 +179,7 @@ def _cut_out(text: Column | str, spans: Column | str) -> Column:
 
 
 def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
-    """For each row of ``docs``: ``doc_id``, ``n_bytes``, the ``removed`` runs and the ``kept`` bytes.
+    """For each row: ``doc_id``, ``n_bytes``, the ``removed`` runs and the ``kept`` bytes.
 
     A byte of a text's UTF-8 goes if it lies in a string of ``search.length`` bytes that also starts
     anywhere else in the input, be it in the same text or in a repeated row. No copy is spared, and

@@ -19,7 +19,7 @@ from clickwarden.llm.arrays import (
     run_heads,
     run_offsets,
 )
-from clickwarden.llm.batches import slices
+from clickwarden.llm.batches import binaries, slices
 from clickwarden.llm.suffix_arrays import merge_windows, sorted_windows
 
 # A periodic text has one anchor throughout; its stretch is cut after so many windows.
@@ -38,7 +38,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 class Stretches(NamedTuple):
-    """Where stretches lie, and their anchors. Only one whose anchor ``recurs`` can repeat itself."""
+    """Places and anchors. Only a stretch whose anchor ``recurs`` can repeat itself."""
 
     starts: np.ndarray
     sizes: np.ndarray
@@ -72,12 +72,31 @@ def search_stretches(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Which positions of ``data`` start a repeated window, and which start a window's first copy.
 
-    Stretches are sorted by ``groups``, and only windows of one group need be compared. Each shard
-    of about ``shard_bytes`` gets a suffix array. Where a group goes on into the next shard, its
-    sorted windows are carried along and merged with those found there.
+    Stretches are sorted by ``groups``, and only windows of one group need be compared. A group's
+    identical stretches enter the suffix array once, where their windows count as often as they do.
+    """
+    contents = binaries(data, offsets).dictionary_encode().indices.to_numpy()
+    kinds = np.cumsum(run_heads(groups)) << 32 | contents
+    _, searched, kind, copies = np.unique_all(kinds)
+    sizes = np.diff(offsets)[searched]
+    repeated, first = _search_shards(
+        data[ranges(offsets[searched], sizes)], sizes, groups[searched], length, shard_bytes
+    )
+    bounds, is_copied = offsets_of(sizes), copies > 1
+    repeated[ranges(bounds[:-1][is_copied], sizes[is_copied] - length + 1)] = True
+    at = ranges(bounds[kind], sizes[kind])
+    return repeated[at], first[at] & np.repeat(searched[kind] == np.arange(len(kind)), sizes[kind])
+
+
+def _search_shards(
+    data: np.ndarray, sizes: np.ndarray, groups: np.ndarray, length: int, shard_bytes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Give each shard of about ``shard_bytes`` a suffix array.
+
+    Where a group goes on into the next shard, its sorted windows are carried along and merged with
+    those found there.
     """
     # A different separator after each stretch ends common prefixes, and so the sorting, early.
-    sizes = np.diff(offsets)
     bounds = offsets_of(sizes + _SEPARATOR_BYTES)
     is_data = covered(bounds[:-1], bounds[:-1] + sizes, bounds[-1])
     is_start = covered(bounds[:-1], bounds[:-1] + sizes - length + 1, bounds[-1])

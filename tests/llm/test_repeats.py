@@ -1,7 +1,7 @@
 import os
 import random
 from collections import Counter
-from itertools import compress, groupby
+from itertools import compress, groupby, pairwise
 
 import numpy as np
 import pytest
@@ -36,7 +36,7 @@ def brute_force(texts, length):
 @given(st.binary(min_size=1) | st.builds(bytes.__mul__, FEW_BYTES, st.integers(1, 12)))
 def test_suffixes_are_sorted_with_their_common_prefixes(text):
     data, expected = np.frombuffer(text, np.uint8), sorted(range(len(text)), key=lambda n: text[n:])
-    shared = [len(os.path.commonprefix([text[a:], text[b:]])) for a, b in zip(expected, expected[1:])]
+    shared = [len(os.path.commonprefix([text[a:], text[b:]])) for a, b in pairwise(expected)]
     order = suffix_array(data)
     assert order.tolist() == expected
     assert common_prefixes(data, order).tolist() == [0, *shared]
@@ -60,7 +60,8 @@ def test_merging_shards_finds_what_one_shard_would(shard_bytes):
     starts = [at for at in range(600) if at % 20 <= 20 - length]
     windows = [data[at : at + length].tobytes() for at in starts]
     repeated, first = search_stretches(data, offsets, np.zeros(30), length, shard_bytes)
-    assert set(np.flatnonzero(repeated)) == {a for a, w in zip(starts, windows) if windows.count(w) > 1}
+    copies = {at for at, window in zip(starts, windows) if windows.count(window) > 1}
+    assert set(np.flatnonzero(repeated)) == copies
     assert set(np.flatnonzero(first)) == {starts[windows.index(window)] for window in windows}
 
 
@@ -68,7 +69,8 @@ def test_odd_texts_and_the_exact_length(spark):
     rng = random.Random(2)
     enough, short, cut = prose(rng, 200)[:400], prose(rng, 200)[:399], prose(rng, 200)[:600]
     texts = [f"1{enough}2", f"3{enough}4", f"5{short}6", f"7{short}8", cut, cut[:300], cut[300:]]
-    texts += ["x" * 400, "y" * 401, "é" + enough[::-1] + "é", "ũ" + enough[::-1] + "è", *odd_corpus()]
+    texts += ["x" * 400, "y" * 401, "é" + enough[::-1] + "é", "ũ" + enough[::-1] + "è"]
+    texts += odd_corpus()
     found = [row[1:] for row in by_id(remove_repeats(documents(spark, texts)))]
     assert found == brute_force(texts, 400)
     assert [runs for _, runs, _ in found[:9]] == [[(1, 401)]] * 2 + [[]] * 6 + [[(0, 401)]]
