@@ -12,13 +12,13 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwarden.llm.batches import text_function
 from clickwarden.llm.corpus import ROW_KEY, keyed, read_documents, read_table, share
 from clickwarden.llm.item_index import ItemIndex, Matching
-from clickwarden.session import lookup_table
+from clickwarden.operators.salting import forget_partitioning
 
 # The index of so many characters of items takes about 100 MB.
 BLOCK_CHARS = 1_000_000
@@ -37,9 +37,9 @@ def _item_blocks(items: DataFrame, block_chars: int) -> Iterator[pa.Table]:
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
 
 
-def _leaks_of_block(docs: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
+def _leaks_from(spark: SparkSession, items: pa.Table, matching: Matching) -> Column:
     index = ItemIndex(items["text"].combine_chunks(), matching)
-    shared = share(docs.sparkSession, (index, items["item_id"].to_pylist()))
+    shared = share(spark, (index, items["item_id"].to_pylist()))
 
     def search(texts: pa.Array) -> pa.Array:
         index, ids = shared.value
@@ -47,7 +47,7 @@ def _leaks_of_block(docs: DataFrame, items: pa.Table, matching: Matching) -> Dat
         return pa.array(found, _LEAKS)
 
     leaks = text_function(search, "array<struct<item_id: long, edits: int>>", _SLICE_BYTES)
-    return keyed(docs).select(*ROW_KEY, "doc.doc_id", F.inline(leaks("doc.text")))
+    return leaks("doc.text")
 
 
 def find_leaks(
@@ -56,13 +56,21 @@ def find_leaks(
     matching: Matching = Matching(),
     block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
-    """A row of ``ROW_KEY``, ``doc_id``, ``item_id`` and ``edits`` for each item in each document.
+    """Each row as the struct ``doc``, with the ``item_id`` and ``edits`` of its ``leaks``.
 
     Null and empty texts leak nothing, null items are ignored and repeated items count once. A
-    benchmark larger than ``block_chars`` is indexed in blocks, with a pass over the texts for each.
+    benchmark of up to ``block_chars`` takes one pass and no shuffle. A larger one is indexed in
+    blocks, and each further block takes a pass of its own, so that a task holds one index only.
     """
-    passes = (_leaks_of_block(docs, block, matching) for block in _item_blocks(items, block_chars))
-    return reduce(lambda found, more: found.union(more), passes)
+    rows, blocks = keyed(docs), _item_blocks(items, block_chars)
+    leaks, *further = (_leaks_from(docs.sparkSession, block, matching) for block in blocks)
+    if further:
+        passes = (rows.select(*ROW_KEY, F.explode(more).alias("leak")) for more in further)
+        found = reduce(DataFrame.union, passes).groupBy(ROW_KEY)
+        found = forget_partitioning(found.agg(F.collect_set("leak").alias("further")))
+        rows = rows.join(found, ROW_KEY, "left")
+        leaks = F.concat(leaks, F.coalesce("further", F.array()))
+    return rows.select("doc", leaks.alias("leaks"))
 
 
 def contamination(
@@ -75,20 +83,11 @@ def contamination(
 
     ``fewest_edits`` is the distance of its closest copy, or null if it is clean.
     """
-    leaks = (
-        find_leaks(docs, items, matching, block_chars)
-        .groupBy(ROW_KEY)
-        .agg(F.collect_set("item_id").alias("item_ids"), F.min("edits").alias("fewest_edits"))
-    )
-    return (
-        keyed(docs)
-        .join(lookup_table(leaks), ROW_KEY, "left")
-        .select(
-            "doc.doc_id",
-            F.col("fewest_edits").isNotNull().alias("contaminated"),
-            F.array_sort(F.coalesce("item_ids", F.array())).alias("item_ids"),
-            "fewest_edits",
-        )
+    return find_leaks(docs, items, matching, block_chars).select(
+        "doc.doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.array_sort(F.array_distinct(F.array_compact("leaks.item_id"))).alias("item_ids"),
+        F.array_min("leaks.edits").alias("fewest_edits"),
     )
 
 
@@ -96,8 +95,7 @@ def drop_contaminated(
     docs: DataFrame, items: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows of ``docs`` that leak no item, unchanged."""
-    leaking = find_leaks(docs, items, matching).select(ROW_KEY).distinct()
-    return keyed(docs).join(lookup_table(leaking), ROW_KEY, "left_anti").select("doc.*")
+    return find_leaks(docs, items, matching).where(F.size("leaks") == 0).select("doc.*")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

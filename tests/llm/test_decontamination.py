@@ -8,7 +8,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from clickwarden.llm.decontamination import benchmark_contamination, contamination, drop_contaminated
+from clickwarden.llm.decontamination import (
+    benchmark_contamination,
+    contamination,
+    drop_contaminated,
+)
 from clickwarden.llm.edit_embedding import substring_distance
 from clickwarden.llm.item_index import ItemIndex, Matching
 from tests.llm.texts import by_id, documents, edited, odd_corpus, prose
@@ -43,7 +47,7 @@ def test_copies_with_the_most_edits_reach_the_target_recall(size):
     rng, matching = random.Random(size), Matching()
     items = [prose(rng, size) for _ in range(100)]
     copies = [edited(rng, item, matching.edits(size)) for item in items * 3]
-    texts = [f"{prose(rng, rng.randrange(9))} {copy} {prose(rng, rng.randrange(9))}" for copy in copies]
+    texts = [f"{prose(rng, rng.randrange(9))} {c} {prose(rng, rng.randrange(9))}" for c in copies]
     leaks = ItemIndex(pa.array(items), matching).leaks(pa.array(texts))
     found = [number % len(items) in dict(each) for number, each in enumerate(leaks)]
     assert sum(found) / len(found) >= matching.recall - 0.01
@@ -61,7 +65,8 @@ def test_only_close_copies_count(spark, block_chars):
     def replacing(count):
         return " ".join(words[:5] + ["other"] * count + words[5 + count :])
 
-    texts = ["!!\n".join(words).upper(), replacing(4), f"{prose(rng, 70_000)} {items[1]} {items[0]}"]
+    texts = ["!!\n".join(words).upper(), replacing(4)]
+    texts += [f"{prose(rng, 70_000)} {items[1]} {items[0]}"]
     texts += [f"前置き{items[5]}後書き", replacing(5), " ".join(words[:10]), " ".join(words[10:])]
     texts += odd_corpus()
     found = contamination(documents(spark, texts), benchmark(spark, items), block_chars=block_chars)
@@ -86,5 +91,6 @@ def test_the_sample(spark, sample_dir, sample_texts):
     assert any(row.contaminated for row in rows)
     for row, words in zip(rows, map(plain_words, sample_texts), strict=True):
         text = f" {' '.join(words)} "
-        assert {n for n, item in items.items() if f" {' '.join(item)} " in text} <= set(row.item_ids)
+        verbatim = {n for n, item in items.items() if f" {' '.join(item)} " in text}
+        assert verbatim <= set(row.item_ids)
         assert all(5 * brute_force_distance(items[n], words) <= len(items[n]) for n in row.item_ids)
