@@ -18,7 +18,7 @@ from clickwarden.sources.captures import read_table
 from clickwarden.sources.registry import DETECTED
 from clickwarden.sources.tables import Load, VersionedTable
 
-RELEARN_EVERY_S = 6 * HOUR_S
+RELEARN_EVERY_S = 12 * HOUR_S
 MEMORY_S = 7 * DAY_S
 
 # A limit is set this many times above what all but the busiest hundredth of people reach.
