@@ -5,7 +5,7 @@ template. So each page votes for the tag-and-class path of its best container, S
 votes per host, and every page is extracted again with its host's winning paths. Parts of those
 containers whose text is the same under different articles are notices, and are left out.
 
-Only hashes of paths are shuffled, after a partial count, so a host may have any number of pages.
+Only hashes are shuffled, after a partial count, so a host may have any number of pages.
 """
 
 from __future__ import annotations
@@ -24,10 +24,10 @@ from clickwarden.llm.arrays import RollingHash, covered
 from clickwarden.llm.batches import text_function
 from clickwarden.llm.corpus import read_table
 from clickwarden.llm.page_outline import Element, Outline, outline_of
-from clickwarden.session import lookup_table, materialize, spread
+from clickwarden.session import materialize, spread
 
-# A template holds a handful of path hashes, so these many take some tens of megabytes.
-MAX_BROADCAST_HOSTS = 200_000
+# A host may have any number of notices. Templates of so many hashes take some tens of megabytes.
+MAX_BROADCAST_HASHES = 1_000_000
 
 _VOTES = pa.list_(
     pa.struct([("path", pa.int64()), ("article", pa.int64()), ("wording", pa.int64())])
@@ -36,7 +36,7 @@ _VOTES = pa.list_(
 
 @dataclass(frozen=True)
 class Consensus:
-    """A path needs ``min_pages`` votes, and that share of its host's pages, to win."""
+    """A path or notice needs ``min_pages`` votes, and that share of its host's pages, to win."""
 
     min_pages: int = 3
     article_share: float = 0.2
@@ -49,36 +49,45 @@ def _best_container(outline: Outline) -> Element | None:
     return max(containers, key=lambda element: element.score, default=None)
 
 
+def _bounds(elements: Sequence[Element]) -> np.ndarray:
+    return np.array([(element.first, element.last) for element in elements], int).reshape(-1, 2).T
+
+
+def _worded(elements: Sequence[Element], outline: Outline) -> list[tuple[int, int]]:
+    """The path of each element, with a hash of its wording."""
+    blocks = np.array([xxh3_64_intdigest(block.encode()) for block in outline.blocks], np.uint64)
+    wordings = RollingHash(blocks).between(*_bounds(elements)).view(np.int64).tolist()
+    return [(element.path, wording) for element, wording in zip(elements, wordings)]
+
+
 def _votes(html: str) -> list[tuple[int, int, int | None]]:
-    """The best container's path, then each classed part of it with a hash of its wording."""
+    """The best container's path, then each distinct path and wording of its classed parts."""
     outline = outline_of(html)
     best = _best_container(outline)
     if best is None:
         return []
-    parts = {
-        part.path: part
+    parts = [
+        part
         for part in outline.elements
         if part.has_class
         and best.first <= part.first < part.last <= best.last
         and part.last - part.first < best.last - best.first
-    }
-    blocks = np.array([xxh3_64_intdigest(block.encode()) for block in outline.blocks], np.uint64)
-    bounds = np.array([(element.first, element.last) for element in (best, *parts.values())])
-    article, *wordings = RollingHash(blocks).between(*bounds.T).view(np.int64).tolist()
-    return [(path, article, text) for path, text in zip([best.path, *parts], [None, *wordings])]
+    ]
+    (_, article), *worded = _worded([best, *parts], outline)
+    return [(path, article, wording) for path, wording in [(best.path, None), *set(worded)]]
 
 
 def _inside(elements: Sequence[Element], outline: Outline) -> np.ndarray:
-    bounds = np.array([(element.first, element.last) for element in elements], int).reshape(-1, 2)
-    return covered(*bounds.T, len(outline.blocks))
+    return covered(*_bounds(elements), len(outline.blocks))
 
 
-def _extract(html: str, articles: Sequence[int], notices: Collection[int]) -> str:
+def _extract(html: str, articles: Sequence[int], notices: Collection[tuple[int, int]]) -> str:
     outline = outline_of(html)
     containers = outline.containers()
     on_path = ([element for element in containers if element.path == path] for path in articles)
     chosen = next(filter(None, on_path), None) or list(filter(None, [_best_container(outline)]))
-    unwanted = [element for element in outline.elements if element.path in notices]
+    worded = _worded(outline.elements, outline) if notices else []
+    unwanted = [element for element, pair in zip(outline.elements, worded) if pair in notices]
     wanted = _inside(chosen, outline) & ~_inside(unwanted, outline)
     return "\n".join(compress(outline.blocks, wanted))
 
@@ -90,27 +99,28 @@ def _host() -> Column:
 
 
 def host_templates(pages: DataFrame, consensus: Consensus = Consensus()) -> DataFrame:
-    """Each ``host`` with the paths of its ``articles``, most votes first, and ``notices``."""
+    """Each ``host`` with the paths of its ``articles``, most votes first, and ``notices``.
+
+    A notice is a ``path`` together with a ``wording``; other text on that path is no notice.
+    """
     ballots = text_function(
         lambda htmls: pa.array([_votes(html) for html in htmls.to_pylist()], _VOTES),
         "array<struct<path: long, article: long, wording: long>>",
     )
+    is_article, share = F.col("wording").isNull(), F.col("votes") / F.col("pages")
     tally = materialize(
         pages.select(_host().alias("host"), "html")
         .where(F.col("host").isNotNull())
         .select("host", F.inline(ballots("html")))
-        .groupBy("host", "path", F.col("wording").isNull().alias("is_article"))
+        .groupBy("host", "path", "wording")
         .agg(
             F.count("*").alias("votes"),
             (F.min("article") < F.max("article")).alias("articles_vary"),
-            (F.min("wording") == F.max("wording")).alias("one_wording"),
         )
+        .where(is_article | (F.col("votes") >= consensus.min_pages))
     )
-    voters = tally.where("is_article").groupBy("host").agg(F.sum("votes").alias("pages"))
-    is_article, share = F.col("is_article"), F.col("votes") / F.col("pages")
-    wins = F.when(is_article, share >= consensus.article_share).otherwise(
-        F.col("one_wording") & (share >= consensus.notice_share)
-    )
+    voters = tally.where(is_article).groupBy("host").agg(F.sum("votes").alias("pages"))
+    wins = share >= F.when(is_article, consensus.article_share).otherwise(consensus.notice_share)
     ranked = F.struct((-F.col("votes")).alias("rank"), "path")
     return (
         tally.where(F.col("articles_vary") & (F.col("votes") >= consensus.min_pages))
@@ -119,7 +129,7 @@ def host_templates(pages: DataFrame, consensus: Consensus = Consensus()) -> Data
         .groupBy("host")
         .agg(
             F.array_sort(F.collect_list(F.when(is_article, ranked)))["path"].alias("articles"),
-            F.collect_list(F.when(~is_article, F.col("path"))).alias("notices"),
+            F.collect_list(F.when(~is_article, F.struct("path", "wording"))).alias("notices"),
         )
     )
 
@@ -133,11 +143,14 @@ def extract_main_text(pages: DataFrame, consensus: Consensus = Consensus()) -> D
     """
 
     def extract(htmls: pa.Array, articles: pa.Array, notices: pa.Array) -> pa.Array:
-        rows = zip(htmls.to_pylist(), articles.to_pylist(), notices.to_pylist())
-        texts = [_extract(html, keep or (), set(drop or ())) for html, keep, drop in rows]
+        pairs = ({(n["path"], n["wording"]) for n in row or ()} for row in notices.to_pylist())
+        rows = zip(htmls.to_pylist(), articles.to_pylist(), pairs)
+        texts = [_extract(html, keep or (), drop) for html, keep, drop in rows]
         return pa.array(texts, pa.string())
 
-    templates = lookup_table(host_templates(pages, consensus), MAX_BROADCAST_HOSTS)
+    templates = materialize(host_templates(pages, consensus))
+    hashes = templates.agg(F.sum(1 + F.size("articles") + 2 * F.size("notices"))).first()[0] or 0
+    templates = templates.hint("broadcast" if hashes <= MAX_BROADCAST_HASHES else "merge")
     text = text_function(extract, "string")("page.html", "articles", "notices")
     return (
         pages.select(F.struct("*").alias("page"), _host().alias("host"))

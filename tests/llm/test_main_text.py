@@ -73,6 +73,28 @@ def test_a_host_outvotes_a_misleading_page_and_drops_its_notice(spark):
     assert extracted(spark, pages) == [*articles, "Short.", teaser, "Another template"]
 
 
+def of_one_class(*paragraphs):
+    body = "".join(f"<p class=t>{paragraph}</p>" for paragraph in paragraphs)
+    return "https://a.example/", f"<article><h1>T</h1>{body}</article>"
+
+
+def test_notices_go_and_the_body_on_their_path_stays(spark):
+    pages = [of_one_class("Follow us", f"Body {n}", "Licensed under X") for n in range(3)]
+    assert extracted(spark, pages) == [f"T\nBody {n}" for n in range(3)]
+
+
+def test_one_page_with_other_wording_does_not_save_a_notice(spark):
+    pages = [of_one_class(f"Body {n}", f"Licensed under {name}") for n, name in enumerate("XXXY")]
+    expected = ["T\nBody 0", "T\nBody 1", "T\nBody 2", "T\nBody 3\nLicensed under Y"]
+    assert extracted(spark, pages) == expected
+
+
+def test_a_wording_needs_its_share_of_pages_however_often_they_repeat_it(spark):
+    bodies = [[f"Body {n}", *["Refrain"] * (5 if n < 3 else 0)] for n in range(7)]
+    pages = [of_one_class(*body) for body in bodies]
+    assert extracted(spark, pages) == ["\n".join(["T", *body]) for body in bodies]
+
+
 def test_copies_of_one_page_make_no_notice_of_its_text(spark):
     page = "https://a.example/", '<main><p class="lead">Lead</p><p class="rest">Rest</p></main>'
     assert extracted(spark, [page] * 5) == ["Lead\nRest"] * 5
