@@ -3,13 +3,16 @@
 The kernel of two texts is the number of character n-grams that both contain, blended over all
 lengths up to a limit and normalised. The Nyström method represents a text by its kernel values
 with a few landmark texts. One ridge regression per language is fitted on those, from sums that
-the executors form. Scoring a slice of texts is then one matrix product.
+the executors form.
+
+A text is the sparse set of its n-grams' 64-bit hashes, which does not fill up however long it is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +20,24 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickwarden.llm.arrays import owners_of, sums_by
-from clickwarden.llm.batches import flat_bytes, lists, structs, text_function, text_slices
+from clickwarden.llm.arrays import (
+    distinct_within,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_heads,
+    run_offsets,
+    sums_by,
+)
+from clickwarden.llm.batches import (
+    binaries,
+    flat_bytes,
+    lists,
+    slices,
+    structs,
+    text_function,
+    text_slices,
+)
 from clickwarden.llm.corpus import in_fold, read_documents, share
 from clickwarden.llm.words import code_points, translate
 
@@ -27,13 +46,16 @@ UNDETERMINED = "und"
 # The languages of one document in three are kept back for evaluation.
 HELD_OUT_FOLD = {"fold": 1, "of": 3}
 
-# Every text takes a whole row of the presence matrix, so slices are kept small.
+# So many of the landmarks' commonest n-grams are kept in a matrix. This affects only the speed.
+_DENSE_GRAMS = 1 << 15
+
+# Every text takes a whole row of that width, so slices are kept small.
 _SLICE_BYTES = 1 << 15
 
 
 @dataclass(frozen=True)
 class KernelSettings:
-    """N-grams of 1 to ``longest_gram`` characters are hashed to ``2**hash_bits`` columns.
+    """Texts are compared by their n-grams of 1 to ``longest_gram`` characters.
 
     The regression is fitted on a sample of about ``max_examples`` labelled texts, drawn by hash
     and in equal parts for all languages. At most ``landmarks`` of them become landmarks, but at
@@ -41,7 +63,6 @@ class KernelSettings:
     """
 
     longest_gram: int = 4
-    hash_bits: int = 15
     landmarks: int = 256
     max_examples: int = 20_000
     max_languages: int = 500
@@ -52,34 +73,110 @@ def _letter_or_space(character: str) -> int:
     return ord(character.lower()[0] if character.isalpha() else " ")
 
 
-def presence(texts: pa.Array, settings: KernelSettings) -> np.ndarray:
+class Presence(NamedTuple):
+    """The hashes of the distinct n-grams of some texts, end to end, and the texts' offsets."""
+
+    grams: np.ndarray
+    offsets: np.ndarray
+
+    def sizes(self) -> np.ndarray:
+        """How many n-grams each text has."""
+        return np.diff(self.offsets)
+
+    def part(self, texts: slice) -> Presence:
+        """The n-grams of a run of the texts."""
+        offsets = self.offsets[texts.start : texts.stop + 1]
+        return Presence(self.grams[offsets[0] : offsets[-1]], offsets - offsets[0])
+
+
+def presence(texts: pa.Array, settings: KernelSettings) -> Presence:
     """Which n-grams each text contains, ignoring case. A text without a letter has none."""
     points, offsets = code_points(texts)
-    letters, owners = translate(points, _letter_or_space, np.uint32), owners_of(offsets)
-    present = np.zeros((len(texts), 1 << settings.hash_bits), bool)
-    rows, hashes = owners << settings.hash_bits, np.zeros(len(letters) + 1, np.uint32)
-    for reach in range(min(settings.longest_gram, len(letters))):
-        hashes = (hashes[:-1] ^ (hashes[:-1] >> 15)) + letters[reach:]
-        hashes *= np.uint32(0x9E3779B1)
-        cells = rows[reach:] + (hashes >> (32 - settings.hash_bits))
-        present.ravel()[cells[rows[reach:] == rows[: len(cells)]]] = True
-    present[sums_by(letters != ord(" "), offsets) == 0] = False
-    return present
-
+    letters, sizes = translate(points, _letter_or_space, np.uint32), np.diff(offsets)
+    has_letter = sums_by(letters != ord(" "), offsets) > 0
+    letters, offsets = letters[np.repeat(has_letter, sizes)], offsets_of(sizes * has_letter)
+    grams = np.empty((len(letters), settings.longest_gram), np.uint64)
+    hashes = np.zeros(len(letters), np.uint64)
+    for reach in range(settings.longest_gram):
+        # Near a text's start this repeats a shorter n-gram instead of reaching into another text.
+        hashes = np.roll(hashes, 1)
+        hashes[offsets[:-1][has_letter]] = 0
+        hashes = ((hashes ^ (hashes >> 32)) + letters) * np.uint64(0x9E3779B97F4A7C15)
+        grams[:, reach] = hashes
+    return Presence(*distinct_within(grams.ravel(), offsets * settings.longest_gram))
+
+
+def _scales(present: Presence) -> np.ndarray:
+    """The factors that give each text's row unit length."""
+    return 1 / np.sqrt(np.maximum(present.sizes(), 1))[:, None]
+
+
+class LandmarkKernel:
+    """Texts' kernel values with the landmarks, or those times a matrix of ``coefficients``.
+
+    Shared n-grams are counted by a matrix product if they are common among the landmarks, and else
+    from the list of landmarks that hold them.
+    """
 
-def normalised(present: np.ndarray) -> np.ndarray:
-    """Rows of unit length, so that their products are the kernel's values."""
-    sizes = np.array([np.count_nonzero(row) for row in present], np.float32)
-    return present * (1 / np.sqrt(np.maximum(sizes, 1)))[:, None]
+    def __init__(self, landmarks: Presence, coefficients: np.ndarray | None = None):
+        count, order = len(landmarks.sizes()), np.argsort(landmarks.grams)
+        coefficients = np.eye(count) if coefficients is None else coefficients
+        self._coefficients = (coefficients * _scales(landmarks)).astype(np.float32)
+        self._holders = owners_of(landmarks.offsets).astype(np.int32)[order]
+        self._lists = run_offsets(run_heads(landmarks.grams[order]))
+        self._grams = landmarks.grams[order[self._lists[:-1]]]
+
+        bits = len(self._grams).bit_length() + 1
+        self._shift = np.uint64(64 - bits)
+        buckets = np.bincount((self._grams >> self._shift).view(np.int64), minlength=1 << bits)
+        self._bucket_starts = offsets_of(buckets).astype(np.int32)
+
+        common = np.argsort(-np.diff(self._lists), kind="stable")[:_DENSE_GRAMS]
+        self._columns = np.full(len(self._grams), -1, np.int32)
+        self._columns[common] = np.arange(len(common))
+        held = np.zeros((len(common), count), np.float32)
+        held[self._with_holders(np.arange(len(common)), common)] = 1
+        self._weights = held @ self._coefficients
+
+    def __len__(self) -> int:
+        return len(self._coefficients)
+
+    def _with_holders(self, rows: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row with each landmark that holds the n-gram at its place."""
+        starts = self._lists[places]
+        counts = self._lists[places + 1] - starts
+        return np.repeat(rows, counts), self._holders[ranges(starts, counts)]
+
+    def _known(self, present: Presence) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the place of every n-gram that some landmark has too."""
+        grams = present.grams
+        places = self._bucket_starts.take((grams >> self._shift).view(np.int64)).astype(np.int64)
+        further = np.flatnonzero(self._grams.take(places, mode="clip") < grams)
+        places[further] = np.searchsorted(self._grams, grams[further])
+        known = np.flatnonzero(self._grams.take(places, mode="clip") == grams)
+        return owners_of(present.offsets)[known], places[known]
+
+    def __call__(self, present: Presence) -> np.ndarray:
+        texts, count = len(present.sizes()), len(self)
+        if not len(self._grams):
+            return np.zeros((texts, self._coefficients.shape[1]))
+        owners, places = self._known(present)
+        columns = self._columns[places]
+        is_common = columns >= 0
+        common = np.zeros((texts, len(self._weights)), np.float32)
+        common.ravel()[(owners * len(self._weights) + columns)[is_common]] = 1
+        rows, holders = self._with_holders(owners[~is_common], places[~is_common])
+        rare = np.bincount(rows * count + holders, minlength=texts * count).reshape(texts, count)
+        return (common @ self._weights + rare @ self._coefficients) * _scales(present)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` are the landmarks' rows times their coefficients: a column for each language."""
+    """``regressions`` is a :class:`LandmarkKernel` with a column of outputs for each language."""
 
     settings: KernelSettings
     languages: Sequence[str]
-    weights: Broadcast
+    regressions: Broadcast
 
     def predict(self, text: Column | str) -> Column:
         """A struct of ``lang_pred`` and a ``score`` from 0 to 1, for a whole text.
@@ -93,8 +190,8 @@ class LanguageModel:
         def apply(texts: pa.Array) -> pa.Array:
             present = presence(texts, self.settings)
             outputs = np.full((len(texts), len(names)), -np.inf)
-            outputs[:, :-1] = normalised(present) @ self.weights.value
-            best = np.where(present.any(axis=1), outputs.argmax(axis=1), len(self.languages))
+            outputs[:, :-1] = self.regressions.value(present)
+            best = np.where(present.sizes() > 0, outputs.argmax(axis=1), len(self.languages))
             scores = outputs[np.arange(len(texts)), best].clip(0, 1).round(4)
             return structs(lang_pred=names[best], score=scores)
 
@@ -107,33 +204,34 @@ def _sample(labelled: DataFrame, counts: Mapping[str, int], each: float) -> Data
     return labelled.where(F.col("draw") < rates[F.col("lang")])
 
 
-def _landmarks(examples: DataFrame, each: int, settings: KernelSettings) -> np.ndarray:
-    """The packed presence rows of up to ``each`` texts of every language."""
+def _landmarks(examples: DataFrame, each: int, settings: KernelSettings) -> Presence:
+    """The n-grams of up to ``each`` texts of every language."""
 
     def pack(texts: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for row in np.packbits(presence(texts, settings), axis=1)])
+        return binaries(*presence(texts, settings)).cast(pa.binary())
 
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     chosen = examples.withColumn("place", place).where(F.col("place") <= each)
     rows = chosen.select(text_function(pack, "binary", _SLICE_BYTES)("text").alias("row"))
     packed = rows.toArrow()["row"].unique().sort()
-    return flat_bytes(packed)[0].reshape(len(packed), (1 << settings.hash_bits) // 8)
+    data, offsets = flat_bytes(packed)
+    return Presence(data.view(np.uint64), offsets // 8)
 
 
 def _kernel_sums(
-    examples: DataFrame, languages: Sequence[str], landmarks: np.ndarray, settings: KernelSettings
+    examples: DataFrame, languages: Sequence[str], kernel: LandmarkKernel, settings: KernelSettings
 ) -> np.ndarray:
     """``K'K`` beside ``K'Y``, for the examples' kernel values ``K`` and indicator targets ``Y``."""
-    shape = len(landmarks), len(landmarks) + len(languages)
-    shared = share(examples.sparkSession, landmarks)
+    shape = len(kernel), len(kernel) + len(languages)
+    shared = share(examples.sparkSession, kernel)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            basis, sums = normalised(np.unpackbits(shared.value, axis=1)), np.zeros(shape)
+            sums = np.zeros(shape)
             targets = batch["lang"].to_numpy(zero_copy_only=False)[:, None] == np.array(languages)
             for rows, texts in text_slices(batch["text"], _SLICE_BYTES):
-                kernel = (normalised(presence(texts, settings)) @ basis.T).astype(np.float64)
-                sums += kernel.T @ np.hstack([kernel, targets[rows]])
+                values = shared.value(presence(texts, settings))
+                sums += values.T @ np.hstack([values, targets[rows]])
             yield pa.record_batch({"sums": lists(sums.ravel(), np.array([0, sums.size]))})
 
     totals = (
@@ -147,14 +245,13 @@ def _kernel_sums(
     return totals.sort_by("cell")["total"].to_numpy().reshape(shape)
 
 
-def _ridge_weights(basis: np.ndarray, sums: np.ndarray, penalty: float) -> np.ndarray:
+def _ridge_coefficients(among: np.ndarray, sums: np.ndarray, penalty: float) -> np.ndarray:
     """Solve the regressions in the Nyström space, where the landmarks' kernel is whitened."""
-    spread, axes = np.linalg.eigh((basis @ basis.T).astype(np.float64))
+    spread, axes = np.linalg.eigh(among)
     whiten = axes[:, spread > 1e-4] / np.sqrt(spread[spread > 1e-4])
-    gram, moments = np.hsplit(sums, [len(basis)])
+    gram, moments = np.hsplit(sums, [len(among)])
     system = whiten.T @ gram @ whiten + penalty * np.eye(whiten.shape[1])
-    coefficients = whiten @ np.linalg.solve(system, whiten.T @ moments)
-    return basis.T @ coefficients.astype(np.float32)
+    return whiten @ np.linalg.solve(system, whiten.T @ moments)
 
 
 def fit_language_model(
@@ -172,17 +269,20 @@ def fit_language_model(
     if len(counts) > settings.max_languages:
         raise ValueError(f"there are more than {settings.max_languages} languages")
 
-    languages, weights = sorted(counts), np.zeros((1 << settings.hash_bits, 0), np.float32)
+    languages, coefficients = sorted(counts), np.zeros((0, 0))
+    landmarks = Presence(np.zeros(0, np.uint64), np.zeros(1, np.int64))
     if languages:
         each = settings.max_examples / len(languages)
         examples = _sample(labelled, counts, each)
         landmarks = _landmarks(examples, max(settings.landmarks // len(languages), 1), settings)
-        weights = _ridge_weights(
-            normalised(np.unpackbits(landmarks, axis=1)),
-            _kernel_sums(examples, languages, landmarks, settings),
+        kernel, parts = LandmarkKernel(landmarks), slices(landmarks.sizes(), _SLICE_BYTES)
+        coefficients = _ridge_coefficients(
+            np.vstack([kernel(landmarks.part(texts)) for texts in parts]),
+            _kernel_sums(examples, languages, kernel, settings),
             settings.ridge * sum(min(count, each) for count in counts.values()),
         )
-    return LanguageModel(settings, languages, share(docs.sparkSession, weights))
+    regressions = LandmarkKernel(landmarks, coefficients)
+    return LanguageModel(settings, languages, share(docs.sparkSession, regressions))
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

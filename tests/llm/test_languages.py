@@ -8,9 +8,9 @@ import pytest
 from clickwarden.llm.corpus import read_table
 from clickwarden.llm.languages import (
     KernelSettings,
+    LandmarkKernel,
     fit_language_model,
     language_predictions,
-    normalised,
     presence,
 )
 from tests.llm.texts import SYLLABLES, column, odd_corpus, prose
@@ -29,8 +29,32 @@ def test_the_kernel_counts_shared_grams():
     lowered = map(str.lower, texts)
     grams = [{t[at : at + n] for n in (1, 2, 3) for at in range(len(t))} for t in lowered]
     expected = [[len(a & b) / (len(a) * len(b)) ** 0.5 for b in grams[:3]] for a in grams[:3]]
-    rows = normalised(presence(pa.array(texts), KernelSettings(longest_gram=3)))
-    assert np.allclose(rows[:3] @ rows[:3].T, expected) and not rows[3].any()
+    rows = presence(pa.array(texts), KernelSettings(longest_gram=3))
+    kernel = LandmarkKernel(rows)(rows)
+    assert np.allclose(kernel[:3, :3], expected) and not kernel[3].any() and not rows.sizes()[3]
+
+
+def ideographs(rng, alphabet, size):
+    """A text made up for the test, in one of several alphabets of 300 letters."""
+    return "".join(chr(0x4E00 + 300 * alphabet + rng.randrange(300)) for _ in range(size))
+
+
+def test_the_kernel_counts_shared_grams_of_long_texts():
+    rng = random.Random(1)
+    texts = [ideographs(rng, alphabet, 50_000) for alphabet in (0, 0, 1)]
+    grams = [{t[at : at + n] for n in (1, 2, 3, 4) for at in range(len(t))} for t in texts]
+    expected = [[len(a & b) / (len(a) * len(b)) ** 0.5 for b in grams] for a in grams]
+    rows = presence(pa.array(texts), KernelSettings())
+    assert np.allclose(LandmarkKernel(rows)(rows), expected)
+
+
+@pytest.mark.parametrize("example_size", [500, 100_000])
+def test_long_texts_in_large_alphabets(spark, example_size):
+    rng = random.Random(1)
+    rows = [(ideographs(rng, n, example_size), lang) for n, lang in [*enumerate("abc")] * 2]
+    model = fit_language_model(labelled(spark, rows))
+    found = column(spark, [ideographs(rng, n, 200_000) for n in range(3)], model.predict("text"))
+    assert [each.lang_pred for each in found] == list("abc")
 
 
 def test_new_texts_of_common_and_rare_languages(spark):
