@@ -58,6 +58,8 @@ def find_leaks(
 ) -> DataFrame:
     """Each row as the struct ``doc``, with the ``item_id`` and ``edits`` of its ``leaks``.
 
+    ``short_hits`` are the items under ``min_words`` that it contains verbatim among other text.
+
     Null and empty texts leak nothing, null items are ignored and repeated items count once. A
     benchmark of up to ``block_chars`` takes one pass and no shuffle. A larger one is indexed in
     blocks, and each further block takes a pass of its own, so that a task holds one index only.
@@ -70,7 +72,15 @@ def find_leaks(
         found = forget_partitioning(found.agg(F.collect_set("leak").alias("further")))
         rows = rows.join(found, ROW_KEY, "left")
         leaks = F.concat(leaks, F.coalesce("further", F.array()))
-    return rows.select("doc", leaks.alias("leaks"))
+    return rows.select("doc", leaks.alias("hits")).select(
+        "doc",
+        F.filter("hits", lambda hit: hit["edits"].isNotNull()).alias("leaks"),
+        F.filter("hits", lambda hit: hit["edits"].isNull()).alias("short_hits"),
+    )
+
+
+def _ids_of(hits: str) -> Column:
+    return F.array_sort(F.array_distinct(F.array_compact(f"{hits}.item_id")))
 
 
 def contamination(
@@ -82,19 +92,21 @@ def contamination(
     """One row for each row of ``docs``: whether it is ``contaminated``, and with which items.
 
     ``fewest_edits`` is the distance of its closest copy, or null if it is clean.
+    ``short_item_ids`` are its short hits, which may be chance and so do not contaminate it.
     """
     return find_leaks(docs, items, matching, block_chars).select(
         "doc.doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
-        F.array_sort(F.array_distinct(F.array_compact("leaks.item_id"))).alias("item_ids"),
+        _ids_of("leaks").alias("item_ids"),
         F.array_min("leaks.edits").alias("fewest_edits"),
+        _ids_of("short_hits").alias("short_item_ids"),
     )
 
 
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """The rows of ``docs`` that leak no item, unchanged."""
+    """The rows of ``docs`` that leak no item, unchanged. A short hit drops no row."""
     return find_leaks(docs, items, matching).where(F.size("leaks") == 0).select("doc.*")
 
 

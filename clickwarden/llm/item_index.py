@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,7 +13,7 @@ import pyarrow as pa
 
 from clickwarden.llm.arrays import RollingHash, distinct, offsets_of, owners_of, ranges
 from clickwarden.llm.edit_embedding import substring_distance, walks_for_recall
-from clickwarden.llm.words import Words, letters_only, split_words
+from clickwarden.llm.words import Words, letters_and_single_symbols, letters_only, split_words
 
 # An item's window has the largest of these widths that the item fills. A longer item is cut into
 # parts, of which one must be as close to a copy as the whole is.
@@ -30,7 +30,11 @@ class Matching:
 
     An edit inserts, deletes or replaces a word; case, spacing and punctuation are ignored.
     ``recall`` is the share of copies with the most edits allowed that are to be found. Unedited
-    copies always are. Items under ``min_words`` occur by chance and are never matched.
+    copies always are.
+
+    Items under ``min_words`` are matched verbatim, symbols included, in any case and spacing. They
+    also occur by chance, so only a text that is nothing but such an item leaks it. Within a longer
+    text it is a *short hit*.
     """
 
     edit_percent: int = 20
@@ -48,9 +52,9 @@ class _Part(NamedTuple):
     words: np.ndarray
 
 
-def _plain_words(texts: pa.Array) -> Words:
+def _plain_words(texts: pa.Array, kind_of: Callable[[str], int] = letters_only) -> Words:
     folded = pa.array([text.casefold() for text in texts.to_pylist()], pa.large_string())
-    return split_words(folded, letters_only)
+    return split_words(folded, kind_of)
 
 
 class _HashFilter:
@@ -139,6 +143,33 @@ class _Windows:
                 yield from ((start, part) for start in groups[done + row])
 
 
+class _ShortItems:
+    """Some items by a hash of all their words and symbols. Blank ones have none."""
+
+    def __init__(self, texts: pa.Array, items: np.ndarray):
+        words = _plain_words(texts.take(items), letters_and_single_symbols)
+        sizes = np.diff(words.offsets)
+        filled = np.flatnonzero(sizes)
+        keys = RollingHash(words.hashes).between(words.offsets[filled], words.offsets[filled + 1])
+        self._sizes, self._filter = distinct(sizes[filled]).tolist(), _HashFilter(keys)
+        self._items = defaultdict(list)
+        for key, item in zip(keys.tolist(), items[filled].tolist()):
+            self._items[key].append(item)
+
+    def copies(self, texts: pa.Array) -> Iterator[tuple[int, int, bool]]:
+        """Each text with each item that it contains, and whether that is the whole text."""
+        words = _plain_words(texts, letters_and_single_symbols)
+        rolling, owners = RollingHash(words.hashes), owners_of(words.offsets)
+        text_sizes = np.diff(words.offsets).tolist()
+        for size in self._sizes:
+            keys = rolling.windows(size)
+            starts = np.flatnonzero(self._filter.admits(keys))
+            starts = starts[owners[starts] == owners[starts + size - 1]]
+            for text, key in set(zip(owners[starts].tolist(), keys[starts].tolist())):
+                for item in self._items.get(key, ()):
+                    yield text, item, text_sizes[text] == size
+
+
 class ItemIndex:
     """Hash tables over the embedded windows of some items, which are known by their position."""
 
@@ -151,6 +182,8 @@ class ItemIndex:
         for part in self._parts():
             by_width[max(width for width in WIDTHS if width <= len(part.words))].append(part)
         self._tables = [_WidthTable(width, parts, matching) for width, parts in by_width.items()]
+        short = np.flatnonzero(np.diff(words.offsets) < max(matching.min_words, 1))
+        self._short = _ShortItems(texts, short) if len(short) else None
 
     def _parts(self) -> Iterator[_Part]:
         for item, words in enumerate(self._items):
@@ -159,8 +192,11 @@ class ItemIndex:
                 for places in np.array_split(np.arange(len(words)), count):
                     yield _Part(item, int(places[0]), words[places])
 
-    def leaks(self, texts: pa.Array) -> list[list[tuple[int, int]]]:
-        """For each text, the items that it leaks, each with its exact edit distance."""
+    def leaks(self, texts: pa.Array) -> list[list[tuple[int, int | None]]]:
+        """For each text, the items that it leaks, each with its exact edit distance.
+
+        Its short hits are listed too, without a distance.
+        """
         words, candidates = _plain_words(texts), defaultdict(list)
         windows = _Windows(words, self._grams)
         for table in self._tables:
@@ -174,6 +210,9 @@ class ItemIndex:
             edits = _distance_near(pattern, words.hashes[first:last], np.sort(starts) - first)
             if edits <= self._matching.edits(len(pattern)):
                 found[text].append((item, edits))
+        if self._short:
+            for text, item, is_whole in self._short.copies(texts):
+                found[text].append((item, 0 if is_whole else None))
         return found
 
 

@@ -54,6 +54,12 @@ def letters_only(character: str) -> int:
     return SPACE if kind == SYMBOL else kind
 
 
+def letters_and_single_symbols(character: str) -> int:
+    """Like ``letters_and_symbols``, but each symbol is a word, however the symbols are spaced."""
+    kind = letters_and_symbols(character)
+    return SOLITARY if kind == SYMBOL else kind
+
+
 @dataclass(frozen=True)
 class Words:
     """A 64-bit hash and a span for each word. ``offsets`` tell which words each text has."""

@@ -71,7 +71,31 @@ def test_only_close_copies_count(spark, block_chars):
     texts += odd_corpus()
     found = contamination(documents(spark, texts), benchmark(spark, items), block_chars=block_chars)
     leaking = [(True, [0], 0), (True, [0], 4), (True, [0, 1], 0), (True, [5], 0)]
-    assert [row[1:] for row in by_id(found)] == leaking + [(False, [], None)] * (len(texts) - 4)
+    verdicts = leaking + [(False, [], None)] * (len(texts) - 4)
+    short = [[2] if "again again" in " ".join(plain_words(text)) else [] for text in texts]
+    assert [row[1:] for row in by_id(found)] == [(*v, ids) for v, ids in zip(verdicts, short)]
+
+
+@pytest.mark.parametrize("block_chars", [20, 1_000_000])
+def test_short_items_are_matched_verbatim(spark, block_chars):
+    # These benchmark items are made up for the test.
+    items = benchmark(spark, ["Who wrote it?", "x += y", "<=>", "x+=y", " ", "", None])
+    expected = {
+        "who  WROTE it?\n": (True, [0], 0, []),
+        "x+= y": (True, [1, 3], 0, []),
+        "<=>": (True, [2], 0, []),
+        "Who wrote it? Who wrote it? f(x += y) (<=>)": (False, [], None, [0, 1, 2, 3]),
+        "x -= y": (False, [], None, []),
+        "max += yes": (False, [], None, []),
+        "Who wrote": (False, [], None, []),
+        "it?": (False, [], None, []),
+        "": (False, [], None, []),
+        None: (False, [], None, []),
+    }
+    docs = documents(spark, list(expected))
+    found = contamination(docs, items, block_chars=block_chars)
+    assert [row[1:] for row in by_id(found)] == list(expected.values())
+    assert [row.text for row in by_id(drop_contaminated(docs, items))] == list(expected)[3:]
 
 
 def test_clean_rows_stay_whatever_their_id(spark):
