@@ -5,14 +5,27 @@ leading byte order mark, and takes several times as long to open a file. Spark s
 
 A file arrives when it was last modified, unless it was restored from a table and its name ends in
 ``@`` and the epoch microseconds of its first arrival.
+
+A file may be compressed with gzip, and one named ``*.tar.gz`` stands for the files in it. Spark's
+driver lists and remembers every file of a stream, so millions of them have to come in archives.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import gzip
+import math
+import posixpath
+import tarfile
+import zlib
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from functools import cache
+from io import BytesIO
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,18 +36,56 @@ from clickwarden.sources.files import Folder
 # Writers keep files to this many lines, some 50 MB, so that one fits comfortably into a task.
 MAX_LINES_PER_FILE = 500_000
 
+# More stored files than this are restored in archives, each closed at about so many bytes.
+MAX_LOOSE_FILES = 10_000
+ARCHIVE_BYTES = 8 << 20
+
+_ARCHIVES_PER_TASK = 8
+_ARCHIVE_SUFFIX = ".tar.gz"
+# No UTF-8 text begins like this.
+_GZIP_MAGIC = b"\x1f\x8b"
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
+def _files_in(name: str, packed: bytes) -> list[tuple[str, bytes]]:
+    """The names and contents that a compressed file holds. A damaged one is passed on as it is."""
+    with suppress(OSError, EOFError, zlib.error, tarfile.TarError):
+        content = gzip.decompress(packed)
+        if not name.endswith(_ARCHIVE_SUFFIX):
+            return [(name, content)]
+        with tarfile.open(fileobj=BytesIO(content), mode="r:") as archive:
+            files = (member for member in archive if member.isfile() and member.size)
+            return [(posixpath.basename(f.name), archive.extractfile(f).read()) for f in files]
+    return [(name, packed)]
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Unpack one file at a time. Rows begin with a file's name and content."""
+    for batch in batches:
+        is_packed = pc.starts_with(batch["content"], _GZIP_MAGIC)
+        yield batch.filter(pc.invert(is_packed))
+        names, contents, *others = batch.filter(is_packed).columns
+        for row, (name, content) in enumerate(zip(names, contents)):
+            if files := _files_in(name.as_py(), content.as_py()):
+                shared = (pa.repeat(column[row], len(files)) for column in others)
+                yield pa.record_batch([*zip(*files), *shared], schema=batch.schema)
+
+
 def _as_spool_files(files: DataFrame) -> DataFrame:
-    name = F.col("_metadata.file_name")
-    restored_at = F.timestamp_micros(F.regexp_extract(name, r"@(-?\d+)\z", 1).try_cast("long"))
-    return files.select(
-        name.alias("file_name"),
-        F.coalesce(restored_at, "modificationTime").alias("arrived_at"),
-        F.col("content").cast("string").alias("file_text"),
-        "*",
-    ).drop("path", "modificationTime", "length", "content")
+    others = files.drop("path", "length", "content").columns
+    named = files.select(F.col("_metadata.file_name").alias("name"), "content", *others)
+    restored_at = F.timestamp_micros(F.regexp_extract("name", r"@(-?\d+)\z", 1).try_cast("long"))
+    return (
+        named.mapInArrow(_unpack, named.schema)
+        .select(
+            F.col("name").alias("file_name"),
+            F.coalesce(restored_at, "modificationTime").alias("arrived_at"),
+            F.col("content").cast("string").alias("file_text"),
+            *others,
+        )
+        .drop("modificationTime")
+    )
 
 
 def read_spool(spark: SparkSession, path: str, folder_columns: str | None = None) -> DataFrame:
@@ -54,26 +105,52 @@ def watch_spool(spark: SparkSession, path: str, archive: str | None = None) -> D
     return _as_spool_files(reader.load(Folder(spark, path).create(), "binaryFile", _FILE_SCHEMA))
 
 
+def _archived(files: Iterable[tuple[str, str, bytes]]) -> Iterator[tuple[str, str, bytes]]:
+    """Pack runs of a folder's files into archives, each named after its first file."""
+    for folder, run in groupby(files, itemgetter(0)):
+        for first in run:
+            packed = BytesIO()
+            with tarfile.open(fileobj=packed, mode="w") as archive:
+                for _, name, content in chain([first], run):
+                    member = tarfile.TarInfo(name)
+                    member.size = len(content)
+                    archive.addfile(member, BytesIO(content))
+                    if packed.tell() >= ARCHIVE_BYTES:
+                        break
+            yield folder, first[1] + _ARCHIVE_SUFFIX, gzip.compress(packed.getvalue(), 1, mtime=0)
+
+
 def restore_spool(files: DataFrame, path: str) -> None:
     """Write rows of ``spool_files`` back as text files, each in its ``folder`` below ``path``.
 
+    Over :data:`MAX_LOOSE_FILES` of them are packed into archives, with their names and times.
+
     Spark's writers cannot make one file per row at a bearable cost, so tasks write through Arrow.
     A stored name could be any text, so its digest is used. A repeated task writes the same files.
     """
     target = Folder(files.sparkSession, path)
     target.create()
     location = target.location()
+    count, size = files.agg(F.count("*"), F.sum(F.octet_length("file_text"))).first()
+    in_archives = count > MAX_LOOSE_FILES
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(location)
         make_folder = cache(store.create_dir)
-        for batch in batches:
-            for folder, name, text in zip(*batch.to_pydict().values()):
-                make_folder(f"{root}/{folder}")
-                with store.open_output_stream(f"{root}/{folder}/{name}") as file:
-                    file.write(text)
-            yield pa.record_batch({"files": [len(batch)]})
-
-    name = F.concat_ws("@", F.sha1("file_name"), F.unix_micros("arrived_at")).alias("name")
-    contents = files.select("folder", name, F.col("file_text").cast("binary"))
+        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        for folder, name, content in _archived(rows) if in_archives else rows:
+            make_folder(f"{root}/{folder}")
+            with store.open_output_stream(f"{root}/{folder}/{name}", compression=None) as file:
+                file.write(content)
+        yield from ()
+
+    name = F.concat_ws("@", F.sha1("file_name"), F.unix_micros("arrived_at"))
+    files = files.withColumn("name", name)
+    if in_archives:
+        archives = (size + count * tarfile.BLOCKSIZE) / ARCHIVE_BYTES
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(archives / _ARCHIVES_PER_TASK))
+        order = ["folder", "name"]
+        files = files.repartitionByRange(tasks, *order).sortWithinPartitions(order)
+    contents = files.select("folder", "name", F.col("file_text").cast("binary"))
     contents.mapInArrow(write, "files long").write.save(format="noop", mode="overwrite")

@@ -1,5 +1,6 @@
 """From the sites' writer through the spool folder to the topic."""
 
+import gzip
 import json
 import os
 import re
@@ -16,7 +17,7 @@ from clickwarden.services.site_writer import REJECTED_SCHEMA, write_site_spool
 from clickwarden.session import session_settings
 from clickwarden.sources import captures
 from clickwarden.sources.files import Folder
-from clickwarden.sources.spool import watch_spool
+from clickwarden.sources.spool import read_spool, watch_spool
 from clickwarden.sources.tables import VersionedTable
 from clickwarden.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tests.support.rules import key_of, lines_in
@@ -79,6 +80,27 @@ def test_stored_files_come_back_as_text_files_with_their_times(spark, tmp_path):
     assert not list(tmp_path.glob("replay/*/slice*"))
 
 
+def test_the_driver_tracks_few_files_however_many_are_stored(spark, tmp_path):
+    files = [(f"f{n}", at(0, n), f"\ufeff{n}\r\n\n" * (n % 3)) for n in range(12_000)]
+    data_dir = write_tables(tmp_path / "data", spool_files=files)
+    ingest_spool_to_topic(spark, data_dir, out=str(tmp_path))
+    published = FolderTopic(spark, f"{tmp_path}/topic").read().select("arrived_at", "msg_value")
+    expected = [(arrival, line) for _, arrival, text in files for line in lines_in(text)]
+    assert rows_of(published) == sorted(expected)
+    tracked = (tmp_path / "checkpoints/ingest/sources/0/0").read_text().count('"path"')
+    assert tracked <= spark.sparkContext.defaultParallelism
+
+
+def test_compressed_files_are_unpacked_and_damaged_ones_passed_on(spark, tmp_path):
+    packed = gzip.compress(b"a\nb")
+    # The last two are damaged files, made up for the test.
+    files = {"plain": b"a\nb", "packed": packed, "cut": packed[:-9], "no.tar.gz": packed}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    found = read_spool(spark, str(tmp_path)).selectExpr("file_name", "binary(file_text)")
+    assert dict(rows_of(found)) == files | {"packed": b"a\nb"}
+
+
 def test_a_writer_that_dies_while_handing_over_loses_and_repeats_nothing(
     spark, tmp_path, monkeypatch
 ):
