@@ -56,8 +56,9 @@ def spool_to_registry(
 ) -> DataFrame:
     """Run the chain from spool files to deny list.
 
-    The stored files are put back into a spool folder as their time comes. Writes ``topic`` and
-    ``registry``. The ``chain`` command runs the same streams on a live spool folder.
+    The stored files are put back into a spool folder as their time comes, in archives if they are
+    many. Writes ``topic`` and ``registry``. The ``chain`` command runs the same streams on a live
+    spool folder.
     """
     folder = job_folder(spark, out)
     detector, topic = Detector(spark, folder, profile), FolderTopic(spark, f"{folder}/topic")

@@ -21,6 +21,7 @@ from clickwarden.services import (
 from clickwarden.services.early_scores import stream_early_scores
 from clickwarden.services.feeds import StoredFeed
 from clickwarden.services.replay import Replay
+from clickwarden.sources import spool
 from tests.support.statements import STATEMENTS
 from tests.support.tables import assert_same_table, at, frame, run_sql
 
@@ -85,6 +86,15 @@ def test_a_repeated_batch_changes_nothing(spark, awkward_dir, tmp_path, monkeypa
     assert_same_table(result, run_sql(awkward_dir, STATEMENTS[job]))
 
 
+def test_the_chain_resumes_over_archives_of_spool_files(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(spool, "MAX_LOOSE_FILES", 0)
+    job = chain.spool_to_registry
+    result = run_with_crash(job, spark, awkward_dir, tmp_path, monkeypatch)
+    assert_same_table(result, run_sql(awkward_dir, STATEMENTS[job]))
+    tracked = "".join(log.read_text() for log in tmp_path.glob("checkpoints/ingest/sources/0/?"))
+    assert tracked.count('"path"') == tracked.count('.tar.gz"') > 0
+
+
 def test_no_address_is_scored_twice(spark, awkward_dir, tmp_path, monkeypatch):
     result = run_with_crash(stream_early_scores, spark, awkward_dir, tmp_path, monkeypatch)
     assert_same_table(result, stream_early_scores(spark, awkward_dir).toArrow())
