@@ -23,7 +23,6 @@ from pyspark.sql.types import LongType, StructField, StructType
 from clickwarden.config import Profile
 from clickwarden.functions.times import NEVER, ceil_to, tick_from
 from clickwarden.operators.windows import MERGES, merged_stats, near_busy_windows
-from clickwarden.session import shuffle_partitions
 
 LISTING_COLUMNS = ["ip", "registered_s", "expires_s", "cnt", "last_seen_s"]
 
@@ -135,7 +134,7 @@ def _walk(
 ) -> DataFrame:
     """The keys and listings that ``follow`` finds, after merging steps and sorting them by tick."""
     merged = (
-        steps.repartition(shuffle_partitions(steps.sparkSession), *keys)
+        steps.repartition(*keys)
         .groupBy(*keys, "tick_s")
         .agg(*merged_stats(), F.max("banned_until_s").alias("banned_until_s"))
         .fillna(0, list(MERGES))

@@ -43,9 +43,11 @@ def validate_profiles(table: DataFrame) -> tuple[list[Profile], dict[str, str]]:
 def sweep(events: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
     """The listings under each profile. All profiles share one pass over the events."""
     if not profiles:
-        return sweep(events, [PRODUCTION]).limit(0)
+        return sweep(events.limit(0), [PRODUCTION])
     stats = tick_stats(events, common_slide_s(profiles))
-    return detect_listings(stats, profiles).select("profile_name", *LISTING_COLUMNS)
+    listings = detect_listings(stats, profiles).select("profile_name", *LISTING_COLUMNS)
+    with bounded_tasks(events):
+        return materialize(listings)
 
 
 def confusion_counts(

@@ -117,6 +117,7 @@ def test_events_are_combined_before_they_meet_the_verdicts(spark, hot_events, ca
     "job",
     [
         tuning.learn_count_threshold,
+        tuning.detector_accuracy,
     ],
     ids=lambda job: job.__name__,
 )
