@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from clickwarden.config import Profile
 from clickwarden.functions.times import NEVER, ceil_to, tick_from
-from clickwarden.operators.windows import MERGES, merged_stats, near_busy_windows
+from clickwarden.operators.windows import MERGES, may_reach, merged_stats, with_nearby
 
 LISTING_COLUMNS = ["ip", "registered_s", "expires_s", "cnt", "last_seen_s"]
 
@@ -181,15 +181,24 @@ def detect_listings(
     """Run the loop under each profile over tick statistics at their :func:`common_slide_s`.
 
     Gives ``profile_name``, the keys, the listing's columns, and ``oldest_tick_s``, the first tick
-    with events in the window that caused it.
+    with events in the window that caused it. A row is copied only for the profiles whose count
+    its surroundings can reach.
     """
     by_name = {profile.name: profile for profile in profiles}
-    slides = F.create_map(*(F.lit(value) for p in profiles for value in (p.name, p.slide_s)))
-    slide_s = slides[F.col("profile_name")]
-    candidates = near_busy_windows(
-        stats, max(p.window_s for p in profiles), min(p.min_count for p in profiles), keys
+    settings = (
+        F.struct(
+            F.lit(p.name).alias("profile_name"),
+            F.lit(p.slide_s).cast("long").alias("slide_s"),
+            F.lit(p.min_count).cast("long").alias("min_count"),
+        )
+        for p in by_name.values()
     )
-    steps = candidates.withColumn("profile_name", F.explode(F.lit(list(by_name)))).withColumns(
-        {"tick_s": ceil_to(F.col("tick_s"), slide_s), "banned_until_s": F.lit(NEVER)}
+    steps = (
+        with_nearby(stats, max(p.window_s for p in profiles), keys)
+        .where(may_reach(min(p.min_count for p in profiles)))
+        .select("*", F.inline(F.array(*settings)))
+        .where(may_reach(F.col("min_count")))
+        .withColumn("tick_s", ceil_to(F.col("tick_s"), F.col("slide_s")))
+        .withColumn("banned_until_s", F.lit(NEVER))
     )
     return _walk(steps, ["profile_name", *keys], lambda k, run: follow_address(run, by_name[k[0]]))

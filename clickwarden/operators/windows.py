@@ -52,14 +52,10 @@ def tick_stats(events: DataFrame, slide_s: int, clock: str = "arrived_at") -> Da
     return events.groupBy("ip", tick_after(clock, slide_s).alias("tick_s")).agg(*event_stats())
 
 
-def near_busy_windows(
-    stats: DataFrame, window_s: int, min_count: int, keys: Sequence[str] = ("ip",)
-) -> DataFrame:
-    """Discard tick statistics that cannot be part of any window with ``min_count`` events.
+def with_nearby(stats: DataFrame, window_s: int, keys: Sequence[str] = ("ip",)) -> DataFrame:
+    """Add ``nearby``, the events within one window length of a row. None of its windows has more.
 
-    Windows that reach the count stay complete; smaller ones may shrink. A row goes if less than
-    the count lies within one window length of it. Rows at the edge of a block, whose neighbours
-    are in another task, always stay.
+    It is null at the edge of a block, where the neighbours are in another task.
     """
     block_s = window_s * WINDOWS_PER_BLOCK
     offset_s = F.pmod("tick_s", F.lit(block_s))
@@ -69,12 +65,26 @@ def near_busy_windows(
         frame = ordered.rangeBetween(Window.unboundedPreceding, distance_s)
         return F.zeroifnull(F.sum("cnt").over(frame))
 
-    at_edge = ~offset_s.between(window_s, block_s - window_s)
-    return (
-        stats.withColumn("nearby", count_upto(window_s - 1) - count_upto(-window_s))
-        .where(at_edge | (F.col("nearby") >= min_count))
-        .drop("nearby")
-    )
+    inside = offset_s.between(window_s, block_s - window_s)
+    nearby = count_upto(window_s - 1) - count_upto(-window_s)
+    return stats.withColumn("nearby", F.when(inside, nearby))
+
+
+def may_reach(min_count: Column | int) -> Column:
+    """Whether a row of :func:`with_nearby` can be part of a window with so many events."""
+    return F.col("nearby").isNull() | (F.col("nearby") >= min_count)
+
+
+def near_busy_windows(
+    stats: DataFrame, window_s: int, min_count: int, keys: Sequence[str] = ("ip",)
+) -> DataFrame:
+    """Discard tick statistics that cannot be part of any window with ``min_count`` events.
+
+    Windows that reach the count stay complete; smaller ones may shrink. A row goes if less than
+    the count lies within one window length of it. Rows at the edge of a block, whose neighbours
+    are in another task, always stay.
+    """
+    return with_nearby(stats, window_s, keys).where(may_reach(min_count)).drop("nearby")
 
 
 def window_spans(stats: DataFrame, profile: Profile, prefixes: Sequence[str] = ("",)) -> DataFrame:

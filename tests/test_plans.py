@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickwarden import session
-from clickwarden.config import PRODUCTION
+from clickwarden.config import PRODUCTION, Profile
+from clickwarden.operators import listing
 from clickwarden.operators.bans import Bans
 from clickwarden.operators.impressions import clicks_with_impression
 from clickwarden.operators.salting import repeated, with_group_value
@@ -17,7 +18,7 @@ from clickwarden.plans.messages import decode_messages, routing_key_audit
 from clickwarden.plans.windows import ip_window_stats, top_active_ips
 from clickwarden.session import lookup_table, session_settings
 from tests.support.statements import STATEMENTS
-from tests.support.tables import assert_same_table, run_sql
+from tests.support.tables import assert_same_table, rows_of, run_sql
 
 # Scales Spark's size limits down until it treats the tests' tables as large ones.
 AS_IF_LARGE = {
@@ -118,6 +119,7 @@ def test_events_are_combined_before_they_meet_the_verdicts(spark, hot_events, ca
     [
         tuning.learn_count_threshold,
         tuning.detector_accuracy,
+        tuning.profile_sweep,
     ],
     ids=lambda job: job.__name__,
 )
@@ -137,3 +139,16 @@ def test_more_events_get_more_tasks(spark, awkward_dir, monkeypatch, job):
     stages = (status.getStageInfo(stage) for ran in jobs for stage in ran.stageIds)
     assert max(stage.numTasks for stage in stages if stage) >= 20
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_an_address_is_followed_only_under_profiles_that_it_can_reach(spark, monkeypatch):
+    monkeypatch.setattr(listing, "_walk", lambda steps, keys, follow: steps.select(*keys))
+    rows = [(f"sends {count}", 1000, count, 0, 0) for count in (4, 5, 49, 50)]
+    stats = spark.createDataFrame(rows, ["ip", "tick_s", "cnt", "first_s", "last_s"])
+    profiles = [Profile(f"from {count}", 60, 10, 60, 1, count) for count in (5, 50)]
+    assert rows_of(listing.detect_listings(stats, profiles)) == [
+        ("from 5", "sends 49"),
+        ("from 5", "sends 5"),
+        ("from 5", "sends 50"),
+        ("from 50", "sends 50"),
+    ]
