@@ -75,12 +75,12 @@ def site_events_to_registry(
     """Run the whole system: events become site files, keyed messages and registry entries.
 
     Writes ``spool``, ``topic`` and ``registry``, and the number of events that each stage passed
-    on to ``reports/stage_counts``.
+    on to ``reports/stage_counts``. The spool's files are compressed with gzip.
     """
     folder = job_folder(spark, out)
     events, site_list = read_tables(spark, data_dir, "site_events", "site_list")
     spool = f"{folder}/spool"
-    writer = SiteWriter(site_list, spool, folder, stamp_arrival=True)
+    writer = SiteWriter(site_list, spool, folder, stamp_arrival=True, compress=True)
     detector, topic = Detector(spark, folder, profile), FolderTopic(spark, f"{folder}/topic")
     replay = Replay(events, f"{folder}/replay", settle_s=detector.profile.horizon_s)
     files = watch_spool(spark, spool)

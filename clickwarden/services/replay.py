@@ -16,6 +16,7 @@ from clickwarden.session import WRITE_UNSORTED, session_settings, spread
 from clickwarden.sources.captures import file_watcher
 from clickwarden.sources.files import Folder
 from clickwarden.sources.spool import restore_spool, watch_spool
+from clickwarden.sources.tables import FILTERABLE_TIMES
 
 # Unless told where to cut, even a small table is sliced, so that state passes between batches.
 MIN_SLICES = 3
@@ -66,8 +67,9 @@ class Replay:
         return table.count()
 
     def _stage(self, sliced: DataFrame, path: str, file_rows: int) -> None:
-        with session_settings(self._spark, WRITE_UNSORTED):
-            sliced.write.partitionBy("slice").option("maxRecordsPerFile", file_rows).parquet(path)
+        writer = sliced.write.options(maxRecordsPerFile=file_rows, compression="zstd")
+        with session_settings(self._spark, WRITE_UNSORTED | FILTERABLE_TIMES):
+            writer.partitionBy("slice").parquet(path)
 
     def _watch(self, table: DataFrame, path: str) -> DataFrame:
         reader = file_watcher(self._spark, bounded=False).schema(table.schema)

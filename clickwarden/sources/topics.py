@@ -59,7 +59,8 @@ class FolderTopic:
             "msg_value",
             "arrived_at",
         )
-        self._folder.publish(name := f"{number:09d}_{load}", rows.write.parquet)
+        writer = rows.write.option("compression", "zstd")
+        self._folder.publish(name := f"{number:09d}_{load}", writer.parquet)
         self._last_published = name
 
     def read(self) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clickwarden.functions.times import DAY_S
+from clickwarden.services.chain import site_events_to_registry
 from clickwarden.services.ingest import ingest_spool_to_topic, ingest_stream
 from clickwarden.services.runtime import batch_stream
 from clickwarden.services.site_writer import REJECTED_SCHEMA, write_site_spool
@@ -140,6 +141,20 @@ def test_a_writer_that_dies_while_handing_over_loses_and_repeats_nothing(
     assert {row[-1]: row[:-1] for row in rows_of(set_aside)} == rejected
 
 
+@pytest.fixture
+def burst_dir(tmp_path):
+    events = [("bot", "click", at(n % 5), "a.example", at(n % 5)) for n in range(3000)]
+    return write_tables(tmp_path / "data", site_events=events, site_list=[("a.example",)])
+
+
+def test_the_stages_hand_events_on_compressed(spark, burst_dir, tmp_path):
+    listings = site_events_to_registry(spark, burst_dir, out=str(tmp_path))
+    assert rows_of(listings.select("ip", "cnt")) == [("bot", 3000)]
+    text = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("spool/a.*"))
+    assert [json.loads(line)["ip"] for line in text.splitlines()] == ["bot"] * 3000
+    assert {file.suffixes[-2] for file in tmp_path.glob("topic/*/part-*")} == {".zstd"}
+
+
 def test_a_kafka_address_and_the_commits_give_the_connector_its_options(spark, tmp_path):
     topic = open_topic(spark, "kafka://one:9092,two:9092/clicks")
     group = topic.group("test_group", str(tmp_path))
