@@ -6,6 +6,7 @@ probing an equi-join on the word's number, whatever the size of the filter.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from clickwarden.functions.bits import bit_at
 from clickwarden.functions.times import floor_to, int_div
 from clickwarden.operators.salting import with_group_value
-from clickwarden.session import lookup_table
+from clickwarden.session import MAX_BROADCAST_ROWS, lookup_table
 
 # Under three bytes per value, for about two false positives in a thousand.
 VALUES_PER_WORD = 3
@@ -68,3 +69,22 @@ def screen(rows: DataFrame, filters: DataFrame, key: str, value: str) -> DataFra
         .where(F.col("word").bitwiseAND(_bits(value)) == _bits(value))
         .select(rows.columns)
     )
+
+
+def sieve(members: DataFrame, value: str) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps all rows with a member's ``value`` and few others, without shuffling them.
+
+    Its filter is broadcast and so has a greatest size. Beyond that it only lets more others pass.
+    """
+    word_count = F.lit(min(members.count() // VALUES_PER_WORD + 1, MAX_BROADCAST_ROWS))
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("word_count", word_count).withColumn("word_no", _word_no(value))
+
+    words = placed(members).groupBy("word_no").agg(F.bit_or(_bits(value)).alias("word"))
+
+    def sift(rows: DataFrame) -> DataFrame:
+        matches = F.col("word").bitwiseAND(_bits(value)) == _bits(value)
+        return placed(rows).join(F.broadcast(words), "word_no").where(matches).select(rows.columns)
+
+    return sift

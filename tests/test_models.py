@@ -97,6 +97,18 @@ def test_addresses_are_scored_once_at_their_tenth_event(spark, data_dir, sample_
         assert held_out_auc(known, scored.score) >= held_out_auc(known, known.click_share) - 0.03
 
 
+def test_only_events_before_the_tenth_wait_between_batches(spark, tmp_path):
+    seconds = {"fast": [0] * 10 + [*range(90)], "slow": range(0, 90, 9), "few": range(0, 90, 10)}
+    events = [(ip, "click", at(s), None, at(s)) for ip, each in seconds.items() for s in each]
+    data_dir = write_tables(tmp_path / "data", site_events=events)
+    scores = stream_early_scores(spark, data_dir, out=str(tmp_path))
+    assert rows_of(scores.select("ip", "scored_at")) == [("fast", at(0)), ("slow", at(81))]
+    assert not (tmp_path / "checkpoints/early_scorer/state").exists()
+    waiting = spark.read.parquet(f"{tmp_path}/checkpoints/early_scorer/waiting/data")
+    counts = dict(rows_of(waiting.groupBy("ip").sum("events")))
+    assert counts.keys() == {"few", "slow"} and counts["few"] == 9 and counts["slow"] < 10
+
+
 @pytest.mark.parametrize("data_dir", ["sample", "awkward"], indirect=True)
 def test_anomaly_scores_are_mahalanobis_distances(spark, data_dir):
     known, scored = addresses(data_dir), by_address(ip_anomaly_scores(spark, data_dir))
