@@ -13,6 +13,7 @@ from clickwarden.functions.bits import bit_at
 from clickwarden.functions.limits import over_limit, span_s
 from clickwarden.functions.times import MICROS, MINUTE_S, floor_to, int_div, utc_day
 from clickwarden.operators.bans import entry_cells
+from clickwarden.operators.bloom import sieve
 from clickwarden.operators.events import countable, having
 from clickwarden.operators.ordered import with_island
 from clickwarden.operators.salting import forget_partitioning
@@ -79,6 +80,8 @@ def _url_changes(traffic: DataFrame, length: int) -> DataFrame:
 def _traffic_near(probes: DataFrame, events: DataFrame, length: int) -> DataFrame:
     """Statistics per phase and url of the buckets with probes, and of the ``earlier`` ones.
 
+    Most events are near no probe, and are sieved out where they are read.
+
     Exact phases only matter next to a probe. Elsewhere all events of a cell, which is a fixed part
     of a bucket, are moved to its start and merged before the shuffle.
     """
@@ -89,9 +92,12 @@ def _traffic_near(probes: DataFrame, events: DataFrame, length: int) -> DataFram
         F.bit_or(F.when(phase % cell != 0, cell_bit)).alias("cut_cells")
     )
     is_cut = F.col("cut_cells").bitwiseAND(cell_bit) != 0
+    digest = F.xxhash64("ip", "bucket").alias("digest")
     near = (
         events.withColumn("earlier", F.explode(F.lit([False, True])))
         .withColumn("bucket", floor_to(arrived, length) + earlier.cast("long") * length)
+        .select("*", digest)
+        .transform(sieve(probes.select(digest), "digest"))
         .withColumn("phase", F.pmod(arrived, F.lit(length)))
         .join(forget_partitioning(buckets), ["ip", "bucket"])
         .withColumn("phase", F.when(is_cut, phase).otherwise(floor_to(phase, cell)))

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from clickwarden import session
 from clickwarden.config import PRODUCTION, Profile
-from clickwarden.operators import listing
+from clickwarden.operators import bloom, listing
 from clickwarden.operators.bans import Bans
 from clickwarden.operators.impressions import clicks_with_impression
 from clickwarden.operators.salting import repeated, with_group_value
-from clickwarden.plans import tuning
+from clickwarden.plans import offenders, tuning
 from clickwarden.plans.botnets import linked_pairs
 from clickwarden.plans.messages import decode_messages, routing_key_audit
 from clickwarden.plans.windows import ip_window_stats, top_active_ips
@@ -152,3 +152,19 @@ def test_an_address_is_followed_only_under_profiles_that_it_can_reach(spark, mon
         ("from 5", "sends 50"),
         ("from 50", "sends 50"),
     ]
+
+
+def test_events_far_from_any_entry_go_before_the_shuffle(spark, hot_events, capsys):
+    events = hot_events.withColumn("unix_time_s", F.unix_seconds("arrived_at"))
+    probes = spark.range(3).selectExpr("string(id) ip", "id * 600 bucket", "id phase")
+    offenders._traffic_near(probes, events, 600).explain()
+    above_the_scan = capsys.readouterr().out.partition("Range (0, 36000")[0]
+    assert "BroadcastHashJoin" in above_the_scan.rpartition("Exchange hashpartitioning")[2]
+
+
+@pytest.mark.parametrize(("most_words", "most_kept"), [(1000, 1200), (2, 20_000)])
+def test_a_sieve_loses_no_member_even_when_it_is_full(spark, monkeypatch, most_words, most_kept):
+    monkeypatch.setattr(bloom, "MAX_BROADCAST_ROWS", most_words)
+    sift = bloom.sieve(spark.range(0, 20_000, 20), "id")
+    kept = [row.id for row in sift(spark.range(20_000)).collect()]
+    assert set(range(0, 20_000, 20)) <= set(kept) and len(set(kept)) == len(kept) <= most_kept
