@@ -56,6 +56,7 @@ _OPTIONS = {
     "reports": {"action": _SWITCH, "help": "report the top addresses and the deny list each tick"},
     "events": {"help": "folder in which Parquet files of site events appear"},
     "spool": {"help": "spool folder"},
+    "compress": {"action": _SWITCH, "help": "write the spool files with gzip"},
     "archive": {"help": "folder outside the spool to which finished files are moved"},
     "topic": {"help": "kafka://HOST:PORT/NAME, or a folder that stands in for the topic"},
     "registry": {"help": "folder of a registry that is shared with other detectors"},

@@ -155,6 +155,16 @@ def test_the_stages_hand_events_on_compressed(spark, burst_dir, tmp_path):
     assert {file.suffixes[-2] for file in tmp_path.glob("topic/*/part-*")} == {".zstd"}
 
 
+def test_a_backfilled_spool_is_compressed_unless_plain_text_is_wanted(spark, burst_dir, tmp_path):
+    packed = write_site_spool(spark, burst_dir, out=f"{tmp_path}/packed")
+    packed_bytes = sum(file.stat().st_size for file in tmp_path.glob("packed/spool/a.*"))
+    assert packed_bytes < 3000 * len(message("bot")) / 5
+    plain = write_site_spool(spark, burst_dir, out=f"{tmp_path}/plain", compress=False)
+    lines = "".join(file.read_text() for file in tmp_path.glob("plain/spool/a.*")).splitlines()
+    assert sorted(lines) == sorted(message("bot", n % 5) for n in range(3000))
+    assert rows_of(packed) == rows_of(plain) == [("a.example", line) for line in sorted(lines)]
+
+
 def test_a_kafka_address_and_the_commits_give_the_connector_its_options(spark, tmp_path):
     topic = open_topic(spark, "kafka://one:9092,two:9092/clicks")
     group = topic.group("test_group", str(tmp_path))
