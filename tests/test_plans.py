@@ -12,7 +12,7 @@ from clickwarden.operators import bloom, listing
 from clickwarden.operators.bans import Bans
 from clickwarden.operators.impressions import clicks_with_impression
 from clickwarden.operators.salting import repeated, with_group_value
-from clickwarden.plans import offenders, tuning
+from clickwarden.plans import behaviour, offenders, tuning
 from clickwarden.plans.botnets import linked_pairs
 from clickwarden.plans.messages import decode_messages, routing_key_audit
 from clickwarden.plans.windows import ip_window_stats, top_active_ips
@@ -120,6 +120,7 @@ def test_events_are_combined_before_they_meet_the_verdicts(spark, hot_events, ca
         tuning.learn_count_threshold,
         tuning.detector_accuracy,
         tuning.profile_sweep,
+        behaviour.site_path_surprise,
     ],
     ids=lambda job: job.__name__,
 )
@@ -168,3 +169,12 @@ def test_a_sieve_loses_no_member_even_when_it_is_full(spark, monkeypatch, most_w
     sift = bloom.sieve(spark.range(0, 20_000, 20), "id")
     kept = [row.id for row in sift(spark.range(20_000)).collect()]
     assert set(range(0, 20_000, 20)) <= set(kept) and len(set(kept)) == len(kept) <= most_kept
+
+
+def test_steps_between_numbered_states_cross_blocks_without_sorting_the_scan(spark, plan_of):
+    gap = 600_000_000
+    path = [(-1, 3), (gap - 1, 0), (gap - 1, 1), (gap - 1, 1), (gap, 2), (2 * gap + 1, 0)]
+    events = spark.createDataFrame([("a", *event) for event in path], ["ip", "at", "state"])
+    steps = behaviour._path_steps(events, states=4)
+    assert rows_of(steps.drop("ip")) == [(0, 1, 1), (1, 1, 1), (1, 2, 1), (3, 0, 1)]
+    assert "SortAggregate" not in plan_of(steps)
