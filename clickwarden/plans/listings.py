repeat_sensitivity: hold fewer events per task when finding copies

Symptom: Tasks of repeat_sensitivity outgrow their memory and spill to disk as site_events grows.
Evidence: Finding copies kept a wide hash row for every distinct event, 9.8 million of 10 million, in a fixed number of tasks that took up to 218 MB each.
Fix: Look for copies only in addresses with enough traffic to be listed, picked by a filter of bounded size, and give the work more tasks as the input's files grow.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1089 -> 693 s, shuffle 8.34 -> 3.48 GB, spill 2.03 -> 0.00 GB, read 1.89 -> 1.89 GB, longest task 28 -> 4 s, peak JVM execution memory of a task 705 -> 160 MB; at 6 GB of input CPU 5357 -> 2993 s, shuffle 53.44 -> 25.73 GB, spill 11.84 -> 0.00 GB, read 11.34 -> 11.34 GB, longest task 27 -> 8 s, peak JVM execution memory of a task 940 -> 193 MB; with hot keys, at 1 GB of input CPU 1027 -> 704 s, shuffle 7.82 -> 3.76 GB, spill 1.66 -> 0.00 GB, read 1.89 -> 1.89 GB, longest task 25 -> 4 s, peak JVM execution memory of a task 973 -> 160 MB.

@@ -7,40 +7,63 @@ from pyspark.sql import functions as F
 
 from clickwarden.catalog import job
 from clickwarden.config import PRODUCTION, Profile
-from clickwarden.functions.times import tick_after
+from clickwarden.functions.times import floor_to, tick_after
 from clickwarden.functions.wire import is_click
+from clickwarden.operators.bloom import sieve
 from clickwarden.operators.events import countable
 from clickwarden.operators.listing import LISTING_COLUMNS, detect_listings
 from clickwarden.operators.windows import event_stats, tick_stats
 from clickwarden.plans.windows import read_tick_stats
-from clickwarden.session import job_folder, materialize
+from clickwarden.session import job_folder, materialize, tasks_by_file_size
 from clickwarden.sources.captures import read_table
 from clickwarden.sources.registry import Registry
 
 
-def listings_with_and_without_copies(events: DataFrame, profile: Profile) -> DataFrame:
-    """Count each listed address's listings on all events, and on first deliveries only."""
+def _busy_addresses(stats: DataFrame, profile: Profile) -> DataFrame:
+    """Every ``ip`` with enough events in some window to be listed, and some that come close.
+
+    A window overlaps at most two periods of its length, and one of them has half of its events.
+    """
+    periods = stats.groupBy("ip", floor_to(F.col("tick_s"), profile.window_s))
+    counts = periods.agg(F.sum("cnt").alias("cnt"))
+    return counts.where(2 * F.col("cnt") >= profile.min_count).select("ip").distinct()
+
+
+def _first_delivery_stats(events: DataFrame, slide_s: int) -> DataFrame:
+    """Tick statistics of each event's earliest arrival, with the number of later ``copies``."""
     first_deliveries = events.groupBy("ip", "event_type", "event_time", "url").agg(
         F.min("arrived_at").alias("arrived_at"), (F.count("*") - 1).alias("copies")
     )
-    deduped = materialize(
-        first_deliveries.groupBy(
-            "ip", tick_after("arrived_at", profile.slide_s).alias("tick_s")
-        ).agg(*event_stats(F.unix_seconds("event_time")), F.sum("copies").alias("copies"))
-    )
-    raw = tick_stats(events, profile.slide_s)
-    both = raw.withColumn("raw", F.lit(True)).unionByName(
-        deduped.drop("copies").withColumn("raw", F.lit(False))
+    return first_deliveries.groupBy("ip", tick_after("arrived_at", slide_s).alias("tick_s")).agg(
+        *event_stats(F.unix_seconds("event_time")), F.sum("copies").alias("copies")
     )
-    counts = (
-        detect_listings(both, [profile], keys=["ip", "raw"])
-        .groupBy("ip")
-        .agg(
-            F.count_if("raw").alias("listings_raw"),
-            F.count_if(~F.col("raw")).alias("listings_deduped"),
+
+
+def listings_with_and_without_copies(events: DataFrame, profile: Profile) -> DataFrame:
+    """Count each listed address's listings on all events, and on first deliveries only.
+
+    The search for copies holds a row for every distinct event. Taking copies out adds to no
+    window, so it is spared the addresses that are too quiet to be listed even with theirs.
+    """
+    with tasks_by_file_size(events):
+        raw = materialize(tick_stats(events, profile.slide_s))
+        only_busy = sieve(materialize(_busy_addresses(raw, profile)), "ip")
+        deduped = materialize(_first_delivery_stats(only_busy(events), profile.slide_s))
+        both = (
+            only_busy(raw)
+            .withColumn("raw", F.lit(True))
+            .unionByName(deduped.drop("copies").withColumn("raw", F.lit(False)))
         )
-    )
-    return counts.join(deduped.groupBy("ip").agg(F.sum("copies").alias("copies")), "ip")
+        counts = (
+            detect_listings(both, [profile], keys=["ip", "raw"])
+            .groupBy("ip")
+            .agg(
+                F.count_if("raw").alias("listings_raw"),
+                F.count_if(~F.col("raw")).alias("listings_deduped"),
+            )
+        )
+        copies = deduped.groupBy("ip").agg(F.sum("copies").alias("copies"))
+        return materialize(counts.join(copies, "ip"))
 
 
 def impact_of_listings(events: DataFrame, profile: Profile) -> DataFrame:

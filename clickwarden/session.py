@@ -55,6 +55,9 @@ _SMALL_TASKS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
 }
 
+# Shuffled rows take a few times their bytes in Parquet. Spark merges partitions that stay small.
+_PARTITIONS_PER_SPLIT = 2
+
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -156,3 +159,14 @@ def bounded_tasks(scan: DataFrame) -> Iterator[None]:
     partitions = max(shuffle_partitions(spark), math.ceil(scan.count() / ROWS_PER_TASK))
     with session_settings(spark, _SMALL_TASKS | {"spark.sql.shuffle.partitions": str(partitions)}):
         yield
+
+
+@contextmanager
+def tasks_by_file_size(scan: DataFrame) -> Iterator[None]:
+    """Like :func:`bounded_tasks`, for a filtered ``scan`` that could only be counted by reading."""
+    spark = scan.sparkSession
+    with session_settings(spark, _SMALL_TASKS):
+        splits = scan.select("*").rdd.getNumPartitions()
+        partitions = max(shuffle_partitions(spark), splits * _PARTITIONS_PER_SPLIT)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            yield
