ip_peak_bursts: shuffle the events of ordinary addresses only once

Symptom: ip_peak_bursts shuffled 659 MB for 0.10 GB of input.
Evidence: Every address took the route meant for hot ones, in four full shuffles: per millisecond (135 MB), peaks (146 MB), numbering (128 MB) and bursts (201 MB).
Fix: Count each address's events first. Only those with more than one block of 262,144 keep that route; all others get their peaks and fastest burst from one sort. The list of hot addresses is broadcast only up to a fixed size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1437 -> 561 s, shuffle 7.79 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 1.26 GB, longest task 17 -> 4 s, peak JVM execution memory of a task 638 -> 268 MB; at 6 GB of input CPU 7482 -> 2249 s, shuffle 51.19 -> 6.70 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 7.53 GB, longest task 19 -> 5 s, peak JVM execution memory of a task 705 -> 403 MB; with hot keys, at 1 GB of input CPU 1485 -> 665 s, shuffle 7.46 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 1.25 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 638 -> 403 MB.

@@ -2,12 +2,12 @@
 
 These jobs look at neighbouring events of an address. Each first reduces events to one row per
 instant and then works in blocks of time, so a hot address is spread over as many tasks as it has
-active blocks.
+active blocks. Peak rates take that way only for hot addresses, and sort any other one whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickwarden.catalog import job
@@ -24,7 +24,13 @@ from clickwarden.operators.ordered import (
     with_running,
     without_overlap,
 )
-from clickwarden.session import bounded_tasks, lookup_table, materialize
+from clickwarden.session import (
+    bounded_tasks,
+    lookup_table,
+    materialize,
+    session_settings,
+    tasks_by_file_size,
+)
 from clickwarden.sources.captures import read_table, read_tables
 
 # Events further apart than this have nothing to do with each other.
@@ -34,6 +40,10 @@ BURST_EVENTS = 1000
 REACTION_TIME_S = 1
 
 _SITES_PER_BLOCK = 1 << 20
+# So many events of one address take some tens of megabytes in a sort. An address with more is hot.
+_EVENTS_PER_BLOCK = 1 << 18
+# Rows leave a window sorted by address, so they can be summed up without a hash table.
+_AGGREGATE_IN_ORDER = {"spark.sql.execution.replaceHashWithSortAgg": "true"}
 
 
 def _per_millisecond(site_events: DataFrame) -> DataFrame:
@@ -57,21 +67,26 @@ def _fastest_bursts(instants: DataFrame) -> DataFrame:
     marked = numbered.select("ip", "ms", F.inline(marks)).where(F.col("event_no") > 0)
     ordered = Window.partitionBy("ip", "block").orderBy("event_no")
     start_ms = F.max(F.when(~F.col("ends"), F.col("ms"))).over(ordered)
-    bursts = with_overlap(marked, "event_no", 2**18, BURST_EVENTS).withColumn("start_ms", start_ms)
+    blocks = with_overlap(marked, "event_no", _EVENTS_PER_BLOCK, BURST_EVENTS)
+    bursts = blocks.withColumn("start_ms", start_ms)
     duration = F.min(F.col("ms") - F.col("start_ms")).alias(f"fastest_{BURST_EVENTS}_ms")
     return without_overlap(bursts, "event_no").where("ends").groupBy("ip").agg(duration)
 
 
-def peak_rates(site_events: DataFrame) -> DataFrame:
-    """The most events of each address in any interval of a few lengths, and its fastest burst."""
-    instants = materialize(_per_millisecond(site_events))
-    ordered = Window.partitionBy("ip", "block").orderBy("ms")
+def _recent_counts(events: Column, ordered: WindowSpec) -> dict[str, Column]:
+    """For each peak, the sum of ``events`` in the interval that ends with a row's ``ms``."""
 
     def count_until(ago_s: int) -> Column:
         frame = ordered.rangeBetween(Window.unboundedPreceding, -ago_s * MILLIS)
-        return F.zeroifnull(F.sum("count").over(frame))
+        return F.zeroifnull(F.sum(events).over(frame))
+
+    return {f"peak_{s}s": count_until(0) - count_until(s) for s in PEAK_LENGTHS_S}
 
-    recent = {f"peak_{s}s": count_until(0) - count_until(s) for s in PEAK_LENGTHS_S}
+
+def _peak_rates_in_blocks(site_events: DataFrame) -> DataFrame:
+    """:func:`peak_rates` for addresses of any size, at the price of four shuffles."""
+    instants = materialize(_per_millisecond(site_events))
+    recent = _recent_counts(F.col("count"), Window.partitionBy("ip", "block").orderBy("ms"))
     blocks = with_overlap(instants, "ms", HOUR_S * MILLIS, max(PEAK_LENGTHS_S) * MILLIS)
     peaks = (
         without_overlap(blocks.withColumns(recent), "ms")
@@ -81,6 +96,35 @@ def peak_rates(site_events: DataFrame) -> DataFrame:
     return peaks.join(_fastest_bursts(instants), "ip", "left")
 
 
+def _peak_rates_in_one_sort(timed: DataFrame) -> DataFrame:
+    """:func:`peak_rates` with a single shuffle, for addresses that each fit into a task."""
+    ordered = Window.partitionBy("ip").orderBy("ms")
+    recent = _recent_counts(F.lit(1), ordered)
+    burst_ms = F.col("ms") - F.lag("ms", BURST_EVENTS - 1).over(ordered)
+    return (
+        timed.select("ip", F.unix_millis("event_time").alias("ms"))
+        .withColumns(recent | {"burst_ms": burst_ms})
+        .groupBy("ip")
+        .agg(
+            F.count("*").alias("events"),
+            *(F.max(name).alias(name) for name in recent),
+            F.min("burst_ms").alias(f"fastest_{BURST_EVENTS}_ms"),
+        )
+    )
+
+
+def peak_rates(site_events: DataFrame) -> DataFrame:
+    """The most events of each address in any interval of a few lengths, and its fastest burst."""
+    timed = having(site_events, "ip", "event_time")
+    with tasks_by_file_size(timed):
+        sizes = site_events.groupBy("ip").count()
+        hot = lookup_table(sizes.where(F.col("count") > _EVENTS_PER_BLOCK).select("ip"))
+        of_hot = _peak_rates_in_blocks(timed.join(hot, "ip", "left_semi"))
+        of_others = _peak_rates_in_one_sort(timed.join(hot, "ip", "left_anti"))
+        with session_settings(timed.sparkSession, _AGGREGATE_IN_ORDER):
+            return materialize(of_hot.unionByName(of_others))
+
+
 def _timing(site_events: DataFrame) -> DataFrame:
     """Mean, lower median and variation of each address's gaps, from a histogram.
 
