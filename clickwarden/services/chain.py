@@ -5,9 +5,7 @@ Each hands over to the next through storage and resumes from a checkpoint of its
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickwarden.catalog import job
@@ -21,6 +19,7 @@ from clickwarden.services.runtime import Stream
 from clickwarden.services.site_writer import SiteWriter, route_to_sites
 from clickwarden.session import job_folder
 from clickwarden.sources.captures import read_table, read_tables
+from clickwarden.sources.files import Folder
 from clickwarden.sources.spool import watch_spool
 from clickwarden.sources.tables import write_report
 from clickwarden.sources.topics import FolderTopic, Topic
@@ -41,10 +40,23 @@ def ingest_and_detect(
     ]
 
 
-def reconcile(stages: dict[str, DataFrame]) -> dict[str, int]:
-    """Count the rows of all stages in one job, and fail unless the counts agree."""
-    tallies = (rows.select(F.lit(name), F.count("*")) for name, rows in stages.items())
-    counts = dict(reduce(DataFrame.union, tallies).collect())
+def _topic_counts(topic: Topic) -> dict[str, int]:
+    """How many messages were ``published`` and how many of them can be ``decoded``, in one pass.
+
+    The pass has no shuffle, so Spark counts no task twice, even if it has to repeat one.
+    """
+    published, decoded = Observation(), Observation()
+    messages = topic.read().select("msg_value").observe(published, F.count("*").alias("published"))
+    events = decode(messages).select(F.lit(1)).observe(decoded, F.count("*").alias("decoded"))
+    events.write.save(format="noop", mode="overwrite")
+    return published.get | decoded.get
+
+
+def reconcile(stages: dict[str, DataFrame | int]) -> dict[str, int]:
+    """Count the stages whose number of rows is not known yet, and fail unless all counts agree."""
+    counts = {
+        name: rows if isinstance(rows, int) else rows.count() for name, rows in stages.items()
+    }
     if len(set(counts.values())) > 1:
         raise ReconciliationError(f"events were lost or repeated between stages: {counts}")
     return counts
@@ -76,8 +88,13 @@ def site_events_to_registry(
 
     Writes ``spool``, ``topic`` and ``registry``, and the number of events that each stage passed
     on to ``reports/stage_counts``. The spool's files are compressed with gzip.
+
+    Every event of the table that the writer did not reject has to show up in all stages. The table
+    is routed again only if that does not add up, or in a resumed run, whose input may have changed.
     """
     folder = job_folder(spark, out)
+    progress = Folder(spark, f"{folder}/replay")
+    is_resumed = progress.has()
     events, site_list = read_tables(spark, data_dir, "site_events", "site_list")
     spool = f"{folder}/spool"
     writer = SiteWriter(site_list, spool, folder, stamp_arrival=True, compress=True)
@@ -88,11 +105,10 @@ def site_events_to_registry(
         writer.stream(replay.rows),
         *ingest_and_detect(files, replay.clock, topic, detector, folder, trust_stamps=True),
     )
-    stages = {
-        "accepted": route_to_sites(events, site_list).where(F.col("reason").isNull()),
-        "spooled": writer.lines(),
-        "published": topic.read(),
-        "decoded": decode(topic.read()),
-    }
+    in_topic = _topic_counts(topic)
+    accepted = progress.read_json("plan.json")["size"] - writer.rejected.read().count()
+    if is_resumed or accepted != in_topic["published"]:
+        accepted = route_to_sites(events, site_list).where(F.col("reason").isNull()).count()
+    stages = {"accepted": accepted, "spooled": writer.lines(), **in_topic}
     write_report(spark, folder, "stage_counts", reconcile(stages))
     return detector.registry.listings()
