@@ -7,6 +7,7 @@ from clickwarden.operators.events import countable
 from clickwarden.plans import listings
 from clickwarden.plans.listings_sql import REPEAT_SENSITIVITY
 from clickwarden.session import session_settings
+from tests.support.counters import row_counters
 from tests.support.tables import assert_same_table, at, frame, rows_of, run_sql, write_tables
 
 
@@ -38,6 +39,19 @@ def test_copies_are_sought_in_all_events_of_busy_addresses_only(spark, searches)
     assert [addresses for addresses, _ in searches] == [[("bot", 1001)]]
 
 
+def test_the_events_of_quiet_addresses_are_not_shuffled_one_by_one(spark):
+    quiet = spark.range(20_000, numPartitions=4).selectExpr(
+        "string(id div 400) ip",
+        "'click' event_type",
+        "timestamp_micros(id) event_time",
+        "'a.example' url",
+        "timestamp_micros(id) arrived_at",
+    )
+    with row_counters(spark) as rows:
+        assert listings.listings_with_and_without_copies(countable(quiet), PRODUCTION).isEmpty()
+    assert 0 < rows["shuffled"] < 1000
+
+
 def test_more_input_gives_the_search_for_copies_more_tasks(spark, searches):
     rows = spark.range(2000, numPartitions=20).selectExpr(
         "'bot' ip",
